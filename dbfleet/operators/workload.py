@@ -44,8 +44,9 @@ def _statements(query_stats: DataFrame, sql_texts: DataFrame) -> DataFrame:
     return j.withColumn("statement", utf16_substring("text", "statement_start_offset", "statement_end_offset"))
 
 
-_TIES = [F.col("sql_handle").asc(), F.col("statement_start_offset").asc(),
-         F.col("statement_end_offset").asc(), F.col("plan_handle").asc()]
+def _ties():
+    return [F.col("sql_handle").asc(), F.col("statement_start_offset").asc(),
+            F.col("statement_end_offset").asc(), F.col("plan_handle").asc()]
 
 
 def top_statements(query_stats: DataFrame, sql_texts: DataFrame, by: str = "executions") -> DataFrame:
@@ -57,14 +58,14 @@ def top_statements(query_stats: DataFrame, sql_texts: DataFrame, by: str = "exec
     s = _statements(query_stats, sql_texts)
     e = F.col("execution_count")
     if by == "executions":
-        r = top_n(s, K, [e.desc(), *_TIES], 100)
+        r = top_n(s, K, [e.desc(), *_ties()], 100)
         return r.select(*K, "rank", "sql_handle", "statement_start_offset", "statement", "execution_count",
                         idiv("total_worker_time", e).alias("avg_worker_time"), "total_logical_reads")
     if by == "io":
         s = (s.filter(F.col("text_database_id").isNotNull())
              .withColumn("database_id", F.col("text_database_id"))
              .withColumn("avg_io", idiv(F.col("total_logical_reads") + F.col("total_logical_writes"), e)))
-        r = top_n(s, [*K, "database_id"], [F.col("avg_io").desc_nulls_last(), *_TIES], 50)
+        r = top_n(s, [*K, "database_id"], [F.col("avg_io").desc_nulls_last(), *_ties()], 50)
         return r.select(*K, "database_id", "rank", "sql_handle", "statement_start_offset", "statement",
                         "avg_io", "execution_count")
     raise ValueError(f"unknown ranking {by!r}")
