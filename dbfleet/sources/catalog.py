@@ -7,7 +7,10 @@ table and a column whose type drifts fails loudly instead of silently widening.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql import types as T
 
 L, S, B, I = T.LongType(), T.StringType(), T.BooleanType(), T.IntegerType()
@@ -89,3 +92,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+    """Read a table of a table root as a stream of its Parquet files.
+
+    A table stored as a folder is streamed file by file.  A table stored as a
+    single file is streamed from its folder with a file-name filter, since a
+    file stream source watches folders.
+    """
+    path = table_path(root, name)
+    reader: DataStreamReader = (spark.readStream.schema(SCHEMAS[name])
+                                .option("maxFilesPerTrigger", max_files_per_trigger))
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
+    return reader.parquet(path)
