@@ -276,12 +276,15 @@ def cluster_table(df: DataFrame, keys: Sequence[str], target: str, partitions: i
 
 
 def file_key_ranges(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Per data file of a table, the minimum and maximum of each key."""
+    """Per data file of a table: its first and last key in key order, and the
+    minimum and maximum of each key column (what row-group skipping uses)."""
     df = spark.read.parquet(path)
     aggs = []
     for k in keys:
         aggs += [F.min(k).alias(f"min_{k}"), F.max(k).alias(f"max_{k}")]
-    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    key = F.struct(*[F.col(k) for k in keys])
+    return df.groupBy(F.col("_metadata.file_path").alias("file_path")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min(key).alias("first_key"), F.max(key).alias("last_key"), *aggs)
 
 
 def covering_projection(df: DataFrame, keys: Sequence[str], include: Sequence[str], row_key: str,

@@ -28,20 +28,28 @@ def csv_options(sep: str = ",", line_sep: str = "\n") -> dict[str, str]:
 
 
 def bulk_load_csv(spark: SparkSession, path: str, schema: T.StructType, sep: str = ",",
-                  line_sep: str = "\n", bad_column: str = "bad_record") -> DataFrame:
+                  line_sep: str = "\n", bad_column: str = "bad_record", target: str | None = None) -> DataFrame:
     """Read delimited text into ``schema`` plus ``bad_column``.
 
     Spark's permissive CSV reader parses each line once; a field that fails to
     parse becomes NULL and the raw line lands in ``bad_column``.  A line with too
     few or too many fields is marked the same way (separators inside quotes do
     not count).
+
+    With ``target`` the parsed rows are written there as Parquet and the loaded
+    table is returned as read back.  Spark refuses queries on raw text that
+    read nothing but the marker column (counting bad lines, for one), so a
+    quarantine step should run on the written table.
     """
     with_bad = T.StructType(list(schema.fields) + [T.StructField(bad_column, T.StringType(), True)])
     opts = csv_options(sep, line_sep)
     df = (spark.read.schema(with_bad).options(**opts)
           .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", bad_column)
           .csv(path))
-    return df
+    if target is None:
+        return df
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.schema(with_bad).parquet(target)
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\n") -> None:
@@ -52,7 +60,8 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", line_sep: str = "\n") ->
 
 def quarantine(loaded: DataFrame, bad_column: str = "bad_record") -> tuple[DataFrame, DataFrame]:
     """Split a load into its good rows (without the marker column) and its bad
-    lines (raw text only)."""
+    lines (the raw text first, then whatever fields did parse)."""
     good = loaded.filter(F.col(bad_column).isNull()).drop(bad_column)
-    bad = loaded.filter(F.col(bad_column).isNotNull()).select(bad_column)
+    bad = loaded.filter(F.col(bad_column).isNotNull()).select(
+        bad_column, *[c for c in loaded.columns if c != bad_column])
     return good, bad
