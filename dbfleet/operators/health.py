@@ -176,7 +176,7 @@ def health_report(sections: dict[str, DataFrame]) -> DataFrame:
     spec = [
         ("findings", "Health findings", ["check", "subject", "value", "threshold", "breached"],
          ["check", "subject"], F.col("breached")),
-        ("failed_logins", "Failed logins", ["log_date", "log_text"], ["log_date", "log_text"], None),
+        ("failed_logins", "Failed logins (4 days)", ["login", "attempts", "first_at", "last_at"], ["login"], None),
         ("disks", "Drive latency", ["drive", "read_latency_ms", "write_latency_ms", "latency_ms"], ["drive"],
          F.col("latency_ms") > HEALTH_THRESHOLDS["drive_latency_ms"]),
         ("temp_files", "tempdb files", ["file_id", "name", "total_mb", "free_mb", "pct_full"], ["file_id"],
@@ -186,8 +186,8 @@ def health_report(sections: dict[str, DataFrame]) -> DataFrame:
         ("top_waits", "Top waits", ["rank", "wait_type", "wait_s", "wait_pct"], ["rank"], None),
         ("counters", "Memory and buffer counters", ["metric", "instance", "unit", "value"],
          ["metric", "instance"], None),
-        ("failed_jobs", "Failed job steps", ["job_name", "step_name", "run_at", "message"],
-         ["run_at", "job_name"], None),
+        ("failed_jobs", "Failed job steps", ["job_name", "step_name", "failures", "run_at", "message"],
+         ["job_name", "step_name"], None),
         ("backups", "Last backups", ["database_name", "last_full", "last_diff", "last_log"],
          ["database_name"], None),
         ("connections", "Connections per host", ["host", "session_count"], ["host"], None),

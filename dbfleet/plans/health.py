@@ -61,21 +61,32 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     ss, st = _t(spark, root, "sessions"), _t(spark, root, "sql_texts")
     jh, bk = _t(spark, root, "job_history"), _t(spark, root, "backups")
     captures = ws.select(*K).distinct()
-    logins = history.log_search(el, ["login", "failed"], [0])
+    # failed logins and failed job steps are summarised per user and per job
+    # step, so a section is bounded by the server's logins and jobs, not by how
+    # many times a client retried
+    logins = health.lines_before_capture(history.log_search(el, ["login", "failed"], [0]), captures, 4)
+    user = F.when(F.col("log_text").rlike("'[^']*'"), F.regexp_extract("log_text", "'([^']*)'", 1))
+    login_summary = logins.groupBy(*K, user.alias("login")).agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("log_date").alias("first_at"),
+        F.max("log_date").alias("last_at"))
     jobs_failed = (jh.filter(~F.col("run_status").isin(1, 4) & (F.col("step_id") != 0))
                    .select("server_id", F.substring("job_name", 1, 40).alias("job_name"), "step_name",
                            history.run_timestamp().alias("log_date"),
                            F.substring("message", 1, 500).alias("message")))
+    job_summary = (health.lines_before_capture(jobs_failed, captures, 1)
+                   .groupBy(*K, "job_name", "step_name")
+                   .agg(F.count(F.lit(1)).alias("failures"), F.max("log_date").alias("run_at"),
+                        F.max_by("message", "log_date").alias("message")))
     backups = captures.join(history.last_backups(bk), "server_id", "inner")
     sections = {
         "findings": health.health_findings(ws, fl, io, pc),
-        "failed_logins": health.lines_before_capture(logins, captures, 4),
+        "failed_logins": login_summary,
         "disks": capacity.drive_latency(io, fl),
         "temp_files": capacity.file_space_temp(fl),
         "cpu_pressure": waits.signal_wait_ratio(ws, ignore=None),
         "top_waits": waits.wait_pareto(ws),
         "counters": counters.counter_metrics(pc),
-        "failed_jobs": health.lines_before_capture(jobs_failed, captures, 1).withColumnRenamed("log_date", "run_at"),
+        "failed_jobs": job_summary,
         "backups": backups,
         "connections": sessions.connection_counts_host(ss),
         "log_space": counters.log_space(pc),
