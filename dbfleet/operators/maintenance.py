@@ -167,14 +167,16 @@ def integrity_check(tables: Mapping[str, DataFrame], constraints: Iterable[Const
             v = t.agg(F.count_if(F.length(col) > c.limit).alias("violations"))
         elif c.kind == "reference":
             parent = tables[c.parent_table].select(F.col(c.parent_column).alias("_p")).distinct()
-            child = t.filter(col.isNotNull())
+            # count child rows per value first: a hot value is folded on the map
+            # side, and the anti join sees each value once
+            child = t.filter(col.isNotNull()).groupBy(c.column).agg(F.count(F.lit(1)).alias("_n"))
             orphans = child.join(parent, child[c.column] == parent["_p"], "left_anti")
             if c.exempt_first_insert_seq:
                 firsts = (t.groupBy(c.column)
                           .agg(F.min_by("op", c.exempt_first_insert_seq).alias("_first_op"))
                           .filter(F.col("_first_op") == "insert").select(F.col(c.column).alias("_e")))
                 orphans = orphans.join(firsts, orphans[c.column] == firsts["_e"], "left_anti")
-            v = orphans.agg(F.count(F.lit(1)).alias("violations"))
+            v = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("violations"))
         else:
             raise ValueError(f"unknown constraint kind {c.kind!r}")
         parts.append(v.select(F.lit(c.name).alias("constraint_name"), F.col("violations").cast("bigint")))

@@ -44,7 +44,9 @@ def wait_pareto(wait_stats: DataFrame, threshold: float = 99,
     rows ranked before it is under the threshold, so the row that crosses it
     stays.  The cut is tested in integers: ``100 × before < threshold × total``.
     """
-    df = _per_capture(wait_stats, ignore).filter(F.col("waiting_tasks_count") != 0)
+    # copies are whole-row identical, so the count filter can run before the
+    # deduplication and reach the Parquet scan
+    df = _per_capture(wait_stats.filter(F.col("waiting_tasks_count") != 0), ignore)
     by_k = Window.partitionBy(*K)
     ordered = by_k.orderBy(F.col("wait_time_ms").desc(), F.col("wait_type").asc())
     before = Window.partitionBy(*K).orderBy(F.col("wait_time_ms").desc(), F.col("wait_type").asc()) \
@@ -140,8 +142,12 @@ def counter_deltas(df: DataFrame, keys: Iterable[str], counters: Iterable[str],
 
 
 def wait_deltas(wait_stats: DataFrame) -> DataFrame:
-    """Per (server, wait type), the wait activity since the previous capture."""
-    once = wait_stats.dropDuplicates(list(WAIT_KEY))
+    """Per (server, wait type), the wait activity since the previous capture.
+
+    One shuffle on (server_id, wait_type): copies are dropped and the lag window
+    runs inside that partitioning.
+    """
+    once = wait_stats.repartition("server_id", "wait_type").dropDuplicates(list(WAIT_KEY))
     d = counter_deltas(once, ["wait_type"],
                        ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"])
     return d.select(
@@ -161,7 +167,7 @@ def server_restarts(wait_stats: DataFrame) -> DataFrame:
     (server, wait type); it counts only when it belongs to the server's previous
     capture, which a small per-server window over distinct captures supplies.
     """
-    once = wait_stats.dropDuplicates(list(WAIT_KEY))
+    once = wait_stats.repartition("server_id", "wait_type").dropDuplicates(list(WAIT_KEY))
     by_type = Window.partitionBy("server_id", "wait_type").orderBy("captured_at")
     typed = (once
              .withColumn("_type_prev_at", F.lag("captured_at").over(by_type))
