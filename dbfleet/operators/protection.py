@@ -2,8 +2,8 @@
 
 These are transformations on read, not access control: whoever can read the
 underlying files bypasses them.  Masks keep each column's type; NULL stays NULL.
-Encryption keys are supplied through a one-row DataFrame joined in, so the key
-never appears as a literal in a query plan or its logs.
+Encryption keys enter a query as a scalar subquery over a one-row DataFrame,
+so the key never appears as a literal in a query plan or its logs.
 """
 
 from __future__ import annotations
@@ -130,34 +130,34 @@ def row_filter(df: DataFrame, key: str, entitlements: DataFrame, principal: str,
 
 
 def key_table(df: DataFrame, key: bytes) -> DataFrame:
-    """A one-row DataFrame holding a key, for joining into encryption."""
+    """A one-row DataFrame holding a key."""
     if len(key) not in (16, 24, 32):
         raise ValueError("AES keys are 16, 24 or 32 bytes")
     return df.sparkSession.createDataFrame([(bytearray(key),)], "_aes_key binary")
 
 
-def _with_key(df: DataFrame, key: bytes) -> DataFrame:
-    # the key table has exactly one row, so this equi-join on a constant is a
-    # broadcast of a proven single row, never a product of two inputs
-    k = key_table(df, key).withColumn("_kj", F.lit(1))
-    return df.withColumn("_kj", F.lit(1)).join(F.broadcast(k), "_kj").drop("_kj")
+def _key(df: DataFrame, key: bytes) -> Column:
+    # a scalar subquery over the one-row key table: evaluated once per query,
+    # shown in plans as a subquery reference rather than as the key's bytes
+    return key_table(df, key).scalar()
 
 
 def encrypt_columns(df: DataFrame, columns: Iterable[str], key: bytes) -> DataFrame:
     """Add ``<column>_encrypted``: AES-GCM ciphertext of the column's UTF-8 text
     with a fresh random nonce per value (equal inputs give different bytes)."""
-    out = _with_key(df, key)
+    k = _key(df, key)
+    out = df
     for c in columns:
-        out = out.withColumn(f"{c}_encrypted",
-                             F.aes_encrypt(F.col(c).cast("string").cast("binary"), F.col("_aes_key"), F.lit("GCM")))
-    return out.drop("_aes_key")
+        out = out.withColumn(f"{c}_encrypted", F.aes_encrypt(F.col(c).cast("string").cast("binary"), k, F.lit("GCM")))
+    return out
 
 
 def decrypt_columns(df: DataFrame, columns: Iterable[str], key: bytes) -> DataFrame:
     """Add ``<column>_decrypted`` from ``<column>_encrypted``; a wrong key, a
     damaged ciphertext or NULL gives NULL rather than an error."""
-    out = _with_key(df, key)
+    k = _key(df, key)
+    out = df
     for c in columns:
-        plain = F.try_aes_decrypt(F.col(f"{c}_encrypted"), F.col("_aes_key"), F.lit("GCM"))
+        plain = F.try_aes_decrypt(F.col(f"{c}_encrypted"), k, F.lit("GCM"))
         out = out.withColumn(f"{c}_decrypted", plain.try_cast("string"))
-    return out.drop("_aes_key")
+    return out

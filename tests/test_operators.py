@@ -255,3 +255,34 @@ def test_integrity_counts_each_violation(spark):
             maintenance.Constraint("s", "mgr", "reference", parent_table="s", parent_column="id")]
     got = {r[0]: r[1] for r in maintenance.integrity_check({"s": staff}, cons).collect()}
     assert got == {"s.id:unique": 1, "s.name:not_null": 1, "s.mgr:reference": 1}
+
+
+def test_health_report_one_document_per_capture_with_breaches_and_escaping(spark):
+    k = "server_id bigint, captured_at timestamp_ntz"
+    findings = spark.createDataFrame(
+        [(1, T0, "log_used_pct", "<db>", Decimal("91.00"), Decimal("80.00"), True),
+         (1, T0, "log_used_pct", "ok", Decimal("10.00"), Decimal("80.00"), False),
+         (2, T0, "signal_wait_pct", "", Decimal("5.00"), Decimal("25.00"), False)],
+        f"{k}, check string, subject string, value decimal(18,2), threshold decimal(18,2), breached boolean")
+    hosts = spark.createDataFrame([(1, T0, "app01", 3)], f"{k}, host string, session_count bigint")
+    docs = {r["server_id"]: r for r in health.health_report({"findings": findings, "connections": hosts})
+            .collect()}
+    assert set(docs) == {1, 2}
+    one = docs[1]["html"]
+    assert one.startswith("<html>") and one.endswith("</html>") and docs[1]["sections"] == 2
+    assert "&lt;db&gt;" in one and "<db>" not in one
+    assert one.count('class="breach"') == 1
+    assert one.index("Health findings") < one.index("Connections per host")
+    assert docs[2]["sections"] == 1 and 'class="breach"' not in docs[2]["html"]
+
+
+def test_config_audit_checks_settings_and_options_when_present(spark):
+    f = spark.createDataFrame([(1, T0, 5, 1, "d", "c:\\d", "ROWS", "ONLINE", 1280, 1, 10, True, 1)], FILES)
+    conf = spark.createDataFrame([(1, T0, "priority boost", 1), (1, T0, "lightweight pooling", 0)],
+                                 "server_id bigint, captured_at timestamp_ntz, name string, value_in_use bigint")
+    dbs = spark.createDataFrame([(1, T0, 5, "sales", "TORN_PAGE_DETECTION", True, False)],
+                                "server_id bigint, captured_at timestamp_ntz, database_id bigint, name string, "
+                                "page_verify_option_desc string, is_auto_shrink_on boolean, is_auto_close_on boolean")
+    rules = sorted((r["rule"], r["subject"]) for r in health.config_audit(f, conf, dbs).collect())
+    assert rules == [("auto_shrink", "sales"), ("page_verify", "sales"), ("percent_growth", "d"),
+                     ("server_setting", "priority boost")]
