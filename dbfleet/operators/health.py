@@ -64,20 +64,22 @@ def health_findings(wait_stats: DataFrame, files: DataFrame, file_io: DataFrame,
 def _failed_login_counts(error_log: DataFrame, captures: DataFrame) -> DataFrame:
     """Distinct failed-login lines in the 24 hours up to each capture.
 
-    A range join done as an equi-join: each line is offered to the capture days
-    it can belong to (its own day and the next), joined on (server, day), and
-    only then tested against the exact window.  No line meets every capture of
-    its server.
+    Lines are deduplicated, then counted per (server, timestamp) so a noisy
+    server is folded before the join.  The range join is done as an
+    equi-join: each timestamp is offered to the capture days it can belong to
+    (its own day and the next), joined on (server, day), and only then tested
+    against the exact window.  No line meets every capture of its server.
     """
     lines = (error_log.filter(contains_all("log_text", ["login", "failed"]))
              .select("server_id", "archive", "log_date", "process_info", "log_text").distinct()
+             .groupBy("server_id", "log_date").agg(F.count(F.lit(1)).alias("_n"))
              .withColumn("day", F.explode(F.array(F.to_date("log_date"),
                                                   F.date_add(F.to_date("log_date"), 1)))))
     caps = captures.withColumn("day", F.to_date("captured_at"))
     j = caps.join(lines, ["server_id", "day"], "inner").filter(
         (F.col("log_date") > F.col("captured_at") - F.expr("INTERVAL 24 HOURS"))
         & (F.col("log_date") <= F.col("captured_at")))
-    return j.groupBy(*K).agg(F.count("*").alias("failed_logins"))
+    return j.groupBy(*K).agg(F.sum("_n").alias("failed_logins"))
 
 
 def server_scorecard(wait_stats: DataFrame, file_io: DataFrame, files: DataFrame,

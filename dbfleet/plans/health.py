@@ -64,11 +64,11 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     # failed logins and failed job steps are summarised per user and per job
     # step, so a section is bounded by the server's logins and jobs, not by how
     # many times a client retried
-    logins = health.lines_before_capture(history.log_search(el, ["login", "failed"], [0]), captures, 4)
     user = F.when(F.col("log_text").rlike("'[^']*'"), F.regexp_extract("log_text", "'([^']*)'", 1))
-    login_summary = logins.groupBy(*K, user.alias("login")).agg(
-        F.count(F.lit(1)).alias("attempts"), F.min("log_date").alias("first_at"),
-        F.max("log_date").alias("last_at"))
+    per_moment = (history.log_search(el, ["login", "failed"], [0])
+                  .groupBy("server_id", "log_date", user.alias("login")).agg(F.count(F.lit(1)).alias("_n")))
+    login_summary = health.lines_before_capture(per_moment, captures, 4).groupBy(*K, "login").agg(
+        F.sum("_n").alias("attempts"), F.min("log_date").alias("first_at"), F.max("log_date").alias("last_at"))
     jobs_failed = (jh.filter(~F.col("run_status").isin(1, 4) & (F.col("step_id") != 0))
                    .select("server_id", F.substring("job_name", 1, 40).alias("job_name"), "step_name",
                            history.run_timestamp().alias("log_date"),
