@@ -6,54 +6,74 @@ change (sequence number, operation and values) — deletions included, as
 tombstones — so a change arriving late with a lower sequence number cannot
 undo a newer one.  The current table is the base table with the state applied.
 
-Every batch writes its state as a new version (a partition named by the batch
-id) with dynamic partition overwrite, computed from the newest version below
-that id.  A batch replayed after a failure therefore rewrites the same version
-from the same input: the sink is idempotent, and together with the stream's
-checkpoint a restart neither loses nor double-applies a change.
+The state is split into key buckets (a hash of the key).  A batch touches only
+the buckets its keys fall in: for each it reads that bucket's newest version
+below the batch id, folds the batch in, and writes the result as the bucket's
+version for this batch id (partitions bucket/version, dynamic overwrite).  So
+a batch costs in proportion to the buckets it touches, not to the whole table,
+and a batch replayed after a failure rewrites the same partitions from the
+same input: the sink is idempotent, and together with the stream's checkpoint
+a restart neither loses nor double-applies a change.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dbfleet.operators.changes import apply_changes, latest_changes
 
+DEFAULT_BUCKETS = 64
 
-def _state_versions(spark: SparkSession, state_path: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(state_path)
-    except Exception:
-        return None
+
+def key_bucket(keys: Sequence[str], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
 def _state_schema(feed_schema: T.StructType) -> T.StructType:
-    return T.StructType(list(feed_schema.fields) + [T.StructField("version", T.LongType())])
+    return T.StructType(list(feed_schema.fields) + [T.StructField("bucket", T.IntegerType()),
+                                                    T.StructField("version", T.LongType())])
 
 
-def latest_state(spark: SparkSession, state_path: str, feed_schema: T.StructType,
-                 below: int | None = None) -> DataFrame | None:
-    """The newest state version (optionally the newest below a batch id)."""
-    versions = _state_versions(spark, state_path, _state_schema(feed_schema))
-    if versions is None:
+def _state(spark: SparkSession, state_path: str, feed_schema: T.StructType) -> DataFrame | None:
+    try:
+        df = spark.read.schema(_state_schema(feed_schema)).parquet(state_path)
+        df.schema
+        return df
+    except Exception:
         return None
-    v = versions if below is None else versions.filter(F.col("version") < below)
-    top = v.agg(F.max("version")).first()[0]
-    if top is None:
+
+
+def latest_state(spark: SparkSession, state_path: str, feed_schema: T.StructType,
+                 below: int | None = None, buckets: DataFrame | None = None) -> DataFrame | None:
+    """Per bucket, the newest state version (below a batch id if given), for
+    all buckets or only those listed in ``buckets`` (a one-column DataFrame).
+
+    The choice of versions reads only the partition columns, and is at most one
+    row per bucket, so it is broadcast back onto the state.
+    """
+    state = _state(spark, state_path, feed_schema)
+    if state is None:
         return None
-    return versions.filter(F.col("version") == top).drop("version")
+    versions = state.select("bucket", "version").distinct()
+    if below is not None:
+        versions = versions.filter(F.col("version") < below)
+    if buckets is not None:
+        versions = versions.join(buckets, "bucket", "left_semi")
+    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
+    return state.join(F.broadcast(newest), ["bucket", "version"], "left_semi").drop("version")
 
 
 def stream_changes(feed: DataFrame, feed_schema: T.StructType, state_path: str,
                    checkpoint: str, keys: Sequence[str], seq: str = "change_seq",
-                   available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+                   buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
+                   query_name: str | None = None) -> StreamingQuery:
     """Start the stream that folds the feed (a streaming DataFrame of change
-    rows, read in bounded batches) into the state table.
+    rows, read in bounded batches) into the bucketed state table.
 
     ``available_now`` processes what is there in bounded batches and stops;
     otherwise the stream keeps running and picks up new files.
@@ -62,13 +82,16 @@ def stream_changes(feed: DataFrame, feed_schema: T.StructType, state_path: str,
 
     def fold(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
-        prev = latest_state(s, state_path, feed_schema, below=batch_id)
-        incoming = batch.filter(F.col("op") != "update_before")
+        incoming = (batch.filter(F.col("op") != "update_before")
+                    .withColumn("bucket", key_bucket(keys, buckets)))
+        touched = incoming.select("bucket").distinct()
+        prev = latest_state(s, state_path, feed_schema, below=batch_id, buckets=touched)
         merged = incoming if prev is None else prev.unionByName(incoming)
-        state = latest_changes(merged, keys, seq).select(*feed_schema.fieldNames())
+        state = latest_changes(merged, [*keys, "bucket"], seq).select(*feed_schema.fieldNames(), "bucket")
         (state.withColumn("version", F.lit(batch_id).cast("bigint"))
+         .repartition("bucket")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(state_path))
+         .partitionBy("bucket", "version").parquet(state_path))
 
     writer = feed.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
     if query_name:
@@ -79,8 +102,8 @@ def stream_changes(feed: DataFrame, feed_schema: T.StructType, state_path: str,
 
 def current_table(spark: SparkSession, base: DataFrame, state_path: str, feed_schema: T.StructType,
                   keys: Sequence[str], seq: str = "change_seq") -> DataFrame:
-    """The base table with the newest state applied."""
+    """The base table with the newest state of every bucket applied."""
     state = latest_state(spark, state_path, feed_schema)
     if state is None:
         return base
-    return apply_changes(base, state, keys, seq)
+    return apply_changes(base, state.drop("bucket"), keys, seq)
