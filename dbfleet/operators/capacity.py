@@ -181,3 +181,23 @@ def volume_space(files: DataFrame) -> DataFrame:
         half_up("_free", 128 * 1024, 2, 18).alias("free_gb"),
         half_up(F.col("_free").cast("decimal(38,0)") * 100, "_pages", 2, 5).alias("free_pct"),
     )
+
+
+def file_growth(files: DataFrame) -> DataFrame:
+    """Size change of every database file since the server's previous capture
+    of it, in whole MB; the first capture of a file has no previous size.
+
+    One shuffle on (server_id, database_id, file_id); a file's captures are
+    bounded by the history kept, not by the fleet.
+    """
+    w = Window.partitionBy("server_id", "database_id", "file_id").orderBy("captured_at")
+    f = (files.repartition("server_id", "database_id", "file_id")
+         .dropDuplicates(list(FILE_KEY))
+         .withColumn("prev_captured_at", F.lag("captured_at").over(w))
+         .withColumn("_prev_size", F.lag("size").over(w)))
+    return f.select(
+        *FILE_KEY, "name", "type_desc", "prev_captured_at",
+        idiv("size", 128).alias("size_mb"),
+        idiv("_prev_size", 128).alias("prev_size_mb"),
+        (idiv("size", 128) - idiv("_prev_size", 128)).alias("growth_mb"),
+    )

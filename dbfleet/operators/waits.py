@@ -188,3 +188,16 @@ def server_restarts(wait_stats: DataFrame) -> DataFrame:
         F.coalesce(falls._n, F.lit(0)).cast("bigint").alias("falling_types"),
         (F.coalesce(falls._n, F.lit(0)) > 0).alias("restarted"),
     )
+
+
+def wait_pareto_interval(wait_stats: DataFrame, threshold: float = 99,
+                         ignore: Iterable[str] | None = BENIGN_WAITS_DIAGNOSTIC) -> DataFrame:
+    """The wait Pareto over the activity since each server's previous capture
+    rather than since its last restart: the counters are first turned into
+    deltas (a fall means a restart, and the new value is the delta), and the
+    first capture of every wait type, which has no interval, is left out."""
+    d = wait_deltas(wait_stats).filter(F.col("prev_captured_at").isNotNull())
+    interval = d.select(*K, "wait_type", F.col("tasks_delta").alias("waiting_tasks_count"),
+                        F.col("wait_ms_delta").alias("wait_time_ms"),
+                        F.col("signal_ms_delta").alias("signal_wait_time_ms"))
+    return wait_pareto(interval, threshold, ignore)

@@ -44,6 +44,11 @@ def io_share_by_database(spark: SparkSession, root: str) -> DataFrame:
     return capacity.io_share_by_database(read_table(spark, root, "file_io"))
 
 
+def file_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Size change of every database file since its previous capture."""
+    return capacity.file_growth(read_table(spark, root, "files"))
+
+
 def volume_space(spark: SparkSession, root: str) -> DataFrame:
     """Volumes holding database files with the space their files hold."""
     return capacity.volume_space(read_table(spark, root, "files"))
@@ -200,3 +205,12 @@ SELECT server_id, captured_at, cntr_value AS grants_pending
 FROM perf_counters
 WHERE trim(object_name) LIKE '%:Memory Manager' AND trim(counter_name) = 'Memory Grants Pending'
 """
+
+FILE_GROWTH_SQL = """
+WITH f AS (SELECT DISTINCT * FROM files),
+l AS (SELECT *, lag(captured_at) OVER w AS prev_captured_at, lag(size) OVER w AS prev_size
+      FROM f WINDOW w AS (PARTITION BY server_id, database_id, file_id ORDER BY captured_at))
+SELECT server_id, captured_at, database_id, file_id, name, type_desc, prev_captured_at,
+       size // 128 AS size_mb, prev_size // 128 AS prev_size_mb, size // 128 - prev_size // 128 AS growth_mb
+FROM l
+"""

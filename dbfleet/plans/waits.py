@@ -43,6 +43,11 @@ def wait_deltas(spark: SparkSession, root: str) -> DataFrame:
     return waits.wait_deltas(read_table(spark, root, "wait_stats"))
 
 
+def wait_pareto_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Top waits per capture over the activity since the previous capture."""
+    return waits.wait_pareto_interval(read_table(spark, root, "wait_stats"))
+
+
 def server_restarts(spark: SparkSession, root: str) -> DataFrame:
     """Restarts detected from falling cumulative wait counters."""
     return waits.server_restarts(read_table(spark, root, "wait_stats"))
@@ -139,3 +144,9 @@ LEFT JOIN d prev ON prev.server_id = pc.server_id AND prev.captured_at = pc.prev
 WHERE pc.prev_captured_at IS NOT NULL
 GROUP BY ALL
 """
+
+WAIT_PARETO_INTERVAL_SQL = _pareto_sql(99, BENIGN_WAITS_DIAGNOSTIC).replace(
+    "WITH d AS (SELECT DISTINCT * FROM wait_stats),",
+    "WITH d AS (SELECT server_id, captured_at, wait_type, tasks_delta AS waiting_tasks_count, "
+    "wait_ms_delta AS wait_time_ms, signal_ms_delta AS signal_wait_time_ms FROM ("
+    + WAIT_DELTAS_SQL + ") WHERE prev_captured_at IS NOT NULL),")
