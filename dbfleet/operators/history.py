@@ -172,3 +172,32 @@ def job_catalog(job_history: DataFrame) -> DataFrame:
         F.when(F.col("runs") == 0, "Idle").when(F.col("_last.st") == 4, "Running").otherwise("Completed")
         .alias("status"),
     )
+
+
+def agent_job_catalog(jobs: DataFrame, job_schedules: DataFrame, schedules: DataFrame,
+                      job_activity: DataFrame, job_categories: DataFrame | None = None) -> DataFrame:
+    """Agent jobs per capture with their schedules and status from the job
+    catalogue views: Idle (no request, no stop), Running (requested, not
+    stopped), Completed (both), else NULL.  With ``job_categories`` the owner
+    and category are added.  A job with several schedules or activity rows
+    gives one row per combination, as the catalogue joins do.
+    """
+    j = jobs.select("server_id", "captured_at", "job_id", F.col("name").alias("job_name"), "enabled",
+                    "description", "owner_sid", "category_id")
+    js = job_schedules.select("server_id", "captured_at", "job_id", "schedule_id")
+    sc = schedules.select("server_id", "captured_at", "schedule_id", F.col("name").alias("schedule_name"),
+                          F.col("enabled").alias("schedule_enabled"), "freq_type", "freq_interval")
+    act = job_activity.select("server_id", "captured_at", "job_id", "run_requested_date", "stop_execution_date")
+    k = ["server_id", "captured_at"]
+    out = (j.join(js, [*k, "job_id"], "left").join(sc, [*k, "schedule_id"], "left")
+           .join(act, [*k, "job_id"], "left"))
+    req, stop = F.col("run_requested_date"), F.col("stop_execution_date")
+    status = (F.when(req.isNull() & stop.isNull(), F.lit("Idle"))
+              .when(req.isNotNull() & stop.isNull(), F.lit("Running"))
+              .when(req.isNotNull() & stop.isNotNull(), F.lit("Completed")))
+    out = out.withColumn("status", status)
+    if job_categories is not None:
+        cat = job_categories.select(*k, "category_id", F.col("name").alias("category"))
+        out = out.join(cat, [*k, "category_id"], "inner").withColumn(
+            "owner_sid_hex", F.concat(F.lit("0x"), F.hex("owner_sid")))
+    return out.drop("owner_sid")

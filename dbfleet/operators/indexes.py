@@ -213,3 +213,14 @@ def buffer_by_object(buffer_pages: DataFrame, allocation_units: DataFrame, parti
               [F.col("cached_pages").desc(), F.col("object_id").asc(), F.col("index_id").asc()], None)
     return r.select(*KD, "rank", "object_id", "index_id", "compression", "rows", "cached_pages", "cached_mb")
 
+
+
+def plans_missing_index(cached_plans: DataFrame, query_plans: DataFrame, n: int = 25) -> DataFrame:
+    """The most used cached plans per database whose plan text reports a
+    missing index."""
+    qp = query_plans.filter(F.col("query_plan").contains("MissingIndex")).select(
+        *K, "plan_handle", "database_id", "object_id", "query_plan")
+    cp = cached_plans.select(*K, "plan_handle", "usecounts", "size_in_bytes", "objtype")
+    j = qp.join(cp, [*K, "plan_handle"], "inner")
+    r = top_n(j, KD, [F.col("usecounts").desc(), F.col("plan_handle").asc()], n)
+    return r.select(*KD, "rank", "plan_handle", "object_id", "objtype", "usecounts", "size_in_bytes", "query_plan")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbfleet.functions.exprs import K, first_chars, rtrim_len, top_n
+from dbfleet.functions.exprs import K, first_chars, rtrim_len, top_n, utf16_substring
 from dbfleet.functions.rules import JOB_STEP_PROGRAM_PREFIX
 
 
@@ -214,3 +214,34 @@ def task_state_counts(sessions: DataFrame) -> DataFrame:
     return (sessions.filter(F.col("is_user_process"))
             .groupBy(*K, F.col("status").alias("task_state"))
             .agg(F.count("*").alias("task_count")))
+
+
+def waiting_task_detail_full(waiting_tasks: DataFrame, tasks: DataFrame, sessions: DataFrame,
+                             requests: DataFrame, memory_grants: DataFrame, sql_texts: DataFrame,
+                             query_plans: DataFrame) -> DataFrame:
+    """Waiting tasks of user sessions from the task views, with blocker,
+    degree of parallelism, the parallel node id, statement text and plan.
+
+    For parallel waits (``CXPACKET``) the node id is the text after the last
+    ``=`` of the resource description.  Tasks, sessions and requests are inner
+    joins; the grant, text and plan are left joins, so a task without them
+    keeps its row.
+    """
+    wt = waiting_tasks.select(*K, "session_id", "exec_context_id", "waiting_task_address", "wait_type",
+                              "wait_duration_ms", "blocking_session_id", "resource_description")
+    t = tasks.select(*K, F.col("task_address").alias("waiting_task_address"), "scheduler_id", "task_state")
+    s = sessions.filter(F.col("is_user_process")).select(*K, "session_id", "login_name", "program_name")
+    r = requests.select(*K, "session_id", "database_id", "sql_handle", "plan_handle", "statement_start_offset",
+                        "statement_end_offset")
+    g = memory_grants.select(*K, "session_id", "dop")
+    txt = sql_texts.select(*K, F.col("handle").alias("sql_handle"), "text")
+    qp = query_plans.select(*K, "plan_handle", "query_plan")
+    j = (wt.join(t, [*K, "waiting_task_address"], "inner").join(s, [*K, "session_id"], "inner")
+         .join(r, [*K, "session_id"], "inner").join(g, [*K, "session_id"], "left")
+         .join(txt, [*K, "sql_handle"], "left").join(qp, [*K, "plan_handle"], "left"))
+    node = F.when(F.col("wait_type") == "CXPACKET", F.substring_index("resource_description", "=", -1))
+    return j.select(
+        *K, "session_id", "exec_context_id", "scheduler_id", "task_state", "wait_type", "wait_duration_ms",
+        "blocking_session_id", "dop", node.alias("node_id"), "database_id", "login_name", "program_name",
+        utf16_substring("text", "statement_start_offset", "statement_end_offset").alias("statement"),
+        "query_plan")

@@ -210,3 +210,58 @@ def test_inventory_clerks_and_segments(spark):
     assert [(x["clerk_type"], x["memory_mb"]) for x in top] == [("CACHESTORE", Decimal("3.00"))]
     seg = spark.createDataFrame([(1, T0, 5, 1)] * 3 + [(1, T0, 6, 1)], f"{KD}, file_id bigint")
     assert _rows(inventory.log_segment_counts(seg), "database_id", "segments", "rank") == [(5, 3, 1), (6, 1, 2)]
+
+
+def test_plans_missing_index(spark):
+    from dbfleet.operators import indexes as ix
+    qp = spark.createDataFrame([(1, T0, "0xA", 5, 1, "<ShowPlanXML><MissingIndexes/></ShowPlanXML>"),
+                                (1, T0, "0xB", 5, 1, "<ShowPlanXML/>")],
+                               f"{K}, plan_handle string, database_id bigint, object_id bigint, query_plan string")
+    cp = spark.createDataFrame([(1, T0, "0xA", 9, 100, "Proc"), (1, T0, "0xB", 99, 100, "Proc")],
+                               f"{K}, plan_handle string, usecounts bigint, size_in_bytes bigint, objtype string")
+    assert _rows(ix.plans_missing_index(cp, qp), "plan_handle", "usecounts") == [("0xA", 9)]
+
+
+def test_agent_job_catalog_status(spark):
+    from dbfleet.operators import history
+    jobs = spark.createDataFrame([(1, T0, "J1", "idle job", True, "", bytearray(b"\x01"), 3),
+                                  (1, T0, "J2", "busy job", True, "", bytearray(b"\x02"), 3),
+                                  (1, T0, "J3", "done job", True, "", bytearray(b"\x03"), 3)],
+                                 f"{K}, job_id string, name string, enabled boolean, description string, "
+                                 "owner_sid binary, category_id bigint")
+    js = spark.createDataFrame([(1, T0, "J1", 7)], f"{K}, job_id string, schedule_id bigint")
+    sc = spark.createDataFrame([(1, T0, 7, "nightly", True, 4, 1)],
+                               f"{K}, schedule_id bigint, name string, enabled boolean, freq_type bigint, "
+                               "freq_interval bigint")
+    act = spark.createDataFrame([(1, T0, "J2", T0, None), (1, T0, "J3", T0, T0)],
+                                f"{K}, job_id string, run_requested_date timestamp_ntz, "
+                                "stop_execution_date timestamp_ntz")
+    cats = spark.createDataFrame([(1, T0, 3, "Database Maintenance")], f"{K}, category_id bigint, name string")
+    got = _rows(history.agent_job_catalog(jobs, js, sc, act, cats), "job_name", "status", "schedule_name",
+                "category")
+    assert got == [("busy job", "Running", None, "Database Maintenance"),
+                   ("done job", "Completed", None, "Database Maintenance"),
+                   ("idle job", "Idle", "nightly", "Database Maintenance")]
+
+
+def test_waiting_task_detail_node_id(spark):
+    from dbfleet.operators import sessions as ses
+    wt = spark.createDataFrame([(1, T0, 60, 1, "0xT1", "CXPACKET", 50, 0, "exchangeEvent id=Pipe1 nodeId=7"),
+                                (1, T0, 61, 0, "0xT2", "LCK_M_X", 70, 60, "keylock hobtid=1")],
+                               f"{K}, session_id bigint, exec_context_id bigint, waiting_task_address string, "
+                               "wait_type string, wait_duration_ms bigint, blocking_session_id bigint, "
+                               "resource_description string")
+    tasks = spark.createDataFrame([(1, T0, "0xT1", 60, 2, "SUSPENDED"), (1, T0, "0xT2", 61, 3, "SUSPENDED")],
+                                  f"{K}, task_address string, session_id bigint, scheduler_id bigint, task_state string")
+    sess = spark.createDataFrame([(1, T0, 60, "u", "app", True), (1, T0, 61, "u", "app", True)],
+                                 f"{K}, session_id bigint, login_name string, program_name string, "
+                                 "is_user_process boolean")
+    req = spark.createDataFrame([(1, T0, 60, 5, "0xS", "0xP", 0, -1), (1, T0, 61, 5, "0xS", "0xP", 2, 6)],
+                                f"{K}, session_id bigint, database_id bigint, sql_handle string, plan_handle string, "
+                                "statement_start_offset bigint, statement_end_offset bigint")
+    grants = spark.createDataFrame([(1, T0, 60, 4)], f"{K}, session_id bigint, dop bigint")
+    texts = spark.createDataFrame([(1, T0, "0xS", "abcdef")], f"{K}, handle string, text string")
+    plans = spark.createDataFrame([], f"{K}, plan_handle string, query_plan string")
+    got = _rows(ses.waiting_task_detail_full(wt, tasks, sess, req, grants, texts, plans),
+                "session_id", "node_id", "dop", "statement")
+    assert got == [(60, "7", 4, "abcdef"), (61, None, None, "bc")]
