@@ -9,7 +9,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,11 +52,6 @@ def half_up(num: str | Column, den: str | Column | int, scale: int, precision: i
     return F.when(d != 0, scaled.cast(f"decimal({precision},{scale})"))
 
 
-def pct_half_up(part: str | Column, whole: str | Column, scale: int = 2, precision: int = 5) -> Column:
-    """``100 × part / whole`` rounded half up to ``scale`` places."""
-    return half_up(col(part).cast("decimal(38,0)") * F.lit(100), whole, scale, precision)
-
-
 def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int | None,
           rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows per ``keys`` in ``order`` and number them 1..n.
@@ -69,6 +64,53 @@ def top_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int |
     return out.filter(F.col(rank_col) <= n) if n is not None else out
 
 
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def ntz_literal(value) -> Column:
+    """A zone-less timestamp literal from a Python datetime, independent of the
+    session and process time zones."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def micros_since_epoch(c: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp, from its
+    calendar day and time of day.  Spark's own differences and truncations of
+    zone-less values pass through the session time zone and go wrong inside a
+    daylight-saving gap; this arithmetic does not."""
+    t = col(c)
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long")
+    return days * 86_400_000_000 + seconds * 1_000_000 + F.date_format(t, "SSSSSS").cast("long")
+
+
+def ntz_from_micros(m: Column) -> Column:
+    """The zone-less timestamp ``m`` microseconds after 1970-01-01 00:00."""
+    return F.timestamp_add("MICROSECOND", m, F.lit(_EPOCH).cast("timestamp_ntz"))
+
+
+def micros_between(start: str | Column, end: str | Column) -> Column:
+    """Microseconds from ``start`` to ``end`` of two zone-less timestamps."""
+    return micros_since_epoch(end) - micros_since_epoch(start)
+
+
+def truncate_ntz(c: str | Column, unit_micros: int) -> Column:
+    """A zone-less timestamp truncated to a whole unit (minute, hour...)."""
+    m = micros_since_epoch(c)
+    return ntz_from_micros(m - F.pmod(m, F.lit(unit_micros)))
+
+
+def ntz_as_utc(c: str | Column) -> Column:
+    """A zone-less timestamp read as UTC, as a zoned timestamp (for watermarks
+    and windows), whatever the session time zone is."""
+    return F.timestamp_micros(micros_since_epoch(c))
+
+
+def utc_as_ntz(c: str | Column) -> Column:
+    """The inverse of ``ntz_as_utc``: a zoned timestamp's UTC wall clock."""
+    return ntz_from_micros(F.unix_micros(col(c)))
+
+
 def first_chars(c: str | Column, n: int) -> Column:
     """The first ``n`` characters, as a ``varchar(n)`` cast would keep."""
     return F.substring(col(c), 1, n)
@@ -79,12 +121,6 @@ def rtrim_len(c: str | Column) -> Column:
     return F.length(F.rtrim(col(c)))
 
 
-def dedupe(df: DataFrame, keys: Iterable[str]) -> DataFrame:
-    """Drop redelivered copies.  Rows equal on ``keys`` are whole-row copies, so
-    hashing the key alone is enough and cheaper than hashing every column."""
-    return df.dropDuplicates(list(keys))
-
-
 def utf16_substring(text: str | Column, start_offset: str | Column, end_offset: str | Column) -> Column:
     """Cut a statement out of its batch by byte offsets into the UTF-16 text.
 

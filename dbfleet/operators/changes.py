@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dbfleet.functions.exprs import ntz_literal
 from dbfleet.functions.ordering import consecutive_number
 
 OP_ORDER = ("delete", "update_before", "update_after", "insert")
@@ -50,7 +51,7 @@ def capture_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], ch
     op_rank = F.array_position(F.array(*[F.lit(o) for o in OP_ORDER]), F.col("op"))
     numbered = consecutive_number(out.withColumn("_op_rank", op_rank),
                                   [*[F.col(k) for k in keys], F.col("_op_rank")], seq)
-    return numbered.select("op", seq, F.lit(changed_at).cast("timestamp_ntz").alias("changed_at"),
+    return numbered.select("op", seq, ntz_literal(changed_at).alias("changed_at"),
                            *keys, *values)
 
 
@@ -108,4 +109,4 @@ def expire_changes(changes: DataFrame, as_of: dt.datetime, retention_minutes: in
                    changed_at: str = "changed_at") -> DataFrame:
     """Keep the changes at or after ``as_of − retention``; later ones stay too."""
     cut = as_of - dt.timedelta(minutes=retention_minutes)
-    return changes.filter(F.col(changed_at) >= F.lit(cut).cast("timestamp_ntz"))
+    return changes.filter(F.col(changed_at) >= ntz_literal(cut))

@@ -14,7 +14,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dbfleet.functions.exprs import first_chars, half_up, idiv, top_n
+from dbfleet.functions.exprs import first_chars, half_up, idiv, micros_between, ntz_literal, top_n
 
 LOG_COLUMNS = ("server_id", "archive", "log_date", "process_info", "log_text")
 
@@ -36,9 +36,9 @@ def log_search(error_log: DataFrame, terms: Sequence[str], archives: Sequence[in
     if archives is not None:
         df = df.filter(F.col("archive").isin(list(archives)))
     if start is not None:
-        df = df.filter(F.col("log_date") >= F.lit(start).cast("timestamp_ntz"))
+        df = df.filter(F.col("log_date") >= ntz_literal(start))
     if end is not None:
-        df = df.filter(F.col("log_date") < F.lit(end).cast("timestamp_ntz"))
+        df = df.filter(F.col("log_date") < ntz_literal(end))
     return df.filter(contains_all("log_text", terms)).select(*LOG_COLUMNS).distinct()
 
 
@@ -94,8 +94,7 @@ def last_backups(backups: DataFrame) -> DataFrame:
 
 
 def _seconds_between(a: str, b: str) -> Column:
-    return idiv(F.unix_micros(F.col(b).cast("timestamp")) - F.unix_micros(F.col(a).cast("timestamp")),
-                1_000_000)
+    return idiv(micros_between(a, b), 1_000_000)
 
 
 def backup_history(backups: DataFrame, backup_type: str = "D", n: int = 30) -> DataFrame:
@@ -124,7 +123,7 @@ def backup_gap_audit(backups: DataFrame, as_of: dt.datetime, full_hours: int = 1
     Only backups finished by ``as_of`` count.  A database without any log backup
     is not in breach of the log rule (it may be in simple recovery).
     """
-    cut = F.lit(as_of).cast("timestamp_ntz")
+    cut = ntz_literal(as_of)
     df = backups.filter((F.col("backup_finish_date") <= cut) & (F.col("database_name") != "tempdb"))
     fin = F.col("backup_finish_date")
     g = df.groupBy("server_id", "database_name").agg(
@@ -132,8 +131,7 @@ def backup_gap_audit(backups: DataFrame, as_of: dt.datetime, full_hours: int = 1
         F.max(F.when(F.col("type") == "L", fin)).alias("_log"))
 
     def hours(c: str) -> Column:
-        return idiv(F.unix_micros(cut.cast("timestamp")) - F.unix_micros(F.col(c).cast("timestamp")),
-                    3_600_000_000)
+        return idiv(micros_between(c, cut), 3_600_000_000)
 
     g = g.withColumn("hours_since_full", hours("_full")).withColumn("hours_since_log", hours("_log"))
     return g.select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbfleet.functions.exprs import K, first_chars, rtrim_len, top_n, utf16_substring
+from dbfleet.functions.exprs import K, first_chars, micros_since_epoch, rtrim_len, top_n, utf16_substring
 from dbfleet.functions.rules import JOB_STEP_PROGRAM_PREFIX
 
 
@@ -161,7 +161,8 @@ def open_transactions(sessions: DataFrame, sql_texts: DataFrame) -> DataFrame:
     s = sessions.filter((F.col("open_tran") > 0) & (F.col("database_id") > 4) & ~F.col("is_collector"))
     t = _texts(sql_texts, "")
     j = s.join(t.withColumnRenamed("handle", "sql_handle"), [*K, "sql_handle"], "left")
-    minutes = F.timestamp_diff("MINUTE", F.date_trunc("minute", "login_time"), F.date_trunc("minute", "captured_at"))
+    minutes = (F.call_function("div", micros_since_epoch("captured_at"), F.lit(60_000_000))
+               - F.call_function("div", micros_since_epoch("login_time"), F.lit(60_000_000)))
     return j.select(
         *K, "session_id", "database_id", "login_name", "host_name", "program_name", "open_tran",
         F.when(F.col("is_user_process"), F.lit("Yes")).otherwise(F.lit("No")).alias("is_user"),

@@ -1,8 +1,8 @@
 """Windowed alerts over telemetry, in batch or as Structured Streaming.
 
 Event times are stored without a zone; Spark watermarks need zoned timestamps,
-so the event time is read as UTC (the session zone) before windowing and the
-window bounds are returned without a zone again.
+so the event time is read as UTC (whatever the session zone) before windowing
+and the window bounds are returned without a zone again.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dbfleet.functions.exprs import ntz_as_utc, utc_as_ntz
 from dbfleet.operators.counters import memory_grants_pending
 from dbfleet.operators.history import contains_all
 
@@ -33,7 +34,7 @@ def sustained_pressure(perf_counters: DataFrame, origin: dt.datetime = dt.dateti
     ``watermark`` (for example ``"1 day"``): a window is emitted once the
     watermark passes its end, and rows later than the watermark are dropped.
     """
-    m = memory_grants_pending(perf_counters).withColumn("_t", F.col("captured_at").cast("timestamp"))
+    m = memory_grants_pending(perf_counters).withColumn("_t", ntz_as_utc("captured_at"))
     if watermark:
         m = m.withWatermark("_t", watermark)
     length = dt.timedelta(days=window_days)
@@ -42,8 +43,8 @@ def sustained_pressure(perf_counters: DataFrame, origin: dt.datetime = dt.dateti
         F.count(F.lit(1)).alias("samples"), F.min("grants_pending").alias("min_value"),
         F.max("grants_pending").alias("max_value"))
     return g.filter(F.col("samples") >= min_samples).select(
-        "server_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-        F.col("w.end").cast("timestamp_ntz").alias("window_end"), "samples", "min_value", "max_value",
+        "server_id", utc_as_ntz("w.start").alias("window_start"),
+        utc_as_ntz("w.end").alias("window_end"), "samples", "min_value", "max_value",
         (F.col("min_value") > 0).alias("sustained"))
 
 
@@ -52,7 +53,7 @@ def failed_login_counts(error_log: DataFrame, watermark: str | None = None) -> D
     (the text between the first pair of single quotes).  Identical re-read lines
     count once; on a stream, within the watermark."""
     lines = (error_log.filter(contains_all("log_text", ["login", "failed"]))
-             .withColumn("_t", F.col("log_date").cast("timestamp")))
+             .withColumn("_t", ntz_as_utc("log_date")))
     cols = ["server_id", "archive", "log_date", "process_info", "log_text"]
     if watermark:
         lines = lines.withWatermark("_t", watermark).dropDuplicatesWithinWatermark(cols)
@@ -62,7 +63,7 @@ def failed_login_counts(error_log: DataFrame, watermark: str | None = None) -> D
     g = (lines.withColumn("_user", user)
          .groupBy("server_id", F.window("_t", "1 hour").alias("w"))
          .agg(F.count(F.lit(1)).alias("failed_logins"), F.collect_set("_user").alias("_users")))
-    return g.select("server_id", F.col("w.start").cast("timestamp_ntz").alias("hour_start"),
+    return g.select("server_id", utc_as_ntz("w.start").alias("hour_start"),
                     "failed_logins", F.size("_users").cast("bigint").alias("distinct_users"))
 
 

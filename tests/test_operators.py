@@ -286,3 +286,20 @@ def test_config_audit_checks_settings_and_options_when_present(spark):
     rules = sorted((r["rule"], r["subject"]) for r in health.config_audit(f, conf, dbs).collect())
     assert rules == [("auto_shrink", "sales"), ("page_verify", "sales"), ("percent_growth", "d"),
                      ("server_setting", "priority boost")]
+
+
+def test_zone_free_time_arithmetic_inside_a_daylight_saving_gap(spark):
+    from dbfleet.functions.exprs import micros_between, ntz_as_utc, truncate_ntz, utc_as_ntz
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 on this day does not exist on New York clocks; stored values carry no zone
+        df = spark.createDataFrame([("2026-03-08 02:30:00.5", "2026-03-08 01:59:00")], "a string, b string") \
+            .select(F.col("a").cast("timestamp_ntz").alias("a"), F.col("b").cast("timestamp_ntz").alias("b"))
+        r = df.select(micros_between("b", "a").alias("d"), truncate_ntz("a", 3_600_000_000).alias("h"),
+                      utc_as_ntz(ntz_as_utc("a")).alias("rt")).first()
+        assert r["d"] == 31 * 60_000_000 + 500_000
+        assert r["h"] == dt.datetime(2026, 3, 8, 2, 0)
+        assert r["rt"] == dt.datetime(2026, 3, 8, 2, 30, 0, 500000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
