@@ -120,15 +120,17 @@ def backup_gap_audit(backups: DataFrame, as_of: dt.datetime, full_hours: int = 1
                      log_hours: int = 24) -> DataFrame:
     """Databases whose latest full or log backup is older than allowed at ``as_of``.
 
-    Only backups finished by ``as_of`` count.  A database without any log backup
-    is not in breach of the log rule (it may be in simple recovery).
+    Every database with backups appears; only backups finished by ``as_of``
+    count toward its latest ones.  A database without any log backup is not in
+    breach of the log rule (it may be in simple recovery).
     """
     cut = ntz_literal(as_of)
-    df = backups.filter((F.col("backup_finish_date") <= cut) & (F.col("database_name") != "tempdb"))
+    df = backups.filter(F.col("database_name") != "tempdb")
     fin = F.col("backup_finish_date")
+    counted = fin <= cut
     g = df.groupBy("server_id", "database_name").agg(
-        F.max(F.when(F.col("type") == "D", fin)).alias("_full"),
-        F.max(F.when(F.col("type") == "L", fin)).alias("_log"))
+        F.max(F.when(counted & (F.col("type") == "D"), fin)).alias("_full"),
+        F.max(F.when(counted & (F.col("type") == "L"), fin)).alias("_log"))
 
     def hours(c: str) -> Column:
         return idiv(micros_between(c, cut), 3_600_000_000)

@@ -17,7 +17,7 @@ from dbfleet.sources.catalog import read_table
 REPORT_TIME = dt.datetime(2026, 3, 16, 0, 0, 0)
 REPORT_DAY = dt.date(2026, 3, 15)
 
-# A free search: backup and integrity messages of the first week, newest archives.
+# A free search: lines mentioning an error during one week, over the seven newest archives.
 SEARCH_TERMS = ("error",)
 SEARCH_ARCHIVES = (0, 1, 2, 3, 4, 5, 6)
 SEARCH_START = dt.datetime(2026, 3, 4, 0, 0, 0)
@@ -125,10 +125,10 @@ FROM r WHERE rn <= 30
 BACKUP_GAP_AUDIT_SQL = f"""
 WITH g AS (
   SELECT server_id, database_name,
-         max(backup_finish_date) FILTER (WHERE type = 'D') AS f,
-         max(backup_finish_date) FILTER (WHERE type = 'L') AS l
+         max(backup_finish_date) FILTER (WHERE type = 'D' AND backup_finish_date <= {_ts(REPORT_TIME)}) AS f,
+         max(backup_finish_date) FILTER (WHERE type = 'L' AND backup_finish_date <= {_ts(REPORT_TIME)}) AS l
   FROM backups
-  WHERE backup_finish_date <= {_ts(REPORT_TIME)} AND database_name <> 'tempdb'
+  WHERE database_name <> 'tempdb'
   GROUP BY ALL),
 hh AS (
   SELECT server_id, database_name, l,
