@@ -303,3 +303,27 @@ def test_zone_free_time_arithmetic_inside_a_daylight_saving_gap(spark):
         assert r["rt"] == dt.datetime(2026, 3, 8, 2, 30, 0, 500000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_minutes_since_login_count_minute_boundaries(spark):
+    row = list(_session(60, 0))
+    row[2], row[12] = 60, 1                                   # session 60 holds an open transaction
+    row[13] = dt.datetime(2026, 3, 2, 0, 0, 59)               # login
+    row[1] = dt.datetime(2026, 3, 2, 0, 1, 0)                 # capture one second later
+    s = spark.createDataFrame([tuple(row)], SESS)
+    texts = spark.createDataFrame([], "server_id bigint, captured_at timestamp_ntz, handle string, "
+                                      "database_id bigint, object_id bigint, text string")
+    r = sessions.open_transactions(s, texts).first()
+    assert r["minutes_since_login"] == 1 and r["is_user"] == "Yes"
+
+
+def test_procedure_cached_in_the_capture_minute_has_zero_calls_per_minute(spark):
+    from dbfleet.operators import workload
+    procs = spark.createDataFrame(
+        [(1, T0, 5, 77, T0 - dt.timedelta(seconds=30), 12, 1200, 2400, 1, 500, 200, 100, 0, 3)],
+        "server_id bigint, captured_at timestamp_ntz, database_id bigint, object_id bigint, "
+        "cached_time timestamp_ntz, execution_count bigint, total_worker_time bigint, total_elapsed_time bigint, "
+        "min_elapsed_time bigint, max_elapsed_time bigint, last_elapsed_time bigint, total_logical_reads bigint, "
+        "total_logical_writes bigint, total_physical_reads bigint")
+    r = workload.top_procedures(procs).first()
+    assert r["calls_per_minute"] == 0 and r["avg_worker_time"] == 100 and r["rank"] == 1
