@@ -265,3 +265,21 @@ def test_waiting_task_detail_node_id(spark):
     got = _rows(ses.waiting_task_detail_full(wt, tasks, sess, req, grants, texts, plans),
                 "session_id", "node_id", "dop", "statement")
     assert got == [(60, "7", 4, "abcdef"), (61, None, None, "bc")]
+
+
+def test_catalog_job_reads_exported_views(spark):
+    import tempfile
+
+    from dbfleet.plans import catalog
+    root = tempfile.mkdtemp(prefix="dbfleet-test-")
+    spark.createDataFrame([(1, T0, 5, 100, 1, "CLUSTERED INDEX", 45.0, 9, 50)],
+                          f"{KD}, object_id bigint, index_id bigint, index_type_desc string, "
+                          "avg_fragmentation_in_percent double, fragment_count bigint, page_count bigint") \
+        .write.parquet(f"{root}/index_physical.parquet")
+    spark.createDataFrame([(1, T0, 5, 100, 1, "pk")], f"{KD}, object_id bigint, index_id bigint, name string") \
+        .write.parquet(f"{root}/indexes.parquet")
+    spark.createDataFrame([(1, T0, 5, 100, "orders", "dbo", "U", False)],
+                          f"{KD}, object_id bigint, name string, schema_name string, type string, "
+                          "is_ms_shipped boolean").write.parquet(f"{root}/objects.parquet")
+    got = _rows(catalog.fragmentation_plan(spark, root), "table_name", "action")
+    assert got == [("orders", "REBUILD")]
