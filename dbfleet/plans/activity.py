@@ -232,3 +232,107 @@ SELECT server_id, captured_at, database_id, CAST(rn AS INTEGER) AS rank, sql_han
        statement, avg_io, execution_count
 FROM r WHERE rn <= 50
 """
+
+CONNECTION_COUNTS_ADDRESS_SQL = """
+WITH c AS (SELECT server_id, captured_at, trim(host_name) AS client_host, nt_domain, program_name, login_name,
+                  count(*) AS session_count
+           FROM sessions WHERE is_user_process GROUP BY ALL)
+SELECT server_id, captured_at, client_host, nt_domain, program_name, login_name, session_count,
+       CAST(row_number() OVER (PARTITION BY server_id, captured_at
+            ORDER BY session_count DESC, client_host, nt_domain, program_name, login_name) AS INTEGER) AS rank
+FROM c
+"""
+
+TASK_STATE_COUNTS_SQL = """
+SELECT server_id, captured_at, status AS task_state, count(*) AS task_count
+FROM sessions WHERE is_user_process GROUP BY ALL
+"""
+
+OPEN_TRANSACTIONS_SQL = """
+SELECT s.server_id, s.captured_at, s.session_id, s.database_id, s.login_name, s.host_name, s.program_name,
+       s.open_tran, CASE WHEN s.is_user_process THEN 'Yes' ELSE 'No' END AS is_user, s.login_time,
+       date_diff('minute', s.login_time, s.captured_at) AS minutes_since_login,
+       trim(t.text) AS query_text
+FROM sessions s LEFT JOIN sql_texts t
+  ON t.server_id = s.server_id AND t.captured_at = s.captured_at AND t.handle = s.sql_handle
+WHERE s.open_tran > 0 AND s.database_id > 4 AND NOT s.is_collector
+"""
+
+LOCK_BLOCKING_PAIRS_SQL = """
+SELECT w.server_id, w.captured_at, w.session_id AS waiter_session_id, w.blocked AS blocker_session_id,
+       w.last_wait_type AS wait_type, w.database_id AS waiter_database_id, b.status AS blocker_status,
+       wt.text AS waiter_text, bt.text AS blocker_text
+FROM sessions w
+JOIN sessions b ON b.server_id = w.server_id AND b.captured_at = w.captured_at AND b.session_id = w.blocked
+LEFT JOIN sql_texts wt ON wt.server_id = w.server_id AND wt.captured_at = w.captured_at AND wt.handle = w.sql_handle
+LEFT JOIN sql_texts bt ON bt.server_id = b.server_id AND bt.captured_at = b.captured_at AND bt.handle = b.sql_handle
+WHERE w.blocked > 0
+"""
+
+WAITING_TASK_DETAIL_SQL = """
+SELECT s.server_id, s.captured_at, s.session_id, s.last_wait_type AS wait_type,
+       CASE WHEN s.blocked > 0 THEN s.blocked END AS blocking_session_id,
+       s.last_wait_type IN ('CXPACKET', 'CXCONSUMER') AS is_parallel,
+       s.database_id, s.login_name, s.program_name, s.cmd, t.text AS query_text
+FROM sessions s LEFT JOIN sql_texts t
+  ON t.server_id = s.server_id AND t.captured_at = s.captured_at AND t.handle = s.sql_handle
+WHERE s.is_user_process AND s.status = 'suspended'
+"""
+
+CPU_SHARE_BY_DATABASE_SQL = """
+WITH d AS (
+  SELECT q.server_id, q.captured_at, t.database_id, sum(q.total_worker_time) AS cpu_time_us
+  FROM query_stats q LEFT JOIN sql_texts t
+    ON t.server_id = q.server_id AND t.captured_at = q.captured_at AND t.handle = q.plan_handle
+  WHERE t.database_id IS NULL OR t.database_id <> 32767
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY server_id, captured_at
+                ORDER BY cpu_time_us DESC, database_id NULLS LAST) AS rn,
+             sum(cpu_time_us) OVER (PARTITION BY server_id, captured_at) AS total FROM d)
+SELECT server_id, captured_at, database_id, CAST(rn AS INTEGER) AS rank, cpu_time_us,
+       CASE WHEN total <> 0 THEN CAST(CAST((200 * 100 * CAST(cpu_time_us AS HUGEINT) + total) // (2 * total)
+            AS DOUBLE) / 100 AS DECIMAL(5,2)) END AS cpu_pct
+FROM r
+"""
+
+SINGLE_USE_PLANS_SQL = """
+WITH p AS (SELECT server_id, captured_at, plan_handle, sum(execution_count) AS usecounts
+           FROM query_stats GROUP BY ALL HAVING sum(execution_count) = 1),
+j AS (SELECT p.*, t.database_id, t.text,
+             (2 * (length(t.text) + len(list_filter(string_split(t.text, ''), lambda c: ord(c) > 65535))))
+               // 1024 AS size_kb
+      FROM p JOIN sql_texts t
+        ON t.server_id = p.server_id AND t.captured_at = p.captured_at AND t.handle = p.plan_handle
+      WHERE t.object_id IS NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY server_id, captured_at ORDER BY size_kb DESC, plan_handle) AS rn
+      FROM j)
+SELECT server_id, captured_at, CAST(rn AS INTEGER) AS rank, plan_handle,
+       CASE WHEN database_id IS NULL THEN 'Adhoc' ELSE 'Prepared' END AS objtype, usecounts,
+       CAST(size_kb AS BIGINT) AS size_kb, text AS query_text
+FROM r WHERE rn <= 50
+"""
+
+TOP_PROCEDURES_SQL = """
+WITH s AS (
+  SELECT q.server_id, q.captured_at, t.database_id, t.object_id, min(q.creation_time) AS cached_time,
+         max(q.execution_count) AS execution_count, sum(q.total_worker_time) AS total_worker_time,
+         sum(q.total_elapsed_time) AS total_elapsed_time, sum(q.total_logical_reads) AS total_logical_reads,
+         sum(q.total_logical_writes) AS total_logical_writes, sum(q.total_physical_reads) AS total_physical_reads
+  FROM query_stats q JOIN sql_texts t
+    ON t.server_id = q.server_id AND t.captured_at = q.captured_at AND t.handle = q.sql_handle
+  WHERE t.object_id IS NOT NULL
+  GROUP BY ALL),
+m AS (SELECT *, (epoch_us(captured_at) - epoch_us(cached_time)) // 60000000 AS minutes,
+             row_number() OVER (PARTITION BY server_id, captured_at, database_id
+                                ORDER BY execution_count DESC, object_id) AS rn FROM s)
+SELECT server_id, captured_at, database_id, CAST(rn AS INTEGER) AS rank, object_id, execution_count,
+       CAST(CASE WHEN minutes <> 0 THEN execution_count // minutes ELSE 0 END AS BIGINT) AS calls_per_minute,
+       CASE WHEN execution_count <> 0 THEN total_worker_time // execution_count END AS avg_worker_time,
+       total_worker_time,
+       CASE WHEN execution_count <> 0 THEN total_elapsed_time // execution_count END AS avg_elapsed_time,
+       CASE WHEN execution_count <> 0 THEN total_logical_reads // execution_count END AS avg_logical_reads,
+       CASE WHEN execution_count <> 0 THEN total_physical_reads // execution_count END AS avg_physical_reads,
+       CASE WHEN execution_count <> 0 THEN total_logical_writes // execution_count END AS avg_logical_writes,
+       cached_time
+FROM m WHERE rn <= 100
+"""

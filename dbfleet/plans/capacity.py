@@ -214,3 +214,42 @@ SELECT server_id, captured_at, database_id, file_id, name, type_desc, prev_captu
        size // 128 AS size_mb, prev_size // 128 AS prev_size_mb, size // 128 - prev_size // 128 AS growth_mb
 FROM l
 """
+
+# the volume of a file: a UNC share, a drive letter, or a mount point's first segment
+_VOLUME = r"""CASE WHEN regexp_matches(physical_name, '^\\\\[^\\]+\\[^\\]+')
+                   THEN upper(regexp_extract(physical_name, '^(\\\\[^\\]+\\[^\\]+)', 1))
+                 WHEN regexp_matches(physical_name, '^[A-Za-z]:') THEN upper(substr(physical_name, 1, 2))
+                 WHEN regexp_matches(physical_name, '^/') THEN regexp_extract(physical_name, '^(/[^/]*)', 1)
+                 ELSE physical_name END"""
+
+VOLUME_SPACE_SQL = f"""
+WITH f AS (SELECT *, {_VOLUME} AS volume FROM files),
+g AS (SELECT server_id, captured_at, volume, count(*) AS files, sum(size) AS pages,
+             sum(size - coalesce(used_pages, size)) AS free_pages FROM f GROUP BY ALL)
+SELECT server_id, captured_at, volume, files,
+       {sql_half_up('pages', '131072', 2, 18)} AS total_gb,
+       {sql_half_up('free_pages', '131072', 2, 18)} AS free_gb,
+       {sql_half_up('100 * free_pages', 'pages', 2, 5)} AS free_pct
+FROM g
+"""
+
+
+def _rule_rows() -> str:
+    rows = []
+    for obj, counter, inst, unit, divisor, per_page in counters.COUNTER_RULES:
+        i = "NULL" if inst is None else f"'{inst}'"
+        rows.append(f"('{obj}', '{counter}', {i}, '{unit}', {divisor}, {str(per_page).upper()})")
+    return ",\n  ".join(rows)
+
+
+COUNTER_METRICS_SQL = f"""
+WITH rules(object, counter, rule_instance, unit, divisor, per_page) AS (VALUES
+  {_rule_rows()}),
+pc AS (SELECT server_id, captured_at, regexp_replace(trim(object_name), '^[^:]*:', '') AS object,
+              trim(counter_name) AS counter, trim(instance_name) AS instance, cntr_value FROM perf_counters)
+SELECT pc.server_id, pc.captured_at, pc.object, pc.counter AS metric, pc.instance, r.unit,
+       {sql_half_up('CASE WHEN r.per_page THEN CAST(pc.cntr_value AS HUGEINT) * 8192 ELSE pc.cntr_value END',
+                    'r.divisor', 2, 20)} AS value
+FROM pc JOIN rules r ON r.object = pc.object AND r.counter = pc.counter
+WHERE r.rule_instance IS NULL OR r.rule_instance = pc.instance
+"""

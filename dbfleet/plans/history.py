@@ -140,3 +140,21 @@ SELECT server_id, database_name, hours_since_full, hours_since_log,
        CASE WHEN l IS NULL THEN false ELSE hours_since_log > 24 END AS log_breach
 FROM hh
 """
+
+JOB_CATALOG_SQL = """
+WITH j AS (SELECT *, make_timestamp(run_date // 10000, (run_date // 100) % 100, run_date % 100,
+                                    run_time // 10000, (run_time // 100) % 100, run_time % 100) AS run_at
+           FROM job_history),
+g AS (SELECT server_id, job_id, max(job_name) AS job_name,
+             count(DISTINCT step_id) FILTER (WHERE step_id <> 0) AS steps,
+             count(*) FILTER (WHERE step_id = 0) AS runs,
+             arg_max(run_at, (run_at, instance_id)) FILTER (WHERE step_id = 0) AS last_at,
+             arg_max(run_status, (run_at, instance_id)) FILTER (WHERE step_id = 0) AS last_st
+      FROM j GROUP BY ALL)
+SELECT server_id, job_id, job_name, steps, runs,
+       CASE WHEN runs > 0 THEN last_at END AS last_run_at,
+       CASE WHEN runs > 0 THEN ['Failed', 'Succeeded', 'Retry', 'Canceled', 'In Progress'][last_st + 1] END
+         AS last_run_outcome,
+       CASE WHEN runs = 0 THEN 'Idle' WHEN last_st = 4 THEN 'Running' ELSE 'Completed' END AS status
+FROM g
+"""
