@@ -178,6 +178,7 @@ def test_random_mask_stays_in_range_and_is_stable(spark):
 
 
 def test_encryption_round_trip_and_wrong_key(spark):
+    # card numbers and keys are made up for the test
     df = spark.createDataFrame([(1, "4111 1111 1111 1111"), (2, "4111 1111 1111 1111"), (3, None)],
                                "id bigint, card string")
     key, other = bytes(range(32)), bytes(range(1, 33))
