@@ -18,9 +18,16 @@ BENIGN_WAITS_LAB = (
     "XE_DISPATCHER_JOIN", "XE_DISPATCHER_WAIT", "XE_TIMER_EVENT",
 )
 
-# Idle wait types ignored by the top-ten resource wait script (26 names): the lab
-# list plus SP_SERVER_DIAGNOSTICS_SLEEP.
-BENIGN_WAITS_TOP10 = tuple(sorted(BENIGN_WAITS_LAB + ("SP_SERVER_DIAGNOSTICS_SLEEP",)))
+# Idle wait types ignored by the top-ten resource wait script (26 names).
+BENIGN_WAITS_TOP10 = (
+    "BROKER_EVENTHANDLER", "BROKER_TASK_STOP", "BROKER_TO_FLUSH", "CHECKPOINT_QUEUE",
+    "CLR_AUTO_EVENT", "CLR_MANUAL_EVENT", "CLR_SEMAPHORE", "DIRTY_PAGE_POLL",
+    "DISPATCHER_QUEUE_SEMAPHORE", "FT_IFTSHC_MUTEX", "FT_IFTS_SCHEDULER_IDLE_WAIT",
+    "HADR_FILESTREAM_IOMGR_IOCOMPLETION", "LAZYWRITER_SLEEP", "LOGMGR_QUEUE",
+    "REQUEST_FOR_DEADLOCK_SEARCH", "RESOURCE_QUEUE", "SLEEP_SYSTEMTASK", "SLEEP_TASK",
+    "SP_SERVER_DIAGNOSTICS_SLEEP", "SQLTRACE_BUFFER_FLUSH", "SQLTRACE_INCREMENTAL_FLUSH_SLEEP",
+    "TRACEWRITE", "WAITFOR", "XE_DISPATCHER_JOIN", "XE_DISPATCHER_WAIT", "XE_TIMER_EVENT",
+)
 
 # Idle wait types ignored by the diagnostic top-waits query (60 names).
 BENIGN_WAITS_DIAGNOSTIC = (
