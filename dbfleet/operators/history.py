@@ -201,3 +201,29 @@ def agent_job_catalog(jobs: DataFrame, job_schedules: DataFrame, schedules: Data
         out = out.join(cat, [*k, "category_id"], "inner").withColumn(
             "owner_sid_hex", F.concat(F.lit("0x"), F.hex("owner_sid")))
     return out.drop("owner_sid")
+
+
+def run_seconds(run_duration: str = "run_duration") -> Column:
+    """Seconds from the agent's integer ``HHmmss`` duration."""
+    d = F.col(run_duration).cast("long")
+    return idiv(d, 10000) * 3600 + F.pmod(idiv(d, 100), F.lit(100)) * 60 + F.pmod(d, F.lit(100))
+
+
+def job_duration_outliers(job_history: DataFrame, sigmas: float = 2.0, min_runs: int = 5) -> DataFrame:
+    """Runs of a job step that took far longer than the step usually does:
+    more than ``sigmas`` standard deviations above the step's average duration,
+    for steps with at least ``min_runs`` runs in the history.
+
+    The average and deviation are exact, distributive aggregates (map-side
+    partial sums), so a job step run every minute is folded before the shuffle;
+    the per-step figures, one row per step, are then joined back to the runs.
+    """
+    steps = job_history.filter(F.col("step_id") != 0).withColumn("duration_s", run_seconds())
+    stats = steps.groupBy("server_id", "job_id", "step_id").agg(
+        F.count(F.lit(1)).alias("runs"), F.avg("duration_s").alias("avg_s"),
+        F.stddev_samp("duration_s").alias("stddev_s"))
+    stats = stats.filter((F.col("runs") >= min_runs) & (F.col("stddev_s") > 0))
+    j = steps.join(stats, ["server_id", "job_id", "step_id"], "inner")
+    out = j.filter(F.col("duration_s") > F.col("avg_s") + F.lit(sigmas) * F.col("stddev_s"))
+    return out.select("server_id", "job_id", "job_name", "step_id", "step_name", "instance_id",
+                      run_timestamp().alias("run_at"), "run_status", "duration_s", "runs", "avg_s", "stddev_s")

@@ -65,6 +65,11 @@ def job_catalog(spark: SparkSession, root: str) -> DataFrame:
     return h.job_catalog(read_table(spark, root, "job_history"))
 
 
+def job_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Job step runs far slower than the step usually runs."""
+    return h.job_duration_outliers(read_table(spark, root, "job_history"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
 
@@ -158,3 +163,18 @@ SELECT server_id, job_id, job_name, steps, runs,
        CASE WHEN runs = 0 THEN 'Idle' WHEN last_st = 4 THEN 'Running' ELSE 'Completed' END AS status
 FROM g
 """
+
+JOB_DURATION_OUTLIERS_SQL = """
+WITH s AS (SELECT *, (run_duration // 10000) * 3600 + ((run_duration // 100) % 100) * 60 + run_duration % 100
+                     AS duration_s
+           FROM job_history WHERE step_id <> 0),
+st AS (SELECT server_id, job_id, step_id, count(*) AS runs, avg(duration_s) AS avg_s,
+              stddev_samp(duration_s) AS stddev_s
+       FROM s GROUP BY ALL HAVING count(*) >= 5 AND stddev_samp(duration_s) > 0)
+SELECT s.server_id, s.job_id, s.job_name, s.step_id, s.step_name, s.instance_id,
+       make_timestamp(run_date // 10000, (run_date // 100) % 100, run_date % 100,
+                      run_time // 10000, (run_time // 100) % 100, run_time % 100) AS run_at,
+       s.run_status, CAST(s.duration_s AS BIGINT) AS duration_s, st.runs, st.avg_s, st.stddev_s
+FROM s JOIN st USING (server_id, job_id, step_id)
+WHERE s.duration_s > st.avg_s + 2.0 * st.stddev_s
+"""

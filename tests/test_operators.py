@@ -328,3 +328,14 @@ def test_procedure_cached_in_the_capture_minute_has_zero_calls_per_minute(spark)
         "total_logical_writes bigint, total_physical_reads bigint")
     r = workload.top_procedures(procs).first()
     assert r["calls_per_minute"] == 0 and r["avg_worker_time"] == 100 and r["rank"] == 1
+
+
+def test_job_duration_outliers(spark):
+    rows = [(1, i, "J1", "nightly", 1, "load", "ok", 1, 20260302, 10000, d)
+            for i, d in enumerate([10, 10, 10, 10, 10, 140])]            # 1 min 40 s, HHmmss 000140
+    rows += [(1, 100 + i, "J2", "short", 1, "s", "ok", 1, 20260302, 10000, 10) for i in range(3)]
+    jh = spark.createDataFrame(rows, "server_id bigint, instance_id bigint, job_id string, job_name string, "
+                                     "step_id bigint, step_name string, message string, run_status bigint, "
+                                     "run_date int, run_time int, run_duration int")
+    r = history.job_duration_outliers(jh).collect()
+    assert [(x["job_id"], x["duration_s"], x["runs"]) for x in r] == [("J1", 100, 6)]
