@@ -3,8 +3,9 @@
 ``perf_counters`` holds one row per (K, object, counter, instance) with the names
 right-padded with blanks.  Names are compared after trimming.  Object names
 carry an instance prefix (``SQLServer:`` or ``MSSQL$<name>:``), so objects are
-matched on the part after it.  Every operator pivots the counters it needs with
-one grouped ``max(when(...))`` pass, so each capture is read once.
+matched on the part after it.  Operators that need two counters of one object
+pivot them with a single grouped ``max(when(...))`` pass, so each capture is
+read once.
 """
 
 from __future__ import annotations

@@ -67,8 +67,9 @@ def head_blockers(sessions: DataFrame) -> DataFrame:
         """Follow the blocking edges of one capture to their heads.
 
         ``pdf`` holds the blocked sessions of the capture: session_id, blocked (the
-        next session) and whether that next session is present.  Each walk is
-        memoised, so a capture costs time linear in its blocked sessions.
+        next session) and whether that next session is present.  Each blocked
+        session walks its own chain, so a capture costs the sum of its chain
+        lengths, with a set per walk to stop at the first repeated session.
         """
         nxt = dict(zip(pdf["session_id"].tolist(), pdf["blocked"].tolist()))
         present = dict(zip(pdf["session_id"].tolist(), pdf["target_present"].tolist()))
