@@ -10,11 +10,11 @@ read once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbfleet.functions.exprs import K, half_up
+from dbfleet.functions.exprs import K, half_up, idiv, micros_between
 
 
 def _object(name: str):
@@ -69,6 +69,47 @@ def memory_grants_pending(perf_counters: DataFrame) -> DataFrame:
     return df.select(*K, F.col("cntr_value").alias("grants_pending"))
 
 
+# Counter type of the cumulative "per second" counters (batch requests, lazy
+# writes, checkpoint pages...): the server's PERF_COUNTER_BULK_COUNT.
+PER_SECOND_COUNTER_TYPE = 272696576
+
+
+def counter_rates(perf_counters: DataFrame) -> DataFrame:
+    """Per-second counters as true rates between consecutive captures.
+
+    A "/sec" counter holds a running total since the server started, so one
+    reading is not a rate.  Per (server, object, counter, instance) the rise
+    since the server's previous capture of it is divided by the time between
+    the two captures.  A fall means the server restarted in between: the rise
+    since the restart is the new value (``delta``), but the restart time is not
+    known, so ``per_second`` is NULL and ``reset`` is true.  A counter's first
+    capture has no interval and is left out.
+
+    One shuffle on the series key; the lag runs inside that partitioning, and a
+    partition holds one series' captures, however many servers there are.
+    """
+    df = (perf_counters.filter(F.col("cntr_type") == PER_SECOND_COUNTER_TYPE)
+          .select(*K, F.trim("object_name").alias("object_name"), F.trim("counter_name").alias("counter_name"),
+                  F.trim("instance_name").alias("instance_name"), "cntr_value")
+          .dropDuplicates())
+    series = ["server_id", "object_name", "counter_name", "instance_name"]
+    w = Window.partitionBy(*series).orderBy("captured_at")
+    d = (df.withColumn("prev_captured_at", F.lag("captured_at").over(w))
+         .withColumn("_prev", F.lag("cntr_value").over(w))
+         .filter(F.col("prev_captured_at").isNotNull()))
+    v, pv = F.col("cntr_value"), F.col("_prev")
+    reset = v < pv
+    micros = micros_between("prev_captured_at", "captured_at")
+    delta = F.when(reset, v).otherwise(v - pv)
+    return d.select(
+        *K, "prev_captured_at", "object_name", "counter_name", "instance_name", "cntr_value",
+        delta.alias("delta"),
+        idiv(micros, 1_000_000).alias("interval_s"),
+        F.when(~reset, half_up((v - pv).cast("decimal(38,0)") * 1_000_000, micros, 2, 20)).alias("per_second"),
+        reset.alias("reset"),
+    )
+
+
 # How each reported counter is picked and rescaled: (object, counter, instance or
 # None for any, unit of the reported value, divisor, multiplier by page size).
 # Memory counters in KB become GB or MB, page counts become MB, the rest stay raw.

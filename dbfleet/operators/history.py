@@ -227,3 +227,57 @@ def job_duration_outliers(job_history: DataFrame, sigmas: float = 2.0, min_runs:
     out = j.filter(F.col("duration_s") > F.col("avg_s") + F.lit(sigmas) * F.col("stddev_s"))
     return out.select("server_id", "job_id", "job_name", "step_id", "step_name", "instance_id",
                       run_timestamp().alias("run_at"), "run_status", "duration_s", "runs", "avg_s", "stddev_s")
+
+
+# A failed login line: the user in quotes, the reason, and the client address.
+FAILED_LOGIN_PATTERN = r"^Login failed for user '(.*)'\. Reason: (.*) \[CLIENT: ([^\]]*)\]$"
+# The closing line of an integrity check: database, errors found, errors repaired.
+CHECKDB_PATTERN = r"^DBCC CHECKDB \((.*)\) WITH .* found (\d+) errors and repaired (\d+) errors\.$"
+
+
+def failed_login_sources(error_log: DataFrame) -> DataFrame:
+    """Failed logins per server, user, client address and reason: attempts and
+    the first and last attempt, most attempts first within a server.
+
+    Exact copies of a line count once.  Counting, minimum and maximum are
+    partial aggregates, so a server flooded with failed logins is folded on
+    the map side before the shuffle on the group.
+    """
+    lines = (error_log.filter(F.col("log_text").startswith("Login failed for user '"))
+             .select(*LOG_COLUMNS).distinct()
+             .filter(F.col("log_text").rlike(FAILED_LOGIN_PATTERN)))
+    parsed = lines.select(
+        "server_id", "log_date",
+        F.regexp_extract("log_text", FAILED_LOGIN_PATTERN, 1).alias("user_name"),
+        F.regexp_extract("log_text", FAILED_LOGIN_PATTERN, 3).alias("client_address"),
+        F.regexp_extract("log_text", FAILED_LOGIN_PATTERN, 2).alias("reason"))
+    g = parsed.groupBy("server_id", "user_name", "client_address", "reason").agg(
+        F.count(F.lit(1)).alias("attempts"), F.min("log_date").alias("first_at"), F.max("log_date").alias("last_at"))
+    return top_n(g, ["server_id"], [F.col("attempts").desc(), F.col("user_name").asc(),
+                                    F.col("client_address").asc(), F.col("reason").asc()], None)
+
+
+def consistency_check_results(error_log: DataFrame) -> DataFrame:
+    """Integrity checks per server and database, from the lines a check writes
+    to the error log when it ends: number of checks, the last check's time and
+    its errors found and repaired, checks that found errors, and the last check
+    that found none.  Exact copies of a line count once.
+    """
+    lines = (error_log.filter(F.col("log_text").startswith("DBCC CHECKDB ("))
+             .select(*LOG_COLUMNS).distinct()
+             .filter(F.col("log_text").rlike(CHECKDB_PATTERN)))
+    parsed = lines.select(
+        "server_id", "log_date",
+        F.regexp_extract("log_text", CHECKDB_PATTERN, 1).alias("database_name"),
+        F.regexp_extract("log_text", CHECKDB_PATTERN, 2).cast("bigint").alias("found"),
+        F.regexp_extract("log_text", CHECKDB_PATTERN, 3).cast("bigint").alias("repaired"))
+    last = F.max(F.struct("log_date", "found", "repaired"))
+    g = parsed.groupBy("server_id", "database_name").agg(
+        F.count(F.lit(1)).alias("checks"), last.alias("_last"),
+        F.sum(F.when(F.col("found") > 0, 1).otherwise(0)).cast("bigint").alias("checks_with_errors"),
+        F.max(F.when(F.col("found") == 0, F.col("log_date"))).alias("last_clean_at"))
+    return g.select("server_id", "database_name", "checks",
+                    F.col("_last.log_date").alias("last_check_at"),
+                    F.col("_last.found").alias("last_errors_found"),
+                    F.col("_last.repaired").alias("last_errors_repaired"),
+                    "checks_with_errors", "last_clean_at")

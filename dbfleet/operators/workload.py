@@ -166,3 +166,51 @@ def top_procedures(procedures: DataFrame, by: str = "executions") -> DataFrame:
     if by == "variability":
         cols += ["min_elapsed_time", "max_elapsed_time", "last_elapsed_time"]
     return r.select(*cols)
+
+
+def statement_regressions(query_stats: DataFrame, sql_texts: DataFrame, factor: float = 2.0,
+                          min_executions: int = 10) -> DataFrame:
+    """Cached statements that ran markedly slower since the previous capture.
+
+    A statement's plan instance is (server, plan handle, byte offsets, creation
+    time): a plan that leaves the cache and comes back has a new creation time
+    and counters from zero, so intervals are only taken within one instance.
+    For each capture with a previous capture of the same instance, the average
+    elapsed time per execution over the interval is compared with the average
+    up to the previous capture; a statement is reported when the interval's
+    average is at least ``factor`` times the earlier one and both sides have at
+    least ``min_executions`` executions.  The comparison is made in integers
+    (``interval_elapsed · before_execs ≥ factor · before_elapsed · interval_execs``).
+
+    The lag runs inside one shuffle on the plan instance; only the reported
+    rows meet the batch texts, from which the statement is cut by its offsets.
+    """
+    inst = ["server_id", "plan_handle", "statement_start_offset", "statement_end_offset", "creation_time"]
+    # one shuffle on the statement: copies are dropped and the lag runs inside it
+    stmt = ["server_id", "plan_handle", "statement_start_offset", "statement_end_offset"]
+    qs = query_stats.repartition(*stmt).dropDuplicates([*stmt, "captured_at"])
+    w = Window.partitionBy(*inst).orderBy("captured_at")
+    d = (qs.withColumn("prev_captured_at", F.lag("captured_at").over(w))
+         .withColumn("_pe", F.lag("execution_count").over(w))
+         .withColumn("_pel", F.lag("total_elapsed_time").over(w))
+         .withColumn("_pw", F.lag("total_worker_time").over(w))
+         .filter(F.col("prev_captured_at").isNotNull()))
+    ie = F.col("execution_count") - F.col("_pe")
+    iel = F.col("total_elapsed_time") - F.col("_pel")
+    iw = F.col("total_worker_time") - F.col("_pw")
+    slower = (iel.cast("decimal(38,0)") * F.col("_pe")
+              >= F.lit(factor).cast("decimal(38,6)") * F.col("_pel").cast("decimal(38,0)") * ie)
+    r = d.filter((ie >= min_executions) & (F.col("_pe") >= min_executions) & (iel >= 0) & slower)
+    r = r.select(
+        *K, "prev_captured_at", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset",
+        "creation_time", ie.alias("executions"),
+        idiv("_pel", "_pe").alias("avg_elapsed_before"),
+        idiv(iel, ie).alias("avg_elapsed_interval"),
+        idiv("_pw", "_pe").alias("avg_worker_before"),
+        idiv(iw, ie).alias("avg_worker_interval"),
+        half_up(iel.cast("decimal(38,0)") * F.col("_pe"), F.col("_pel").cast("decimal(38,0)") * ie, 2, 20)
+        .alias("slowdown"))
+    t = sql_texts.dropDuplicates([*K, "handle"]).select(*K, F.col("handle").alias("sql_handle"), "text")
+    j = r.join(t, [*K, "sql_handle"], "left")
+    return j.select(*r.columns, utf16_substring("text", "statement_start_offset", "statement_end_offset")
+                    .alias("statement"))

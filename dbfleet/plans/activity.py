@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dbfleet.functions.sqltext import sql_half_up
 from dbfleet.operators import sessions as ses
 from dbfleet.operators import workload as wl
 from dbfleet.sources.catalog import read_table
@@ -93,6 +94,11 @@ def top_procedures(spark: SparkSession, root: str) -> DataFrame:
     return wl.top_procedures(wl.procedure_stats(_t(spark, root, "query_stats"), _t(spark, root, "sql_texts")))
 
 
+def statement_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Cached statements at least twice as slow per execution since the previous capture."""
+    return wl.statement_regressions(_t(spark, root, "query_stats"), _t(spark, root, "sql_texts"))
+
+
 BLOCKED_SESSIONS_SQL = """
 SELECT s.server_id, s.captured_at, s.session_id, s.blocked AS blocked_by,
        substr(s.program_name, 1, 99) AS program_name, substr(s.login_name, 1, 99) AS login_name,
@@ -336,3 +342,50 @@ SELECT server_id, captured_at, database_id, CAST(rn AS INTEGER) AS rank, object_
        cached_time
 FROM m WHERE rn <= 100
 """
+
+STATEMENT_REGRESSIONS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM query_stats),
+l AS (SELECT *, lag(captured_at) OVER w AS prev_captured_at, lag(execution_count) OVER w AS pe,
+             lag(total_elapsed_time) OVER w AS pel, lag(total_worker_time) OVER w AS pw
+      FROM d WINDOW w AS (PARTITION BY server_id, plan_handle, statement_start_offset, statement_end_offset,
+                                       creation_time ORDER BY captured_at)),
+r AS (SELECT *, execution_count - pe AS ie, total_elapsed_time - pel AS iel, total_worker_time - pw AS iw
+      FROM l WHERE prev_captured_at IS NOT NULL),
+g AS (SELECT * FROM r
+      WHERE ie >= 10 AND pe >= 10 AND iel >= 0 AND CAST(iel AS HUGEINT) * pe >= 2 * CAST(pel AS HUGEINT) * ie),
+ch0 AS (
+  SELECT t.server_id, t.captured_at, t.handle,
+         unnest(string_split(t.text, '')) AS c, generate_subscripts(string_split(t.text, ''), 1) AS i
+  FROM sql_texts t SEMI JOIN g ON g.server_id = t.server_id AND g.captured_at = t.captured_at
+                              AND g.sql_handle = t.handle),
+ch AS (
+  SELECT *, sum(CASE WHEN ord(c) > 65535 THEN 2 ELSE 1 END) OVER (
+              PARTITION BY server_id, captured_at, handle ORDER BY i)
+            - CASE WHEN ord(c) > 65535 THEN 2 ELSE 1 END AS u0,
+         sum(CASE WHEN ord(c) > 65535 THEN 2 ELSE 1 END) OVER (
+              PARTITION BY server_id, captured_at, handle) AS units
+  FROM ch0),
+tl AS (SELECT DISTINCT server_id, captured_at, handle, units FROM ch),
+has AS (SELECT DISTINCT server_id, captured_at, handle FROM sql_texts),
+q AS (
+  SELECT g.*, h.handle IS NOT NULL AS has_text, g.statement_start_offset // 2 AS su,
+         (CASE WHEN g.statement_end_offset = -1 THEN 2 * coalesce(tl.units, 0)
+               ELSE g.statement_end_offset END - g.statement_start_offset) // 2 AS lu
+  FROM g
+  LEFT JOIN has h ON h.server_id = g.server_id AND h.captured_at = g.captured_at AND h.handle = g.sql_handle
+  LEFT JOIN tl ON tl.server_id = g.server_id AND tl.captured_at = g.captured_at AND tl.handle = g.sql_handle)
+SELECT q.server_id, q.captured_at, any_value(q.prev_captured_at) AS prev_captured_at, q.sql_handle, q.plan_handle,
+       q.statement_start_offset, q.statement_end_offset, any_value(q.creation_time) AS creation_time,
+       any_value(q.ie) AS executions,
+       any_value(q.pel) // any_value(q.pe) AS avg_elapsed_before,
+       any_value(q.iel) // any_value(q.ie) AS avg_elapsed_interval,
+       any_value(q.pw) // any_value(q.pe) AS avg_worker_before,
+       any_value(q.iw) // any_value(q.ie) AS avg_worker_interval,
+       {sql_half_up('any_value(q.iel) * any_value(q.pe)', 'any_value(q.pel) * any_value(q.ie)', 2, 20)} AS slowdown,
+       CASE WHEN any_value(q.has_text) THEN coalesce(string_agg(ch.c, '' ORDER BY ch.i), '') END AS statement
+FROM q LEFT JOIN ch
+  ON ch.server_id = q.server_id AND ch.captured_at = q.captured_at AND ch.handle = q.sql_handle
+ AND ch.u0 >= q.su AND ch.u0 < q.su + q.lu
+GROUP BY q.server_id, q.captured_at, q.sql_handle, q.plan_handle, q.statement_start_offset,
+         q.statement_end_offset
+"""

@@ -49,6 +49,11 @@ def file_growth(spark: SparkSession, root: str) -> DataFrame:
     return capacity.file_growth(read_table(spark, root, "files"))
 
 
+def counter_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per-second performance counters as rates between consecutive captures."""
+    return counters.counter_rates(read_table(spark, root, "perf_counters"))
+
+
 def volume_space(spark: SparkSession, root: str) -> DataFrame:
     """Volumes holding database files with the space their files hold."""
     return capacity.volume_space(read_table(spark, root, "files"))
@@ -215,6 +220,21 @@ SELECT server_id, captured_at, database_id, file_id, name, type_desc, prev_captu
 FROM l
 """
 
+COUNTER_RATES_SQL = f"""
+WITH d AS (SELECT DISTINCT server_id, captured_at, trim(object_name) AS object_name,
+                  trim(counter_name) AS counter_name, trim(instance_name) AS instance_name, cntr_value
+           FROM perf_counters WHERE cntr_type = 272696576),
+l AS (SELECT *, lag(captured_at) OVER w AS prev_captured_at, lag(cntr_value) OVER w AS pv,
+             epoch_us(captured_at) - epoch_us(lag(captured_at) OVER w) AS us
+      FROM d WINDOW w AS (PARTITION BY server_id, object_name, counter_name, instance_name ORDER BY captured_at))
+SELECT server_id, captured_at, prev_captured_at, object_name, counter_name, instance_name, cntr_value,
+       CASE WHEN cntr_value < pv THEN cntr_value ELSE cntr_value - pv END AS delta,
+       us // 1000000 AS interval_s,
+       CASE WHEN cntr_value >= pv THEN {sql_half_up('(cntr_value - pv) * 1000000', 'us', 2, 20)} END AS per_second,
+       cntr_value < pv AS reset
+FROM l WHERE prev_captured_at IS NOT NULL
+"""
+
 # the volume of a file: a UNC share, a drive letter, or a mount point's first segment
 _VOLUME = r"""CASE WHEN regexp_matches(physical_name, '^\\\\[^\\]+\\[^\\]+')
                    THEN upper(regexp_extract(physical_name, '^(\\\\[^\\]+\\[^\\]+)', 1))

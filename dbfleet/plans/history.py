@@ -70,6 +70,16 @@ def job_duration_outliers(spark: SparkSession, root: str) -> DataFrame:
     return h.job_duration_outliers(read_table(spark, root, "job_history"))
 
 
+def failed_login_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Failed logins per server, user, client address and reason."""
+    return h.failed_login_sources(read_table(spark, root, "error_log"))
+
+
+def consistency_check_results(spark: SparkSession, root: str) -> DataFrame:
+    """Outcome of the integrity checks of every database, from the error log."""
+    return h.consistency_check_results(read_table(spark, root, "error_log"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
 
@@ -178,3 +188,38 @@ SELECT s.server_id, s.job_id, s.job_name, s.step_id, s.step_name, s.instance_id,
 FROM s JOIN st USING (server_id, job_id, step_id)
 WHERE s.duration_s > st.avg_s + 2.0 * st.stddev_s
 """
+
+_LOGIN = r"'^Login failed for user ''(.*)''\. Reason: (.*) \[CLIENT: ([^\]]*)\]$'"
+
+FAILED_LOGIN_SOURCES_SQL = f"""
+WITH l AS (SELECT DISTINCT server_id, archive, log_date, process_info, log_text FROM error_log
+           WHERE starts_with(log_text, 'Login failed for user ''') AND regexp_matches(log_text, {_LOGIN})),
+p AS (SELECT server_id, log_date, regexp_extract(log_text, {_LOGIN}, 1) AS user_name,
+             regexp_extract(log_text, {_LOGIN}, 3) AS client_address,
+             regexp_extract(log_text, {_LOGIN}, 2) AS reason
+      FROM l),
+g AS (SELECT server_id, user_name, client_address, reason, count(*) AS attempts,
+             min(log_date) AS first_at, max(log_date) AS last_at
+      FROM p GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY server_id
+                                  ORDER BY attempts DESC, user_name, client_address, reason) AS INTEGER) AS rank
+FROM g
+"""
+
+_CHECKDB = r"'^DBCC CHECKDB \((.*)\) WITH .* found (\d+) errors and repaired (\d+) errors\.$'"
+
+CONSISTENCY_CHECK_RESULTS_SQL = f"""
+WITH l AS (SELECT DISTINCT server_id, archive, log_date, process_info, log_text FROM error_log
+           WHERE starts_with(log_text, 'DBCC CHECKDB (') AND regexp_matches(log_text, {_CHECKDB})),
+p AS (SELECT server_id, log_date, regexp_extract(log_text, {_CHECKDB}, 1) AS database_name,
+             CAST(regexp_extract(log_text, {_CHECKDB}, 2) AS BIGINT) AS found,
+             CAST(regexp_extract(log_text, {_CHECKDB}, 3) AS BIGINT) AS repaired
+      FROM l)
+SELECT server_id, database_name, count(*) AS checks,
+       max(log_date) AS last_check_at,
+       arg_max(found, (log_date, found, repaired)) AS last_errors_found,
+       arg_max(repaired, (log_date, found, repaired)) AS last_errors_repaired,
+       CAST(count(*) FILTER (WHERE found > 0) AS BIGINT) AS checks_with_errors,
+       max(log_date) FILTER (WHERE found = 0) AS last_clean_at
+FROM p GROUP BY ALL
+"""
