@@ -78,3 +78,105 @@ ENCRYPTION_STATES = (
     "No Encryption", "Unencrypted", "Encryption in Progress", "Encrypted",
     "Key Change in Progress", "Decryption in Progress", "Protection Changes in Progress",
 )
+
+# Wait categories, following the categories the server's query store publishes
+# for its wait statistics.  A name ending in "%" is a prefix; exact names are
+# listed before prefixes and the first matching rule wins, so for instance
+# BROKER_RECEIVE_WAITFOR is a user wait and not a broker wait.  Types that match
+# no rule fall in "Other".
+WAIT_CATEGORY_RULES = (
+    ("SOS_SCHEDULER_YIELD", "CPU"),
+    ("THREADPOOL", "Worker Thread"),
+    ("RESOURCE_SEMAPHORE_QUERY_COMPILE", "Compilation"),
+    ("TRANSACTION_MUTEX", "Transaction"),
+    ("LAZYWRITER_SLEEP", "Idle"),
+    ("SQLTRACE_BUFFER_FLUSH", "Idle"),
+    ("SQLTRACE_INCREMENTAL_FLUSH_SLEEP", "Idle"),
+    ("SQLTRACE_WAIT_ENTRIES", "Idle"),
+    ("FT_IFTS_SCHEDULER_IDLE_WAIT", "Idle"),
+    ("XE_DISPATCHER_WAIT", "Idle"),
+    ("REQUEST_FOR_DEADLOCK_SEARCH", "Idle"),
+    ("LOGMGR_QUEUE", "Idle"),
+    ("ONDEMAND_TASK_QUEUE", "Idle"),
+    ("CHECKPOINT_QUEUE", "Idle"),
+    ("XE_TIMER_EVENT", "Idle"),
+    ("LOGMGR", "Tran Log IO"),
+    ("LOGBUFFER", "Tran Log IO"),
+    ("LOGMGR_RESERVE_APPEND", "Tran Log IO"),
+    ("LOGMGR_FLUSH", "Tran Log IO"),
+    ("LOGMGR_PMM_LOG", "Tran Log IO"),
+    ("CHKPT", "Tran Log IO"),
+    ("WRITELOG", "Tran Log IO"),
+    ("ASYNC_NETWORK_IO", "Network IO"),
+    ("NET_WAITFOR_PACKET", "Network IO"),
+    ("PROXY_NETWORK_IO", "Network IO"),
+    ("EXTERNAL_SCRIPT_NETWORK_IOF", "Network IO"),
+    ("CXPACKET", "Parallelism"),
+    ("EXCHANGE", "Parallelism"),
+    ("RESOURCE_SEMAPHORE", "Memory"),
+    ("CMEMTHREAD", "Memory"),
+    ("CMEMPARTITIONED", "Memory"),
+    ("EE_PMOLOCK", "Memory"),
+    ("MEMORY_ALLOCATION_EXT", "Memory"),
+    ("RESERVED_MEMORY_ALLOCATION_EXT", "Memory"),
+    ("MEMORY_GRANT_UPDATE", "Memory"),
+    ("WAITFOR", "User Wait"),
+    ("WAIT_FOR_RESULTS", "User Wait"),
+    ("BROKER_RECEIVE_WAITFOR", "User Wait"),
+    ("TRACEWRITE", "Tracing"),
+    ("SQLTRACE_LOCK", "Tracing"),
+    ("SQLTRACE_FILE_BUFFER", "Tracing"),
+    ("SQLTRACE_FILE_WRITE_IO_COMPLETION", "Tracing"),
+    ("SQLTRACE_FILE_READ_IO_COMPLETION", "Tracing"),
+    ("SQLTRACE_PENDING_BUFFER_WRITERS", "Tracing"),
+    ("SQLTRACE_SHUTDOWN", "Tracing"),
+    ("QUERY_TRACEOUT", "Tracing"),
+    ("TRACE_EVTNOTIFF", "Tracing"),
+    ("FT_RESTART_CRAWL", "Full Text Search"),
+    ("FULLTEXT GATHERER", "Full Text Search"),
+    ("MSSEARCH", "Full Text Search"),
+    ("FT_METADATA_MUTEX", "Full Text Search"),
+    ("FT_IFTSHC_MUTEX", "Full Text Search"),
+    ("FT_IFTSISM_MUTEX", "Full Text Search"),
+    ("FT_IFTS_RWLOCK", "Full Text Search"),
+    ("FT_COMPROWSET_RWLOCK", "Full Text Search"),
+    ("FT_MASTER_MERGE", "Full Text Search"),
+    ("FT_PROPERTYLIST_CACHE", "Full Text Search"),
+    ("FT_MASTER_MERGE_COORDINATOR", "Full Text Search"),
+    ("PWAIT_RESOURCE_SEMAPHORE_FT_PARALLEL_QUERY_SYNC", "Full Text Search"),
+    ("ASYNC_IO_COMPLETION", "Other Disk IO"),
+    ("IO_COMPLETION", "Other Disk IO"),
+    ("BACKUPIO", "Other Disk IO"),
+    ("WRITE_COMPLETION", "Other Disk IO"),
+    ("IO_QUEUE_LIMIT", "Other Disk IO"),
+    ("IO_RETRY", "Other Disk IO"),
+    ("REPLICA_WRITES", "Replication"),
+    ("FCB_REPLICA_WRITE", "Replication"),
+    ("FCB_REPLICA_READ", "Replication"),
+    ("PWAIT_HADRSIM", "Replication"),
+    ("LOG_RATE_GOVERNOR", "Log Rate Governor"),
+    ("POOL_LOG_RATE_GOVERNOR", "Log Rate Governor"),
+    ("HADR_THROTTLE_LOG_RATE_GOVERNOR", "Log Rate Governor"),
+    ("INSTANCE_LOG_RATE_GOVERNOR", "Log Rate Governor"),
+    ("LCK_M_%", "Lock"),
+    ("LATCH_%", "Latch"),
+    ("PAGELATCH_%", "Buffer Latch"),
+    ("PAGEIOLATCH_%", "Buffer IO"),
+    ("CLR%", "SQL CLR"),
+    ("SQLCLR%", "SQL CLR"),
+    ("DBMIRROR%", "Mirroring"),
+    ("XACT%", "Transaction"),
+    ("DTC%", "Transaction"),
+    ("TRAN_MARKLATCH_%", "Transaction"),
+    ("MSQL_XACT_%", "Transaction"),
+    ("SLEEP_%", "Idle"),
+    ("PREEMPTIVE_%", "Preemptive"),
+    ("BROKER_%", "Service Broker"),
+    ("HT%", "Parallelism"),
+    ("BMP%", "Parallelism"),
+    ("BP%", "Parallelism"),
+    ("SE_REPL_%", "Replication"),
+    ("REPL_%", "Replication"),
+    ("HADR_%", "Replication"),
+    ("PWAIT_HADR_%", "Replication"),
+)

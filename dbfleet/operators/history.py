@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import first_chars, half_up, idiv, micros_between, ntz_literal, top_n
@@ -281,3 +281,36 @@ def consistency_check_results(error_log: DataFrame) -> DataFrame:
                     F.col("_last.found").alias("last_errors_found"),
                     F.col("_last.repaired").alias("last_errors_repaired"),
                     "checks_with_errors", "last_clean_at")
+
+
+def log_backup_gaps(backups: DataFrame, allowed_minutes: int = 240) -> DataFrame:
+    """How well log backups kept up, per server and database, over the whole
+    history: the number of log backups, the first and last, the largest gap
+    between the finishes of consecutive log backups in whole minutes and when
+    that gap ended (the latest such gap on a tie), the average gap, and how many
+    gaps were longer than ``allowed_minutes`` (the recovery point objective).
+    Databases with fewer than two log backups have no gap and are left out.
+
+    Copies of a backup set are identical rows, so they are dropped inside the
+    one shuffle on (server, database) that the ordering window needs.
+    """
+    logs = (backups.filter(F.col("type") == "L")
+            .select("server_id", "database_name", "backup_set_id", "backup_finish_date")
+            .repartition("server_id", "database_name")
+            .dropDuplicates(["server_id", "database_name", "backup_set_id"]))
+    w = Window.partitionBy("server_id", "database_name").orderBy("backup_finish_date", "backup_set_id")
+    gaps = logs.withColumn("_gap", micros_between(F.lag("backup_finish_date").over(w), "backup_finish_date"))
+    g = gaps.groupBy("server_id", "database_name").agg(
+        F.count(F.lit(1)).alias("log_backups"),
+        F.min("backup_finish_date").alias("first_at"), F.max("backup_finish_date").alias("last_at"),
+        F.max(F.struct("_gap", "backup_finish_date")).alias("_max"),
+        F.sum(F.when(F.col("_gap") > allowed_minutes * 60_000_000, 1).otherwise(0)).cast("bigint")
+        .alias("gaps_over_allowed"))
+    g = g.filter(F.col("log_backups") >= 2)
+    return g.select(
+        "server_id", "database_name", "log_backups", "first_at", "last_at",
+        idiv(F.col("_max._gap"), 60_000_000).alias("max_gap_min"),
+        F.col("_max.backup_finish_date").alias("max_gap_end"),
+        half_up(micros_between("first_at", "last_at"), (F.col("log_backups") - 1) * 60_000_000, 2, 12)
+        .alias("avg_gap_min"),
+        "gaps_over_allowed")

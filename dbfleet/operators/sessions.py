@@ -247,3 +247,27 @@ def waiting_task_detail_full(waiting_tasks: DataFrame, tasks: DataFrame, session
         "blocking_session_id", "dop", node.alias("node_id"), "database_id", "login_name", "program_name",
         utf16_substring("text", "statement_start_offset", "statement_end_offset").alias("statement"),
         "query_plan")
+
+
+def blocking_summary(sessions: DataFrame) -> DataFrame:
+    """Per capture with blocking: how many sessions were blocked, by how many
+    chain heads, how many chains were cycles, how many heads were absent from
+    the capture, the longest chain, and the head blocking the most sessions
+    (the lowest session id on a tie) with its count.
+
+    Built on ``head_blockers``: the roll-up reads one row per blocked session
+    only, and both groupings are partial aggregates, so what is shuffled for
+    them is at most one row per chain head.
+    """
+    hb = head_blockers(sessions)
+    per_head = hb.groupBy(*K, "head_session_id", "cycle", "head_absent").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("depth").alias("_d"))
+    s = per_head.groupBy(*K).agg(
+        F.sum("_n").alias("blocked_sessions"),
+        F.count(F.when(~F.col("cycle"), 1)).alias("chain_heads"),
+        F.count(F.when(F.col("cycle"), 1)).alias("cycles"),
+        F.count(F.when(F.col("head_absent"), 1)).alias("absent_heads"),
+        F.max("_d").alias("max_depth"),
+        F.max(F.struct("_n", (-F.col("head_session_id")).alias("_h"))).alias("_top"))
+    return s.select(*K, "blocked_sessions", "chain_heads", "cycles", "absent_heads", "max_depth",
+                    (-F.col("_top._h")).alias("top_head_session_id"), F.col("_top._n").alias("top_head_blocked"))

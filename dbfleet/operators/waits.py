@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import K, half_up, top_n
-from dbfleet.functions.rules import BENIGN_WAITS_DIAGNOSTIC, BENIGN_WAITS_LAB, BENIGN_WAITS_TOP10
+from dbfleet.functions.rules import (BENIGN_WAITS_DIAGNOSTIC, BENIGN_WAITS_LAB, BENIGN_WAITS_TOP10,
+                                     WAIT_CATEGORY_RULES)
 
 WAIT_KEY = (*K, "wait_type")
 
@@ -201,3 +202,38 @@ def wait_pareto_interval(wait_stats: DataFrame, threshold: float = 99,
                         F.col("wait_ms_delta").alias("wait_time_ms"),
                         F.col("signal_ms_delta").alias("signal_wait_time_ms"))
     return wait_pareto(interval, threshold, ignore)
+
+
+def wait_category(wait_type: str | Column = "wait_type", rules=WAIT_CATEGORY_RULES) -> Column:
+    """The category of a wait type: the first rule that matches, exact names
+    before prefixes, else ``Other``.  A chain of built-in comparisons, so it
+    stays inside generated code."""
+    t = F.col(wait_type) if isinstance(wait_type, str) else wait_type
+    out = None
+    for pattern, category in rules:
+        cond = t.startswith(pattern[:-1]) if pattern.endswith("%") else t == pattern
+        out = F.when(cond, category) if out is None else out.when(cond, category)
+    return out.otherwise("Other")
+
+
+def wait_categories(wait_stats: DataFrame) -> DataFrame:
+    """Wait time per capture and wait category since the server's restart.
+
+    Each category row gives the number of its wait types that were waited on,
+    its wait and signal time in seconds, and its share of the capture's wait
+    time outside the ``Idle`` category (NULL for ``Idle`` itself), ranked by
+    wait time.  One shuffle on K: copies are dropped, summed and ranked there.
+    """
+    df = _per_capture(wait_stats, None).withColumn("category", wait_category())
+    g = df.groupBy(*K, "category").agg(
+        F.sum(F.when(F.col("waiting_tasks_count") > 0, 1).otherwise(0)).cast("bigint").alias("wait_types"),
+        F.sum("wait_time_ms").alias("wait_ms"), F.sum("signal_wait_time_ms").alias("signal_ms"))
+    busy = F.sum(F.when(F.col("category") != "Idle", F.col("wait_ms")).otherwise(0)).over(Window.partitionBy(*K))
+    ranked = top_n(g, K, [F.col("wait_ms").desc(), F.col("category").asc()], None)
+    return ranked.select(
+        *K, "rank", "category", "wait_types",
+        _seconds(F.col("wait_ms")).alias("wait_s"),
+        _seconds(F.col("signal_ms")).alias("signal_s"),
+        F.when(F.col("category") != "Idle",
+               half_up(F.col("wait_ms").cast("decimal(38,0)") * 100, busy, 2, 5)).alias("wait_pct"),
+    )

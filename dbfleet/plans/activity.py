@@ -24,6 +24,11 @@ def head_blockers(spark: SparkSession, root: str) -> DataFrame:
     return ses.head_blockers(_t(spark, root, "sessions"))
 
 
+def blocking_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Blocking per capture: blocked sessions, chain heads, cycles and the worst head."""
+    return ses.blocking_summary(_t(spark, root, "sessions"))
+
+
 def connection_counts_host(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per client host."""
     return ses.connection_counts_host(_t(spark, root, "sessions"))
@@ -389,3 +394,16 @@ FROM q LEFT JOIN ch
 GROUP BY q.server_id, q.captured_at, q.sql_handle, q.plan_handle, q.statement_start_offset,
          q.statement_end_offset
 """
+
+BLOCKING_SUMMARY_SQL = f"""
+SELECT server_id, captured_at, count(*) AS blocked_sessions,
+       count(DISTINCT head_session_id) FILTER (WHERE NOT cycle) AS chain_heads,
+       count(DISTINCT head_session_id) FILTER (WHERE cycle) AS cycles,
+       count(DISTINCT head_session_id) FILTER (WHERE head_absent) AS absent_heads,
+       max(depth) AS max_depth,
+       arg_max(head_session_id, (n, -head_session_id)) AS top_head_session_id,
+       max(n) AS top_head_blocked
+FROM (SELECT *, count(*) OVER (PARTITION BY server_id, captured_at, head_session_id) AS n
+      FROM ({HEAD_BLOCKERS_SQL}) hb) x
+GROUP BY ALL
+"""

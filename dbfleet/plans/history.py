@@ -80,6 +80,11 @@ def consistency_check_results(spark: SparkSession, root: str) -> DataFrame:
     return h.consistency_check_results(read_table(spark, root, "error_log"))
 
 
+def log_backup_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Largest and average gaps between log backups of every database."""
+    return h.log_backup_gaps(read_table(spark, root, "backups"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
 
@@ -223,3 +228,22 @@ SELECT server_id, database_name, count(*) AS checks,
        max(log_date) FILTER (WHERE found = 0) AS last_clean_at
 FROM p GROUP BY ALL
 """
+
+LOG_BACKUP_GAPS_SQL = f"""
+WITH b AS (SELECT DISTINCT server_id, database_name, backup_set_id, backup_finish_date FROM backups
+           WHERE type = 'L'),
+l AS (SELECT *, epoch_us(backup_finish_date) - epoch_us(lag(backup_finish_date) OVER (
+                  PARTITION BY server_id, database_name ORDER BY backup_finish_date, backup_set_id)) AS gap
+      FROM b),
+g AS (SELECT server_id, database_name, count(*) AS log_backups, min(backup_finish_date) AS first_at,
+             max(backup_finish_date) AS last_at, max(gap) AS mg,
+             max(backup_finish_date) FILTER (WHERE gap = (SELECT max(l2.gap) FROM l l2
+                                                         WHERE l2.server_id = l.server_id
+                                                           AND l2.database_name = l.database_name)) AS max_gap_end,
+             CAST(count(*) FILTER (WHERE gap > CAST(240 AS BIGINT) * 60000000) AS BIGINT) AS gaps_over_allowed
+      FROM l GROUP BY ALL HAVING count(*) >= 2)
+SELECT server_id, database_name, log_backups, first_at, last_at, mg // 60000000 AS max_gap_min, max_gap_end,
+       {sql_half_up('epoch_us(last_at) - epoch_us(first_at)', '(log_backups - 1) * 60000000', 2, 12)} AS avg_gap_min,
+       gaps_over_allowed
+FROM g
+"""

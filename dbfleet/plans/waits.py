@@ -7,7 +7,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dbfleet.functions.rules import BENIGN_WAITS_DIAGNOSTIC, BENIGN_WAITS_LAB, BENIGN_WAITS_TOP10
+from dbfleet.functions.rules import (BENIGN_WAITS_DIAGNOSTIC, BENIGN_WAITS_LAB, BENIGN_WAITS_TOP10,
+                                     WAIT_CATEGORY_RULES)
 from dbfleet.functions.sqltext import sql_half_up, sql_list
 from dbfleet.operators import waits
 from dbfleet.sources.catalog import read_table
@@ -53,6 +54,11 @@ def server_restarts(spark: SparkSession, root: str) -> DataFrame:
     return waits.server_restarts(read_table(spark, root, "wait_stats"))
 
 
+def wait_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Wait time per capture and wait category, with each category's share."""
+    return waits.wait_categories(read_table(spark, root, "wait_stats"))
+
+
 def _pareto_sql(threshold: int, ignore) -> str:
     # The running share is taken by a self-join on rank, as the original script does.
     return f"""
@@ -150,3 +156,30 @@ WAIT_PARETO_INTERVAL_SQL = _pareto_sql(99, BENIGN_WAITS_DIAGNOSTIC).replace(
     "WITH d AS (SELECT server_id, captured_at, wait_type, tasks_delta AS waiting_tasks_count, "
     "wait_ms_delta AS wait_time_ms, signal_ms_delta AS signal_wait_time_ms FROM ("
     + WAIT_DELTAS_SQL + ") WHERE prev_captured_at IS NOT NULL),")
+
+
+def _category_sql() -> str:
+    arms = []
+    for pattern, category in WAIT_CATEGORY_RULES:
+        cond = (f"starts_with(wait_type, '{pattern[:-1]}')" if pattern.endswith("%")
+                else f"wait_type = '{pattern}'")
+        arms.append(f"WHEN {cond} THEN '{category}'")
+    return "CASE " + " ".join(arms) + " ELSE 'Other' END"
+
+
+WAIT_CATEGORIES_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM wait_stats),
+g AS (SELECT server_id, captured_at, {_category_sql()} AS category,
+             CAST(count(*) FILTER (WHERE waiting_tasks_count > 0) AS BIGINT) AS wait_types,
+             sum(wait_time_ms) AS wait_ms, sum(signal_wait_time_ms) AS signal_ms
+      FROM d GROUP BY ALL),
+t AS (SELECT *, sum(CASE WHEN category <> 'Idle' THEN wait_ms ELSE 0 END)
+                  OVER (PARTITION BY server_id, captured_at) AS busy,
+             row_number() OVER (PARTITION BY server_id, captured_at ORDER BY wait_ms DESC, category) AS rn
+      FROM g)
+SELECT server_id, captured_at, CAST(rn AS INTEGER) AS rank, category, wait_types,
+       {sql_half_up('wait_ms', 1000, 2, 16)} AS wait_s,
+       {sql_half_up('signal_ms', 1000, 2, 16)} AS signal_s,
+       CASE WHEN category <> 'Idle' THEN {sql_half_up('wait_ms * 100', 'busy', 2, 5)} END AS wait_pct
+FROM t
+"""

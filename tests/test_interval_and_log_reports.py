@@ -1,10 +1,14 @@
 """Rates and regressions between captures, and reports parsed from error-log
-lines, on small rows built here with hand-computed results."""
+lines, wait categories and blocking roll-ups, on small rows built here with
+hand-computed results."""
 
 import datetime as dt
 from decimal import Decimal
 
-from dbfleet.operators import counters, history, workload
+from pyspark.sql import functions as F
+
+from dbfleet.operators import counters, history, sessions, waits, workload
+from dbfleet.operators.waits import wait_category
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 PC = ("server_id bigint, captured_at timestamp_ntz, object_name string, counter_name string, "
@@ -116,3 +120,66 @@ def test_consistency_checks_report_the_last_outcome_and_the_last_clean_check(spa
     assert got == [(1, "HR (old)", 1, 2, 0, 1, None),
                    (1, "Sales", 2, 3, 1, 1, T0),
                    (2, "Sales", 1, 0, 0, 0, T0)]
+
+
+WS = ("server_id bigint, captured_at timestamp_ntz, wait_type string, waiting_tasks_count bigint, "
+      "wait_time_ms bigint, signal_wait_time_ms bigint, max_wait_time_ms bigint")
+
+
+def test_wait_category_rules_put_exact_names_before_prefixes(spark):
+    names = ["BROKER_RECEIVE_WAITFOR", "BROKER_TASK_STOP", "LCK_M_X", "PAGEIOLATCH_SH", "PAGELATCH_EX",
+             "LATCH_EX", "HADR_THROTTLE_LOG_RATE_GOVERNOR", "HADR_SYNC_COMMIT", "SLEEP_TASK", "CXPACKET",
+             "RESOURCE_SEMAPHORE_QUERY_COMPILE", "RESOURCE_SEMAPHORE", "LOGMGR_QUEUE", "WRITELOG", "MADE_UP_WAIT"]
+    df = spark.createDataFrame([(n,) for n in names], "wait_type string")
+    got = dict(df.select("wait_type", wait_category().alias("c")).collect())
+    assert got == {
+        "BROKER_RECEIVE_WAITFOR": "User Wait", "BROKER_TASK_STOP": "Service Broker", "LCK_M_X": "Lock",
+        "PAGEIOLATCH_SH": "Buffer IO", "PAGELATCH_EX": "Buffer Latch", "LATCH_EX": "Latch",
+        "HADR_THROTTLE_LOG_RATE_GOVERNOR": "Log Rate Governor", "HADR_SYNC_COMMIT": "Replication",
+        "SLEEP_TASK": "Idle", "CXPACKET": "Parallelism", "RESOURCE_SEMAPHORE_QUERY_COMPILE": "Compilation",
+        "RESOURCE_SEMAPHORE": "Memory", "LOGMGR_QUEUE": "Idle", "WRITELOG": "Tran Log IO", "MADE_UP_WAIT": "Other"}
+    assert df.select(wait_category(F.lit(None).cast("string"))).first()[0] == "Other"
+
+
+def test_wait_categories_share_leaves_idle_out(spark):
+    rows = [(1, T0, "LCK_M_X", 3, 3000, 300, 1), (1, T0, "LCK_M_S", 0, 0, 0, 0),
+            (1, T0, "SOS_SCHEDULER_YIELD", 9, 1000, 1000, 1), (1, T0, "SLEEP_TASK", 5, 96000, 0, 1),
+            (1, T0, "SLEEP_TASK", 5, 96000, 0, 1)]                             # a redelivered row
+    got = waits.wait_categories(spark.createDataFrame(rows, WS)).orderBy("rank").collect()
+    r = [(x["rank"], x["category"], x["wait_types"], x["wait_s"], x["wait_pct"]) for x in got]
+    assert r == [(1, "Idle", 1, Decimal("96.00"), None),
+                 (2, "Lock", 1, Decimal("3.00"), Decimal("75.00")),
+                 (3, "CPU", 1, Decimal("1.00"), Decimal("25.00"))]
+
+
+BK = ("server_id bigint, backup_set_id bigint, database_name string, type string, "
+      "backup_start_date timestamp_ntz, backup_finish_date timestamp_ntz")
+
+
+def test_log_backup_gaps(spark):
+    def b(set_id, db, kind, minutes):
+        at = T0 + dt.timedelta(minutes=minutes)
+        return (1, set_id, db, kind, at, at)
+    rows = [b(1, "Sales", "L", 0), b(2, "Sales", "L", 60), b(3, "Sales", "L", 360), b(3, "Sales", "L", 360),
+            b(4, "Sales", "D", 400), b(5, "Sales", "L", 660), b(6, "HR", "L", 10)]
+    r = history.log_backup_gaps(spark.createDataFrame(rows, BK)).collect()
+    assert len(r) == 1                                   # HR has one log backup, hence no gap
+    x = r[0]
+    assert (x["database_name"], x["log_backups"], x["max_gap_min"]) == ("Sales", 4, 300)
+    # two gaps of 300 minutes: the later one is reported; both exceed the 240-minute objective
+    assert x["max_gap_end"] == T0 + dt.timedelta(minutes=660) and x["gaps_over_allowed"] == 2
+    assert x["avg_gap_min"] == Decimal("220.00")
+
+
+SS = ("server_id bigint, captured_at timestamp_ntz, session_id bigint, blocked bigint")
+
+
+def test_blocking_summary_counts_heads_cycles_and_absent_heads(spark):
+    # 60 <- 61 <- 62, 60 <- 63 (60 runs), 70 <-> 71 (a cycle), 80 blocked by 99 (not captured)
+    rows = [(1, T0, s, b) for s, b in [(60, 0), (61, 60), (62, 61), (63, 60), (70, 71), (71, 70), (80, 99)]]
+    rows.append((1, T0 + dt.timedelta(days=1), 60, 0))                 # a capture without blocking
+    r = sessions.blocking_summary(spark.createDataFrame(rows, SS)).collect()
+    assert len(r) == 1
+    x = r[0].asDict()
+    assert x == {"server_id": 1, "captured_at": T0, "blocked_sessions": 6, "chain_heads": 2, "cycles": 1,
+                 "absent_heads": 1, "max_depth": 2, "top_head_session_id": 60, "top_head_blocked": 3}
