@@ -314,3 +314,42 @@ def log_backup_gaps(backups: DataFrame, allowed_minutes: int = 240) -> DataFrame
         half_up(micros_between("first_at", "last_at"), (F.col("log_backups") - 1) * 60_000_000, 2, 12)
         .alias("avg_gap_min"),
         "gaps_over_allowed")
+
+
+def job_reliability(job_history: DataFrame) -> DataFrame:
+    """How reliably each agent job runs, from its outcome rows (step 0): runs,
+    failures and failure percent over the history, the last run and its
+    outcome, the last success and the last failure, and the current failing
+    streak (failed outcomes after the last success; all of them when the job
+    never succeeded).  Runs are ordered by start time, then instance id.
+
+    Two passes of partial aggregation: the last success per job, then every
+    figure per job with the last success joined in.  A job that runs every
+    minute is folded on the map side in both passes; the join carries one row
+    per job, broadcast only when Spark's size check allows.
+    """
+    key = F.struct(F.col("run_at"), F.col("instance_id"))
+    outcomes = (job_history.filter(F.col("step_id") == 0)
+                .select("server_id", "instance_id", "job_id", "job_name", "run_status",
+                        run_timestamp().alias("run_at"))
+                .dropDuplicates(["server_id", "instance_id"]))
+    last_ok = (outcomes.filter(F.col("run_status") == 1).groupBy("server_id", "job_id")
+               .agg(F.max(key).alias("_ok")))
+    j = outcomes.join(last_ok, ["server_id", "job_id"], "left")
+    failed = F.col("run_status") == 0
+    after_ok = F.col("_ok").isNull() | (key > F.col("_ok"))
+    g = j.groupBy("server_id", "job_id").agg(
+        F.max("job_name").alias("job_name"),
+        F.count(F.lit(1)).alias("runs"),
+        F.count(F.when(failed, 1)).alias("failures"),
+        F.max(F.struct("run_at", "instance_id", "run_status")).alias("_last"),
+        F.max("_ok").alias("_ok"),
+        F.max(F.when(failed, F.col("run_at"))).alias("last_failure_at"),
+        F.count(F.when(failed & after_ok, 1)).alias("failing_streak"))
+    status_name = F.element_at(F.array(*[F.lit(s) for s in RUN_STATUS_NAMES]),
+                               (F.col("_last.run_status") + 1).cast("int"))
+    return g.select(
+        "server_id", "job_id", "job_name", "runs", "failures",
+        half_up(F.col("failures") * 100, F.col("runs"), 2, 5).alias("failure_pct"),
+        F.col("_last.run_at").alias("last_run_at"), status_name.alias("last_run_outcome"),
+        F.col("_ok.run_at").alias("last_success_at"), "last_failure_at", "failing_streak")

@@ -85,6 +85,11 @@ def log_backup_gaps(spark: SparkSession, root: str) -> DataFrame:
     return h.log_backup_gaps(read_table(spark, root, "backups"))
 
 
+def job_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """Failure rate, last outcomes and current failing streak of every agent job."""
+    return h.job_reliability(read_table(spark, root, "job_history"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
 
@@ -247,3 +252,24 @@ SELECT server_id, database_name, log_backups, first_at, last_at, mg // 60000000
        gaps_over_allowed
 FROM g
 """
+
+JOB_RELIABILITY_SQL = f"""
+WITH o AS (SELECT DISTINCT server_id, instance_id, job_id, job_name, run_status,
+                  make_timestamp(run_date // 10000, (run_date // 100) % 100, run_date % 100,
+                                 run_time // 10000, (run_time // 100) % 100, run_time % 100) AS run_at
+           FROM job_history WHERE step_id = 0),
+ok AS (SELECT server_id, job_id, max(run_at) AS ok_at, arg_max(instance_id, (run_at, instance_id)) AS ok_iid
+       FROM o WHERE run_status = 1 GROUP BY ALL)
+SELECT o.server_id, o.job_id, max(o.job_name) AS job_name, count(*) AS runs,
+       count(*) FILTER (WHERE o.run_status = 0) AS failures,
+       {sql_half_up('count(*) FILTER (WHERE o.run_status = 0) * 100', 'count(*)', 2, 5)} AS failure_pct,
+       max(o.run_at) AS last_run_at,
+       ['Failed', 'Succeeded', 'Retry', 'Canceled', 'In Progress'][
+         arg_max(o.run_status, (o.run_at, o.instance_id, o.run_status)) + 1] AS last_run_outcome,
+       max(ok.ok_at) AS last_success_at,
+       max(o.run_at) FILTER (WHERE o.run_status = 0) AS last_failure_at,
+       count(*) FILTER (WHERE o.run_status = 0 AND (ok.ok_at IS NULL OR o.run_at > ok.ok_at
+                              OR (o.run_at = ok.ok_at AND o.instance_id > ok.ok_iid))) AS failing_streak
+FROM o LEFT JOIN ok USING (server_id, job_id)
+GROUP BY ALL
+"""

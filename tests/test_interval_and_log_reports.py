@@ -183,3 +183,24 @@ def test_blocking_summary_counts_heads_cycles_and_absent_heads(spark):
     x = r[0].asDict()
     assert x == {"server_id": 1, "captured_at": T0, "blocked_sessions": 6, "chain_heads": 2, "cycles": 1,
                  "absent_heads": 1, "max_depth": 2, "top_head_session_id": 60, "top_head_blocked": 3}
+
+
+JH = ("server_id bigint, instance_id bigint, job_id string, job_name string, step_id bigint, step_name string, "
+      "message string, run_status bigint, run_date int, run_time int, run_duration int")
+
+
+def test_job_reliability_counts_the_failing_streak_after_the_last_success(spark):
+    def run(iid, job, status, hhmmss, step=0):
+        return (1, iid, job, f"job {job}", step, "(Job outcome)", "", status, 20260302, hhmmss, 5)
+    rows = [run(1, "A", 0, 10000), run(2, "A", 1, 20000), run(3, "A", 0, 30000), run(4, "A", 0, 40000),
+            run(4, "A", 0, 40000),                                         # a redelivered row
+            run(5, "A", 0, 50000, step=1),                                 # a step row, not an outcome
+            run(10, "B", 0, 10000), run(11, "B", 0, 20000),                 # never succeeded
+            run(20, "C", 0, 10000), run(21, "C", 1, 10000)]                 # same second: instance id decides
+    r = {x["job_id"]: x for x in history.job_reliability(spark.createDataFrame(rows, JH)).collect()}
+    a, b, c = r["A"], r["B"], r["C"]
+    assert (a["runs"], a["failures"], a["failure_pct"], a["failing_streak"]) == (4, 3, Decimal("75.00"), 2)
+    assert a["last_run_outcome"] == "Failed" and a["last_success_at"] == dt.datetime(2026, 3, 2, 2, 0, 0)
+    assert a["last_failure_at"] == dt.datetime(2026, 3, 2, 4, 0, 0)
+    assert (b["failing_streak"], b["last_success_at"], b["failure_pct"]) == (2, None, Decimal("100.00"))
+    assert (c["failing_streak"], c["last_run_outcome"]) == (0, "Succeeded")
