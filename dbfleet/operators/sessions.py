@@ -48,13 +48,83 @@ _HEAD_SCHEMA = T.StructType([
 ])
 
 
+def _walk_chains(session_ids, blocked, target_present):
+    """Follow the blocking edges of one capture to their heads.
+
+    The inputs hold the capture's blocked sessions: each session, the session
+    blocking it, and whether that session is present in the capture.  Every
+    blocked session walks its own chain, with a dict of the sessions seen on
+    the way to stop at the first repeated one, so a capture costs the sum of
+    its chain lengths.  Returns (session, head, depth, cycle, head_absent) rows.
+    """
+    nxt = dict(zip(session_ids, blocked))
+    present = dict(zip(session_ids, target_present))
+    out = []
+    for start in nxt:
+        seen = {start: 0}
+        path = [start]
+        cur = start
+        while True:
+            b = nxt[cur]
+            if b not in nxt:
+                # b is not blocked: either an unblocked session or absent from the capture
+                out.append((start, b, len(path), False, not present[cur]))
+                break
+            if b in seen:
+                loop = path[seen[b]:]
+                out.append((start, min(loop), len(path), True, False))
+                break
+            seen[b] = len(path)
+            path.append(b)
+            cur = b
+    return out
+
+
+def _heads_of_batches(batches):
+    """Walk the captures of one partition, sorted by K, batch by batch.
+
+    A capture's rows are contiguous but may run past the end of an Arrow batch,
+    so the last capture of each batch waits for the next batch (or the end).
+    One Python call handles a whole batch of captures.
+    """
+    import pandas as pd
+
+    columns = [f.name for f in _HEAD_SCHEMA.fields]
+
+    def walk(pdf):
+        rows = []
+        for (server_id, captured_at), g in pdf.groupby(["server_id", "captured_at"], sort=False):
+            for r in _walk_chains(g["session_id"].tolist(), g["blocked"].tolist(),
+                                  g["target_present"].tolist()):
+                rows.append((server_id, captured_at, *r))
+        res = pd.DataFrame(rows, columns=columns)
+        res["depth"] = res["depth"].astype("int32")
+        return res
+
+    pending = None
+    for pdf in batches:
+        if pending is not None:
+            pdf = pd.concat([pending, pdf], ignore_index=True)
+        if pdf.empty:
+            continue
+        last = pdf.iloc[-1]
+        tail = (pdf["server_id"] == last["server_id"]) & (pdf["captured_at"] == last["captured_at"])
+        pending = pdf[tail]
+        if (~tail).any():
+            yield walk(pdf[~tail])
+    if pending is not None and not pending.empty:
+        yield walk(pending)
+
+
 def head_blockers(sessions: DataFrame) -> DataFrame:
     """For every blocked session, the session at the head of its blocking chain.
 
     A join first marks whether each edge's target is present in the capture.
-    Only the blocked sessions then go to one task per capture, where the chains
-    are walked: a capture holds at most the server's session limit (32,767), so
-    a group is bounded however many servers and captures the fleet has.
+    Only the blocked sessions then shuffle on K and are sorted by it, so each
+    capture's edges are contiguous in one partition; the chains are walked
+    there in Python, one call per Arrow batch rather than per capture.  A
+    capture holds at most the server's session limit (32,767), so the rows a
+    walk holds are bounded however many servers and captures the fleet has.
     """
     edges = sessions.filter(F.col("blocked") > 0).select(*K, "session_id", "blocked").dropDuplicates(
         [*K, "session_id"])
@@ -62,44 +132,8 @@ def head_blockers(sessions: DataFrame) -> DataFrame:
         .withColumn("target_present", F.lit(True))
     marked = edges.join(targets, [*K, "blocked"], "left").withColumn(
         "target_present", F.coalesce(F.col("target_present"), F.lit(False)))
-
-    def walk_chains(pdf):
-        """Follow the blocking edges of one capture to their heads.
-
-        ``pdf`` holds the blocked sessions of the capture: session_id, blocked (the
-        next session) and whether that next session is present.  Each blocked
-        session walks its own chain, so a capture costs the sum of its chain
-        lengths, with a set per walk to stop at the first repeated session.
-        """
-        nxt = dict(zip(pdf["session_id"].tolist(), pdf["blocked"].tolist()))
-        present = dict(zip(pdf["session_id"].tolist(), pdf["target_present"].tolist()))
-        out = []
-        for start in nxt:
-            seen = {start: 0}
-            path = [start]
-            cur = start
-            while True:
-                b = nxt[cur]
-                if b not in nxt:
-                    # b is not blocked: either an unblocked session or absent from the capture
-                    out.append((start, b, len(path), False, not present[cur]))
-                    break
-                if b in seen:
-                    loop = path[seen[b]:]
-                    out.append((start, min(loop), len(path), True, False))
-                    break
-                seen[b] = len(path)
-                path.append(b)
-                cur = b
-        import pandas as pd
-
-        res = pd.DataFrame(out, columns=["session_id", "head_session_id", "depth", "cycle", "head_absent"])
-        res.insert(0, "captured_at", pdf["captured_at"].iloc[0])
-        res.insert(0, "server_id", pdf["server_id"].iloc[0])
-        res["depth"] = res["depth"].astype("int32")
-        return res
-
-    return marked.groupBy(*K).applyInPandas(walk_chains, _HEAD_SCHEMA)
+    grouped = marked.repartition(*K).sortWithinPartitions(*K)
+    return grouped.mapInPandas(_heads_of_batches, _HEAD_SCHEMA)
 
 
 def connection_counts_host(sessions: DataFrame) -> DataFrame:

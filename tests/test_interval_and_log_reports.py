@@ -204,3 +204,26 @@ def test_job_reliability_counts_the_failing_streak_after_the_last_success(spark)
     assert a["last_failure_at"] == dt.datetime(2026, 3, 2, 4, 0, 0)
     assert (b["failing_streak"], b["last_success_at"], b["failure_pct"]) == (2, None, Decimal("100.00"))
     assert (c["failing_streak"], c["last_run_outcome"]) == (0, "Succeeded")
+
+
+def test_head_blockers_same_when_captures_span_arrow_batches(spark):
+    # chains, a cycle and an absent head in each of several captures; batches of
+    # two rows split every capture across batches
+    rows = []
+    for day in range(4):
+        at = T0 + dt.timedelta(days=day)
+        rows += [(1, at, s, b) for s, b in [(60, 0), (61, 60), (62, 61), (63, 62), (70, 71), (71, 70),
+                                            (72, 70), (80, 99 + day)]]
+    df = spark.createDataFrame(rows, SS)
+    whole = sorted(tuple(r) for r in sessions.head_blockers(df).collect())
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    try:
+        split = sorted(tuple(r) for r in sessions.head_blockers(df).collect())
+    finally:
+        spark.conf.set(key, old)
+    assert split == whole and len(whole) == 4 * 7
+    first = {r[2]: r[3:] for r in whole if r[1] == T0}
+    assert first[63] == (60, 3, False, False) and first[72] == (70, 3, True, False)
+    assert first[80] == (99, 1, False, True)
