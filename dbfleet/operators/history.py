@@ -353,3 +353,36 @@ def job_reliability(job_history: DataFrame) -> DataFrame:
         half_up(F.col("failures") * 100, F.col("runs"), 2, 5).alias("failure_pct"),
         F.col("_last.run_at").alias("last_run_at"), status_name.alias("last_run_outcome"),
         F.col("_ok.run_at").alias("last_success_at"), "last_failure_at", "failing_streak")
+
+
+def backup_throughput(backups: DataFrame) -> DataFrame:
+    """Backup speed per server, database and backup type, over the backups
+    that took time and wrote data: count, whole MB written, whole seconds
+    spent, the overall rate in MB per second, the slowest single backup's
+    rate, the overall compression ratio (where the compressed size is known)
+    and the last finish.  Rates are exact decimals from microsecond durations.
+
+    Every figure is a partial aggregate, so a database backed up every few
+    minutes is folded on the map side before the shuffle.
+    """
+    df = backups.filter((F.col("backup_finish_date") > F.col("backup_start_date")) & (F.col("backup_size") > 0))
+    us = micros_between("backup_start_date", "backup_finish_date")
+    rate = half_up(F.col("backup_size").cast("decimal(38,0)") * 1_000_000, us * 1_048_576, 2, 20)
+    comp = F.col("compressed_backup_size")
+    g = df.groupBy("server_id", "database_name", "type").agg(
+        F.count(F.lit(1)).alias("backups"),
+        F.sum("backup_size").alias("_bytes"),
+        F.sum(us).alias("_us"),
+        F.min(rate).alias("slowest_mb_per_s"),
+        F.sum(F.when(comp.isNotNull(), F.col("backup_size"))).alias("_cb"),
+        F.sum(comp).alias("_c"),
+        F.max("backup_finish_date").alias("last_finish"))
+    return g.select(
+        "server_id", "database_name", "type", "backups",
+        idiv("_bytes", 1_048_576).alias("size_mb"),
+        idiv("_us", 1_000_000).alias("duration_s"),
+        half_up(F.col("_bytes").cast("decimal(38,0)") * 1_000_000, F.col("_us").cast("decimal(38,0)") * 1_048_576,
+                2, 20).alias("mb_per_s"),
+        "slowest_mb_per_s",
+        half_up("_cb", "_c", 2, 10).alias("compression_ratio"),
+        "last_finish")

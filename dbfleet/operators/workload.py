@@ -214,3 +214,28 @@ def statement_regressions(query_stats: DataFrame, sql_texts: DataFrame, factor:
     j = r.join(t, [*K, "sql_handle"], "left")
     return j.select(*r.columns, utf16_substring("text", "statement_start_offset", "statement_end_offset")
                     .alias("statement"))
+
+
+def plan_cache_churn(query_stats: DataFrame) -> DataFrame:
+    """How much of the plan cache is new at each capture: cached plans, plans
+    created since the server's previous capture, and their percent.  Many new
+    plans between daily captures point at recompilation or cache pressure.
+    A server's first capture has no previous one, so its new-plan figures are
+    NULL.
+
+    One shuffle of the statements on K: plans are formed, joined to the small
+    table of captures and counted inside that partitioning.
+    """
+    plans = (query_stats.select(*K, "plan_handle", "creation_time").repartition(*K)
+             .groupBy(*K, "plan_handle").agg(F.min("creation_time").alias("created")))
+    captures = query_stats.select(*K).distinct().withColumn(
+        "prev_captured_at", F.lag("captured_at").over(Window.partitionBy("server_id").orderBy("captured_at")))
+    j = plans.join(captures, list(K), "inner")
+    has_prev = F.col("prev_captured_at").isNotNull()
+    g = j.groupBy(*K).agg(
+        F.max("prev_captured_at").alias("prev_captured_at"),
+        F.count(F.lit(1)).alias("plans"),
+        F.count(F.when(F.col("created") > F.col("prev_captured_at"), 1)).alias("_new"))
+    return g.select(*K, "prev_captured_at", "plans",
+                    F.when(has_prev, F.col("_new")).alias("new_plans"),
+                    F.when(has_prev, half_up(F.col("_new") * 100, F.col("plans"), 2, 5)).alias("new_pct"))

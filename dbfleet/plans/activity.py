@@ -104,6 +104,11 @@ def statement_regressions(spark: SparkSession, root: str) -> DataFrame:
     return wl.statement_regressions(_t(spark, root, "query_stats"), _t(spark, root, "sql_texts"))
 
 
+def plan_cache_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Cached plans per capture and the share created since the previous capture."""
+    return wl.plan_cache_churn(_t(spark, root, "query_stats"))
+
+
 BLOCKED_SESSIONS_SQL = """
 SELECT s.server_id, s.captured_at, s.session_id, s.blocked AS blocked_by,
        substr(s.program_name, 1, 99) AS program_name, substr(s.login_name, 1, 99) AS login_name,
@@ -407,3 +412,17 @@ FROM (SELECT *, count(*) OVER (PARTITION BY server_id, captured_at, head_session
       FROM ({HEAD_BLOCKERS_SQL}) hb) x
 GROUP BY ALL
 """
+
+PLAN_CACHE_CHURN_SQL = f"""
+WITH p AS (SELECT server_id, captured_at, plan_handle, min(creation_time) AS created FROM query_stats GROUP BY ALL),
+c AS (SELECT server_id, captured_at,
+             lag(captured_at) OVER (PARTITION BY server_id ORDER BY captured_at) AS prev_captured_at
+      FROM (SELECT DISTINCT server_id, captured_at FROM query_stats)),
+g AS (SELECT p.server_id, p.captured_at, any_value(c.prev_captured_at) AS prev_captured_at, count(*) AS plans,
+             count(*) FILTER (WHERE p.created > c.prev_captured_at) AS n
+      FROM p JOIN c USING (server_id, captured_at) GROUP BY ALL)
+SELECT server_id, captured_at, prev_captured_at, plans,
+       CASE WHEN prev_captured_at IS NOT NULL THEN n END AS new_plans,
+       CASE WHEN prev_captured_at IS NOT NULL THEN {sql_half_up('n * 100', 'plans', 2, 5)} END AS new_pct
+FROM g
+"""

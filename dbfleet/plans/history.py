@@ -90,6 +90,11 @@ def job_reliability(spark: SparkSession, root: str) -> DataFrame:
     return h.job_reliability(read_table(spark, root, "job_history"))
 
 
+def backup_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """Backup speed and compression per server, database and backup type."""
+    return h.backup_throughput(read_table(spark, root, "backups"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
 
@@ -273,3 +278,18 @@ SELECT o.server_id, o.job_id, max(o.job_name) AS job_name, count(*) AS runs,
 FROM o LEFT JOIN ok USING (server_id, job_id)
 GROUP BY ALL
 """
+
+_US = "(epoch_us(backup_finish_date) - epoch_us(backup_start_date))"
+
+BACKUP_THROUGHPUT_SQL = f"""
+WITH b AS (SELECT * FROM backups WHERE backup_finish_date > backup_start_date AND backup_size > 0)
+SELECT server_id, database_name, type, count(*) AS backups,
+       sum(backup_size) // 1048576 AS size_mb,
+       sum({_US}) // 1000000 AS duration_s,
+       {sql_half_up(f'sum(backup_size) * 1000000', f'sum({_US}) * 1048576', 2, 20)} AS mb_per_s,
+       min({sql_half_up(f'backup_size * 1000000', f'{_US} * 1048576', 2, 20)}) AS slowest_mb_per_s,
+       {sql_half_up('sum(backup_size) FILTER (WHERE compressed_backup_size IS NOT NULL)',
+                    'sum(compressed_backup_size)', 2, 10)} AS compression_ratio,
+       max(backup_finish_date) AS last_finish
+FROM b GROUP BY ALL
+"""

@@ -227,3 +227,39 @@ def test_head_blockers_same_when_captures_span_arrow_batches(spark):
     first = {r[2]: r[3:] for r in whole if r[1] == T0}
     assert first[63] == (60, 3, False, False) and first[72] == (70, 3, True, False)
     assert first[80] == (99, 1, False, True)
+
+
+BKT = ("server_id bigint, backup_set_id bigint, database_name string, type string, "
+       "backup_start_date timestamp_ntz, backup_finish_date timestamp_ntz, backup_size bigint, "
+       "compressed_backup_size bigint")
+
+
+def test_backup_throughput_is_exact_and_skips_empty_backups(spark):
+    mb = 1_048_576
+
+    def b(set_id, kind, seconds, size_mb, comp_mb):
+        return (1, set_id, "Sales", kind, T0, T0 + dt.timedelta(seconds=seconds), size_mb * mb,
+                None if comp_mb is None else comp_mb * mb)
+    rows = [b(1, "D", 10, 100, 50), b(2, "D", 30, 100, None), b(3, "D", 0, 100, 10), b(4, "D", 5, 0, 0),
+            b(5, "L", 0.5, 1, 1)]
+    r = {x["type"]: x for x in history.backup_throughput(spark.createDataFrame(rows, BKT)).collect()}
+    d, log = r["D"], r["L"]
+    assert (d["backups"], d["size_mb"], d["duration_s"]) == (2, 200, 40)
+    assert (d["mb_per_s"], d["slowest_mb_per_s"], d["compression_ratio"]) == (
+        Decimal("5.00"), Decimal("3.33"), Decimal("2.00"))
+    # half a second: whole seconds round down to 0, the rate still comes from microseconds
+    assert (log["duration_s"], log["mb_per_s"]) == (0, Decimal("2.00"))
+
+
+def test_plan_cache_churn_counts_plans_created_since_the_previous_capture(spark):
+    c1, c2 = T0, T0 + dt.timedelta(days=1)
+    rows = [(1, c1, "0xS", "0xA", 0, -1, c1 - dt.timedelta(hours=5), 1, 1, 1),
+            (1, c2, "0xS", "0xA", 0, -1, c1 - dt.timedelta(hours=5), 2, 2, 2),
+            (1, c2, "0xS", "0xA", 10, -1, c1 - dt.timedelta(hours=5), 2, 2, 2),      # same plan, two statements
+            (1, c2, "0xS", "0xB", 0, -1, c1 + dt.timedelta(hours=1), 1, 1, 1),
+            (1, c2, "0xS", "0xC", 0, -1, c2 - dt.timedelta(hours=1), 1, 1, 1),
+            (1, c2, "0xS", "0xD", 0, -1, c1, 1, 1, 1)]                                # created at the capture
+    r = workload.plan_cache_churn(spark.createDataFrame(rows, QS)).orderBy("captured_at").collect()
+    assert [(x["plans"], x["new_plans"], x["new_pct"]) for x in r] == [
+        (1, None, None), (4, 2, Decimal("50.00"))]
+    assert r[1]["prev_captured_at"] == c1
