@@ -10,9 +10,10 @@ import pytest
 MODULES = ["waits", "capacity", "activity", "history", "health"]
 DATA_JOBS = ["mask_columns", "encrypt_columns", "decrypt_columns", "column_statistics",
              "column_statistics_sampled", "integrity_check", "sustained_pressure"]
-# the one job with a per-group Python step: the blocking-chain walk, one
-# bounded group per capture
-GROUPED_PYTHON = {"head_blockers"}
+# the jobs with a Python step: the blocking-chain walk over captures sorted
+# within their partition (each capture bounded by the server's session limit),
+# and the per-capture roll-up built on it
+GROUPED_PYTHON = {"head_blockers", "blocking_summary"}
 
 
 def _jobs():
