@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import K, half_up, idiv, idiv_or_zero, top_n
 from dbfleet.functions.rules import RESOURCE_DATABASE_ID, TEMPDB_ID
+from dbfleet.operators.waits import counter_deltas
 
 FILE_KEY = (*K, "database_id", "file_id")
 
@@ -201,3 +202,23 @@ def file_growth(files: DataFrame) -> DataFrame:
         idiv("_prev_size", 128).alias("prev_size_mb"),
         (idiv("size", 128) - idiv("_prev_size", 128)).alias("growth_mb"),
     )
+
+
+IO_COUNTERS = ("num_of_reads", "num_of_writes", "num_of_bytes_read", "num_of_bytes_written",
+               "io_stall_read_ms", "io_stall_write_ms", "io_stall")
+
+
+def drive_latency_interval(file_io: DataFrame, files: DataFrame) -> DataFrame:
+    """Drive latency over the activity since each file's previous capture
+    rather than since the server started, so a recent slowdown is not hidden
+    behind the whole uptime's average.
+
+    Each file's cumulative counters become deltas (a fall in any counter
+    means a restart, and the new values are the deltas); a file's first
+    capture has no interval and is left out.  The deltas then go through the
+    same per-drive sums and integer ratios as ``drive_latency``.
+    """
+    d = counter_deltas(file_io, ["database_id", "file_id"], IO_COUNTERS)
+    interval = d.filter(F.col("prev_captured_at").isNotNull()).select(
+        *FILE_KEY, *[F.col(f"{c}_delta").alias(c) for c in IO_COUNTERS])
+    return drive_latency(interval, files)

@@ -29,6 +29,11 @@ def drive_latency(spark: SparkSession, root: str) -> DataFrame:
     return capacity.drive_latency(read_table(spark, root, "file_io"), read_table(spark, root, "files"))
 
 
+def drive_latency_interval(spark: SparkSession, root: str) -> DataFrame:
+    """Drive latency over the activity since each file's previous capture."""
+    return capacity.drive_latency_interval(read_table(spark, root, "file_io"), read_table(spark, root, "files"))
+
+
 def file_io_stalls(spark: SparkSession, root: str) -> DataFrame:
     """Average I/O stall per operation of every file."""
     return capacity.file_io_stalls(read_table(spark, root, "file_io"), read_table(spark, root, "files"))
@@ -273,3 +278,19 @@ SELECT pc.server_id, pc.captured_at, pc.object, pc.counter AS metric, pc.instanc
 FROM pc JOIN rules r ON r.object = pc.object AND r.counter = pc.counter
 WHERE r.rule_instance IS NULL OR r.rule_instance = pc.instance
 """
+
+
+def _io_deltas_sql() -> str:
+    cs = ("num_of_reads", "num_of_writes", "num_of_bytes_read", "num_of_bytes_written",
+          "io_stall_read_ms", "io_stall_write_ms", "io_stall")
+    lags = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in cs)
+    fell = " OR ".join(f"{c} < p_{c}" for c in cs)
+    picks = ", ".join(f"CASE WHEN {fell} THEN {c} ELSE {c} - p_{c} END AS {c}" for c in cs)
+    return f"""
+l AS (SELECT *, lag(captured_at) OVER w AS prev_captured_at, {lags}
+      FROM file_io WINDOW w AS (PARTITION BY server_id, database_id, file_id ORDER BY captured_at)),
+d AS (SELECT server_id, captured_at, database_id, file_id, {picks} FROM l WHERE prev_captured_at IS NOT NULL)"""
+
+
+DRIVE_LATENCY_INTERVAL_SQL = "WITH " + _io_deltas_sql().strip() + ",\n" + DRIVE_LATENCY_SQL.strip()[
+    len("WITH "):].replace("FROM file_io i JOIN files f", "FROM d i JOIN files f", 1) + "\n"

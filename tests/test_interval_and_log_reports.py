@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from dbfleet.operators import counters, history, sessions, waits, workload
+from dbfleet.operators import capacity, counters, history, sessions, waits, workload
 from dbfleet.operators.waits import wait_category
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
@@ -263,3 +263,25 @@ def test_plan_cache_churn_counts_plans_created_since_the_previous_capture(spark)
     assert [(x["plans"], x["new_plans"], x["new_pct"]) for x in r] == [
         (1, None, None), (4, 2, Decimal("50.00"))]
     assert r[1]["prev_captured_at"] == c1
+
+
+FIO = ("server_id bigint, captured_at timestamp_ntz, database_id bigint, file_id bigint, num_of_reads bigint, "
+       "num_of_writes bigint, num_of_bytes_read bigint, num_of_bytes_written bigint, io_stall_read_ms bigint, "
+       "io_stall_write_ms bigint, io_stall bigint, size_on_disk_bytes bigint")
+FL = "server_id bigint, captured_at timestamp_ntz, database_id bigint, file_id bigint, physical_name string"
+
+
+def test_drive_latency_interval_uses_the_activity_since_the_previous_capture(spark):
+    c1, c2, c3 = T0, T0 + dt.timedelta(days=1), T0 + dt.timedelta(days=2)
+    # a long quiet history (1000 reads at 1 ms), then 100 reads at 21 ms, then a restart
+    io = [(1, c1, 5, 1, 1000, 0, 8_192_000, 0, 1000, 0, 1000, 0),
+          (1, c2, 5, 1, 1100, 0, 9_011_200, 0, 3100, 0, 3100, 0),
+          (1, c3, 5, 1, 10, 0, 81_920, 0, 50, 0, 50, 0)]
+    files = [(1, c, 5, 1, "e:\\data\\sales.mdf") for c in (c1, c2, c3)]
+    r = capacity.drive_latency_interval(spark.createDataFrame(io, FIO), spark.createDataFrame(files, FL)) \
+        .orderBy("captured_at").collect()
+    assert [(x["captured_at"], x["drive"], x["read_latency_ms"], x["bytes_per_read"]) for x in r] == [
+        (c2, "E:", 21, 8192), (c3, "E:", 5, 8192)]
+    whole = capacity.drive_latency(spark.createDataFrame(io, FIO), spark.createDataFrame(files, FL)) \
+        .filter(F.col("captured_at") == c2).first()
+    assert whole["read_latency_ms"] == 2                    # the uptime average hides the slowdown
