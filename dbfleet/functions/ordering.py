@@ -48,3 +48,45 @@ def consecutive_number(df: DataFrame, order: Sequence[Column | str], out: str,
                        partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, 3... in ``order`` across the whole DataFrame."""
     return running_total(df, order, F.lit(1).cast("bigint"), out, partitions)
+
+
+def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Sequence[str],
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``prev_<c>`` for each of ``columns``: its value on the previous row
+    of the same key in ``order`` (NULL on a key's first row), like ``lag`` over
+    a window partitioned by the key, but without sending a key's rows to one
+    task.
+
+    The rows are range-partitioned on (keys, order), so a key that holds a third
+    of all rows spreads over many partitions, and checkpointed so partition ids
+    stay fixed.  Within a partition the previous row comes from a local window;
+    a key's first row in a partition takes the last row of the nearest earlier
+    non-empty partition when that row has the same key.  Those last rows form a
+    table of at most one row per partition, which is broadcast.  Keys and order
+    columns must not be NULL, and (keys, order) must be unique.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys, order, columns = list(keys), list(order), list(columns)
+    ranged = (df.repartitionByRange(n, *keys, *order)
+              .withColumn("_pid", F.spark_partition_id())
+              .checkpoint(eager=True))
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
+    local = ranged.withColumn("_first", F.row_number().over(w) == 1)
+    for c in columns:
+        local = local.withColumn(f"prev_{c}", F.lag(c).over(w))
+    fields = keys + order + [c for c in columns if c not in keys and c not in order]
+    lasts = ranged.groupBy("_pid").agg(F.max(F.struct(*fields)).alias("_last"))
+    handed = lasts.select(
+        F.lead("_pid").over(Window.orderBy("_pid")).alias("_pid"),
+        *[F.col(f"_last.{k}").alias(f"_hk_{k}") for k in keys],
+        *[F.col(f"_last.{c}").alias(f"_hv_{c}") for c in columns]).filter(F.col("_pid").isNotNull())
+    j = local.join(F.broadcast(handed), "_pid", "left")
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & (F.col(k) == F.col(f"_hk_{k}"))
+    takes = F.col("_first") & F.coalesce(same_key, F.lit(False))
+    for c in columns:
+        j = j.withColumn(f"prev_{c}", F.when(takes, F.col(f"_hv_{c}")).otherwise(F.col(f"prev_{c}")))
+    return j.drop("_pid", "_first", *[f"_hk_{k}" for k in keys], *[f"_hv_{c}" for c in columns])

@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import first_chars, half_up, idiv, micros_between, ntz_literal, top_n
+from dbfleet.functions.ordering import previous_in_order
 
 LOG_COLUMNS = ("server_id", "archive", "log_date", "process_info", "log_text")
 
@@ -291,15 +292,18 @@ def log_backup_gaps(backups: DataFrame, allowed_minutes: int = 240) -> DataFrame
     gaps were longer than ``allowed_minutes`` (the recovery point objective).
     Databases with fewer than two log backups have no gap and are left out.
 
-    Copies of a backup set are identical rows, so they are dropped inside the
-    one shuffle on (server, database) that the ordering window needs.
+    Copies of a backup set are identical rows and are dropped first.  The
+    previous backup of each log backup comes from ``previous_in_order``, which
+    range-partitions the backups, so a database backed up every minute is
+    spread over many tasks instead of being sorted in one; the per-database
+    figures are partial aggregates.
     """
     logs = (backups.filter(F.col("type") == "L")
             .select("server_id", "database_name", "backup_set_id", "backup_finish_date")
-            .repartition("server_id", "database_name")
-            .dropDuplicates(["server_id", "database_name", "backup_set_id"]))
-    w = Window.partitionBy("server_id", "database_name").orderBy("backup_finish_date", "backup_set_id")
-    gaps = logs.withColumn("_gap", micros_between(F.lag("backup_finish_date").over(w), "backup_finish_date"))
+            .dropDuplicates(["server_id", "backup_set_id"]))
+    ordered = previous_in_order(logs, ["server_id", "database_name"], ["backup_finish_date", "backup_set_id"],
+                                ["backup_finish_date"])
+    gaps = ordered.withColumn("_gap", micros_between("prev_backup_finish_date", "backup_finish_date"))
     g = gaps.groupBy("server_id", "database_name").agg(
         F.count(F.lit(1)).alias("log_backups"),
         F.min("backup_finish_date").alias("first_at"), F.max("backup_finish_date").alias("last_at"),

@@ -285,3 +285,19 @@ def test_drive_latency_interval_uses_the_activity_since_the_previous_capture(spa
     whole = capacity.drive_latency(spark.createDataFrame(io, FIO), spark.createDataFrame(files, FL)) \
         .filter(F.col("captured_at") == c2).first()
     assert whole["read_latency_ms"] == 2                    # the uptime average hides the slowdown
+
+
+def test_previous_in_order_matches_a_lag_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from dbfleet.functions.ordering import previous_in_order
+    # key "hot" holds most rows and spans several range partitions; small keys sit between
+    rows = [("hot", i, i * 10) for i in range(500)] + [(f"k{j}", i, j + i) for j in range(20) for i in range(3)]
+    df = spark.createDataFrame(rows, "key string, seq bigint, v bigint")
+    got = previous_in_order(df, ["key"], ["seq"], ["v", "seq"], partitions=9)
+    w = Window.partitionBy("key").orderBy("seq")
+    want = df.withColumn("prev_v", F.lag("v").over(w)).withColumn("prev_seq", F.lag("seq").over(w))
+    cols = ["key", "seq", "v", "prev_v", "prev_seq"]
+    assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
+        sorted(tuple(r) for r in want.select(*cols).collect())
+    assert got.filter(F.col("key") == "hot").filter(F.col("prev_seq").isNull()).count() == 1
