@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import K, half_up, idiv
@@ -153,27 +153,35 @@ def _esc(c: Column) -> Column:
     return s
 
 
-def _rows(df: DataFrame, order: int, title: str, cols: Sequence[str], sort: Sequence[Column],
-          breach: Column | None = None) -> DataFrame:
-    """Render one section's rows as (K, section, row key, html)."""
+def _section(df: DataFrame, order: int, title: str, cols: Sequence[str], sort: Sequence[str],
+             breach: Column | None = None) -> DataFrame:
+    """Render one section as one row per capture: (K, section, block).
+
+    Each row becomes an HTML table row; the rows of a capture are collected
+    with their sort keys, sorted and joined inside the aggregate, so a section
+    costs one shuffle on K.  The sort keys are the section's order columns
+    followed by every shown column, all ascending, which makes the order total.
+    """
     cells = [F.concat(F.lit("<td>"), _esc(F.col(c)), F.lit("</td>")) for c in cols]
     style = F.lit("") if breach is None else F.when(breach, F.lit(' class="breach"')).otherwise(F.lit(""))
     html = F.concat(F.lit("<tr"), style, F.lit(">"), *cells, F.lit("</tr>"))
-    row_key = F.row_number().over(Window.partitionBy(*K).orderBy(*sort, *[F.col(c) for c in cols]))
-    return df.select(*K, F.lit(order).alias("section"), F.lit(title).alias("title"),
-                     F.lit("".join(f"<th>{c}</th>" for c in cols)).alias("header"),
-                     row_key.alias("row_key"), html.alias("html"))
+    keys = [F.col(c).alias(f"_k{i}") for i, c in enumerate([*sort, *cols])]
+    body = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(*keys, html.alias("_html")))),
+                                    lambda x: x["_html"]), "")
+    header = "".join(f"<th>{c}</th>" for c in cols)
+    block = F.concat(F.lit(f"<h2>{title}</h2><table><tr>{header}</tr>"), body, F.lit("</table>"))
+    return df.groupBy(*K).agg(block.alias("block")).select(*K, F.lit(order).alias("section"), "block")
 
 
 def health_report(sections: dict[str, DataFrame]) -> DataFrame:
     """One HTML document per (server_id, captured_at) from the section DataFrames.
 
     ``sections`` maps a section name to its rows; every section carries K.  The
-    rows are rendered on the executors, grouped per capture and section, sorted
-    within the group and concatenated.  Breaching rows get ``class="breach"``,
-    and cells are escaped.
+    rows are rendered on the executors; each section is collected, sorted and
+    joined per capture in one aggregate, and the section blocks, one small row
+    per capture and section, are then joined in section order.  Breaching rows
+    get ``class="breach"``, and cells are escaped.
     """
-    parts = []
     order = 0
     spec = [
         ("findings", "Health findings", ["check", "subject", "value", "threshold", "breached"],
@@ -201,21 +209,17 @@ def health_report(sections: dict[str, DataFrame]) -> DataFrame:
         ("open_transactions", "Open transactions",
          ["session_id", "database_id", "login_name", "is_user", "minutes_since_login"], ["session_id"], None),
     ]
+    parts = []
     for name, title, cols, sort, breach in spec:
         if name in sections:
             order += 1
-            parts.append(_rows(sections[name], order, title, cols, [F.col(c) for c in sort], breach))
-    rows = parts[0]
+            parts.append(_section(sections[name], order, title, cols, sort, breach))
+    blocks = parts[0]
     for p in parts[1:]:
-        rows = rows.unionByName(p)
-    per_section = rows.groupBy(*K, "section", "title", "header").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("row_key", "html"))),
-                                 lambda x: x["html"]), "").alias("body"))
-    block = F.concat(F.lit("<h2>"), F.col("title"), F.lit("</h2><table><tr>"), F.col("header"),
-                     F.lit("</tr>"), F.col("body"), F.lit("</table>"))
-    doc = per_section.groupBy(*K).agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("section", block.alias("b")))),
-                                 lambda x: x["b"]), "").alias("_body"),
+        blocks = blocks.unionByName(p)
+    doc = blocks.groupBy(*K).agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("section", "block"))),
+                                 lambda x: x["block"]), "").alias("_body"),
         F.count("*").alias("sections"))
     head = F.concat(F.lit("<html><head><style>.breach{color:red}</style></head><body><h1>Health report: server "),
                     F.col("server_id").cast("string"), F.lit(" at "), F.col("captured_at").cast("string"),
