@@ -188,12 +188,12 @@ def file_growth(files: DataFrame) -> DataFrame:
     """Size change of every database file since the server's previous capture
     of it, in whole MB; the first capture of a file has no previous size.
 
-    One shuffle on (server_id, database_id, file_id); a file's captures are
+    Copies are folded map-side by the deduplication; the lag window then
+    shuffles on (server_id, database_id, file_id), and a file's captures are
     bounded by the history kept, not by the fleet.
     """
     w = Window.partitionBy("server_id", "database_id", "file_id").orderBy("captured_at")
-    f = (files.repartition("server_id", "database_id", "file_id")
-         .dropDuplicates(list(FILE_KEY))
+    f = (files.dropDuplicates(list(FILE_KEY))
          .withColumn("prev_captured_at", F.lag("captured_at").over(w))
          .withColumn("_prev_size", F.lag("size").over(w)))
     return f.select(

@@ -4,10 +4,12 @@ Input is ``wait_stats``: one row per (server_id, captured_at, wait_type) with
 cumulative counters since the server's last restart.  Redelivered captures
 arrive as identical copies; every operator counts them once.
 
-Partitioning: the per-capture operators shuffle once on K = (server_id,
-captured_at) and then deduplicate, rank and sum inside that partitioning.  A
-capture holds one row per wait type, so a partition is bounded by the server's
-wait-type catalogue (about a thousand names) however large the fleet grows.
+Partitioning: copies are dropped first, by an aggregate that Spark folds on
+the map side, so even a capture sent many times reaches the shuffle about once
+per map task.  The per-capture operators then shuffle on K = (server_id,
+captured_at) and rank and sum inside that partitioning.  A capture holds one
+row per wait type, so a partition is bounded by the server's wait-type
+catalogue (about a thousand names) however large the fleet grows.
 """
 
 from __future__ import annotations
@@ -25,11 +27,17 @@ WAIT_KEY = (*K, "wait_type")
 
 
 def _per_capture(wait_stats: DataFrame, ignore: Iterable[str] | None) -> DataFrame:
-    """Drop ignored types, shuffle once on K and drop redelivered copies there."""
+    """Drop ignored types and redelivered copies.
+
+    The deduplication is an aggregate, so Spark folds copies on the map side
+    before its shuffle: a capture sent many times costs one row per map task,
+    not one task holding every copy.  The per-capture ranking or sum that
+    follows shuffles the deduplicated rows on K.
+    """
     df = wait_stats
     if ignore:
         df = df.filter(~F.col("wait_type").isin(list(ignore)))
-    return df.repartition(*K).dropDuplicates(list(WAIT_KEY))
+    return df.dropDuplicates(list(WAIT_KEY))
 
 
 def _seconds(ms: Column) -> Column:
@@ -145,10 +153,10 @@ def counter_deltas(df: DataFrame, keys: Iterable[str], counters: Iterable[str],
 def wait_deltas(wait_stats: DataFrame) -> DataFrame:
     """Per (server, wait type), the wait activity since the previous capture.
 
-    One shuffle on (server_id, wait_type): copies are dropped and the lag window
-    runs inside that partitioning.
+    Copies are folded map-side by the deduplication; the lag window then
+    shuffles the single rows on (server_id, wait_type).
     """
-    once = wait_stats.repartition("server_id", "wait_type").dropDuplicates(list(WAIT_KEY))
+    once = wait_stats.dropDuplicates(list(WAIT_KEY))
     d = counter_deltas(once, ["wait_type"],
                        ["waiting_tasks_count", "wait_time_ms", "signal_wait_time_ms"])
     return d.select(
@@ -168,7 +176,7 @@ def server_restarts(wait_stats: DataFrame) -> DataFrame:
     (server, wait type); it counts only when it belongs to the server's previous
     capture, which a small per-server window over distinct captures supplies.
     """
-    once = wait_stats.repartition("server_id", "wait_type").dropDuplicates(list(WAIT_KEY))
+    once = wait_stats.dropDuplicates(list(WAIT_KEY))
     by_type = Window.partitionBy("server_id", "wait_type").orderBy("captured_at")
     typed = (once
              .withColumn("_type_prev_at", F.lag("captured_at").over(by_type))

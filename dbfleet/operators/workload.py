@@ -182,13 +182,13 @@ def statement_regressions(query_stats: DataFrame, sql_texts: DataFrame, factor:
     least ``min_executions`` executions.  The comparison is made in integers
     (``interval_elapsed · before_execs ≥ factor · before_elapsed · interval_execs``).
 
-    The lag runs inside one shuffle on the plan instance; only the reported
-    rows meet the batch texts, from which the statement is cut by its offsets.
+    Copies are folded map-side by the deduplication before the lag's shuffle
+    on the statement; only the reported rows meet the batch texts, from which
+    the statement is cut by its offsets.
     """
     inst = ["server_id", "plan_handle", "statement_start_offset", "statement_end_offset", "creation_time"]
-    # one shuffle on the statement: copies are dropped and the lag runs inside it
     stmt = ["server_id", "plan_handle", "statement_start_offset", "statement_end_offset"]
-    qs = query_stats.repartition(*stmt).dropDuplicates([*stmt, "captured_at"])
+    qs = query_stats.dropDuplicates([*stmt, "captured_at"])
     w = Window.partitionBy(*inst).orderBy("captured_at")
     d = (qs.withColumn("prev_captured_at", F.lag("captured_at").over(w))
          .withColumn("_pe", F.lag("execution_count").over(w))
@@ -223,10 +223,11 @@ def plan_cache_churn(query_stats: DataFrame) -> DataFrame:
     A server's first capture has no previous one, so its new-plan figures are
     NULL.
 
-    One shuffle of the statements on K: plans are formed, joined to the small
-    table of captures and counted inside that partitioning.
+    Plans are formed by a partial aggregate, which folds a plan's statements
+    and any copies on the map side; one row per plan then meets the small
+    table of captures, and the counts per capture follow.
     """
-    plans = (query_stats.select(*K, "plan_handle", "creation_time").repartition(*K)
+    plans = (query_stats.select(*K, "plan_handle", "creation_time")
              .groupBy(*K, "plan_handle").agg(F.min("creation_time").alias("created")))
     captures = query_stats.select(*K).distinct().withColumn(
         "prev_captured_at", F.lag("captured_at").over(Window.partitionBy("server_id").orderBy("captured_at")))
