@@ -30,12 +30,14 @@ def _optional(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 def health_findings(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Daily health findings per capture, written as a table partitioned by
-    capture date and returned as read back from it."""
+    capture date and returned as read back from it.  The write is rebalanced
+    on the date, so adaptive execution splits a large day over several tasks
+    and files instead of one task per day."""
     f = health.health_findings(_t(spark, root, "wait_stats"), _t(spark, root, "files"),
                                _t(spark, root, "file_io"), _t(spark, root, "perf_counters"))
     target = target or new_work_dir(spark, "health_findings")
     (f.withColumn("capture_date", F.to_date("captured_at"))
-     .repartition("capture_date")
+     .hint("rebalance", "capture_date")
      .write.mode("overwrite").partitionBy("capture_date").parquet(target))
     return spark.read.parquet(target).select(*health.FINDING_COLUMNS)
 
