@@ -222,3 +222,46 @@ def drive_latency_interval(file_io: DataFrame, files: DataFrame) -> DataFrame:
     interval = d.filter(F.col("prev_captured_at").isNotNull()).select(
         *FILE_KEY, *[F.col(f"{c}_delta").alias(c) for c in IO_COUNTERS])
     return drive_latency(interval, files)
+
+
+def tempdb_file_balance(files: DataFrame) -> DataFrame:
+    """Whether tempdb's data files are sized and grown alike, per capture.
+
+    Allocations are spread over the data files in proportion to their free
+    space, so an unequal file draws more of them and its allocation pages
+    become a point of contention.  Per capture: the number of data files, their
+    total, smallest and largest size in whole MB, the spread between the
+    smallest and largest as a percent of the largest, and whether all files
+    have the same size and the same growth setting.
+    """
+    t = (files.filter((F.col("database_id") == TEMPDB_ID) & (F.col("type_desc") == "ROWS"))
+         .dropDuplicates(list(FILE_KEY)))
+    g = t.groupBy(*K).agg(
+        F.count(F.lit(1)).alias("data_files"),
+        F.sum("size").alias("_size"), F.min("size").alias("_min"), F.max("size").alias("_max"),
+        F.count_distinct("growth", "is_percent_growth").alias("_growths"))
+    return g.select(
+        *K, "data_files",
+        idiv("_size", 128).alias("total_mb"), idiv("_min", 128).alias("smallest_mb"),
+        idiv("_max", 128).alias("largest_mb"),
+        half_up((F.col("_max") - F.col("_min")).cast("decimal(38,0)") * 100, "_max", 2, 5).alias("spread_pct"),
+        (F.col("_min") == F.col("_max")).alias("equal_size"),
+        (F.col("_growths") == 1).alias("equal_growth"))
+
+
+def log_size_ratio(files: DataFrame) -> DataFrame:
+    """Each user database's log size against its data size, per capture: data
+    and log files, whole MB of each, and the log as a percent of the data.  A
+    log far larger than its data usually means log backups are not running or
+    a long transaction holds the log.
+    """
+    d = files.filter(_user_or_tempdb() & (F.col("database_id") != TEMPDB_ID)).dropDuplicates(list(FILE_KEY))
+    rows, log = F.col("type_desc") == "ROWS", F.col("type_desc") == "LOG"
+    g = d.groupBy(*K, "database_id").agg(
+        F.count(F.when(rows, 1)).alias("data_files"), F.count(F.when(log, 1)).alias("log_files"),
+        F.sum(F.when(rows, F.col("size")).otherwise(0)).alias("_data"),
+        F.sum(F.when(log, F.col("size")).otherwise(0)).alias("_log"))
+    return g.select(
+        *K, "database_id", "data_files", "log_files",
+        idiv("_data", 128).alias("data_mb"), idiv("_log", 128).alias("log_mb"),
+        half_up(F.col("_log").cast("decimal(38,0)") * 100, "_data", 2, 12).alias("log_pct_of_data"))

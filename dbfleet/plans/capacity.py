@@ -34,6 +34,16 @@ def drive_latency_interval(spark: SparkSession, root: str) -> DataFrame:
     return capacity.drive_latency_interval(read_table(spark, root, "file_io"), read_table(spark, root, "files"))
 
 
+def tempdb_file_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Size and growth balance of tempdb's data files per capture."""
+    return capacity.tempdb_file_balance(read_table(spark, root, "files"))
+
+
+def log_size_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Log size against data size of every user database per capture."""
+    return capacity.log_size_ratio(read_table(spark, root, "files"))
+
+
 def file_io_stalls(spark: SparkSession, root: str) -> DataFrame:
     """Average I/O stall per operation of every file."""
     return capacity.file_io_stalls(read_table(spark, root, "file_io"), read_table(spark, root, "files"))
@@ -294,3 +304,27 @@ d AS (SELECT server_id, captured_at, database_id, file_id, {picks} FROM l WHERE
 
 DRIVE_LATENCY_INTERVAL_SQL = "WITH " + _io_deltas_sql().strip() + ",\n" + DRIVE_LATENCY_SQL.strip()[
     len("WITH "):].replace("FROM file_io i JOIN files f", "FROM d i JOIN files f", 1) + "\n"
+
+TEMPDB_FILE_BALANCE_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM files WHERE database_id = 2 AND type_desc = 'ROWS'),
+g AS (SELECT server_id, captured_at, count(*) AS data_files, sum(size) AS s, min(size) AS mn, max(size) AS mx,
+             count(DISTINCT (growth, is_percent_growth)) AS gr
+      FROM t GROUP BY ALL)
+SELECT server_id, captured_at, data_files, s // 128 AS total_mb, mn // 128 AS smallest_mb, mx // 128 AS largest_mb,
+       {sql_half_up('(mx - mn) * 100', 'mx', 2, 5)} AS spread_pct,
+       mn = mx AS equal_size, gr = 1 AS equal_growth
+FROM g
+"""
+
+LOG_SIZE_RATIO_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM files WHERE database_id > 4 AND database_id <> 32767),
+g AS (SELECT server_id, captured_at, database_id,
+             count(*) FILTER (WHERE type_desc = 'ROWS') AS data_files,
+             count(*) FILTER (WHERE type_desc = 'LOG') AS log_files,
+             sum(CASE WHEN type_desc = 'ROWS' THEN size ELSE 0 END) AS dt,
+             sum(CASE WHEN type_desc = 'LOG' THEN size ELSE 0 END) AS lg
+      FROM d GROUP BY ALL)
+SELECT server_id, captured_at, database_id, data_files, log_files, dt // 128 AS data_mb, lg // 128 AS log_mb,
+       {sql_half_up('lg * 100', 'dt', 2, 12)} AS log_pct_of_data
+FROM g
+"""

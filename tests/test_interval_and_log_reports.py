@@ -301,3 +301,26 @@ def test_previous_in_order_matches_a_lag_window_with_a_hot_key(spark):
     assert sorted(tuple(r) for r in got.select(*cols).collect()) == \
         sorted(tuple(r) for r in want.select(*cols).collect())
     assert got.filter(F.col("key") == "hot").filter(F.col("prev_seq").isNull()).count() == 1
+
+
+FS = ("server_id bigint, captured_at timestamp_ntz, database_id bigint, file_id bigint, type_desc string, "
+      "size bigint, growth bigint, is_percent_growth boolean")
+
+
+def test_tempdb_file_balance_and_log_size_ratio(spark):
+    rows = [(1, T0, 2, 1, "ROWS", 1280, 8192, False), (1, T0, 2, 3, "ROWS", 1280, 8192, False),
+            (1, T0, 2, 4, "ROWS", 640, 10, True), (1, T0, 2, 2, "LOG", 99999, 10, True),
+            (2, T0, 2, 1, "ROWS", 512, 64, False), (2, T0, 2, 3, "ROWS", 512, 64, False),
+            (1, T0, 7, 1, "ROWS", 1280, 64, False), (1, T0, 7, 3, "ROWS", 1280, 64, False),
+            (1, T0, 7, 2, "LOG", 3840, 64, False), (1, T0, 1, 1, "ROWS", 128, 0, False),
+            (1, T0, 8, 2, "LOG", 128, 64, False)]
+    df = spark.createDataFrame(rows, FS)
+    t = {x["server_id"]: x for x in capacity.tempdb_file_balance(df).collect()}
+    assert (t[1]["data_files"], t[1]["total_mb"], t[1]["smallest_mb"], t[1]["largest_mb"]) == (3, 25, 5, 10)
+    assert (t[1]["spread_pct"], t[1]["equal_size"], t[1]["equal_growth"]) == (Decimal("50.00"), False, False)
+    assert (t[2]["spread_pct"], t[2]["equal_size"], t[2]["equal_growth"]) == (Decimal("0.00"), True, True)
+    r = {x["database_id"]: x for x in capacity.log_size_ratio(df).collect()}
+    assert set(r) == {7, 8}                                   # tempdb and system databases are left out
+    assert (r[7]["data_files"], r[7]["log_files"], r[7]["data_mb"], r[7]["log_mb"]) == (2, 1, 20, 30)
+    assert r[7]["log_pct_of_data"] == Decimal("150.00")
+    assert r[8]["log_pct_of_data"] is None                    # a log without data files
