@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import K, half_up, idiv
-from dbfleet.functions.rules import HEALTH_THRESHOLDS, TEMPDB_ID
+from dbfleet.functions.rules import HEALTH_THRESHOLDS, TEMPDB_ID, VOLUME_FREE_PCT_MIN
 from dbfleet.operators import capacity, counters, waits
 from dbfleet.operators.history import contains_all
 
@@ -187,6 +187,10 @@ def health_report(sections: dict[str, DataFrame]) -> DataFrame:
         ("findings", "Health findings", ["check", "subject", "value", "threshold", "breached"],
          ["check", "subject"], F.col("breached")),
         ("failed_logins", "Failed logins (4 days)", ["login", "attempts", "first_at", "last_at"], ["login"], None),
+        ("restarts", "Restart since the previous capture", ["prev_captured_at", "restarted", "falling_types"],
+         ["prev_captured_at"], F.col("restarted")),
+        ("volumes", "Volumes", ["volume", "files", "total_gb", "free_gb", "free_pct"], ["volume"],
+         F.col("free_pct") < VOLUME_FREE_PCT_MIN),
         ("disks", "Drive latency", ["drive", "read_latency_ms", "write_latency_ms", "latency_ms"], ["drive"],
          F.col("latency_ms") > HEALTH_THRESHOLDS["drive_latency_ms"]),
         ("temp_files", "tempdb files", ["file_id", "name", "total_mb", "free_mb", "pct_full"], ["file_id"],

@@ -57,7 +57,11 @@ def config_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def health_report(spark: SparkSession, root: str) -> DataFrame:
-    """One HTML health report per server capture."""
+    """One HTML health report per server capture, in sixteen sections: the
+    findings, failed logins, restart since the previous capture, volumes,
+    drive latency, tempdb files, signal waits, top waits, counters, failed
+    jobs, backups, connections, log space, running jobs, blocking and open
+    transactions.  A section with no rows for a capture is left out."""
     ws, fl, io = _t(spark, root, "wait_stats"), _t(spark, root, "files"), _t(spark, root, "file_io")
     pc, el = _t(spark, root, "perf_counters"), _t(spark, root, "error_log")
     ss, st = _t(spark, root, "sessions"), _t(spark, root, "sql_texts")
@@ -83,6 +87,8 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     sections = {
         "findings": health.health_findings(ws, fl, io, pc),
         "failed_logins": login_summary,
+        "restarts": waits.server_restarts(ws),
+        "volumes": capacity.volume_space(fl),
         "disks": capacity.drive_latency(io, fl),
         "temp_files": capacity.file_space_temp(fl),
         "cpu_pressure": waits.signal_wait_ratio(ws, ignore=None),
