@@ -390,3 +390,26 @@ def backup_throughput(backups: DataFrame) -> DataFrame:
         "slowest_mb_per_s",
         half_up("_cb", "_c", 2, 10).alias("compression_ratio"),
         "last_finish")
+
+
+def error_log_volume(error_log: DataFrame) -> DataFrame:
+    """Error-log lines per server and day by kind: failed logins, error
+    number lines, backup messages, slow I/O warnings, integrity-check results
+    and the rest.  A server whose log suddenly fills with one kind of line
+    stands out.  Exact copies of a line count once; the counts are partial
+    aggregates, so a noisy server is folded on the map side.
+    """
+    t = F.col("log_text")
+    kinds = {
+        "failed_logins": t.startswith("Login failed for user '"),
+        "error_lines": t.startswith("Error: "),
+        "backup_lines": t.contains("backed up."),
+        "io_warnings": t.contains("taking longer than 15 seconds"),
+        "integrity_checks": t.startswith("DBCC CHECKDB ("),
+    }
+    other = ~F.coalesce(F.greatest(*kinds.values()), F.lit(False))
+    lines = error_log.select(*LOG_COLUMNS).distinct()
+    return lines.groupBy("server_id", F.to_date("log_date").alias("log_day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.count(F.when(cond, 1)).alias(name) for name, cond in kinds.items()],
+        F.count(F.when(other, 1)).alias("other_lines"))

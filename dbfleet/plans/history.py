@@ -95,6 +95,11 @@ def backup_throughput(spark: SparkSession, root: str) -> DataFrame:
     return h.backup_throughput(read_table(spark, root, "backups"))
 
 
+def error_log_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Error-log lines per server and day by kind of message."""
+    return h.error_log_volume(read_table(spark, root, "error_log"))
+
+
 def _ts(t: dt.datetime) -> str:
     return f"TIMESTAMP '{t:%Y-%m-%d %H:%M:%S}'"
 
@@ -293,3 +298,20 @@ SELECT server_id, database_name, type, count(*) AS backups,
        max(backup_finish_date) AS last_finish
 FROM b GROUP BY ALL
 """
+
+ERROR_LOG_VOLUME_SQL = """
+WITH l AS (SELECT DISTINCT server_id, archive, log_date, process_info, log_text FROM error_log),
+k AS (SELECT server_id, CAST(log_date AS DATE) AS log_day,
+             starts_with(log_text, 'Login failed for user ''') AS fl,
+             starts_with(log_text, 'Error: ') AS er,
+             contains(log_text, 'backed up.') AS bk,
+             contains(log_text, 'taking longer than 15 seconds') AS io,
+             starts_with(log_text, 'DBCC CHECKDB (') AS ck
+      FROM l)
+SELECT server_id, log_day, count(*) AS lines,
+       count(*) FILTER (WHERE fl) AS failed_logins, count(*) FILTER (WHERE er) AS error_lines,
+       count(*) FILTER (WHERE bk) AS backup_lines, count(*) FILTER (WHERE io) AS io_warnings,
+       count(*) FILTER (WHERE ck) AS integrity_checks,
+       count(*) FILTER (WHERE NOT (fl OR er OR bk OR io OR ck)) AS other_lines
+FROM k GROUP BY ALL
+"""

@@ -324,3 +324,19 @@ def test_tempdb_file_balance_and_log_size_ratio(spark):
     assert (r[7]["data_files"], r[7]["log_files"], r[7]["data_mb"], r[7]["log_mb"]) == (2, 1, 20, 30)
     assert r[7]["log_pct_of_data"] == Decimal("150.00")
     assert r[8]["log_pct_of_data"] is None                    # a log without data files
+
+
+def test_error_log_volume_counts_each_kind_once_per_line(spark):
+    rows = [_line(7, 1, "Login failed for user 'sa'. Reason: Login is disabled. [CLIENT: 10.0.0.1]"),
+            _line(7, 1, "Login failed for user 'sa'. Reason: Login is disabled. [CLIENT: 10.0.0.1]"),  # read twice
+            _line(7, 2, "Error: 18456, Severity: 14, State: 8."),
+            _line(7, 3, "Log was backed up. Database: Sales, creation date(time): 2024/05/01(09:12:44)."),
+            _line(7, 4, "SQL Server has encountered 3 occurrence(s) of I/O requests taking longer than 15 seconds"),
+            _line(7, 5, "DBCC CHECKDB (Sales) WITH no_infomsgs executed by x found 0 errors and repaired 0 errors."),
+            _line(7, 6, "Recovery is complete."),
+            _line(7, 60 * 24, "Recovery is complete.")]                             # the next day
+    r = history.error_log_volume(spark.createDataFrame(rows, EL)).orderBy("log_day").collect()
+    got = [(x["lines"], x["failed_logins"], x["error_lines"], x["backup_lines"], x["io_warnings"],
+            x["integrity_checks"], x["other_lines"]) for x in r]
+    assert got == [(6, 1, 1, 1, 1, 1, 1), (1, 0, 0, 0, 0, 0, 1)]
+    assert r[0]["log_day"] == T0.date()
