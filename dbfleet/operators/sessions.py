@@ -305,3 +305,30 @@ def blocking_summary(sessions: DataFrame) -> DataFrame:
         F.max(F.struct("_n", (-F.col("head_session_id")).alias("_h"))).alias("_top"))
     return s.select(*K, "blocked_sessions", "chain_heads", "cycles", "absent_heads", "max_depth",
                     (-F.col("_top._h")).alias("top_head_session_id"), F.col("_top._n").alias("top_head_blocked"))
+
+
+def login_activity(sessions: DataFrame) -> DataFrame:
+    """Every login seen connected to each server over the captures: first and
+    last capture it was seen in, the number of captures, its sessions in all
+    and at the busiest capture, and the distinct client hosts and programs it
+    came from (blank names not counted).  User sessions only, the collector's
+    own left out.
+
+    Two grouped passes, both partial aggregates: sessions per login and
+    capture, then per login; the distinct hosts and programs are counted from
+    (login, host) and (login, program) pairs, so a login with a third of all
+    sessions is folded on the map side.
+    """
+    s = (sessions.filter(F.col("is_user_process") & ~F.col("is_collector"))
+         .dropDuplicates([*K, "session_id"]))
+    per_capture = s.groupBy("server_id", "login_name", "captured_at").agg(F.count(F.lit(1)).alias("_n"))
+    a = per_capture.groupBy("server_id", "login_name").agg(
+        F.min("captured_at").alias("first_seen"), F.max("captured_at").alias("last_seen"),
+        F.count(F.lit(1)).alias("captures"), F.sum("_n").alias("sessions"), F.max("_n").alias("peak_sessions"))
+    host, program = F.trim("host_name"), F.trim("program_name")
+    b = s.groupBy("server_id", "login_name").agg(
+        F.count_distinct(F.when(host != "", host)).alias("hosts"),
+        F.count_distinct(F.when(program != "", program)).alias("programs"))
+    return a.join(b, ["server_id", "login_name"], "inner").select(
+        "server_id", "login_name", "first_seen", "last_seen", "captures", "sessions", "peak_sessions", "hosts",
+        "programs")

@@ -29,6 +29,11 @@ def blocking_summary(spark: SparkSession, root: str) -> DataFrame:
     return ses.blocking_summary(_t(spark, root, "sessions"))
 
 
+def login_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Every login seen connected to each server, with when, how often and from where."""
+    return ses.login_activity(_t(spark, root, "sessions"))
+
+
 def connection_counts_host(spark: SparkSession, root: str) -> DataFrame:
     """Sessions per client host."""
     return ses.connection_counts_host(_t(spark, root, "sessions"))
@@ -426,3 +431,16 @@ SELECT server_id, captured_at, prev_captured_at, plans,
        CASE WHEN prev_captured_at IS NOT NULL THEN {sql_half_up('n * 100', 'plans', 2, 5)} END AS new_pct
 FROM g
 """
+
+LOGIN_ACTIVITY_SQL = """
+WITH s AS (SELECT DISTINCT * FROM sessions WHERE is_user_process AND NOT is_collector),
+pc AS (SELECT server_id, login_name, captured_at, count(*) AS n FROM s GROUP BY ALL)
+SELECT pc.server_id, pc.login_name, min(pc.captured_at) AS first_seen, max(pc.captured_at) AS last_seen,
+       count(*) AS captures, sum(pc.n) AS sessions, max(pc.n) AS peak_sessions,
+       any_value(d.hosts) AS hosts, any_value(d.programs) AS programs
+FROM pc JOIN (SELECT server_id, login_name,
+                     count(DISTINCT CASE WHEN trim(host_name) <> '' THEN trim(host_name) END) AS hosts,
+                     count(DISTINCT CASE WHEN trim(program_name) <> '' THEN trim(program_name) END) AS programs
+              FROM s GROUP BY ALL) d USING (server_id, login_name)
+GROUP BY pc.server_id, pc.login_name
+"""

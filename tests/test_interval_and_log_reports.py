@@ -340,3 +340,22 @@ def test_error_log_volume_counts_each_kind_once_per_line(spark):
             x["integrity_checks"], x["other_lines"]) for x in r]
     assert got == [(6, 1, 1, 1, 1, 1, 1), (1, 0, 0, 0, 0, 0, 1)]
     assert r[0]["log_day"] == T0.date()
+
+
+SE = ("server_id bigint, captured_at timestamp_ntz, session_id bigint, login_name string, host_name string, "
+      "program_name string, is_user_process boolean, is_collector boolean")
+
+
+def test_login_activity_counts_captures_peaks_hosts_and_programs(spark):
+    c1, c2 = T0, T0 + dt.timedelta(days=1)
+    # made-up logins, hosts and programs for the test
+    rows = [(1, c1, 51, "app", "web01 ", "api", True, False), (1, c1, 52, "app", "web02", "api", True, False),
+            (1, c1, 52, "app", "web02", "api", True, False),                       # a redelivered row
+            (1, c2, 51, "app", " web01", "batch", True, False), (1, c2, 53, "app", "", "", True, False),
+            (1, c2, 60, "monitor", "ops", "collector", True, True),               # the collector itself
+            (1, c2, 5, "sa", "", "", False, False)]                               # a system session
+    r = {x["login_name"]: x for x in sessions.login_activity(spark.createDataFrame(rows, SE)).collect()}
+    assert set(r) == {"app"}
+    x = r["app"]
+    assert (x["first_seen"], x["last_seen"], x["captures"], x["sessions"], x["peak_sessions"]) == (c1, c2, 2, 4, 2)
+    assert (x["hosts"], x["programs"]) == (2, 2)
