@@ -103,6 +103,21 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray) ->
     return Words(mix(hashes + (ends - starts).astype(np.uint64)), np.searchsorted(starts, offsets), starts, ends)
 
 
+def beginnings(data: np.ndarray, words: Words, sizes: range) -> tuple[np.ndarray, np.ndarray]:
+    """Hash the first bytes of each word, for each of ``sizes`` that is shorter than
+    the word: the hashes, and which word each belongs to."""
+    hashes, owners = [], []
+    sums = np.zeros(len(words.starts), np.uint64)
+    for k in range(sizes.stop - 1):
+        at = np.minimum(words.starts + k, max(0, len(data) - 1))
+        sums = sums * _BASE + (_VALUES[data[at]] if len(data) else np.uint64(0))
+        if k + 1 in sizes:
+            longer = np.flatnonzero(words.ends - words.starts > k + 1)
+            hashes.append(mix(sums[longer] ^ np.uint64(k + 1)))
+            owners.append(longer)
+    return np.concatenate(hashes), np.concatenate(owners)
+
+
 def runs_at(words: Words, at: np.ndarray, n: int) -> np.ndarray:
     """Hash the ``n`` consecutive words that begin with each word in ``at``."""
     runs = np.full(at.shape, np.uint64(n))
