@@ -13,7 +13,9 @@ Frequencies come from a table of counters of fixed size, filled from every
 document, so only the order depends on them and no pair is lost to their error.
 Equal sets are joined once.  In each list all sets are paired with the smallest
 one, the hub, only; sets that are not similar to their hub are then compared
-with the hub's other partners, in blocks of bounded size.
+with the hub's other partners, in blocks of bounded size.  An outline of each set,
+how many shingles fall into each of 128 classes, bounds what two sets can share,
+so that whole sets are only read where they may be similar.
 """
 
 from __future__ import annotations
@@ -37,6 +39,8 @@ SIZES = 1 << 12
 PART = 1 << 12
 #: Sets of a hub that are compared with each other in one block.
 BLOCK = 256
+#: Classes of an outline.
+CLASSES = 128
 
 
 def _needed(n, percent: int):
@@ -127,6 +131,23 @@ def _key(shingles: np.ndarray) -> int:
     return int(w.mix(w.mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(keepdims=True)).view(np.int64)[0])
 
 
+def _outline(shingles: np.ndarray) -> bytes:
+    """Shingles per class, as bytes; 255 stands for that many or more."""
+    counts = np.bincount((shingles & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def _outlines(column) -> np.ndarray:
+    return np.frombuffer(b"".join(column), np.uint8).reshape(-1, CLASSES)
+
+
+def _may_share(a: np.ndarray, b: np.ndarray, a_size: np.ndarray, b_size: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these outlines and sizes may be similar."""
+    least = np.minimum(a, b)
+    shared = np.where((least == 255).any(axis=-1), np.minimum(a_size, b_size), least.sum(axis=-1, dtype=np.int64))
+    return 100 * shared >= percent * (a_size + b_size - shared)
+
+
 def _published(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
     counts = _corpus_counts(docs, n_words)
     levels = _levels(counts[:CELLS]), _levels(counts[CELLS:2 * CELLS])
@@ -144,11 +165,11 @@ def _published(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(sets)), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(keys, pa.int64()),
+                     pa.array(keys, pa.int64()), pa.array([_outline(s) for s in sets], pa.binary()),
                      pa.ListArray.from_arrays(ends, np.concatenate(signs).view(np.int64))],
-                    names=["doc_id", "n_shingles", "key", "signs"])
+                    names=["doc_id", "n_shingles", "key", "outline", "signs"])
 
-    return docs.mapInArrow(publish, "doc_id bigint, n_shingles bigint, key bigint, signs array<bigint>")
+    return docs.mapInArrow(publish, "doc_id bigint, n_shingles bigint, key bigint, outline binary, signs array<bigint>")
 
 
 def _shingles_of(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
@@ -167,15 +188,72 @@ def _shingles_of(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
     return texts.select("text", "key").mapInArrow(sets, "key bigint, shingles array<bigint>")
 
 
+def _may_be_similar(percent: int):
+    """Keep the pairs of outlines whose sets may share enough."""
+
+    def keep(batches):
+        for batch in batches:
+            a, b = (_outlines(batch.column(c).to_pylist()) for c in ("outline", "hub_outline"))
+            mask = _may_share(a, b, batch.column("n").to_numpy(), batch.column("hub_n").to_numpy(), percent)
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(mask)) for c in ("hub", "key")],
+                                             names=["hub", "key"])
+
+    return keep
+
+
+def _by_blocks(members: DataFrame, compare, schema: str) -> DataFrame:
+    """Apply ``compare`` to blocks that bring each hub's sets that are not linked
+    with it (``probe``) together with all its sets.
+
+    ``members`` has hub, key, linked, n and value.  A block holds about ``BLOCK`` sets of
+    either side; small blocks share a call."""
+    groups = (members.groupBy("hub").agg(F.count("*").alias("all"), F.count_if(~F.col("linked")).alias("apart"))
+              .where("apart > 0 and all > 1")
+              .select("hub", F.ceil(F.col("apart") / BLOCK).alias("rows"), F.ceil(F.col("all") / BLOCK).alias("cols")))
+    own = members.join(groups, "hub")
+    side = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
+    probes = own.where(~F.col("linked")).select("hub", "key", "n", "value", F.lit(True).alias("probe"),
+                                                side("rows").alias("row"), every("cols").alias("col"))
+    targets = own.select("hub", "key", "n", "value", F.lit(False).alias("probe"),
+                         every("rows").alias("row"), side("cols").alias("col"))
+
+    def call(rows: pd.DataFrame) -> pd.DataFrame:
+        found = [x for _, part in rows.groupby(["hub", "row", "col"], sort=False)
+                 if part["probe"].any() and not part["probe"].all() for x in compare(part)]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    n_calls = max(1, members.count() // (2 * BLOCK))
+    return (probes.union(targets).withColumn("call", F.pmod(F.xxhash64("hub", "row", "col"), F.lit(n_calls)))
+            .groupBy("call").applyInPandas(call, schema))
+
+
+def _block_partners(percent: int):
+    """The sets of a block that may be similar to another one, with their hub."""
+
+    def partners(rows: pd.DataFrame) -> Iterator[tuple[int, int]]:
+        probe, sizes = rows["probe"].to_numpy(), rows["n"].to_numpy()
+        keys, outlines = rows["key"].to_numpy(), _outlines(rows["value"])
+        targets, target_keys, target_sizes = outlines[~probe], keys[~probe], sizes[~probe]
+        found = set()
+        for key, outline, size in zip(keys[probe], outlines[probe], sizes[probe], strict=True):
+            similar = target_keys[_may_share(targets, outline, target_sizes, size, percent)]
+            if len(similar) > 1 or len(similar) and similar[0] != key:  # each probe is among the targets of one block
+                found.update(similar.tolist(), [int(key)])
+        hub = int(rows["hub"].iloc[0])
+        yield from ((hub, key) for key in found)
+
+    return partners
+
+
 def _block_links(percent: int):
-    """Compare the probes of each block with its targets; return links that
-    join the block's similar sets, at most one fewer than it has sets."""
+    """Links that join the similar sets of a block, at most one fewer than it has sets."""
 
-    def block(rows: pd.DataFrame) -> Iterator[tuple[int, int]]:
+    def links(rows: pd.DataFrame) -> Iterator[tuple[int, int]]:
         targets = rows[~rows["probe"]]
-        sizes = targets["shingles"].map(len).to_numpy()
+        sizes = targets["value"].map(len).to_numpy()
         keys = targets["key"].to_numpy()
-        values = np.concatenate(targets["shingles"].to_list())
+        values = np.concatenate(targets["value"].to_list())
         order = np.argsort(values, kind="stable")
         values, owner = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
         parent: dict[int, int] = {}
@@ -185,7 +263,7 @@ def _block_links(percent: int):
                 parent[x] = x = parent[parent[x]]
             return x
 
-        for key, shingles in rows.loc[rows["probe"], ["key", "shingles"]].itertuples(index=False):
+        for key, shingles in rows.loc[rows["probe"], ["key", "value"]].itertuples(index=False):
             low, high = np.searchsorted(values, shingles), np.searchsorted(values, shingles, "right")
             at = np.repeat(low - np.concatenate([[0], np.cumsum(high - low)[:-1]]), high - low)
             shared = np.bincount(owner[at + np.arange(len(at))], minlength=len(sizes))
@@ -194,47 +272,47 @@ def _block_links(percent: int):
                     parent[a] = b
                     yield int(key), int(other)
 
-    def links(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [x for _, part in rows.groupby(["hub", "row", "col"], sort=False)
-                 if part["probe"].any() and not part["probe"].all() for x in block(part)]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
     return links
 
 
 def similar_links(docs: DataFrame, published: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys that connect all similar sets."""
     postings = published.select(F.explode("signs").alias("sign"), "key")
-    lists = postings.groupBy("sign").agg(F.min("key").alias("hub"), F.max("key").alias("last")).where("hub < last")
-    stars = stored(postings.join(lists, "sign").where("key != hub").select("hub", "key").distinct(), "stars")
+    repeated = postings.groupBy("sign").agg(F.count("*").alias("times")).where("times > 1").select("sign")
+    lists = stored(postings.join(repeated, "sign"), "lists")
+    hubs = lists.groupBy("sign").agg(F.min("key").alias("hub"))
+    stars = stored(lists.join(hubs, "sign").where("key != hub").select("hub", "key").distinct(), "stars")
     used = stars.select("key").union(stars.select("hub")).distinct()
-    wanted = stored(published.join(used, "key").groupBy("key").agg(F.min("doc_id").alias("doc_id")), "wanted")
-    sets = stored(_shingles_of(docs, wanted, n_words), "sets")
+    sets = stored(published.join(used, "key").groupBy("key")
+                  .agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"),
+                       F.first("n_shingles").alias("n")), "outlines")
+
+    def whole(pairs: DataFrame) -> DataFrame:
+        keys = pairs.select("key").union(pairs.select("hub")).distinct()
+        return stored(_shingles_of(docs, stored(sets.join(keys, "key").select("key", "doc_id"), "wanted"), n_words), "sets")
 
+    def of_hub(sets: DataFrame, *columns: str) -> DataFrame:
+        return sets.select(F.col("key").alias("hub"), *[F.col(c).alias(f"hub_{c}") for c in columns])
+
+    likely = stored(stars.join(sets, "key").join(of_hub(sets, "outline", "n"), "hub")
+                    .select("hub", "key", "n", "outline", "hub_n", "hub_outline")
+                    .mapInArrow(_may_be_similar(percent), "hub bigint, key bigint"), "likely")
+    shingles = whole(likely)
     shared = F.size(F.array_intersect("shingles", "hub_shingles"))
-    checked = stored(
-        stars.join(sets, "key")
-        .join(sets.select(F.col("key").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
-        .select("hub", "key", "shingles",
-                (100 * shared >= percent * (F.size("shingles") + F.size("hub_shingles") - shared)).alias("linked")),
-        "checked")
+    linked = stored(likely.join(shingles, "key").join(of_hub(shingles, "shingles"), "hub")
+                    .where(100 * shared >= percent * (F.size("shingles") + F.size("hub_shingles") - shared))
+                    .select("hub", "key").distinct(), "linked")
 
     # A set similar to its hub is connected already; the others meet all partners of the hub.
-    groups = (checked.groupBy("hub").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("apart"))
-              .where("apart > 0 and n > 1")
-              .select("hub", F.ceil(F.col("apart") / BLOCK).alias("rows"), F.ceil(F.col("n") / BLOCK).alias("cols")))
-    open_ = checked.join(groups, "hub")
-    side = lambda n: F.pmod(F.xxhash64("key"), F.col(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(n) - 1))
-    probes = open_.where(~F.col("linked")).select("hub", "key", "shingles", F.lit(True).alias("probe"),
-                                                  side("rows").alias("row"), every("cols").alias("col"))
-    targets = open_.select("hub", "key", "shingles", F.lit(False).alias("probe"),
-                           every("rows").alias("row"), side("cols").alias("col"))
-    blocks = probes.union(targets)
-    n_calls = max(1, checked.count() // (2 * BLOCK))  # small blocks share a call
-    more = (blocks.withColumn("call", F.pmod(F.xxhash64("hub", "row", "col"), F.lit(n_calls)))
-            .groupBy("call").applyInPandas(_block_links(percent), "a bigint, b bigint"))
-    return checked.where("linked").select(F.col("hub").alias("a"), F.col("key").alias("b")).union(more)
+    members = stars.join(linked.withColumn("linked", F.lit(True)), ["hub", "key"], "left").select(
+        "hub", "key", F.coalesce("linked", F.lit(False)).alias("linked"))
+    partners = stored(_by_blocks(members.join(sets, "key").select("hub", "key", "linked", "n", F.col("outline").alias("value")),
+                                 _block_partners(percent), "a bigint, b bigint")
+                      .select(F.col("a").alias("hub"), F.col("b").alias("key")).distinct(), "partners")
+    close = members.join(partners, ["hub", "key"]).join(whole(partners), "key").select(
+        "hub", "key", "linked", F.size("shingles").cast("bigint").alias("n"), F.col("shingles").alias("value"))
+    more = _by_blocks(close, _block_links(percent), "a bigint, b bigint")
+    return linked.select(F.col("hub").alias("a"), F.col("key").alias("b")).union(more)
 
 
 def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80,
