@@ -85,7 +85,8 @@ class Pieces(dict):
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(part) <= LONGEST:
             self[part] = packed
-        self.new.append(part)
+        if part != SPACE:  # alone, the library takes it for an empty text
+            self.new.append(part)
         return packed
 
     def encode(self, text: str) -> bytes:
