@@ -88,6 +88,7 @@ ENCRYPTION_STATES = (
 # BROKER_RECEIVE_WAITFOR is a user wait and not a broker wait.  Types that match
 # no rule fall in "Other".
 WAIT_CATEGORY_RULES = (
+    *((name, "Idle") for name in BENIGN_WAITS_DIAGNOSTIC),
     ("SOS_SCHEDULER_YIELD", "CPU"),
     ("THREADPOOL", "Worker Thread"),
     ("RESOURCE_SEMAPHORE_QUERY_COMPILE", "Compilation"),

@@ -122,7 +122,8 @@ def backup_gap_audit(backups: DataFrame, as_of: dt.datetime, full_hours: int = 1
     """Databases whose latest full or log backup is older than allowed at ``as_of``.
 
     Every database with backups appears; only backups finished by ``as_of``
-    count toward its latest ones.  A database without any log backup is not in
+    count toward its latest ones.  A database that never had a full backup is in
+    breach of the full rule; one without any log backup is not in
     breach of the log rule (it may be in simple recovery).
     """
     cut = ntz_literal(as_of)
@@ -139,7 +140,7 @@ def backup_gap_audit(backups: DataFrame, as_of: dt.datetime, full_hours: int = 1
     g = g.withColumn("hours_since_full", hours("_full")).withColumn("hours_since_log", hours("_log"))
     return g.select(
         "server_id", "database_name", "hours_since_full", "hours_since_log",
-        (F.col("hours_since_full") > full_hours).alias("full_breach"),
+        F.coalesce(F.col("hours_since_full") > full_hours, F.lit(True)).alias("full_breach"),
         F.when(F.col("_log").isNull(), F.lit(False)).otherwise(F.col("hours_since_log") > log_hours)
         .alias("log_breach"),
     )

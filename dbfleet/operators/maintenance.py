@@ -11,7 +11,7 @@ import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -227,8 +227,8 @@ def compact_table(spark: SparkSession, source: str, target: str, file_bytes: int
     Fragmentation is the percent of files beyond those needed at the target
     file size (scaled by ``fill_factor``).  At 30 percent or more the table is
     rewritten into the needed number of files; at 5 percent or more only the
-    files under half the target size are merged, the rest keep their grouping;
-    below that the table is copied as it is.  Returns one row: files before and
+    files under half the target size are merged, and each other file stays one;
+    below that nothing is written.  Returns one row: files before and
     after, fragmentation percent and the action taken.
     """
     df = spark.read.parquet(source)
@@ -239,28 +239,28 @@ def compact_table(spark: SparkSession, source: str, target: str, file_bytes: int
     per_file = file_bytes * fill_factor / 100
     needed = max(1, math.ceil(total / per_file)) if total else 0
     frag = 100 * (n_files - needed) / n_files if n_files else 0.0
-    data = df.withColumn("_src", F.col("_metadata.file_path"))
+    after = n_files
     if frag >= 30:
         action = "rebuild"
-        out = data.drop("_src").repartition(needed)
+        df.repartition(needed).write.mode("overwrite").parquet(target)
     elif frag >= 5:
         action = "reorganize"
-        small = files.filter(F.col("size") < per_file / 2)
-        small_stats = small.agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("b")).first()
-        n_small, b_small = int(small_stats["n"]), int(small_stats["b"] or 0)
-        merged = max(1, math.ceil(b_small / per_file)) if n_small else 0
-        marked = data.join(F.broadcast(small.select(F.col("file_path").alias("_src"), F.lit(True).alias("_small")))
-                           if n_small <= 100_000 else small.select(F.col("file_path").alias("_src"),
-                                                                   F.lit(True).alias("_small")),
-                           "_src", "left")
-        keep = marked.filter(F.col("_small").isNull()).repartition(max(1, n_files - n_small), "_src")
-        merge = marked.filter(F.col("_small").isNotNull()).repartition(max(1, merged))
-        out = keep.unionByName(merge).drop("_src", "_small")
+        small = F.col("size") < per_file / 2
+        b_small = int(files.where(small).agg(F.sum("size")).first()[0] or 0)
+        merged = math.ceil(b_small / per_file)
+        # Every kept file has a partition of its own; the rows of small files share the last ones.
+        kept = files.where(~small).withColumn("_part", F.row_number().over(Window.orderBy("file_path")) - 1)
+        n_kept = kept.count()
+        spread = F.pmod(F.monotonically_increasing_id(), F.lit(max(1, merged))).cast("int") + n_kept
+        parts = (df.withColumn("file_path", F.col("_metadata.file_path")).withColumn("_spread", spread)
+                 .join(kept.select("file_path", "_part"), "file_path", "left")
+                 .withColumn("_part", F.coalesce("_part", "_spread")))
+        (parts.repartitionById(n_kept + merged, F.col("_part")).select(df.columns)
+         .write.mode("overwrite").parquet(target))
     else:
         action = "none"
-        out = data.repartition(max(1, n_files), "_src").drop("_src")
-    out.write.mode("overwrite").parquet(target)
-    after = (spark.read.parquet(target).select("_metadata.file_path").distinct().count())
+    if action != "none":
+        after = spark.read.parquet(target).select("_metadata.file_path").distinct().count()
     row = [(n_files, after, round(frag, 1), action)]
     return spark.createDataFrame(row, "files_before bigint, files_after bigint, fragmentation_pct double, "
                                       "action string").withColumn(

@@ -91,12 +91,12 @@ def cpu_share_by_database(query_stats: DataFrame, sql_texts: DataFrame) -> DataF
 def single_use_plans(query_stats: DataFrame, sql_texts: DataFrame, n: int = 50) -> DataFrame:
     """The largest cached plans used exactly once, per capture.
 
-    A plan's use count is the sum of its statements' executions; its size is
+    A plan's use count is the largest execution count of its statements; its size is
     the stored (UTF-16) size of its batch text in whole KB.  Plans with a
     database but no object are prepared statements, those without a database
     ad hoc batches.
     """
-    plans = query_stats.groupBy(*K, "plan_handle").agg(F.sum("execution_count").alias("usecounts"))
+    plans = query_stats.groupBy(*K, "plan_handle").agg(F.max("execution_count").alias("usecounts"))
     plans = plans.filter(F.col("usecounts") == 1)
     t = sql_texts.filter(F.col("object_id").isNull()).select(
         *K, F.col("handle").alias("plan_handle"), "database_id", "text")
@@ -111,12 +111,18 @@ def single_use_plans(query_stats: DataFrame, sql_texts: DataFrame, n: int = 50)
 def procedure_stats(query_stats: DataFrame, sql_texts: DataFrame) -> DataFrame:
     """Per-procedure totals: statements whose batch belongs to a stored object,
     summed per (K, database_id, object_id).  ``cached_time`` is the earliest plan
-    creation time of the procedure."""
+    creation time of the procedure.  A plan runs as often as its most executed
+    statement, a procedure as often as its plans together."""
     j = _with_text(query_stats, sql_texts, "sql_handle").filter(F.col("text_object_id").isNotNull())
-    return j.groupBy(*K, F.col("text_database_id").alias("database_id"),
-                     F.col("text_object_id").alias("object_id")).agg(
+    plans = j.groupBy(*K, F.col("text_database_id").alias("database_id"),
+                      F.col("text_object_id").alias("object_id"), "plan_handle").agg(
+        F.min("creation_time").alias("creation_time"), F.max("execution_count").alias("execution_count"),
+        F.min("min_elapsed_time").alias("min_elapsed_time"), F.max("max_elapsed_time").alias("max_elapsed_time"),
+        *[F.sum(c).alias(c) for c in ("total_worker_time", "total_elapsed_time", "last_elapsed_time",
+                                      "total_logical_reads", "total_logical_writes", "total_physical_reads")])
+    return plans.groupBy(*K, "database_id", "object_id").agg(
         F.min("creation_time").alias("cached_time"),
-        F.max("execution_count").alias("execution_count"),
+        F.sum("execution_count").alias("execution_count"),
         F.sum("total_worker_time").alias("total_worker_time"),
         F.sum("total_elapsed_time").alias("total_elapsed_time"),
         F.min("min_elapsed_time").alias("min_elapsed_time"),
@@ -168,6 +174,39 @@ def top_procedures(procedures: DataFrame, by: str = "executions") -> DataFrame:
     return r.select(*cols)
 
 
+def procedure_rankings(query_stats: DataFrame, sql_texts: DataFrame, n: int = 25) -> DataFrame:
+    """The ``n`` stored procedures per capture and database that rank highest by
+    each of six measures, with the measured ``value``.
+
+    A procedure's plans are found by their handle; its executions are summed over
+    the plans, its times, reads and writes over all their statements."""
+    texts = (sql_texts.where("object_id is not null and database_id is not null")
+             .select(*K, F.col("handle").alias("plan_handle"), "database_id", "object_id").distinct())
+    sums = ("total_elapsed_time", "total_worker_time", "total_logical_reads", "total_physical_reads",
+            "total_logical_writes")
+    plans = query_stats.join(texts, [*K, "plan_handle"]).groupBy(*K, "database_id", "object_id", "plan_handle").agg(
+        F.max("execution_count").alias("execution_count"), F.min("min_elapsed_time").alias("min_elapsed_time"),
+        F.max("max_elapsed_time").alias("max_elapsed_time"), *[F.sum(c).alias(c) for c in sums])
+    procedures = plans.groupBy(*K, "database_id", "object_id").agg(
+        F.sum("execution_count").alias("execution_count"), F.min("min_elapsed_time").alias("min_elapsed_time"),
+        F.max("max_elapsed_time").alias("max_elapsed_time"), *[F.sum(c).alias(c) for c in sums])
+    procedures = procedures.withColumn("avg_elapsed_time", idiv("total_elapsed_time", "execution_count"))
+    # The last column breaks ties; only positive reads and writes are ranked.
+    measures = {"avg_elapsed": "avg_elapsed_time", "variability": "avg_elapsed_time", "cpu": "total_worker_time",
+                "logical_reads": "total_logical_reads", "physical_reads": "total_physical_reads",
+                "logical_writes": "total_logical_writes"}
+    entries = F.explode(F.array(*[F.struct(
+        F.lit(name).alias("ranking"), F.col(c).alias("value"),
+        (F.col("total_logical_reads") if name == "physical_reads" else F.lit(0).cast("bigint")).alias("_tie"))
+        for name, c in measures.items()]))
+    ranked = procedures.select("*", entries.alias("_e")).select(*procedures.columns, "_e.*").where(
+        "ranking not in ('physical_reads', 'logical_writes') or value > 0")
+    top = top_n(ranked, [*K, "database_id", "ranking"],
+                [F.col("value").desc(), F.col("_tie").desc(), F.col("object_id").asc()], n)
+    return top.select(*K, "database_id", "ranking", "rank", "object_id", "value", "execution_count",
+                      "avg_elapsed_time", "min_elapsed_time", "max_elapsed_time")
+
+
 def statement_regressions(query_stats: DataFrame, sql_texts: DataFrame, factor: float = 2.0,
                           min_executions: int = 10) -> DataFrame:
     """Cached statements that ran markedly slower since the previous capture.
@@ -200,7 +239,7 @@ def statement_regressions(query_stats: DataFrame, sql_texts: DataFrame, factor:
     iw = F.col("total_worker_time") - F.col("_pw")
     slower = (iel.cast("decimal(38,0)") * F.col("_pe")
               >= F.lit(factor).cast("decimal(38,6)") * F.col("_pel").cast("decimal(38,0)") * ie)
-    r = d.filter((ie >= min_executions) & (F.col("_pe") >= min_executions) & (iel >= 0) & slower)
+    r = d.filter((ie >= min_executions) & (F.col("_pe") >= min_executions) & (iel > 0) & slower)
     r = r.select(
         *K, "prev_captured_at", "sql_handle", "plan_handle", "statement_start_offset", "statement_end_offset",
         "creation_time", ie.alias("executions"),

@@ -104,6 +104,11 @@ def top_procedures(spark: SparkSession, root: str) -> DataFrame:
     return wl.top_procedures(wl.procedure_stats(_t(spark, root, "query_stats"), _t(spark, root, "sql_texts")))
 
 
+def procedure_rankings(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 stored procedures that rank highest by time, variability, CPU, reads or writes."""
+    return wl.procedure_rankings(_t(spark, root, "query_stats"), _t(spark, root, "sql_texts"))
+
+
 def statement_regressions(spark: SparkSession, root: str) -> DataFrame:
     """Cached statements at least twice as slow per execution since the previous capture."""
     return wl.statement_regressions(_t(spark, root, "query_stats"), _t(spark, root, "sql_texts"))
@@ -317,8 +322,8 @@ FROM r
 """
 
 SINGLE_USE_PLANS_SQL = """
-WITH p AS (SELECT server_id, captured_at, plan_handle, sum(execution_count) AS usecounts
-           FROM query_stats GROUP BY ALL HAVING sum(execution_count) = 1),
+WITH p AS (SELECT server_id, captured_at, plan_handle, max(execution_count) AS usecounts
+           FROM query_stats GROUP BY ALL HAVING max(execution_count) = 1),
 j AS (SELECT p.*, t.database_id, t.text,
              (2 * (length(t.text) + len(list_filter(string_split(t.text, ''), lambda c: ord(c) > 65535))))
                // 1024 AS size_kb
@@ -333,16 +338,47 @@ SELECT server_id, captured_at, CAST(rn AS INTEGER) AS rank, plan_handle,
 FROM r WHERE rn <= 50
 """
 
+PROCEDURE_RANKINGS_SQL = """
+WITH t AS (SELECT DISTINCT server_id, captured_at, handle, database_id, object_id FROM sql_texts
+           WHERE object_id IS NOT NULL AND database_id IS NOT NULL),
+p AS (SELECT t.server_id, t.captured_at, t.database_id, t.object_id, t.handle, max(execution_count) AS e,
+             sum(total_elapsed_time) AS el, sum(total_worker_time) AS cpu, sum(total_logical_reads) AS lr,
+             sum(total_physical_reads) AS pr, sum(total_logical_writes) AS lw,
+             min(min_elapsed_time) AS mn, max(max_elapsed_time) AS mx
+      FROM query_stats q JOIN t ON t.server_id = q.server_id AND t.captured_at = q.captured_at
+       AND t.handle = q.plan_handle GROUP BY ALL),
+s AS (SELECT server_id, captured_at, database_id, object_id, sum(e) AS e, sum(el) AS el, sum(cpu) AS cpu,
+             sum(lr) AS lr, sum(pr) AS pr, sum(lw) AS lw, min(mn) AS mn, max(mx) AS mx FROM p GROUP BY ALL),
+m AS (SELECT *, 'avg_elapsed' AS ranking, el // e AS value, 0 AS tie FROM s
+      UNION ALL SELECT *, 'variability', el // e, 0 FROM s
+      UNION ALL SELECT *, 'cpu', cpu, 0 FROM s
+      UNION ALL SELECT *, 'logical_reads', lr, 0 FROM s
+      UNION ALL SELECT *, 'physical_reads', pr, lr FROM s WHERE pr > 0
+      UNION ALL SELECT *, 'logical_writes', lw, 0 FROM s WHERE lw > 0),
+r AS (SELECT *, row_number() OVER (PARTITION BY server_id, captured_at, database_id, ranking
+                                   ORDER BY value DESC, tie DESC, object_id) AS rn FROM m)
+SELECT server_id, captured_at, database_id, ranking, CAST(rn AS INTEGER) AS rank, object_id,
+       CAST(value AS BIGINT) AS value, CAST(e AS BIGINT) AS execution_count, CAST(el // e AS BIGINT) AS avg_elapsed_time,
+       mn AS min_elapsed_time, mx AS max_elapsed_time
+FROM r WHERE rn <= 25
+"""
+
 TOP_PROCEDURES_SQL = """
-WITH s AS (
+WITH p AS (
   SELECT q.server_id, q.captured_at, t.database_id, t.object_id, min(q.creation_time) AS cached_time,
-         max(q.execution_count) AS execution_count, sum(q.total_worker_time) AS total_worker_time,
+         max(q.execution_count) AS executions, sum(q.total_worker_time) AS total_worker_time,
          sum(q.total_elapsed_time) AS total_elapsed_time, sum(q.total_logical_reads) AS total_logical_reads,
          sum(q.total_logical_writes) AS total_logical_writes, sum(q.total_physical_reads) AS total_physical_reads
   FROM query_stats q JOIN sql_texts t
     ON t.server_id = q.server_id AND t.captured_at = q.captured_at AND t.handle = q.sql_handle
   WHERE t.object_id IS NOT NULL
-  GROUP BY ALL),
+  GROUP BY ALL, q.plan_handle),
+s AS (
+  SELECT server_id, captured_at, database_id, object_id, min(cached_time) AS cached_time,
+         CAST(sum(executions) AS BIGINT) AS execution_count, sum(total_worker_time) AS total_worker_time,
+         sum(total_elapsed_time) AS total_elapsed_time, sum(total_logical_reads) AS total_logical_reads,
+         sum(total_logical_writes) AS total_logical_writes, sum(total_physical_reads) AS total_physical_reads
+  FROM p GROUP BY ALL),
 m AS (SELECT *, (epoch_us(captured_at) - epoch_us(cached_time)) // 60000000 AS minutes,
              row_number() OVER (PARTITION BY server_id, captured_at, database_id
                                 ORDER BY execution_count DESC, object_id) AS rn FROM s)
@@ -367,7 +403,7 @@ l AS (SELECT *, lag(captured_at) OVER w AS prev_captured_at, lag(execution_count
 r AS (SELECT *, execution_count - pe AS ie, total_elapsed_time - pel AS iel, total_worker_time - pw AS iw
       FROM l WHERE prev_captured_at IS NOT NULL),
 g AS (SELECT * FROM r
-      WHERE ie >= 10 AND pe >= 10 AND iel >= 0 AND CAST(iel AS HUGEINT) * pe >= 2 * CAST(pel AS HUGEINT) * ie),
+      WHERE ie >= 10 AND pe >= 10 AND iel > 0 AND CAST(iel AS HUGEINT) * pe >= 2 * CAST(pel AS HUGEINT) * ie),
 ch0 AS (
   SELECT t.server_id, t.captured_at, t.handle,
          unnest(string_split(t.text, '')) AS c, generate_subscripts(string_split(t.text, ''), 1) AS i

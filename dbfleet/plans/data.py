@@ -171,10 +171,10 @@ def stream_changes(spark: SparkSession, root: str, max_files_per_trigger: int =
 def failed_login_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly failed logins per server from the error log read as a stream."""
     work = new_work_dir(spark, "failed_logins")
-    q = alerts.failed_login_stream(stream_table(spark, root, "error_log", 100), f"{work}/hours",
+    q = alerts.failed_login_stream(stream_table(spark, root, "error_log", 100), f"{work}/lines",
                                    f"{work}/checkpoint")
     q.awaitTermination()
-    return alerts.failed_login_table(spark, f"{work}/hours")
+    return alerts.failed_login_table(spark, f"{work}/lines", SCHEMAS["error_log"])
 
 
 def sustained_pressure(spark: SparkSession, root: str) -> DataFrame:

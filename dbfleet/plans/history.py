@@ -171,7 +171,7 @@ hh AS (
          (epoch_us({_ts(REPORT_TIME)}) - epoch_us(l)) // 3600000000 AS hours_since_log
   FROM g)
 SELECT server_id, database_name, hours_since_full, hours_since_log,
-       hours_since_full > 168 AS full_breach,
+       coalesce(hours_since_full > 168, true) AS full_breach,
        CASE WHEN l IS NULL THEN false ELSE hours_since_log > 24 END AS log_breach
 FROM hh
 """

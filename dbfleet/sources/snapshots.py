@@ -70,8 +70,11 @@ def snapshot_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root:
 
 
 def read_manifest(spark: SparkSession, root: str, as_of: dt.datetime | None = None) -> DataFrame:
-    path = manifest_path(root, as_of) if as_of else f"{root.rstrip('/')}/_manifest_*"
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(path)
+    """The manifest of the snapshot taken at ``as_of``, by default of the newest."""
+    if as_of:
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path(root, as_of))
+    every = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/_manifest_*")
+    return every.join(F.broadcast(every.agg(F.max("as_of").alias("as_of"))), "as_of", "left_semi")
 
 
 def _check_copy(spark: SparkSession, entry) -> tuple[int | None, object | None]:

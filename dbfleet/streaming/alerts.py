@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dbfleet.functions.exprs import ntz_as_utc, utc_as_ntz
 from dbfleet.operators.counters import memory_grants_pending
@@ -48,50 +49,40 @@ def sustained_pressure(perf_counters: DataFrame, origin: dt.datetime = dt.dateti
         (F.col("min_value") > 0).alias("sustained"))
 
 
-def failed_login_counts(error_log: DataFrame, watermark: str | None = None) -> DataFrame:
+def failed_login_counts(error_log: DataFrame) -> DataFrame:
     """Failed logins per server and hour with the number of distinct user names
     (the text between the first pair of single quotes).  Identical re-read lines
-    count once; on a stream, within the watermark."""
+    count once."""
     lines = (error_log.filter(contains_all("log_text", ["login", "failed"]))
+             .dropDuplicates(["server_id", "archive", "log_date", "process_info", "log_text"])
              .withColumn("_t", ntz_as_utc("log_date")))
-    cols = ["server_id", "archive", "log_date", "process_info", "log_text"]
-    if watermark:
-        lines = lines.withWatermark("_t", watermark).dropDuplicatesWithinWatermark(cols)
-    else:
-        lines = lines.dropDuplicates(cols)
     user = F.when(F.col("log_text").rlike("'[^']*'"), F.regexp_extract("log_text", "'([^']*)'", 1))
     g = (lines.withColumn("_user", user)
          .groupBy("server_id", F.window("_t", "1 hour").alias("w"))
-         .agg(F.count(F.lit(1)).alias("failed_logins"), F.collect_set("_user").alias("_users")))
-    return g.select("server_id", utc_as_ntz("w.start").alias("hour_start"),
-                    "failed_logins", F.size("_users").cast("bigint").alias("distinct_users"))
+         .agg(F.count(F.lit(1)).alias("failed_logins"), F.count_distinct("_user").alias("distinct_users")))
+    return g.select("server_id", utc_as_ntz("w.start").alias("hour_start"), "failed_logins", "distinct_users")
 
 
-def failed_login_stream(error_log: DataFrame, output_path: str, checkpoint: str, watermark: str = "1 day",
+def failed_login_stream(error_log: DataFrame, output_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Stream the error log into hourly failed-login counts.
+    """Stream the failed-login lines of the error log into ``output_path``.
 
-    Each micro-batch's updated hours are appended to ``output_path`` under the
-    batch id (a replayed batch rewrites its own partition only); the current
-    value of an hour is its row from the highest batch id, read by
-    ``failed_login_table``.  Hours whose end is behind the watermark are final.
-    """
-    counts = failed_login_counts(error_log, watermark)
+    Each batch writes its own partition, which a repeated batch replaces.  Lines are
+    kept however late they arrive, and no state grows with the log;
+    ``failed_login_table`` counts them by hour."""
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    def add(batch: DataFrame, batch_id: int) -> None:
+        (batch.filter(contains_all("log_text", ["login", "failed"]))
+         .dropDuplicates().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(output_path))
 
-    w = (counts.writeStream.outputMode("update").foreachBatch(append)
-         .option("checkpointLocation", checkpoint))
+    w = error_log.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
 
-def failed_login_table(spark: SparkSession, output_path: str) -> DataFrame:
-    """The latest count of every (server, hour) written by the stream."""
-    out = spark.read.parquet(output_path)
-    best = out.groupBy("server_id", "hour_start").agg(
-        F.max(F.struct("batch_id", "failed_logins", "distinct_users")).alias("b"))
-    return best.select("server_id", "hour_start", "b.failed_logins", "b.distinct_users")
+def failed_login_table(spark: SparkSession, output_path: str, schema: StructType) -> DataFrame:
+    """Failed logins by server and hour over all lines that the stream has written;
+    ``schema`` is that of the error log."""
+    return failed_login_counts(spark.read.schema(schema).parquet(output_path))

@@ -20,90 +20,52 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dbfleet.operators.changes import apply_changes, latest_changes
 
-DEFAULT_BUCKETS = 64
-
-
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
-def _state_schema(feed_schema: T.StructType) -> T.StructType:
-    return T.StructType(list(feed_schema.fields) + [T.StructField("bucket", T.IntegerType()),
-                                                    T.StructField("version", T.LongType())])
-
-
-def _state(spark: SparkSession, state_path: str, feed_schema: T.StructType) -> DataFrame | None:
-    try:
-        df = spark.read.schema(_state_schema(feed_schema)).parquet(state_path)
-        df.schema
-        return df
-    except Exception:
-        return None
-
-
-def latest_state(spark: SparkSession, state_path: str, feed_schema: T.StructType,
-                 below: int | None = None, buckets: DataFrame | None = None) -> DataFrame | None:
-    """Per bucket, the newest state version (below a batch id if given), for
-    all buckets or only those listed in ``buckets`` (a one-column DataFrame).
-
-    The choice of versions reads only the partition columns, and is at most one
-    row per bucket, so it is broadcast back onto the state.
-    """
-    state = _state(spark, state_path, feed_schema)
-    if state is None:
-        return None
-    versions = state.select("bucket", "version").distinct()
-    if below is not None:
-        versions = versions.filter(F.col("version") < below)
-    if buckets is not None:
-        versions = versions.join(buckets, "bucket", "left_semi")
-    newest = versions.groupBy("bucket").agg(F.max("version").alias("version"))
-    return state.join(F.broadcast(newest), ["bucket", "version"], "left_semi").drop("version")
-
-
 def stream_changes(feed: DataFrame, feed_schema: T.StructType, state_path: str,
                    checkpoint: str, keys: Sequence[str], seq: str = "change_seq",
-                   buckets: int = DEFAULT_BUCKETS, available_now: bool = True,
-                   query_name: str | None = None) -> StreamingQuery:
-    """Start the stream that folds the feed (a streaming DataFrame of change
-    rows, read in bounded batches) into the bucketed state table.
-
-    ``available_now`` processes what is there in bounded batches and stops;
-    otherwise the stream keeps running and picks up new files.
+                   available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
+    """Start the stream that collects the feed (a streaming DataFrame of change
+    rows, read in bounded batches) in the state table.
+
+    Each batch adds its latest change of every key it brings, in a partition
+    named for the batch, so its cost follows its own size and a repeated batch
+    replaces only itself.  ``available_now`` processes what is there in bounded
+    batches and stops; otherwise the stream keeps running and picks up new files.
     """
-    keys = list(keys)
 
-    def fold(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        incoming = (batch.filter(F.col("op") != "update_before")
-                    .withColumn("bucket", key_bucket(keys, buckets)))
-        touched = incoming.select("bucket").distinct()
-        prev = latest_state(s, state_path, feed_schema, below=batch_id, buckets=touched)
-        merged = incoming if prev is None else prev.unionByName(incoming)
-        state = latest_changes(merged, [*keys, "bucket"], seq).select(*feed_schema.fieldNames(), "bucket")
-        (state.withColumn("version", F.lit(batch_id).cast("bigint"))
-         .repartition("bucket")
+    def add(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_changes(batch.filter(F.col("op") != "update_before"), list(keys), seq)
+        (latest.select(feed_schema.fieldNames()).withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket", "version").parquet(state_path))
+         .partitionBy("batch").parquet(state_path))
 
-    writer = feed.writeStream.foreachBatch(fold).option("checkpointLocation", checkpoint)
+    writer = feed.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
+def collected_changes(spark: SparkSession, state_path: str, feed_schema: T.StructType) -> DataFrame | None:
+    """The changes collected so far, or None before the first batch.  Any error but
+    a missing table is raised."""
+    try:
+        return spark.read.schema(feed_schema).parquet(state_path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def current_table(spark: SparkSession, base: DataFrame, state_path: str, feed_schema: T.StructType,
                   keys: Sequence[str], seq: str = "change_seq") -> DataFrame:
-    """The base table with the newest state of every bucket applied."""
-    state = latest_state(spark, state_path, feed_schema)
-    if state is None:
-        return base
-    return apply_changes(base, state.drop("bucket"), keys, seq)
+    """The base table with the latest collected change of every key applied."""
+    changes = collected_changes(spark, state_path, feed_schema)
+    return base if changes is None else apply_changes(base, changes, keys, seq)

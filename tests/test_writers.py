@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from dbfleet.operators import changes, maintenance
@@ -138,3 +139,53 @@ def test_sustained_pressure_stream_equals_batch_for_closed_windows(spark, sf001)
     assert streamed.count() > 0
     closed = batch.join(streamed.select("server_id", "window_start"), ["server_id", "window_start"], "left_semi")
     assert _same_rows(streamed.select(*batch.columns), closed)
+
+
+def test_compaction_below_the_limit_writes_nothing(spark):
+    d = _fresh()
+    spark.range(100_000).repartition(20).write.parquet(f"{d}/src")
+    size = min(os.path.getsize(f"{d}/src/{f}") for f in os.listdir(f"{d}/src") if f.endswith(".parquet"))
+    res = maintenance.compact_table(spark, f"{d}/src", f"{d}/dst", size).first()
+    assert res["action"] == "none" and res["files_before"] == res["files_after"] == 20
+    assert not os.path.exists(f"{d}/dst")
+
+
+def test_reorganizing_merges_small_files_only(spark):
+    d = _fresh()
+    spark.range(900_000).repartition(9).write.parquet(f"{d}/src")
+    size = max(os.path.getsize(f"{d}/src/{f}") for f in os.listdir(f"{d}/src") if f.endswith(".parquet"))
+    spark.range(900_000, 902_000).repartition(2).write.mode("append").parquet(f"{d}/src")
+    res = maintenance.compact_table(spark, f"{d}/src", f"{d}/dst", size).first()
+    assert res["action"] == "reorganize" and res["files_before"] == 11 and res["files_after"] == 10
+    assert spark.read.parquet(f"{d}/dst").distinct().count() == 902_000
+
+
+def test_restore_takes_the_newest_snapshot(spark):
+    root, target = _fresh(), _fresh()
+    snapshots.snapshot_tables(spark, {"t": spark.range(10)}, root, dt.datetime(2026, 3, 1))
+    snapshots.snapshot_tables(spark, {"t": spark.range(1000)}, root, dt.datetime(2026, 3, 2))
+    assert snapshots.restore_tables(spark, root, target, replace=True).first()["restored_rows"] == 1000
+    assert spark.read.parquet(f"{target}/t").count() == 1000
+    old = snapshots.restore_tables(spark, root, target, replace=True, as_of=dt.datetime(2026, 3, 1))
+    assert old.first()["restored_rows"] == 10
+
+
+def test_failed_logins_do_not_depend_on_the_number_of_files(spark, sf001):
+    d = _fresh()
+    log = read_table(spark, sf001, "error_log")
+    log.repartition(60).write.parquet(f"{d}/log")
+    src = spark.readStream.schema(SCHEMAS["error_log"]).option("maxFilesPerTrigger", 15).parquet(f"{d}/log")
+    alerts.failed_login_stream(src, f"{d}/lines", f"{d}/ck").awaitTermination()
+    got = alerts.failed_login_table(spark, f"{d}/lines", SCHEMAS["error_log"])
+    assert got.count() > 0 and _same_rows(got, alerts.failed_login_counts(log))
+
+
+def test_a_damaged_change_store_is_an_error(spark):
+    d = _fresh()
+    os.makedirs(f"{d}/state")
+    with open(f"{d}/state/part-0.parquet", "w") as f:
+        f.write("made up for the test: not a Parquet file")
+    base = spark.createDataFrame([], SCHEMAS["staff"])
+    assert stream.current_table(spark, base, f"{d}/none", SCHEMAS["staff_changes"], ["staff_id"]) is base
+    with pytest.raises(Exception, match="(?i)parquet"):
+        stream.current_table(spark, base, f"{d}/state", SCHEMAS["staff_changes"], ["staff_id"]).collect()
