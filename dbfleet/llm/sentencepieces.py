@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Parts that a task remembers at most, and the longest part worth remembering.
-REMEMBERED, LONGEST = 400_000, 40
+REMEMBERED, LONGEST = 200_000, 40
+#: Texts that are encoded before their parts are checked.
+CHECKED = 1_000
 
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
@@ -137,7 +139,7 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", out:
     def encode(batches):
         pieces = _pieces(model)
         begin, end = (struct.pack("<I", i) for i in (pieces.library.bos_id(), pieces.library.eos_id()))
-        for batch in batches:
+        for batch in (b.slice(i, CHECKED) for b in batches for i in range(0, len(b), CHECKED)):
             ids = [begin + pieces.encode(text.as_py() or "") + end for text in batch.column(text_column)]
             pieces.check()
             columns = {name: batch.column(name) for name in batch.schema.names} | {out: pa.array(ids, pa.binary())}
