@@ -365,14 +365,14 @@ FROM r WHERE rn <= 25
 
 TOP_PROCEDURES_SQL = """
 WITH p AS (
-  SELECT q.server_id, q.captured_at, t.database_id, t.object_id, min(q.creation_time) AS cached_time,
+  SELECT q.server_id, q.captured_at, t.database_id, t.object_id, q.plan_handle, min(q.creation_time) AS cached_time,
          max(q.execution_count) AS executions, sum(q.total_worker_time) AS total_worker_time,
          sum(q.total_elapsed_time) AS total_elapsed_time, sum(q.total_logical_reads) AS total_logical_reads,
          sum(q.total_logical_writes) AS total_logical_writes, sum(q.total_physical_reads) AS total_physical_reads
   FROM query_stats q JOIN sql_texts t
     ON t.server_id = q.server_id AND t.captured_at = q.captured_at AND t.handle = q.sql_handle
   WHERE t.object_id IS NOT NULL
-  GROUP BY ALL, q.plan_handle),
+  GROUP BY ALL),
 s AS (
   SELECT server_id, captured_at, database_id, object_id, min(cached_time) AS cached_time,
          CAST(sum(executions) AS BIGINT) AS execution_count, sum(total_worker_time) AS total_worker_time,
