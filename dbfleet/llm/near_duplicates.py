@@ -1,13 +1,14 @@
 """Groups of documents whose word-shingle sets have a high Jaccard similarity.
 
 The join is exact and treats sets by their size.  Under one order of all
-shingles, rare ones first, two similar sets must share shingles near the front
-of each: at least one within a prefix of ``n - needed + 1``, at least two within
-one more.  Sets below a boundary size publish every pair of shingles of their
-prefix and meet only where a whole pair is shared; larger sets publish single
-shingles, whose inverted lists are scanned.  The boundary is where publishing
-pairs would start to cost more than scanning lists, from the sizes and shingle
-frequencies of the whole corpus.
+shingles, rare ones first, two similar sets share at least two shingles within the
+first ``n - needed + 2`` of each.  Sets below a boundary size publish every pair of
+those shingles and meet where a whole pair is shared.  Larger sets are divided by
+the value of their shingles into more parts than similar sets can differ in, so
+that some part is the same in both; they publish their largest parts, whose
+inverted lists are scanned.  A part holds several shingles, so few sets that are
+not similar meet.  The boundary is where publishing pairs would start to cost more
+than scanning lists, from the sizes and shingle frequencies of the whole corpus.
 
 Frequencies come from a table of counters of fixed size, filled from every
 document, so only the order depends on them and no pair is lost to their error.
@@ -48,6 +49,11 @@ def _needed(n, percent: int):
     return -(-n * percent // 100)
 
 
+def _apart(a, b, percent: int):
+    """Most shingles that are in one only of two similar sets of these sizes."""
+    return (a + b) * (100 - percent) // (100 + percent)
+
+
 def _cells(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ((shingles >> np.uint64(47)).astype(np.int64),
             CELLS + ((shingles >> np.uint64(20)) & np.uint64(CELLS - 1)).astype(np.int64))
@@ -106,12 +112,33 @@ def _boundary(sizes: np.ndarray, counts: np.ndarray, percent: int) -> int:
     entries = 2 + max(0.0, usual.var() / max(usual.mean(), 1e-9) - 1) if total else 2
     n = np.arange(SIZES)
     prefix = n - _needed(n, percent) + 1
-    pairs, lists = sizes * prefix * (prefix + 1) / 2, sizes * prefix * entries
+    parts = _apart(n, 100 * n // percent, percent) + 1
+    pairs, lists = sizes * prefix * (prefix + 1) / 2, sizes * parts * entries
     return int(np.argmin(np.concatenate([[0], np.cumsum(pairs)]) + np.concatenate([np.cumsum(lists[::-1])[::-1], [0]])))
 
 
-def _signatures(ordered: np.ndarray, percent: int, boundary: int) -> np.ndarray:
-    """What a set publishes, its shingles given rare ones first."""
+def _parts(shingles: np.ndarray, percent: int) -> Iterator[np.ndarray]:
+    """One value for each part that a set publishes, its shingles given ascending.
+
+    Two sets meet in the division made for the larger one's size, which is the same
+    for all sizes between two powers of two.  They differ in at most ``_apart``
+    parts, so the first part that they have in common, larger parts first, is among
+    the first ``_apart + 1`` of each."""
+    n = len(shingles)
+    largest = 100 * n // percent
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(w.mix(shingles))])
+    for bits in range(n.bit_length(), largest.bit_length() + 1):
+        top = (1 << bits) - 1
+        most = _apart(top, top, percent)
+        count = most + 1 + most // 6  # some more, so that small parts need not be published
+        part = ((shingles >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
+        ends = np.searchsorted(part, np.arange(count + 1))
+        first = np.argsort(-np.diff(ends), kind="stable")[:_apart(n, min(largest, top), percent) + 1]
+        yield w.mix(sums[ends[first + 1]] - sums[ends[first]] + w.mix((first + (bits << 40)).astype(np.uint64)))
+
+
+def _signatures(shingles: np.ndarray, ordered: np.ndarray, percent: int, boundary: int) -> np.ndarray:
+    """What a set publishes, its shingles given ascending and rare ones first."""
     n = len(ordered)
     prefix = n - _needed(n, percent) + 1
     if n < 2 or _needed(n, percent) == n and 100 * n < percent * (n + 1):
@@ -122,7 +149,7 @@ def _signatures(ordered: np.ndarray, percent: int, boundary: int) -> np.ndarray:
         i, j = np.triu_indices(len(front), 1)
         out.append(w.mix(front[i] * np.uint64(3) + w.mix(front[j])))
     if 100 * n >= percent * boundary:
-        out.append(ordered[:prefix])
+        out += _parts(shingles, percent)
     return np.concatenate(out)
 
 
@@ -160,7 +187,7 @@ def _published(docs: DataFrame, n_words: int, percent: int) -> DataFrame:
                 for s in sets:
                     a, b = _cells(s)
                     order = np.argsort(np.minimum(levels[0][a], levels[1][b - CELLS]), kind="stable")
-                    signs.append(_signatures(s[order], percent, boundary))
+                    signs.append(_signatures(s, s[order], percent, boundary))
                     keys.append(_key(s) if len(s) else None)
                 ends = np.concatenate([[0], np.cumsum([len(s) for s in signs])]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
@@ -278,10 +305,9 @@ def _block_links(percent: int):
 def similar_links(docs: DataFrame, published: DataFrame, n_words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between set keys that connect all similar sets."""
     postings = published.select(F.explode("signs").alias("sign"), "key")
-    repeated = postings.groupBy("sign").agg(F.count("*").alias("times")).where("times > 1").select("sign")
-    lists = stored(postings.join(repeated, "sign"), "lists")
-    hubs = lists.groupBy("sign").agg(F.min("key").alias("hub"))
-    stars = stored(lists.join(hubs, "sign").where("key != hub").select("hub", "key").distinct(), "stars")
+    hubs = (postings.groupBy("sign").agg(F.min("key").alias("hub"), F.max("key").alias("last"))
+            .where("hub < last").select("sign", "hub"))  # lists with a single set, however often it occurs, link nothing
+    stars = stored(postings.join(hubs, "sign").where("key != hub").select("hub", "key").distinct(), "stars")
     used = stars.select("key").union(stars.select("hub")).distinct()
     sets = stored(published.join(used, "key").groupBy("key")
                   .agg(F.min("doc_id").alias("doc_id"), F.first("outline").alias("outline"),
