@@ -63,9 +63,6 @@ HEALTH_THRESHOLDS = {
     "drive_latency_ms": 25,
 }
 
-# The health report marks a volume whose free space is under this percent.
-VOLUME_FREE_PCT_MIN = 10
-
 # Agent job steps name their session's program like this, followed by the job id
 # as 0x and 32 hex digits.
 JOB_STEP_PROGRAM_PREFIX = "SQLAgent - TSQL JobStep (Job 0x"

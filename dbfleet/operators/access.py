@@ -28,13 +28,39 @@ def role_membership(role_members: DataFrame, db_principals: DataFrame) -> DataFr
             .select(*KD, "role_name", "member_name"))
 
 
+def all_members(role_members: DataFrame, db_principals: DataFrame) -> DataFrame:
+    """Whom a grant to a principal reaches: the principal itself unless it is a
+    role, and all members of a role, also through other roles.
+
+    Each step doubles the nesting that is followed, until no pair is added."""
+    pair = [*KD, "role_principal_id", "member_principal_id"]
+    pairs, known = role_members.select(*pair).distinct(), -1
+    while (n := pairs.count()) != known:
+        known = n
+        inner = pairs.select(*KD, F.col("role_principal_id").alias("member_principal_id"),
+                             F.col("member_principal_id").alias("_member"))
+        further = pairs.join(inner, [*KD, "member_principal_id"]).select(*KD, "role_principal_id", "_member")
+        pairs = pairs.union(further).distinct().checkpoint()
+    users = db_principals.filter(F.col("type_desc") != "DATABASE_ROLE")
+    inside = pairs.join(users.select(*KD, F.col("principal_id").alias("member_principal_id")),
+                        [*KD, "member_principal_id"], "left_semi")
+    return inside.select(*pair).union(users.select(*KD, "principal_id", "principal_id"))
+
+
+def owner_grants(schemas: DataFrame) -> DataFrame:
+    """Ownership as grants: the owner of a schema controls all objects in it."""
+    return schemas.select(*KD, F.col("principal_id").alias("role_principal_id"), F.col("name").alias("schema_name"),
+                          F.lit(None).cast("string").alias("object_name"), F.lit("OWNERSHIP").alias("permission"))
+
+
 def effective_permissions(grants: DataFrame, role_members: DataFrame, db_principals: DataFrame,
                           objects: DataFrame) -> DataFrame:
     """Grants to roles expanded to (member, object, permission).
 
     ``grants`` holds (KD, role_principal_id, schema_name, object_name,
     permission); a NULL object name grants the whole schema, which covers every
-    object in it.  Objects owned by a schema's owner follow the same rule.
+    object in it.  Ownership comes as
+    grants of its own (``owner_grants``), nested roles through ``all_members``.
     """
     members = role_members.join(
         db_principals.select(*KD, F.col("principal_id").alias("member_principal_id"),
@@ -93,7 +119,8 @@ def encryption_status(encryption_keys: DataFrame, databases: DataFrame | None =
         *KD, "encryption_state",
         F.when(st.between(0, len(ENCRYPTION_STATES) - 1), F.element_at(states, (st + 1).cast("int")))
         .alias("encryption_state_desc"),
-        "key_algorithm", "key_length", "encryptor_type", "create_date")
+        "key_algorithm", "key_length",
+        *[c for c in ("encryptor_type", "create_date") if c in encryption_keys.columns])
     if databases is not None:
         out = out.join(databases.select(*KD, F.col("name").alias("database_name")), list(KD), "left")
     return out

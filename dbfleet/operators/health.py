@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import K, half_up, idiv
-from dbfleet.functions.rules import HEALTH_THRESHOLDS, TEMPDB_ID, VOLUME_FREE_PCT_MIN
+from dbfleet.functions.rules import HEALTH_THRESHOLDS, TEMPDB_ID
 from dbfleet.operators import capacity, counters, waits
 from dbfleet.operators.history import contains_all
 
@@ -173,24 +173,43 @@ def _section(df: DataFrame, order: int, title: str, cols: Sequence[str], sort: S
     return df.groupBy(*K).agg(block.alias("block")).select(*K, F.lit(order).alias("section"), "block")
 
 
-def health_report(sections: dict[str, DataFrame]) -> DataFrame:
+def backups_before_capture(backups: DataFrame, captures: DataFrame) -> DataFrame:
+    """The last full, differential and log backup of each database that had
+    finished by each capture.
+
+    Backups are folded to the last one per day first; each capture then takes the
+    latest of the days before its own and of the backups of its own day."""
+    kinds = {"D": "last_full", "I": "last_diff", "L": "last_log"}
+    b = backups.filter(F.col("type").isin(*kinds)).select(
+        "server_id", "database_name", "type", F.col("backup_finish_date").alias("at")).distinct()
+    server = captures.withColumn("day", F.to_date("captured_at"))
+    daily = b.groupBy("server_id", "database_name", "type", F.to_date("at").alias("_day")).agg(F.max("at").alias("at"))
+    earlier = server.join(daily, "server_id").filter(F.col("_day") < F.col("day"))
+    same_day = server.join(b.withColumn("day", F.to_date("at")), ["server_id", "day"]).filter(
+        F.col("at") <= F.col("captured_at"))
+    columns = [*K, "database_name", "type", "at"]
+    return earlier.select(*columns).union(same_day.select(*columns)).groupBy(*K, "database_name").agg(
+        *[F.max(F.when(F.col("type") == k, F.col("at"))).alias(name) for k, name in kinds.items()])
+
+
+def health_report(sections: dict[str, DataFrame], captures: DataFrame) -> DataFrame:
     """One HTML document per (server_id, captured_at) from the section DataFrames.
 
     ``sections`` maps a section name to its rows; every section carries K.  The
     rows are rendered on the executors; each section is collected, sorted and
     joined per capture in one aggregate, and the section blocks, one small row
     per capture and section, are then joined in section order.  Breaching rows
-    get ``class="breach"``, and cells are escaped.
+    get ``class="breach"``, and cells are escaped.  Each of the ``captures`` gets
+    every section; one without rows has its heading only.
     """
     order = 0
     spec = [
         ("findings", "Health findings", ["check", "subject", "value", "threshold", "breached"],
          ["check", "subject"], F.col("breached")),
-        ("failed_logins", "Failed logins (4 days)", ["login", "attempts", "first_at", "last_at"], ["login"], None),
+        ("failed_logins", "Failed logins (4 days)", ["log_day", "attempts", "first_at", "last_at"], ["log_day"], None),
         ("restarts", "Restart since the previous capture", ["prev_captured_at", "restarted", "falling_types"],
          ["prev_captured_at"], F.col("restarted")),
-        ("volumes", "Volumes", ["volume", "files", "total_gb", "free_gb", "free_pct"], ["volume"],
-         F.col("free_pct") < VOLUME_FREE_PCT_MIN),
+        ("volumes", "Volumes", ["volume", "files", "total_gb", "free_gb", "free_pct"], ["volume"], None),
         ("disks", "Drive latency", ["drive", "read_latency_ms", "write_latency_ms", "latency_ms"], ["drive"],
          F.col("latency_ms") > HEALTH_THRESHOLDS["drive_latency_ms"]),
         ("temp_files", "tempdb files", ["file_id", "name", "total_mb", "free_mb", "pct_full"], ["file_id"],
@@ -213,14 +232,17 @@ def health_report(sections: dict[str, DataFrame]) -> DataFrame:
         ("open_transactions", "Open transactions",
          ["session_id", "database_id", "login_name", "is_user", "minutes_since_login"], ["session_id"], None),
     ]
-    parts = []
+    parts, headings = [], []
     for name, title, cols, sort, breach in spec:
         if name in sections:
             order += 1
             parts.append(_section(sections[name], order, title, cols, sort, breach))
+            headings.append(F.struct(F.lit(order).alias("section"), F.lit(f"<h2>{title}</h2>").alias("block")))
     blocks = parts[0]
     for p in parts[1:]:
         blocks = blocks.unionByName(p)
+    blocks = (blocks.unionByName(captures.select(*K, F.inline(F.array(*headings))))
+              .groupBy(*K, "section").agg(F.max_by("block", F.length("block")).alias("block")))
     doc = blocks.groupBy(*K).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("section", "block"))),
                                  lambda x: x["block"]), "").alias("_body"),

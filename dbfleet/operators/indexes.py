@@ -98,15 +98,14 @@ def statistics_age(objects: DataFrame, indexes: DataFrame, statistics: DataFrame
     o = objects.filter(F.col("type").isin("U", "V")).select(
         *KD, "object_id", F.concat_ws(".", "schema_name", "name").alias("object_name"))
     i = indexes.select(*KD, "object_id", "index_id", F.col("name").alias("index_name"))
-    st = statistics.select(*KD, "object_id", F.col("stats_id").alias("index_id"), "auto_created", "no_recompute",
-                           "user_created", "last_updated")
+    flags = [c for c in ("auto_created", "user_created", "no_recompute") if c in statistics.columns]
+    st = statistics.select(*KD, "object_id", F.col("stats_id").alias("index_id"), *flags, "last_updated")
     p = partitions.filter(F.col("rows") > 0).select(*KD, "object_id", "index_id", "rows")
     j = o.join(i, [*KD, "object_id"]).join(st, [*KD, "object_id", "index_id"]).join(
         p, [*KD, "object_id", "index_id"])
     r = top_n(j, KD, [F.col("last_updated").desc_nulls_last(), F.col("object_id").asc(),
                       F.col("index_id").asc()], None)
-    return r.select(*KD, "rank", "object_name", "index_name", "index_id", "rows", "auto_created",
-                    "user_created", "no_recompute", "last_updated")
+    return r.select(*KD, "rank", "object_name", "index_name", "index_id", "rows", *flags, "last_updated")
 
 
 def volatile_statistics(objects: DataFrame, statistics: DataFrame) -> DataFrame:
@@ -220,7 +219,8 @@ def plans_missing_index(cached_plans: DataFrame, query_plans: DataFrame, n: int
     missing index."""
     qp = query_plans.filter(F.col("query_plan").contains("MissingIndex")).select(
         *K, "plan_handle", "database_id", "object_id", "query_plan")
-    cp = cached_plans.select(*K, "plan_handle", "usecounts", "size_in_bytes", "objtype")
+    size = [c for c in ("size_in_bytes",) if c in cached_plans.columns]
+    cp = cached_plans.select(*K, "plan_handle", "usecounts", *size, "objtype")
     j = qp.join(cp, [*K, "plan_handle"], "inner")
     r = top_n(j, KD, [F.col("usecounts").desc(), F.col("plan_handle").asc()], n)
-    return r.select(*KD, "rank", "plan_handle", "object_id", "objtype", "usecounts", "size_in_bytes", "query_plan")
+    return r.select(*KD, "rank", "plan_handle", "object_id", "objtype", "usecounts", *size, "query_plan")

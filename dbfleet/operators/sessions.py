@@ -177,13 +177,15 @@ def job_key_from_program(program_name="program_name"):
                             F.substring(hex8, 3, 2), F.substring(hex8, 1, 2)))
 
 
-def running_jobs(sessions: DataFrame, job_history: DataFrame) -> DataFrame:
-    """Agent jobs running at capture time, found from their sessions' program names."""
+def running_jobs(sessions: DataFrame, jobs: DataFrame, job_activity: DataFrame) -> DataFrame:
+    """Agent jobs running at capture time: those that their sessions' program names
+    point to and whose activity at that capture has no end yet."""
     s = (sessions.filter(F.col("program_name").startswith(JOB_STEP_PROGRAM_PREFIX))
          .select(*K, "session_id", job_key_from_program().alias("_key")))
-    jobs = (job_history.select("server_id", "job_id", "job_name").distinct()
-            .withColumn("_key", F.upper(F.substring("job_id", 1, 8))))
-    j = s.join(jobs, ["server_id", "_key"], "inner")
+    known = jobs.select("server_id", "job_id", F.col("name").alias("job_name"),
+                        F.upper(F.substring("job_id", 1, 8)).alias("_key"))
+    active = job_activity.filter(F.col("stop_execution_date").isNull()).select(*K, "job_id")
+    j = s.join(known, ["server_id", "_key"], "inner").join(active, [*K, "job_id"], "left_semi")
     return j.select(*K, "session_id", "job_id", "job_name").distinct()
 
 

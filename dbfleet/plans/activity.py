@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dbfleet.functions.sqltext import sql_half_up
 from dbfleet.operators import sessions as ses
 from dbfleet.operators import workload as wl
-from dbfleet.sources.catalog import read_table
+from dbfleet.sources.catalog import read_records, read_table
 
 
 def _t(spark, root, name):
@@ -51,7 +51,8 @@ def connection_counts_address(spark: SparkSession, root: str) -> DataFrame:
 
 def running_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Agent jobs running at capture time."""
-    return ses.running_jobs(_t(spark, root, "sessions"), _t(spark, root, "job_history"))
+    return ses.running_jobs(_t(spark, root, "sessions"), read_records(spark, root, "jobs"),
+                            read_records(spark, root, "job_activity"))
 
 
 def open_transactions(spark: SparkSession, root: str) -> DataFrame:
@@ -168,12 +169,15 @@ FROM c
 """
 
 RUNNING_JOBS_SQL = """
-SELECT DISTINCT s.server_id, s.captured_at, s.session_id, j.job_id, j.job_name
+WITH j AS (SELECT server_id, unnest(jobs, recursive := true) FROM agents),
+a AS (SELECT server_id, captured_at, unnest(job_activity, recursive := true) FROM captures)
+SELECT DISTINCT s.server_id, s.captured_at, s.session_id, j.job_id, j.name AS job_name
 FROM sessions s
-JOIN (SELECT DISTINCT server_id, job_id, job_name FROM job_history) j
-  ON j.server_id = s.server_id
+JOIN j ON j.server_id = s.server_id
  AND upper(substr(j.job_id, 1, 8)) = upper(substr(s.program_name, 38, 2) || substr(s.program_name, 36, 2)
                                         || substr(s.program_name, 34, 2) || substr(s.program_name, 32, 2))
+JOIN a ON a.server_id = s.server_id AND a.captured_at = s.captured_at AND a.job_id = j.job_id
+      AND a.stop_execution_date IS NULL
 WHERE starts_with(s.program_name, 'SQLAgent - TSQL JobStep (Job 0x')
 """
 

@@ -1,22 +1,53 @@
-"""Jobs over catalog views that a collector may export next to the telemetry:
-index usage and physical stats, statistics, buffer pages, memory, CPU monitor
-records, principals, logins and certificates.
+"""Jobs over the servers' catalog views: index usage and physical stats,
+statistics, buffer pages, memory, CPU monitor records, principals, logins and
+certificates.
 
-Each job takes ``(spark, root)`` like the other jobs and reads the named
-tables under ``root`` with the schema stored in their files; a missing table
-raises Spark's usual path-not-found error.
+The views lie as lists of records in the tables ``captures``, ``catalogs``,
+``principals`` and ``agents``.  Each job takes ``(spark, root)`` like the other
+jobs and reads only the lists that it needs.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dbfleet.operators import access, indexes, inventory, sessions
-from dbfleet.sources.catalog import read_table
+from dbfleet.session import shared_dir
+from dbfleet.sources.catalog import RECORD_LISTS, read_records, read_table
+
+#: Object types as the operators name them.
+OBJECT_TYPES = {"USER_TABLE": "U", "VIEW": "V", "SYSTEM_TABLE": "S", "INTERNAL_TABLE": "IT", "SQL_STORED_PROCEDURE": "P"}
+#: Record fields that the operators know by the names of the servers' own views.
+RENAMED = {
+    "instances": {"machine_name": "server_name"},
+    "services": {"service_name": "servicename", "startup_type": "startup_type_desc", "status": "status_desc"},
+    "ring_buffers": {"timestamp_ms": "timestamp"},
+    "missing_index_groups": {"group_handle": "index_group_handle"},
+    "login_access": {"has_access": "hasaccess", "deny_login": "denylogin"},
+}
+_KD = ["server_id", "captured_at", "database_id"]
+
+
+def _view(spark: SparkSession, root: str, name: str) -> DataFrame:
+    if not any(name in lists for lists in RECORD_LISTS.values()):
+        return read_table(spark, root, name)
+    rows = read_records(spark, root, name).withColumnsRenamed(RENAMED.get(name, {}))
+    if "sid" in rows.columns:
+        rows = rows.withColumn("sid", F.unhex(F.substring("sid", 3, 1 << 20)))
+    if name == "objects":
+        types = F.create_map(*[F.lit(x) for pair in OBJECT_TYPES.items() for x in pair])
+        schemas = read_records(spark, root, "schemas").select(*_KD, "schema_id", F.col("name").alias("schema_name"))
+        rows = rows.withColumn("type", F.try_element_at(types, "type_desc")).join(schemas, [*_KD, "schema_id"], "left")
+    if name == "index_physical":
+        kinds = read_records(spark, root, "indexes").select(*_KD, "object_id", "index_id",
+                                                            F.col("type_desc").alias("index_type_desc"))
+        rows = rows.join(kinds, [*_KD, "object_id", "index_id"], "left")
+    return rows
 
 
 def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, root, n) for n in names]
+    return [_view(spark, root, n) for n in names]
 
 
 def cpu_history_recent(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +93,7 @@ def missing_index_ranking(spark: SparkSession, root: str) -> DataFrame:
 
 def plans_missing_index(spark: SparkSession, root: str) -> DataFrame:
     """Most used plans per database that report a missing index."""
-    return indexes.plans_missing_index(*_t(spark, root, "cached_plans", "query_plans"))
+    return indexes.plans_missing_index(*_t(spark, root, "query_plans", "query_plans"))
 
 
 def write_heavy_indexes(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +128,8 @@ def lock_wait_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 def table_sizes(spark: SparkSession, root: str) -> DataFrame:
     """Rows and compression per user table."""
-    return indexes.table_sizes(*_t(spark, root, "partitions", "objects"))
+    partitions, objects = _t(spark, root, "partitions", "objects")
+    return indexes.table_sizes(partitions, objects.filter("type = 'U'"))
 
 
 def buffer_share_by_database(spark: SparkSession, root: str) -> DataFrame:
@@ -116,8 +148,21 @@ def role_membership(spark: SparkSession, root: str) -> DataFrame:
 
 
 def effective_permissions(spark: SparkSession, root: str) -> DataFrame:
-    """Role and schema grants expanded to member, object and permission."""
-    return access.effective_permissions(*_t(spark, root, "grants", "role_members", "db_principals", "objects"))
+    """Grants to users and roles, on objects and schemas, and the ownership of schemas
+    expanded to member, object and permission."""
+    shared_dir(spark)  # nested roles are followed in checkpointed steps
+    grants, members, principals, objects, schemas = _t(spark, root, "grants", "role_members", "db_principals",
+                                                       "objects", "schemas")
+    g = grants.withColumnsRenamed({"grantee_principal_id": "role_principal_id", "permission_name": "permission"})
+    columns = [*_KD, "role_principal_id", "schema_name", "object_name", "permission"]
+    named = objects.select(*_KD, F.col("object_id").alias("major_id"), "schema_name", F.col("name").alias("object_name"))
+    on_objects = g.filter("class_desc = 'OBJECT'").join(named, [*_KD, "major_id"]).select(*columns)
+    whole = schemas.select(*_KD, F.col("schema_id").alias("major_id"), F.col("name").alias("schema_name"),
+                           F.lit(None).cast("string").alias("object_name"))
+    on_schemas = g.filter("class_desc = 'SCHEMA'").join(whole, [*_KD, "major_id"]).select(*columns)
+    return access.effective_permissions(
+        on_objects.union(on_schemas).union(access.owner_grants(schemas).select(*columns)),
+        access.all_members(members, principals), principals, objects)
 
 
 def orphaned_users(spark: SparkSession, root: str) -> DataFrame:

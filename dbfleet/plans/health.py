@@ -12,7 +12,7 @@ from dbfleet.operators import capacity, counters, health, history, sessions, wai
 from dbfleet.plans import capacity as capacity_plans
 from dbfleet.plans import waits as waits_plans
 from dbfleet.session import new_work_dir
-from dbfleet.sources.catalog import read_table
+from dbfleet.sources.catalog import read_records, read_table
 
 
 def _t(spark, root, name):
@@ -61,20 +61,19 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
     findings, failed logins, restart since the previous capture, volumes,
     drive latency, tempdb files, signal waits, top waits, counters, failed
     jobs, backups, connections, log space, running jobs, blocking and open
-    transactions.  A section with no rows for a capture is left out."""
+    transactions.  Every capture has all sections, some of them without rows."""
     ws, fl, io = _t(spark, root, "wait_stats"), _t(spark, root, "files"), _t(spark, root, "file_io")
     pc, el = _t(spark, root, "perf_counters"), _t(spark, root, "error_log")
     ss, st = _t(spark, root, "sessions"), _t(spark, root, "sql_texts")
     jh, bk = _t(spark, root, "job_history"), _t(spark, root, "backups")
     captures = ws.select(*K).distinct()
-    # failed logins and failed job steps are summarised per user and per job
-    # step, so a section is bounded by the server's logins and jobs, not by how
-    # many times a client retried
-    user = F.when(F.col("log_text").rlike("'[^']*'"), F.regexp_extract("log_text", "'([^']*)'", 1))
-    per_moment = (history.log_search(el, ["login", "failed"], [0])
-                  .groupBy("server_id", "log_date", user.alias("login")).agg(F.count(F.lit(1)).alias("_n")))
-    login_summary = health.lines_before_capture(per_moment, captures, 4).groupBy(*K, "login").agg(
-        F.sum("_n").alias("attempts"), F.min("log_date").alias("first_at"), F.max("log_date").alias("last_at"))
+    # failed logins are summarised per day and failed job steps per job step, so
+    # no section grows with the names that clients try or with their retries
+    per_moment = (el.filter(history.contains_all("log_text", ["login", "failed"])).distinct()
+                  .groupBy("server_id", "log_date").agg(F.count(F.lit(1)).alias("_n")))
+    login_summary = (health.lines_before_capture(per_moment, captures, 4)
+                     .groupBy(*K, F.to_date("log_date").alias("log_day")).agg(
+        F.sum("_n").alias("attempts"), F.min("log_date").alias("first_at"), F.max("log_date").alias("last_at")))
     jobs_failed = (jh.filter(~F.col("run_status").isin(1, 4) & (F.col("step_id") != 0))
                    .select("server_id", F.substring("job_name", 1, 40).alias("job_name"), "step_name",
                            history.run_timestamp().alias("log_date"),
@@ -83,7 +82,6 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
                    .groupBy(*K, "job_name", "step_name")
                    .agg(F.count(F.lit(1)).alias("failures"), F.max("log_date").alias("run_at"),
                         F.max_by("message", "log_date").alias("message")))
-    backups = captures.join(history.last_backups(bk), "server_id", "inner")
     sections = {
         "findings": health.health_findings(ws, fl, io, pc),
         "failed_logins": login_summary,
@@ -95,14 +93,15 @@ def health_report(spark: SparkSession, root: str) -> DataFrame:
         "top_waits": waits.wait_pareto(ws),
         "counters": counters.counter_metrics(pc),
         "failed_jobs": job_summary,
-        "backups": backups,
+        "backups": health.backups_before_capture(bk, captures),
         "connections": sessions.connection_counts_host(ss),
         "log_space": counters.log_space(pc),
-        "running_jobs": sessions.running_jobs(ss, jh),
+        "running_jobs": sessions.running_jobs(ss, read_records(spark, root, "jobs"),
+                                              read_records(spark, root, "job_activity")),
         "blocking": sessions.blocked_sessions(ss, st),
         "open_transactions": sessions.open_transactions(ss, st),
     }
-    return health.health_report(sections)
+    return health.health_report(sections, captures)
 
 
 HEALTH_FINDINGS_SQL = f"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql import types as T
 
@@ -81,6 +82,20 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+#: Tables whose rows hold lists of records, with the names of the lists.
+RECORD_LISTS = {
+    "captures": ("connections", "requests", "memory_grants", "tasks", "waiting_tasks", "locks", "instances", "memory",
+                 "services", "memory_clerks", "task_queues", "configurations", "databases", "query_plans",
+                 "ring_buffers", "job_activity"),
+    "catalogs": ("log_segments", "encryption_keys", "objects", "indexes", "index_usage", "partitions",
+                 "index_physical", "index_operations", "statistics", "allocation_units", "buffer_pages",
+                 "missing_index_details", "missing_index_groups", "missing_index_stats", "schemas", "certificates",
+                 "broker_services"),
+    "principals": ("logins", "login_access", "db_principals", "role_members", "grants"),
+    "agents": ("jobs", "job_schedules", "schedules", "job_categories"),
+}
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -94,6 +109,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_records(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The records of one list, as rows with the server (and capture time, if any)
+    of the row that holds them.  Only this list is read from the files; records of
+    a row that was delivered twice count once."""
+    holder = next(table for table, lists in RECORD_LISTS.items() if name in lists)
+    keys = ["server_id"] if holder == "agents" else ["server_id", "captured_at"]
+    return read_table(spark, root, holder).select(*keys, F.inline(name)).distinct()
+
+
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Read a table of a table root as a stream of its Parquet files.
 

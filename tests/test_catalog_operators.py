@@ -5,6 +5,7 @@ import datetime as dt
 from decimal import Decimal
 
 from dbfleet.operators import access, indexes, inventory
+from dbfleet.session import shared_dir
 
 T0 = dt.datetime(2026, 3, 2, 8, 0, 0)
 K = "server_id bigint, captured_at timestamp_ntz"
@@ -272,14 +273,31 @@ def test_catalog_job_reads_exported_views(spark):
 
     from dbfleet.plans import catalog
     root = tempfile.mkdtemp(prefix="dbfleet-test-")
-    spark.createDataFrame([(1, T0, 5, 100, 1, "CLUSTERED INDEX", 45.0, 9, 50)],
-                          f"{KD}, object_id bigint, index_id bigint, index_type_desc string, "
-                          "avg_fragmentation_in_percent double, fragment_count bigint, page_count bigint") \
-        .write.parquet(f"{root}/index_physical.parquet")
-    spark.createDataFrame([(1, T0, 5, 100, 1, "pk")], f"{KD}, object_id bigint, index_id bigint, name string") \
-        .write.parquet(f"{root}/indexes.parquet")
-    spark.createDataFrame([(1, T0, 5, 100, "orders", "dbo", "U", False)],
-                          f"{KD}, object_id bigint, name string, schema_name string, type string, "
-                          "is_ms_shipped boolean").write.parquet(f"{root}/objects.parquet")
+    row = (1, T0, [(5, 100, 1, 45.0, 9, 50)], [(5, 100, 1, "pk", "CLUSTERED")],
+           [(5, 100, 1, "orders", "USER_TABLE", False)], [(5, 1, "dbo")])
+    spark.createDataFrame([row, row], """server_id bigint, captured_at timestamp_ntz,
+        index_physical array<struct<database_id: bigint, object_id: bigint, index_id: bigint,
+            avg_fragmentation_in_percent: double, fragment_count: bigint, page_count: bigint>>,
+        indexes array<struct<database_id: bigint, object_id: bigint, index_id: bigint, name: string, type_desc: string>>,
+        objects array<struct<database_id: bigint, object_id: bigint, schema_id: bigint, name: string,
+            type_desc: string, is_ms_shipped: boolean>>,
+        schemas array<struct<database_id: bigint, schema_id: bigint, name: string>>""") \
+        .write.parquet(f"{root}/catalogs.parquet")
     got = _rows(catalog.fragmentation_plan(spark, root), "table_name", "action")
     assert got == [("orders", "REBUILD")]
+
+
+def test_permissions_reach_through_nested_roles_and_ownership(spark):
+    princ = spark.createDataFrame([(1, T0, 5, 1, "readers", "DATABASE_ROLE"), (1, T0, 5, 2, "staff", "DATABASE_ROLE"),
+                                   (1, T0, 5, 3, "ana", "SQL_USER"), (1, T0, 5, 4, "bo", "SQL_USER")],
+                                  f"{KD}, principal_id bigint, name string, type_desc string")
+    roles = spark.createDataFrame([(1, T0, 5, 1, 2), (1, T0, 5, 2, 3), (1, T0, 5, 2, 1)],  # two roles in each other
+                                  f"{KD}, role_principal_id bigint, member_principal_id bigint")
+    schemas = spark.createDataFrame([(1, T0, 5, "dbo", 4)], f"{KD}, name string, principal_id bigint")
+    objs = spark.createDataFrame([(1, T0, 5, "dbo", "orders")], f"{KD}, schema_name string, name string")
+    grants = spark.createDataFrame([(1, T0, 5, 1, "dbo", "orders", "SELECT")],
+                                   f"{KD}, role_principal_id bigint, schema_name string, object_name string, "
+                                   "permission string").union(access.owner_grants(schemas))
+    shared_dir(spark)
+    got = access.effective_permissions(grants, access.all_members(roles, princ), princ, objs)
+    assert _rows(got, "member_name", "permission") == [("ana", "SELECT"), ("bo", "OWNERSHIP")]

@@ -122,7 +122,11 @@ def test_running_job_matches_byte_reversed_job_id(spark):
         [(1, 1, "1A2B3C4D-0000-0000-0000-000000000000", "nightly", 1, "s", "m", 1, 20260302, 10000, 5)],
         "server_id bigint, instance_id bigint, job_id string, job_name string, step_id bigint, "
         "step_name string, message string, run_status bigint, run_date int, run_time int, run_duration int")
-    r = sessions.running_jobs(s, jh).collect()
+    jobs = jh.select("server_id", "job_id", F.col("job_name").alias("name"))
+    active = jobs.select("server_id", F.lit(T0).cast("timestamp_ntz").alias("captured_at"), "job_id",
+                         F.lit(None).cast("timestamp_ntz").alias("stop_execution_date"))
+    assert sessions.running_jobs(s, jobs, active.withColumn("stop_execution_date", F.col("captured_at"))).count() == 0
+    r = sessions.running_jobs(s, jobs, active).collect()
     assert len(r) == 1 and r[0]["job_name"] == "nightly"
 
 
@@ -266,7 +270,7 @@ def test_health_report_one_document_per_capture_with_breaches_and_escaping(spark
          (2, T0, "signal_wait_pct", "", Decimal("5.00"), Decimal("25.00"), False)],
         f"{k}, check string, subject string, value decimal(18,2), threshold decimal(18,2), breached boolean")
     hosts = spark.createDataFrame([(1, T0, "app01", 3)], f"{k}, host string, session_count bigint")
-    docs = {r["server_id"]: r for r in health.health_report({"findings": findings, "connections": hosts})
+    docs = {r["server_id"]: r for r in health.health_report({"findings": findings, "connections": hosts}, hosts.select("server_id", "captured_at").distinct())
             .collect()}
     assert set(docs) == {1, 2}
     one = docs[1]["html"]
@@ -339,3 +343,13 @@ def test_job_duration_outliers(spark):
                                      "run_date int, run_time int, run_duration int")
     r = history.job_duration_outliers(jh).collect()
     assert [(x["job_id"], x["duration_s"], x["runs"]) for x in r] == [("J1", 100, 6)]
+
+
+def test_report_shows_backups_finished_by_the_capture(spark):
+    day = dt.timedelta(days=1)
+    b = spark.createDataFrame([(1, n, "db", kind, at, at, 1, 1, False, "x") for n, (kind, at) in enumerate([
+        ("D", T0 - 3 * day), ("D", T0 - dt.timedelta(hours=1)), ("D", T0 + dt.timedelta(hours=1)), ("L", T0 - day),
+        ("D", T0 + day)])], BK)
+    captures = spark.createDataFrame([(1, T0), (1, T0 - 2 * day)], "server_id bigint, captured_at timestamp_ntz")
+    got = {r["captured_at"]: (r["last_full"], r["last_log"]) for r in health.backups_before_capture(b, captures).collect()}
+    assert got == {T0: (T0 - dt.timedelta(hours=1), T0 - day), T0 - 2 * day: (T0 - 3 * day, None)}

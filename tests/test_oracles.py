@@ -24,16 +24,12 @@ def _cases():
 
 
 CASES = _cases()
-# no job-step session in the given tables names a job that job_history knows,
-# so this job is empty on them; its matching rule is covered by a built case
-EMPTY_ON_GIVEN_TABLES = {"running_jobs"}
 
 
 @pytest.mark.parametrize("module,job", CASES, ids=[f"{m}.{j}" for m, j in CASES])
 def test_job_matches_sql(spark, sf001, module, job):
     mod = importlib.import_module(f"dbfleet.plans.{module}")
-    assert_same(getattr(mod, job)(spark, sf001), getattr(mod, f"{job.upper()}_SQL"), sf001,
-                min_rows=0 if job in EMPTY_ON_GIVEN_TABLES else 1)
+    assert_same(getattr(mod, job)(spark, sf001), getattr(mod, f"{job.upper()}_SQL"), sf001, min_rows=1)
 
 
 @pytest.mark.parametrize("module,job", CASES, ids=[f"{m}.{j}" for m, j in CASES])

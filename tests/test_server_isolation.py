@@ -13,7 +13,7 @@ from oracle import norm
 
 MODULES = ["waits", "capacity", "activity", "history", "health"]
 TELEMETRY = ["wait_stats", "query_stats", "sql_texts", "sessions", "files", "file_io", "perf_counters",
-             "error_log", "backups", "job_history"]
+             "error_log", "backups", "job_history", "agents", "captures"]
 
 
 def _jobs():
