@@ -35,10 +35,9 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def piece_digests(spark: SparkSession, root: str) -> DataFrame:
     """Token counts and digests of all documents' ids and of the texts decoded
     from them, to compare tokenised copies without moving them."""
-    model = tokenizer_model()
-    encoded = sentencepieces.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), model)
-    decoded = sentencepieces.decode_ids(encoded.select("doc_id", "ids"), model)
-    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+    encoded = sentencepieces.encode_texts(_table(spark, root, "documents").select("doc_id", "text"), tokenizer_model(),
+                                          decoded="decoded")
+    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
 

@@ -129,12 +129,14 @@ def read_model(path: str) -> bytes:
         return f.read()
 
 
-def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", out: str = "ids") -> DataFrame:
+def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", out: str = "ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add ``out``, the ids of each text between the begin and end ids, packed as
-    little-endian unsigned 32-bit integers.
+    little-endian unsigned 32-bit integers, and ``decoded``, if named, the text that
+    these ids stand for, from the same pass.
 
-    All rows and other columns stay, except a column already named ``out``, which
-    is replaced.  A NULL text counts as empty and gives the begin and end ids."""
+    All rows and other columns stay, except those already named so, which are
+    replaced.  A NULL text counts as empty and gives the begin and end ids."""
 
     def encode(batches):
         pieces = _pieces(model)
@@ -143,10 +145,13 @@ def encode_texts(docs: DataFrame, model: bytes, text_column: str = "text", out:
             ids = [begin + pieces.encode(text.as_py() or "") + end for text in batch.column(text_column)]
             pieces.check()
             columns = {name: batch.column(name) for name in batch.schema.names} | {out: pa.array(ids, pa.binary())}
+            if decoded:
+                columns[decoded] = pa.array(map(pieces.decode, ids), pa.string())
             yield pa.RecordBatch.from_pydict(columns)
 
-    kept = docs.drop(out)
-    return kept.mapInArrow(encode, kept.withColumn(out, F.lit(None).cast("binary")).schema)
+    kept = docs.drop(out, *[decoded] * bool(decoded))
+    added = {out: F.lit(None).cast("binary")} | ({decoded: F.lit(None).cast("string")} if decoded else {})
+    return kept.mapInArrow(encode, kept.withColumns(added).schema)
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids_column: str = "ids", out: str = "decoded") -> DataFrame:
