@@ -10,12 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dbfleet.functions.exprs import idiv
+from dbfleet.functions.exprs import col, idiv
 from dbfleet.functions.ordering import running_total
 from dbfleet.operators.protection import stable_hash
 
@@ -23,8 +24,8 @@ STAT_SCHEMA = "column_name string, rows bigint, rows_sampled bigint, nulls bigin
               "min_value string, max_value string"
 
 
-def _as_text(c: str, dtype: T.DataType):
-    v = F.col(c)
+def _as_text(c: str | Column, dtype: T.DataType) -> Column:
+    v = col(c)
     if isinstance(dtype, T.DateType):
         return F.date_format(v, "yyyy-MM-dd")
     return v.cast("string")
@@ -37,28 +38,24 @@ def _orderable(dtype: T.DataType) -> bool:
 def column_statistics(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows, nulls, exact distinct count, minimum and maximum of every column.
 
-    One aggregation computes every figure of every column (partial aggregation
-    first, then one shuffle); the single wide result row is unpivoted into one
-    row per column.
+    Each column is read on its own and grouped by value, which folds repeated
+    values before the shuffle; its figures follow from the distinct values.
     """
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f.name)
-        aggs += [F.count_if(c.isNull()).alias(f"n{i}"), F.count_distinct(c).alias(f"d{i}")]
-        if _orderable(f.dataType):
-            aggs += [F.min(c).alias(f"lo{i}"), F.max(c).alias(f"hi{i}")]
-    wide = df.agg(*aggs)
-    per_col = []
-    for i, f in enumerate(fields):
-        lo = _as_text(f"lo{i}", f.dataType) if _orderable(f.dataType) else F.lit(None).cast("string")
-        hi = _as_text(f"hi{i}", f.dataType) if _orderable(f.dataType) else F.lit(None).cast("string")
-        per_col.append(F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("nulls"),
-                                F.col(f"d{i}").alias("distinct_values"), lo.alias("min_value"),
-                                hi.alias("max_value")))
-    rows = wide.select("_rows", F.explode(F.array(*per_col)).alias("s"))
-    return rows.select("s.column_name", F.col("_rows").alias("rows"), F.col("_rows").alias("rows_sampled"),
-                       "s.nulls", "s.distinct_values", "s.min_value", "s.max_value")
+    per_column = []
+    for f in df.schema.fields:
+        if columns is not None and f.name not in columns:
+            continue
+        v = F.col("v")
+        ends = [_as_text(end(v), f.dataType) if _orderable(f.dataType) else F.lit(None).cast("string")
+                for end in (F.min, F.max)]
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+        per_column.append(
+            df.groupBy(F.col(f.name).alias("v")).agg(F.count(F.lit(1)).alias("n"))
+            .agg(total("n").alias("rows"), total(F.when(v.isNull(), F.col("n"))).alias("nulls"),
+                 F.count(v).alias("distinct_values"), ends[0].alias("min_value"), ends[1].alias("max_value"))
+            .select(F.lit(f.name).alias("column_name"), "rows", F.col("rows").alias("rows_sampled"), "nulls",
+                    "distinct_values", "min_value", "max_value"))
+    return reduce(DataFrame.unionByName, per_column)
 
 
 def column_statistics_sampled(df: DataFrame, percent: int = 10, columns: Sequence[str] | None = None,

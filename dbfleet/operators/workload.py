@@ -24,10 +24,13 @@ def _with_text(query_stats: DataFrame, sql_texts: DataFrame, handle_col: str, ho
 
 
 def top_cpu_queries(query_stats: DataFrame, sql_texts: DataFrame, n: int = 50) -> DataFrame:
-    """Per capture, the ``n`` statements with the most total worker time."""
-    j = _with_text(query_stats, sql_texts, "plan_handle")
-    r = top_n(j, K, [F.col("total_worker_time").desc(), F.col("plan_handle").asc(),
-                     F.col("statement_start_offset").asc(), F.col("statement_end_offset").asc()], n)
+    """Per capture, the ``n`` statements with the most total worker time, of those
+    whose plan has a text.  Only the ranked statements meet the texts."""
+    known = sql_texts.select(*K, F.col("handle").alias("plan_handle"))
+    r = top_n(query_stats.join(known, [*K, "plan_handle"], "left_semi"), K,
+              [F.col("total_worker_time").desc(), F.col("plan_handle").asc(),
+               F.col("statement_start_offset").asc(), F.col("statement_end_offset").asc()], n)
+    r = _with_text(r, sql_texts, "plan_handle")
     e = F.col("execution_count")
     return r.select(
         *K, "rank", "plan_handle", "statement_start_offset", "execution_count", "total_worker_time",
@@ -39,8 +42,8 @@ def top_cpu_queries(query_stats: DataFrame, sql_texts: DataFrame, n: int = 50) -
     )
 
 
-def _statements(query_stats: DataFrame, sql_texts: DataFrame) -> DataFrame:
-    j = _with_text(query_stats, sql_texts, "sql_handle")
+def _statements(ranked: DataFrame, sql_texts: DataFrame) -> DataFrame:
+    j = _with_text(ranked, sql_texts, "sql_handle")
     return j.withColumn("statement", utf16_substring("text", "statement_start_offset", "statement_end_offset"))
 
 
@@ -53,19 +56,20 @@ def top_statements(query_stats: DataFrame, sql_texts: DataFrame, by: str = "exec
     """The most executed statements per capture (``executions``, top 100), or
     the most logical I/O per execution per capture and database (``io``, top 50).
 
-    Each statement is cut out of its batch by its UTF-16 byte offsets.
+    Each ranked statement is cut out of its batch by its UTF-16 byte offsets.
     """
-    s = _statements(query_stats, sql_texts)
+    known = sql_texts.select(*K, F.col("handle").alias("sql_handle"), "database_id")
     e = F.col("execution_count")
     if by == "executions":
-        r = top_n(s, K, [e.desc(), *_ties()], 100)
+        s = query_stats.join(known, [*K, "sql_handle"], "left_semi")
+        r = _statements(top_n(s, K, [e.desc(), *_ties()], 100), sql_texts)
         return r.select(*K, "rank", "sql_handle", "statement_start_offset", "statement", "execution_count",
                         idiv("total_worker_time", e).alias("avg_worker_time"), "total_logical_reads")
     if by == "io":
-        s = (s.filter(F.col("text_database_id").isNotNull())
-             .withColumn("database_id", F.col("text_database_id"))
+        s = (query_stats.join(known.filter(F.col("database_id").isNotNull()), [*K, "sql_handle"])
              .withColumn("avg_io", idiv(F.col("total_logical_reads") + F.col("total_logical_writes"), e)))
         r = top_n(s, [*K, "database_id"], [F.col("avg_io").desc_nulls_last(), *_ties()], 50)
+        r = _statements(r, sql_texts)
         return r.select(*K, "database_id", "rank", "sql_handle", "statement_start_offset", "statement",
                         "avg_io", "execution_count")
     raise ValueError(f"unknown ranking {by!r}")
