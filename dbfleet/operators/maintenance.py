@@ -183,19 +183,20 @@ def integrity_check(tables: Mapping[str, DataFrame], constraints: Iterable[Const
     return out.filter(F.col("violations") > 0)
 
 
-def file_usage(df: DataFrame) -> DataFrame:
-    """Rows, data files and bytes of a file-based table, from the scan's own
-    file metadata: rows per file are counted, then files and sizes summed."""
-    per_file = df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("_rows"), F.max("file_size").alias("_bytes"))
-    return per_file.agg(F.sum("_rows").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("files"),
-                        F.sum("_bytes").cast("bigint").alias("bytes"))
+def file_usage(spark: SparkSession, path: str) -> DataFrame:
+    """Rows, data files and bytes of a stored Parquet table.  Files without rows
+    count as well; their sizes come from the listing, not from their content."""
+    files = spark.read.format("binaryFile").load(path).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
+    one = F.lit(1).alias("_one")  # each side is a single row
+    return rows.select(one, "rows").join(files.select(one, "files", "bytes"), "_one").select("rows", "files", "bytes")
 
 
 def recount_usage(spark: SparkSession, tables: Mapping[str, str], recorded: DataFrame) -> DataFrame:
     """Recount rows, files and bytes of stored tables and compare them with the
     recorded figures (table_name, rows, files, bytes)."""
-    parts = [file_usage(spark.read.parquet(path)).select(F.lit(name).alias("table_name"), "*")
+    parts = [file_usage(spark, path).select(F.lit(name).alias("table_name"), "*")
              for name, path in tables.items()]
     actual = parts[0]
     for p in parts[1:]:

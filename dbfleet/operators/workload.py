@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbfleet.functions.exprs import K, half_up, idiv, micros_between, top_n, utf16_substring
+from dbfleet.functions.exprs import K, half_up, idiv, micros_since_epoch, top_n, utf16_substring
 from dbfleet.functions.rules import RESOURCE_DATABASE_ID
 
 
@@ -150,10 +150,10 @@ _PROCEDURE_ORDER = {
 
 def top_procedures(procedures: DataFrame, by: str = "executions") -> DataFrame:
     """Stored procedures ranked per capture and database with per-call averages
-    and calls per minute since the procedure was cached."""
+    and calls per minute since the procedure was cached, counted in minute boundaries."""
     key, n = _PROCEDURE_ORDER[by]
     e = F.col("execution_count")
-    minutes = idiv(micros_between("cached_time", "captured_at"), 60_000_000)
+    minutes = idiv(micros_since_epoch("captured_at"), 60_000_000) - idiv(micros_since_epoch("cached_time"), 60_000_000)
     p = (procedures
          .withColumn("avg_worker_time", idiv("total_worker_time", e))
          .withColumn("avg_elapsed_time", idiv("total_elapsed_time", e))

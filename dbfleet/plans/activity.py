@@ -383,7 +383,7 @@ s AS (
          sum(total_elapsed_time) AS total_elapsed_time, sum(total_logical_reads) AS total_logical_reads,
          sum(total_logical_writes) AS total_logical_writes, sum(total_physical_reads) AS total_physical_reads
   FROM p GROUP BY ALL),
-m AS (SELECT *, (epoch_us(captured_at) - epoch_us(cached_time)) // 60000000 AS minutes,
+m AS (SELECT *, date_diff('minute', cached_time, captured_at) AS minutes,
              row_number() OVER (PARTITION BY server_id, captured_at, database_id
                                 ORDER BY execution_count DESC, object_id) AS rn FROM s)
 SELECT server_id, captured_at, database_id, CAST(rn AS INTEGER) AS rank, object_id, execution_count,

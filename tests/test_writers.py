@@ -189,3 +189,13 @@ def test_a_damaged_change_store_is_an_error(spark):
     assert stream.current_table(spark, base, f"{d}/none", SCHEMAS["staff_changes"], ["staff_id"]) is base
     with pytest.raises(Exception, match="(?i)parquet"):
         stream.current_table(spark, base, f"{d}/state", SCHEMAS["staff_changes"], ["staff_id"]).collect()
+
+
+def test_usage_counts_files_without_rows(spark, tmp_path):
+    path = tmp_path / "table"
+    spark.range(5).coalesce(1).write.parquet(str(path))
+    spark.range(0).write.mode("append").parquet(str(path))
+    files = list(path.glob("part-*"))
+    assert len(files) > 1
+    used = maintenance.file_usage(spark, str(path)).first()
+    assert (used["rows"], used["files"], used["bytes"]) == (5, len(files), sum(f.stat().st_size for f in files))
