@@ -26,6 +26,7 @@ def collision_search(points: np.ndarray, queries: np.ndarray, k: int, directions
                      seed: int = 5) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query, the places and distances of the points verified last:
     at least the ``k`` nearest found, unless there are fewer points."""
+    k = min(k, len(points))
     lines = np.random.default_rng(seed).standard_normal((points.shape[1], directions))
     projected = points @ lines
     order = np.argsort(projected, axis=0, kind="stable").T.copy()

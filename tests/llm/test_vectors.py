@@ -25,3 +25,10 @@ def test_neighbours_equal_all_distances(spark):
     first = sorted((r["rank"], r.vec_id, r.score) for r in rows if r.query_id == 0)[:2]
     assert first == [(1, 3, 0.0), (2, 7, 0.0)]
     assert nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_fewer_vectors_than_wanted_are_all_returned(spark):
+    few = [(0, [1.0, 2.0]), (1, [1.0, 3.0]), (2, [4.0, 2.0]), (100, [1.0, 2.0, 3.0])]
+    table = spark.createDataFrame(few, "vec_id bigint, embedding array<double>")
+    rows = nearest_neighbours(table, F.col("vec_id") % 100 == 0, 10).collect()
+    assert sorted(map(tuple, rows)) == [(0, 1, 1, 1.0), (0, 2, 2, 3.0)]
