@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import (decontaminate, near_duplicates, neighbours, passages, personal_data, quality, secrets,
-                         sentencepieces, shards, toxicity)
+from dbfleet.llm import (decontaminate, filter_audit, lexical_search, mixing, near_duplicates, neighbours, passages,
+                         personal_data, quality, secrets, sentencepieces, shards, toxicity)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -96,3 +96,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """How severely toxic each document is, as learned from the labelled ones."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return toxicity.grade_toxicity(docs, toxicity.fit_severity(docs, _table(spark, root, "labels")))
+
+
+def item_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 documents that best match the words of each benchmark item."""
+    return lexical_search.search_documents(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document go into a mix that weighs its sources 1, 2, 3, 1 ..."""
+    mix = mixing.mix_sources(_table(spark, root, "documents"), 3)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def text_filter_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can run in."""
+    return filter_audit.audit_text_filters(_table(spark, root, "documents"), _table(spark, root, "labels"))
