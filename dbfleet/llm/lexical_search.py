@@ -143,10 +143,11 @@ def _search(docs: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     scored = stored(_score_classes(classes, items, owners[order], starts, weights, k), "scored")
     best = top_n(scored, ["item"], [F.desc("score"), F.asc("first"), F.asc("class")], k)
 
-    # A winning class gives at most its k smallest ids.
+    # A winning class gives at most its k smallest ids, which each task picks before they meet.
     winners = stored(classes.join(best.select("class").distinct(), "class", "left_semi").drop("first"), "winners")
-    expanded = top_n(members.join(winners, grouping).select("class", "doc_id"), ["class"],
-                     [F.asc_nulls_last("doc_id")], k)
+    near = members.join(stored(winners.select("digest").distinct(), "digests"), "digest", "left_semi")
+    expanded = (top_n(near, grouping, [F.asc_nulls_last("doc_id")], k).drop("rank").join(winners, grouping)
+                .select("class", "doc_id"))
     found = best.select("item", "class", "score").join(expanded, "class")
     return top_n(found.select("item", "doc_id", "score"), ["item"], [F.desc("score"), F.asc_nulls_last("doc_id")], k)
 
