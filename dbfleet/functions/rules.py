@@ -82,10 +82,9 @@ ENCRYPTION_STATES = (
 # Wait categories, following the categories the server's query store publishes
 # for its wait statistics.  A name ending in "%" is a prefix; exact names are
 # listed before prefixes and the first matching rule wins, so for instance
-# BROKER_RECEIVE_WAITFOR is a user wait and not a broker wait.  Types that match
-# no rule fall in "Other".
+# BROKER_RECEIVE_WAITFOR is a user wait and not a broker wait.  Benign types that no
+# published rule names are idle; types that match no rule fall in "Other".
 WAIT_CATEGORY_RULES = (
-    *((name, "Idle") for name in BENIGN_WAITS_DIAGNOSTIC),
     ("SOS_SCHEDULER_YIELD", "CPU"),
     ("THREADPOOL", "Worker Thread"),
     ("RESOURCE_SEMAPHORE_QUERY_COMPILE", "Compilation"),
@@ -180,4 +179,5 @@ WAIT_CATEGORY_RULES = (
     ("REPL_%", "Replication"),
     ("HADR_%", "Replication"),
     ("PWAIT_HADR_%", "Replication"),
+    *((name, "Idle") for name in BENIGN_WAITS_DIAGNOSTIC),
 )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbfleet.functions.exprs import K, half_up, idiv, idiv_or_zero, top_n
+from dbfleet.functions.exprs import K, half_up, idiv, idiv_or_zero, micros_since_epoch, top_n
 from dbfleet.functions.rules import RESOURCE_DATABASE_ID, TEMPDB_ID
 from dbfleet.operators.waits import counter_deltas
 
@@ -265,3 +265,24 @@ def log_size_ratio(files: DataFrame) -> DataFrame:
         *K, "database_id", "data_files", "log_files",
         idiv("_data", 128).alias("data_mb"), idiv("_log", 128).alias("log_mb"),
         half_up(F.col("_log").cast("decimal(38,0)") * 100, "_data", 2, 12).alias("log_pct_of_data"))
+
+
+def storage_forecast(files: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Daily growth of every database and its expected size after ``horizon_days``.
+
+    The size of a capture is that of all files, log files and offline ones included,
+    in MB.  Growth is the slope of the least-squares line through all captures; it and
+    the forecast are NULL with a single one.  A shrinking database is expected to reach 0
+    at the least.  The slope comes from sums that fold before the shuffle.
+    """
+    database = ["server_id", "database_id"]
+    size = (files.groupBy(*FILE_KEY).agg(F.max("size").alias("size"))  # copies of a row count once
+            .groupBy(*database, "captured_at").agg((F.sum("size") / 128).alias("mb")))
+    days = micros_since_epoch("captured_at") / 86_400_000_000
+    growth, last = F.col("_growth"), F.col("last_size_mb")
+    return (size.groupBy(*database).agg(
+        F.max("captured_at").alias("last_captured_at"), F.count(F.lit(1)).alias("captures"),
+        F.max_by("mb", "captured_at").alias("last_size_mb"), F.regr_slope("mb", days).alias("_growth"))
+        .select(*database, "last_captured_at", "captures", "last_size_mb",
+                F.round(growth, 3).cast("decimal(18,3)").alias("growth_mb_per_day"),
+                F.when(growth.isNotNull(), F.greatest(last + horizon_days * growth, F.lit(0.0))).alias("forecast_mb")))

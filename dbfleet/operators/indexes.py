@@ -196,7 +196,8 @@ def buffer_share_by_database(buffer_pages: DataFrame) -> DataFrame:
 
 
 def buffer_by_object(buffer_pages: DataFrame, allocation_units: DataFrame, partitions: DataFrame) -> DataFrame:
-    """Cached pages and MB per object and index with compression and rows.
+    """Cached pages and MB per object and index with compression and the rows of
+    all its partitions of that compression, cached or not.
 
     Pages are counted per allocation unit first (a partial aggregate over the
     one-row-per-page table), then joined to allocation units and partitions.
@@ -206,8 +207,9 @@ def buffer_by_object(buffer_pages: DataFrame, allocation_units: DataFrame, parti
     p = partitions.filter(F.col("object_id") > 100).select(
         *KD, "hobt_id", "object_id", "index_id", "rows", F.col("data_compression_desc").alias("compression"))
     j = per_unit.join(au, [*KD, "allocation_unit_id"]).join(p, [*KD, "hobt_id"])
-    g = j.groupBy(*KD, "object_id", "index_id", "compression").agg(
-        F.sum("pages").alias("cached_pages"), F.max("rows").alias("rows"))
+    index = [*KD, "object_id", "index_id", "compression"]
+    g = (j.groupBy(*index).agg(F.sum("pages").alias("cached_pages"))
+         .join(p.groupBy(*index).agg(F.sum("rows").alias("rows")), index))
     r = top_n(g.withColumn("cached_mb", half_up(F.col("cached_pages") * 8, 1024, 2, 18)), KD,
               [F.col("cached_pages").desc(), F.col("object_id").asc(), F.col("index_id").asc()], None)
     return r.select(*KD, "rank", "object_id", "index_id", "compression", "rows", "cached_pages", "cached_mb")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -183,11 +184,16 @@ def integrity_check(tables: Mapping[str, DataFrame], constraints: Iterable[Const
     return out.filter(F.col("violations") > 0)
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The data files of a stored table with their sizes, from the folder's listing:
+    files without rows are in it, and no content is read."""
+    return spark.read.format("binaryFile").load(path).select("_metadata.file_path", "_metadata.file_size")
+
+
 def file_usage(spark: SparkSession, path: str) -> DataFrame:
-    """Rows, data files and bytes of a stored Parquet table.  Files without rows
-    count as well; their sizes come from the listing, not from their content."""
-    files = spark.read.format("binaryFile").load(path).agg(
-        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("length"), F.lit(0)).alias("bytes"))
+    """Rows, data files and bytes of a stored Parquet table."""
+    files = data_files(spark, path).agg(
+        F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("file_size"), F.lit(0)).alias("bytes"))
     rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
     one = F.lit(1).alias("_one")  # each side is a single row
     return rows.select(one, "rows").join(files.select(one, "files", "bytes"), "_one").select("rows", "files", "bytes")
@@ -218,34 +224,46 @@ def copy_table(df: DataFrame, target: str, mode: str = "overwrite", repeat: int
     return df.sparkSession.read.schema(df.schema).parquet(target)
 
 
-def compact_table(spark: SparkSession, source: str, target: str, file_bytes: int,
-                  fill_factor: int = 100) -> DataFrame:
-    """Rewrite a fragmented Parquet folder into ``target``.
-
-    Fragmentation is the percent of files beyond those needed at the target
-    file size (scaled by ``fill_factor``).  At 30 percent or more the table is
-    rewritten into the needed number of files; at 5 percent or more only the
-    files under half the target size are merged, and each other file stays one;
-    below that nothing is written.  Returns one row: files before and
-    after, fragmentation percent and the action taken.
-    """
+@dataclass(frozen=True)
+class Fragmentation:
+    """How far a stored table is from the number of files that its size needs.
+
+    ``percent`` is the share of files beyond those needed, to one place.  From 30
+    percent on the whole table should be rewritten (``rebuild``), from 5 on its
+    small files merged (``reorganize``)."""
+
+    files: int
+    size: int
+    per_file: float
+
+    @property
+    def needed(self) -> int:
+        return math.ceil(self.size / self.per_file)
+
+    @property
+    def percent(self) -> Decimal:
+        beyond = max(0, self.files - self.needed)
+        return Decimal((2000 * beyond + self.files) // (2 * self.files) if self.files else 0) / 10
+
+    @property
+    def advice(self) -> str:
+        return "rebuild" if self.percent >= 30 else "reorganize" if self.percent >= 5 else "none"
+
+
+def fragmentation(spark: SparkSession, path: str, per_file: float) -> Fragmentation:
+    """Measure a stored table against files of ``per_file`` bytes."""
+    files, size = data_files(spark, path).agg(F.count(F.lit(1)), F.coalesce(F.sum("file_size"), F.lit(0))).first()
+    return Fragmentation(files, size, per_file)
+
+
+def rewrite_files(spark: SparkSession, source: str, target: str, found: Fragmentation) -> int:
+    """Write a fragmented table to ``target`` as advised and return its number of files."""
     df = spark.read.parquet(source)
-    files = (df.select("_metadata.file_path", "_metadata.file_size").groupBy("file_path")
-             .agg(F.max("file_size").alias("size")))
-    stats = files.agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("b")).first()
-    n_files, total = int(stats["n"]), int(stats["b"] or 0)
-    per_file = file_bytes * fill_factor / 100
-    needed = max(1, math.ceil(total / per_file)) if total else 0
-    frag = 100 * (n_files - needed) / n_files if n_files else 0.0
-    after = n_files
-    if frag >= 30:
-        action = "rebuild"
-        df.repartition(needed).write.mode("overwrite").parquet(target)
-    elif frag >= 5:
-        action = "reorganize"
-        small = F.col("size") < per_file / 2
-        b_small = int(files.where(small).agg(F.sum("size")).first()[0] or 0)
-        merged = math.ceil(b_small / per_file)
+    if found.advice == "rebuild":
+        df.repartition(max(1, found.needed)).write.mode("overwrite").parquet(target)
+    else:
+        small, files = F.col("file_size") < found.per_file / 2, data_files(spark, source)
+        merged = math.ceil((files.where(small).agg(F.sum("file_size")).first()[0] or 0) / found.per_file)
         # Every kept file has a partition of its own; the rows of small files share the last ones.
         kept = files.where(~small).withColumn("_part", F.row_number().over(Window.orderBy("file_path")) - 1)
         n_kept = kept.count()
@@ -253,16 +271,23 @@ def compact_table(spark: SparkSession, source: str, target: str, file_bytes: int
         parts = (df.withColumn("file_path", F.col("_metadata.file_path")).withColumn("_spread", spread)
                  .join(kept.select("file_path", "_part"), "file_path", "left")
                  .withColumn("_part", F.coalesce("_part", "_spread")))
-        (parts.repartitionById(n_kept + merged, F.col("_part")).select(df.columns)
+        (parts.repartitionById(max(1, n_kept + merged), F.col("_part")).select(df.columns)
          .write.mode("overwrite").parquet(target))
-    else:
-        action = "none"
-    if action != "none":
-        after = spark.read.parquet(target).select("_metadata.file_path").distinct().count()
-    row = [(n_files, after, round(frag, 1), action)]
-    return spark.createDataFrame(row, "files_before bigint, files_after bigint, fragmentation_pct double, "
-                                      "action string").withColumn(
-        "fragmentation_pct", F.col("fragmentation_pct").cast("decimal(5,1)"))
+    return data_files(spark, target).count()
+
+
+def compact_table(spark: SparkSession, source: str, target: str, file_bytes: int,
+                  fill_factor: int = 100) -> DataFrame:
+    """Rewrite a fragmented Parquet folder into ``target``, in files of ``file_bytes``
+    scaled by ``fill_factor`` percent; a table that is not fragmented is left alone and
+    nothing is written.  Returns one row: files before and after, fragmentation percent
+    and the action taken.
+    """
+    found = fragmentation(spark, source, file_bytes * fill_factor / 100)
+    after = found.files if found.advice == "none" else rewrite_files(spark, source, target, found)
+    return spark.createDataFrame([(found.files, after, found.percent, found.advice)],
+                                 "files_before bigint, files_after bigint, fragmentation_pct decimal(5,1), "
+                                 "action string")
 
 
 def cluster_table(df: DataFrame, keys: Sequence[str], target: str, partitions: int | None = None) -> DataFrame:

@@ -228,20 +228,23 @@ def wait_categories(wait_stats: DataFrame) -> DataFrame:
     """Wait time per capture and wait category since the server's restart.
 
     Each category row gives the number of its wait types that were waited on,
-    its wait and signal time in seconds, and its share of the capture's wait
-    time outside the ``Idle`` category (NULL for ``Idle`` itself), ranked by
-    wait time.  One shuffle on K: copies are dropped, summed and ranked there.
+    its wait and signal time in seconds, and its share of the capture's busy
+    time (NULL for ``Idle``), ranked by wait time.  Busy time leaves out ``Idle``
+    and the benign types of other categories, which only wait for work.  One
+    shuffle on K: copies are dropped, summed and ranked there.
     """
     df = _per_capture(wait_stats, None).withColumn("category", wait_category())
+    works = (F.col("category") != "Idle") & ~F.col("wait_type").isin(*BENIGN_WAITS_DIAGNOSTIC)
     g = df.groupBy(*K, "category").agg(
         F.sum(F.when(F.col("waiting_tasks_count") > 0, 1).otherwise(0)).cast("bigint").alias("wait_types"),
-        F.sum("wait_time_ms").alias("wait_ms"), F.sum("signal_wait_time_ms").alias("signal_ms"))
-    busy = F.sum(F.when(F.col("category") != "Idle", F.col("wait_ms")).otherwise(0)).over(Window.partitionBy(*K))
+        F.sum("wait_time_ms").alias("wait_ms"), F.sum("signal_wait_time_ms").alias("signal_ms"),
+        F.sum(F.when(works, F.col("wait_time_ms")).otherwise(0)).alias("busy_ms"))
+    busy = F.sum("busy_ms").over(Window.partitionBy(*K))
     ranked = top_n(g, K, [F.col("wait_ms").desc(), F.col("category").asc()], None)
     return ranked.select(
         *K, "rank", "category", "wait_types",
         _seconds(F.col("wait_ms")).alias("wait_s"),
         _seconds(F.col("signal_ms")).alias("signal_s"),
         F.when(F.col("category") != "Idle",
-               half_up(F.col("wait_ms").cast("decimal(38,0)") * 100, busy, 2, 5)).alias("wait_pct"),
+               half_up(F.col("busy_ms").cast("decimal(38,0)") * 100, busy, 2, 5)).alias("wait_pct"),
     )

@@ -158,23 +158,23 @@ def restore_tables(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_T
 
 
 def stream_changes(spark: SparkSession, root: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Staff kept current by streaming its change feed; returns the table once
-    the stream has consumed the feed."""
+    """Staff kept current by streaming its change feed; returns the table with all
+    changes merged once the stream has consumed the feed."""
     work = new_work_dir(spark, "staff_stream")
     feed = stream_table(spark, root, "staff_changes", max_files_per_trigger)
     q = stream.stream_changes(feed, SCHEMAS["staff_changes"], f"{work}/state", f"{work}/checkpoint", STAFF_KEY)
     q.awaitTermination()
-    return stream.current_table(spark, _t(spark, root, "staff"), f"{work}/state", SCHEMAS["staff_changes"],
-                                STAFF_KEY)
+    return stream.merge_changes(spark, _t(spark, root, "staff"), f"{work}/state", SCHEMAS["staff_changes"],
+                                STAFF_KEY, f"{work}/staff")
 
 
 def failed_login_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly failed logins per server from the error log read as a stream."""
     work = new_work_dir(spark, "failed_logins")
-    q = alerts.failed_login_stream(stream_table(spark, root, "error_log", 100), f"{work}/lines",
+    q = alerts.failed_login_stream(stream_table(spark, root, "error_log", 100), f"{work}/counts",
                                    f"{work}/checkpoint")
     q.awaitTermination()
-    return alerts.failed_login_table(spark, f"{work}/lines", SCHEMAS["error_log"])
+    return alerts.failed_login_table(spark, f"{work}/counts", SCHEMAS["error_log"])
 
 
 def sustained_pressure(spark: SparkSession, root: str) -> DataFrame:

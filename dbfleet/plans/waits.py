@@ -171,15 +171,16 @@ WAIT_CATEGORIES_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM wait_stats),
 g AS (SELECT server_id, captured_at, {_category_sql()} AS category,
              CAST(count(*) FILTER (WHERE waiting_tasks_count > 0) AS BIGINT) AS wait_types,
-             sum(wait_time_ms) AS wait_ms, sum(signal_wait_time_ms) AS signal_ms
+             sum(wait_time_ms) AS wait_ms, sum(signal_wait_time_ms) AS signal_ms,
+             sum(CASE WHEN {_category_sql()} <> 'Idle' AND wait_type NOT IN ({sql_list(BENIGN_WAITS_DIAGNOSTIC)})
+                      THEN wait_time_ms ELSE 0 END) AS busy_ms
       FROM d GROUP BY ALL),
-t AS (SELECT *, sum(CASE WHEN category <> 'Idle' THEN wait_ms ELSE 0 END)
-                  OVER (PARTITION BY server_id, captured_at) AS busy,
+t AS (SELECT *, sum(busy_ms) OVER (PARTITION BY server_id, captured_at) AS busy,
              row_number() OVER (PARTITION BY server_id, captured_at ORDER BY wait_ms DESC, category) AS rn
       FROM g)
 SELECT server_id, captured_at, CAST(rn AS INTEGER) AS rank, category, wait_types,
        {sql_half_up('wait_ms', 1000, 2, 16)} AS wait_s,
        {sql_half_up('signal_ms', 1000, 2, 16)} AS signal_s,
-       CASE WHEN category <> 'Idle' THEN {sql_half_up('wait_ms * 100', 'busy', 2, 5)} END AS wait_pct
+       CASE WHEN category <> 'Idle' THEN {sql_half_up('busy_ms * 100', 'busy', 2, 5)} END AS wait_pct
 FROM t
 """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -109,6 +110,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table under ``path``, or None before its first write; any other error is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def read_records(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The records of one list, as rows with the server (and capture time, if any)
     of the row that holds them.  Only this list is read from the files; records of
@@ -118,15 +129,17 @@ def read_records(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, holder).select(*keys, F.inline(name)).distinct()
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Read a table of a table root as a stream of its Parquet files.
+def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int = 1,
+                 schema: T.StructType | None = None) -> DataFrame:
+    """Read a table of a table root as a stream of its Parquet files, with its declared
+    schema or the given one.
 
     A table stored as a folder is streamed file by file.  A table stored as a
     single file is streamed from its folder with a file-name filter, since a
     file stream source watches folders.
     """
     path = table_path(root, name)
-    reader: DataStreamReader = (spark.readStream.schema(SCHEMAS[name])
+    reader: DataStreamReader = (spark.readStream.schema(schema or SCHEMAS[name])
                                 .option("maxFilesPerTrigger", max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):

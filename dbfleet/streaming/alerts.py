@@ -12,11 +12,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
 from pyspark.sql.types import StructType
 
 from dbfleet.functions.exprs import ntz_as_utc, utc_as_ntz
 from dbfleet.operators.counters import memory_grants_pending
 from dbfleet.operators.history import contains_all
+from dbfleet.operators.pressure import scheduler_loads
+from dbfleet.sources.catalog import read_if_written
+from dbfleet.streaming.parts import Parts
 
 
 def _window_start_offset(origin: dt.datetime, length: dt.timedelta) -> str:
@@ -63,19 +67,45 @@ def failed_login_counts(error_log: DataFrame) -> DataFrame:
     return g.select("server_id", utc_as_ntz("w.start").alias("hour_start"), "failed_logins", "distinct_users")
 
 
+DAY = T.StructField("log_day", T.DateType())
+HOURS = T.StructType([T.StructField("server_id", T.LongType()), T.StructField("hour_start", T.TimestampNTZType()),
+                      T.StructField("failed_logins", T.LongType()), T.StructField("distinct_users", T.LongType()), DAY])
+
+
+def _closed(hours: DataFrame | None) -> dt.date | None:
+    """The last day whose hours are final."""
+    return None if hours is None else hours.agg(F.max(DAY.name)).first()[0]
+
+
 def failed_login_stream(error_log: DataFrame, output_path: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
-    """Stream the failed-login lines of the error log into ``output_path``.
+    """Stream the failed logins of the error log into hourly counts under ``output_path``.
 
-    Each batch writes its own partition, which a repeated batch replaces.  Lines are
-    kept however late they arrive, and no state grows with the log;
-    ``failed_login_table`` counts them by hour."""
+    Lines are kept by day in ``lines``; each batch writes its own partitions, which a
+    repeated batch replaces.  Once a line comes that is a full day younger, a day's hours are
+    final and go to ``hours``, from that day's lines alone.  A line that comes later still has
+    its day counted again, so none is lost however late it is."""
+    spark, schema = error_log.sparkSession, T.StructType([*error_log.schema.fields, DAY])
+    day = F.col(DAY.name)
+
+    def write(rows: DataFrame, name: str, *partitions: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
+         .parquet(f"{output_path}/{name}"))
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        (batch.filter(contains_all("log_text", ["login", "failed"]))
-         .dropDuplicates().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(output_path))
+        failed = (batch.filter(contains_all("log_text", ["login", "failed"]) & F.col("log_date").isNotNull())
+                  .withColumn(DAY.name, F.to_date("log_date")).dropDuplicates())
+        write(failed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "lines", DAY.name, "batch_id")
+        days = [r[0] for r in failed.select(day).distinct().collect()]  # calendar days
+        if not days:
+            return
+        closed = _closed(read_if_written(spark, f"{output_path}/hours", HOURS))
+        late = [d for d in days if closed and d <= closed]
+        final = day <= max(days) - dt.timedelta(days=2)
+        if closed:
+            final = (final & (day > closed)) | day.isin(late)
+        lines = spark.read.schema(schema).parquet(f"{output_path}/lines").where(final)
+        write(failed_login_counts(lines).withColumn(DAY.name, F.to_date("hour_start")), "hours", DAY.name)
 
     w = error_log.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
@@ -83,6 +113,37 @@ def failed_login_stream(error_log: DataFrame, output_path: str, checkpoint: str,
 
 
 def failed_login_table(spark: SparkSession, output_path: str, schema: StructType) -> DataFrame:
-    """Failed logins by server and hour over all lines that the stream has written;
-    ``schema`` is that of the error log."""
-    return failed_login_counts(spark.read.schema(schema).parquet(output_path))
+    """Failed logins by server and hour: the final hours, and those of the last days as far
+    as they have come.  ``schema`` is that of the error log."""
+    hours = read_if_written(spark, f"{output_path}/hours", HOURS)
+    lines = read_if_written(spark, f"{output_path}/lines", T.StructType([*schema.fields, DAY]))
+    if lines is None:
+        return spark.createDataFrame([], HOURS).drop(DAY.name)
+    closed = _closed(hours)
+    if closed is None:
+        return failed_login_counts(lines)
+    return hours.drop(DAY.name).unionByName(failed_login_counts(lines.where(F.col(DAY.name) > closed)))
+
+
+LOADS = T.StructType([T.StructField("server_id", T.LongType()), T.StructField("captured_at", T.TimestampNTZType()),
+                      T.StructField("metric", T.StringType()), T.StructField("load", T.LongType())])
+
+
+def _loads(spark: SparkSession, path: str) -> Parts:
+    return Parts(spark, path, LOADS, lambda rows: rows.dropDuplicates(["server_id", "captured_at", "metric"]))
+
+
+def collect_loads(captures: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Stream the scheduler loads of captures into a store under ``path``.
+
+    Captures may come in any order: ``pressure_runs`` forms the alerts from the stored
+    loads, which are a few numbers per capture."""
+    store = _loads(captures.sparkSession, path)
+    w = scheduler_loads(captures).writeStream.foreachBatch(store.add).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
+
+
+def collected_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The loads that the stream has stored so far."""
+    loads = _loads(spark, path).read()
+    return spark.createDataFrame([], LOADS) if loads is None else loads

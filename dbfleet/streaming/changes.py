@@ -1,71 +1,58 @@
 """Keep a table current from its change feed with Structured Streaming.
 
-The feed is read as a stream of Parquet files in bounded micro-batches.  Each
-batch is folded into a *state* table that holds, per key, the last applied
-change (sequence number, operation and values) — deletions included, as
-tombstones — so a change arriving late with a lower sequence number cannot
-undo a newer one.  The current table is the base table with the state applied.
-
-The state is split into key buckets (a hash of the key).  A batch touches only
-the buckets its keys fall in: for each it reads that bucket's newest version
-below the batch id, folds the batch in, and writes the result as the bucket's
-version for this batch id (partitions bucket/version, dynamic overwrite).  So
-a batch costs in proportion to the buckets it touches, not to the whole table,
-and a batch replayed after a failure rewrites the same partitions from the
-same input: the sink is idempotent, and together with the stream's checkpoint
-a restart neither loses nor double-applies a change.
+The feed is read as a stream of Parquet files in bounded micro-batches.  Each batch is
+merged into a state that holds, per key, the last change with its sequence number and
+values; deletions stay in it, so a change that arrives late with a lower sequence number
+can't undo a newer one.  The state is kept in parts that are merged as they gather
+(:mod:`dbfleet.streaming.parts`), so reading it costs about the same after thousands of
+batches, and :func:`merge_changes` writes the table with the state applied as its next
+version.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from dbfleet.operators.changes import apply_changes, latest_changes
+from dbfleet.streaming.parts import Parts
+
+
+def _state(spark: SparkSession, path: str, feed_schema: T.StructType, keys: Sequence[str], seq: str) -> Parts:
+    return Parts(spark, path, feed_schema, lambda rows: latest_changes(rows, list(keys), seq))
+
 
 def stream_changes(feed: DataFrame, feed_schema: T.StructType, state_path: str,
                    checkpoint: str, keys: Sequence[str], seq: str = "change_seq",
                    available_now: bool = True, query_name: str | None = None) -> StreamingQuery:
-    """Start the stream that collects the feed (a streaming DataFrame of change
-    rows, read in bounded batches) in the state table.
+    """Start the stream that merges the feed (a streaming DataFrame of change rows, read in
+    bounded batches) into the state.
 
-    Each batch adds its latest change of every key it brings, in a partition
-    named for the batch, so its cost follows its own size and a repeated batch
-    replaces only itself.  ``available_now`` processes what is there in bounded
-    batches and stops; otherwise the stream keeps running and picks up new files.
+    A restart from the checkpoint repeats at most the last batch, which replaces only what
+    it wrote before.  ``available_now`` processes what is there in bounded batches and
+    stops; otherwise the stream keeps running and picks up new files.
     """
-
-    def add(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_changes(batch.filter(F.col("op") != "update_before"), list(keys), seq)
-        (latest.select(feed_schema.fieldNames()).withColumn("batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch").parquet(state_path))
-
-    writer = feed.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint)
+    state = _state(feed.sparkSession, state_path, feed_schema, keys, seq)
+    writer = feed.writeStream.foreachBatch(state.add).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def collected_changes(spark: SparkSession, state_path: str, feed_schema: T.StructType) -> DataFrame | None:
-    """The changes collected so far, or None before the first batch.  Any error but
-    a missing table is raised."""
-    try:
-        return spark.read.schema(feed_schema).parquet(state_path)
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
 def current_table(spark: SparkSession, base: DataFrame, state_path: str, feed_schema: T.StructType,
                   keys: Sequence[str], seq: str = "change_seq") -> DataFrame:
     """The base table with the latest collected change of every key applied."""
-    changes = collected_changes(spark, state_path, feed_schema)
+    changes = _state(spark, state_path, feed_schema, keys, seq).read()
     return base if changes is None else apply_changes(base, changes, keys, seq)
+
+
+def merge_changes(spark: SparkSession, base: DataFrame, state_path: str, feed_schema: T.StructType,
+                  keys: Sequence[str], target: str, seq: str = "change_seq") -> DataFrame:
+    """Write :func:`current_table` to ``target``, a new folder, and return it as read back."""
+    current_table(spark, base, state_path, feed_schema, keys, seq).write.parquet(target)
+    return spark.read.schema(base.schema).parquet(target)

@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import half_up, utf16_substring
@@ -322,16 +323,18 @@ def test_minutes_since_login_count_minute_boundaries(spark):
     assert r["minutes_since_login"] == 1 and r["is_user"] == "Yes"
 
 
-def test_procedure_cached_in_the_capture_minute_has_zero_calls_per_minute(spark):
+@pytest.mark.parametrize("cached, captured, per_minute", [(15, 45, 0), (-30, 0, 12), (-90, 0, 6)])
+def test_procedure_calls_per_minute_count_minute_boundaries(spark, cached, captured, per_minute):
     from dbfleet.operators import workload
+    at = lambda seconds: T0 + dt.timedelta(seconds=seconds)
     procs = spark.createDataFrame(
-        [(1, T0, 5, 77, T0 - dt.timedelta(seconds=30), 12, 1200, 2400, 1, 500, 200, 100, 0, 3)],
+        [(1, at(captured), 5, 77, at(cached), 12, 1200, 2400, 1, 500, 200, 100, 0, 3)],
         "server_id bigint, captured_at timestamp_ntz, database_id bigint, object_id bigint, "
         "cached_time timestamp_ntz, execution_count bigint, total_worker_time bigint, total_elapsed_time bigint, "
         "min_elapsed_time bigint, max_elapsed_time bigint, last_elapsed_time bigint, total_logical_reads bigint, "
         "total_logical_writes bigint, total_physical_reads bigint")
     r = workload.top_procedures(procs).first()
-    assert r["calls_per_minute"] == 0 and r["avg_worker_time"] == 100 and r["rank"] == 1
+    assert r["calls_per_minute"] == per_minute and r["avg_worker_time"] == 100 and r["rank"] == 1
 
 
 def test_job_duration_outliers(spark):
