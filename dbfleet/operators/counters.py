@@ -165,3 +165,29 @@ def counter_metrics(perf_counters: DataFrame, page_size: int = 8192, rules=COUNT
     return j.select(
         *K, "object", F.col("counter").alias("metric"), "instance", "unit",
         half_up(value, F.col("divisor"), 2, 20).alias("value"))
+
+
+#: Server settings reported beside the memory counters, with their names there.
+MEMORY_SETTINGS = {"max server memory (MB)": "Max_Server_Memory (MB)", "min server memory (MB)": "Min_Server_Memory (MB)"}
+#: Address space that must stay available, as a percent of what can be committed.
+LOW_COMMIT_PERCENT = 10
+
+
+def memory_state(memory: DataFrame, configurations: DataFrame) -> DataFrame:
+    """Low-memory flags (1 or 0) and memory settings of each capture, in the columns of
+    :func:`counter_metrics`.
+
+    Physical memory is low when the system says so; virtual memory when less than a tenth of
+    the committed and available address space is available."""
+    commit = F.col("available_commit_limit_kb") * 100
+    limit = (F.col("available_commit_limit_kb") + F.col("virtual_address_space_committed_kb")) * LOW_COMMIT_PERCENT
+    flags = {"process_physical_memory_low": F.contains(F.lower("system_memory_state_desc"), F.lit("memory is low")),
+             "process_virtual_memory_low": commit < limit}
+    columns = lambda metric, unit, value: [metric.alias("metric"), F.lit(None).cast("string").alias("instance"),
+                                           F.lit(unit).alias("unit"), value.cast("decimal(20,2)").alias("value")]
+    low = memory.select(*K, F.inline(F.array(*[F.struct(F.lit(n).alias("flag"), c.cast("int").alias("low"))
+                                               for n, c in flags.items()])))
+    name = F.create_map(*[F.lit(x) for pair in MEMORY_SETTINGS.items() for x in pair])[F.col("name")]
+    settings = configurations.where(F.col("name").isin(*MEMORY_SETTINGS))
+    return low.select(*K, F.lit("Memory").alias("object"), *columns(F.col("flag"), "flag", F.col("low"))).unionByName(
+        settings.select(*K, F.lit("Configuration").alias("object"), *columns(name, "MB", F.col("value_in_use"))))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbfleet.functions.exprs import K, half_up, idiv
@@ -264,3 +264,45 @@ def lines_before_capture(lines: DataFrame, captures: DataFrame, days: int) -> Da
     j = caps.join(offered, ["server_id", "day"], "inner")
     return j.filter((F.col("log_date") >= F.date_sub(F.col("day"), days).cast("timestamp_ntz"))
                     & (F.col("log_date") <= F.col("captured_at"))).drop("day")
+
+
+#: The written checklist: settings with their required value in use, and what each database
+#: and file must be.
+REQUIRED_SETTINGS = {"backup compression default": 1, "optimize for ad hoc workloads": 1, "lightweight pooling": 0,
+                     "priority boost": 0}
+REQUIRED_OF_DATABASES = {"page_verify": ("page_verify_option_desc", "CHECKSUM"), "auto_shrink": ("is_auto_shrink_on", False),
+                         "auto_close": ("is_auto_close_on", False)}
+
+
+def compliance_audit(configurations: DataFrame, databases: DataFrame, files: DataFrame, captures: DataFrame) -> DataFrame:
+    """Every setting, database and file that breaks the checklist in its server's latest
+    capture, with the value found and since when it does.
+
+    ``since`` is the first capture of the unbroken run of breaches that reaches the latest
+    one; a capture that doesn't list the setting, database or file ends a run, and so does a
+    NULL.  Per subject, only the latest capture without a breach matters, which a count of the
+    server's captures gives: a run is unbroken while its captures are numbered without a gap.
+    """
+    none, text = F.lit(0).cast("bigint"), lambda c: F.col(c).cast("string")
+    required = F.create_map(*[F.lit(x) for pair in REQUIRED_SETTINGS.items() for x in pair])
+    settings = configurations.where(F.col("name").isin(*REQUIRED_SETTINGS)).where(
+        F.col("value_in_use") != required[F.col("name")]).select(
+        *K, F.col("name").alias("rule"), none.alias("database_id"), none.alias("file_id"), F.col("name").alias("subject"),
+        text("value_in_use").alias("found"))
+    rules = F.array(*[F.struct(F.lit(rule).alias("rule"), text(column).alias("found"), (F.col(column) != wanted).alias("broken"))
+                      for rule, (column, wanted) in REQUIRED_OF_DATABASES.items()])
+    of_databases = databases.select(*K, "database_id", F.col("name").alias("subject"), F.inline(rules)).where("broken").select(
+        *K, "rule", "database_id", none.alias("file_id"), "subject", "found")
+    growing = files.where(((F.col("database_id") > 4) & (F.col("database_id") != 32767)) | (F.col("database_id") == 2)).where(
+        "is_percent_growth").select(*K, F.lit("percent_growth").alias("rule"), "database_id", "file_id",
+                                    F.col("name").alias("subject"), text("growth").alias("found"))
+    breaches = settings.unionByName(of_databases).unionByName(growing)
+
+    server = Window.partitionBy("server_id")
+    numbered = (captures.select(*K).distinct().withColumn("n", F.row_number().over(server.orderBy(F.desc("captured_at")))))
+    subject = ["server_id", "rule", "database_id", "file_id"]
+    # From the latest capture back, a run goes on while the k-th breach lies in the k-th capture.
+    place = F.row_number().over(Window.partitionBy(*subject).orderBy("n"))
+    latest = lambda c: F.min_by(c, "n").alias(c)
+    return (breaches.dropDuplicates([*subject, "captured_at"]).join(numbered, list(K)).withColumn("place", place)
+            .where("place = n").groupBy(*subject).agg(latest("subject"), latest("found"), F.min("captured_at").alias("since")))

@@ -66,6 +66,14 @@ def _compact_in_place(spark: SparkSession, path: str, found, rows: int) -> int:
     return files
 
 
+def _reason(error: Exception) -> str:
+    """One line that says why: the innermost cause, where Spark names one."""
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    lines = text.strip().split("\n")
+    causes = [line.removeprefix("Caused by: ") for line in lines if line.startswith("Caused by: ")]
+    return (causes[-1] if causes else lines[0]) or type(error).__name__
+
+
 def maintain_tables(spark: SparkSession, tables: Mapping[str, str], file_bytes: int, include: Collection[str] = (),
                     exclude: Collection[str] = (), apply: bool = True, workers: int = 4) -> DataFrame:
     """Measure each selected table and, with ``apply``, carry out the advice.
@@ -73,7 +81,7 @@ def maintain_tables(spark: SparkSession, tables: Mapping[str, str], file_bytes:
     ``tables`` maps names to Parquet folders; an empty ``include`` means all, and
     ``exclude`` wins.  One row per table: rows, files, bytes and fragmentation before the
     run, the advice, the files afterwards and the status.  A table that can't be read or
-    rewritten is ``failed`` with the first line of its error and stays as it was; the
+    rewritten is ``failed`` with the reason and stays as it was; the
     others are still done.  ``workers`` tables are worked on at a time.
     """
 
@@ -86,8 +94,7 @@ def maintain_tables(spark: SparkSession, tables: Mapping[str, str], file_bytes:
             if apply and found.advice != "none":
                 after = _compact_in_place(spark, path, found, rows)
         except (PySparkException, Py4JJavaError, OSError) as e:
-            message = e.java_exception.toString() if isinstance(e, Py4JJavaError) else str(e)
-            return (name, *[None] * 6, "failed", message.strip().split("\n")[0] or type(e).__name__)
+            return (name, *[None] * 6, "failed", _reason(e))
         return name, rows, found.files, found.size, found.percent, found.advice, after, "ok", None
 
     names = selected(tables, include, exclude)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.operators import access, indexes, inventory, sessions
+from dbfleet.operators import access, counters, health, indexes, inventory, sessions, tasks
 from dbfleet.session import shared_dir
 from dbfleet.sources.catalog import RECORD_LISTS, read_records, read_table
 
@@ -185,7 +185,114 @@ def valid_certificates(spark: SparkSession, root: str) -> DataFrame:
     return access.valid_certificates(*_t(spark, root, "broker_services", "certificates"))
 
 
-def waiting_task_detail_full(spark: SparkSession, root: str) -> DataFrame:
-    """Waiting tasks from the task views with parallel node ids."""
+def waiting_task_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Waiting tasks of user sessions with blocker, parallelism, node id, statement and plan."""
     return sessions.waiting_task_detail_full(*_t(spark, root, "waiting_tasks", "tasks", "sessions", "requests",
                                                  "memory_grants", "sql_texts", "query_plans"))
+
+
+def task_state_counts(spark: SparkSession, root: str) -> DataFrame:
+    """User tasks per scheduler and state."""
+    return tasks.task_state_counts(*_t(spark, root, "tasks", "sessions"))
+
+
+def lock_blocking_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Waiters and blockers matched by lock address, with their statements."""
+    return tasks.lock_blocking_pairs(*_t(spark, root, "locks", "waiting_tasks", "requests", "sessions", "sql_texts"))
+
+
+def connection_counts_address(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions per client address, program, host and login."""
+    return tasks.connection_counts_address(*_t(spark, root, "sessions", "connections"))
+
+
+def job_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Agent jobs with owner, category, schedules and status."""
+    return tasks.job_catalog(*_t(spark, root, "jobs", "job_schedules", "schedules", "job_categories", "job_activity"))
+
+
+def counter_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Memory and buffer counters with low-memory flags and memory settings."""
+    found = counters.counter_metrics(read_table(spark, root, "perf_counters"))
+    return found.unionByName(counters.memory_state(*_t(spark, root, "memory", "configurations")))
+
+
+def compliance_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Settings, databases and files that break the checklist now, and since when."""
+    return health.compliance_audit(*_t(spark, root, "configurations", "databases", "files", "captures"))
+
+
+def fragmentation_plan_all_databases(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild or reorganize advice for indexes of any size, vendor objects left out."""
+    return fragmentation_plan(spark, root, "all_databases")
+
+
+def fragmentation_plan_report(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild or reorganize advice for large indexes, the worst first."""
+    return fragmentation_plan(spark, root, "report")
+
+
+def index_activity_writes(spark: SparkSession, root: str) -> DataFrame:
+    """Index reads, writes and last use, most written first."""
+    return indexes.index_activity(*_t(spark, root, "index_usage", "indexes", "objects"), by="writes")
+
+
+def _list_sql(name: str, holder: str = "captures", keys: str = "server_id, captured_at") -> str:
+    """A common table expression with the records of one list."""
+    return f"{name}_ AS (SELECT DISTINCT * FROM (SELECT {keys}, unnest({name}, recursive := true) FROM {holder}))"
+
+
+TASK_STATE_COUNTS_SQL = f"""
+WITH {_list_sql("tasks")}
+SELECT server_id, captured_at, scheduler_id, task_state, count(*) AS task_count
+FROM tasks_ t SEMI JOIN (SELECT * FROM sessions WHERE is_user_process) s USING (server_id, captured_at, session_id)
+GROUP BY ALL
+"""
+
+CONNECTION_COUNTS_ADDRESS_SQL = f"""
+WITH {_list_sql("connections")}
+SELECT server_id, captured_at, client_net_address, program_name, host_name, login_name, count(*) AS connections
+FROM sessions JOIN connections_ USING (server_id, captured_at, session_id) GROUP BY ALL
+"""
+
+JOB_CATALOG_SQL = f"""
+WITH {_list_sql("jobs", "agents", "server_id")}, {_list_sql("job_schedules", "agents", "server_id")},
+{_list_sql("schedules", "agents", "server_id")}, {_list_sql("job_categories", "agents", "server_id")}, {_list_sql("job_activity")},
+a AS (SELECT * FROM job_activity_ QUALIFY row_number() OVER (PARTITION BY server_id, job_id ORDER BY captured_at DESC) = 1)
+SELECT j.server_id, j.job_id, j.name AS job_name, j.enabled AS job_enabled, j.owner_name, c.name AS category,
+       s.name AS schedule_name, s.enabled AS schedule_enabled, s.freq_type, s.freq_interval, s.active_start_time,
+       a.run_requested_date AS last_requested_at,
+       CASE WHEN a.run_requested_date IS NULL AND a.stop_execution_date IS NULL THEN 'Idle'
+            WHEN a.stop_execution_date IS NULL THEN 'Running'
+            WHEN a.run_requested_date IS NOT NULL THEN 'Completed' END AS status
+FROM jobs_ j LEFT JOIN job_categories_ c USING (server_id, category_id) LEFT JOIN job_schedules_ js USING (server_id, job_id)
+LEFT JOIN schedules_ s ON s.server_id = j.server_id AND s.schedule_id = js.schedule_id
+LEFT JOIN a ON a.server_id = j.server_id AND a.job_id = j.job_id
+"""
+
+_BREACHES_SQL = f"""
+{_list_sql("configurations")}, {_list_sql("databases")},
+b AS (SELECT server_id, captured_at, name AS rule, 0 AS database_id, 0 AS file_id, name AS subject,
+             CAST(value_in_use AS VARCHAR) AS found
+      FROM configurations_ WHERE (name IN ('backup compression default', 'optimize for ad hoc workloads') AND value_in_use <> 1)
+                              OR (name IN ('lightweight pooling', 'priority boost') AND value_in_use <> 0)
+      UNION SELECT server_id, captured_at, 'page_verify', database_id, 0, name, page_verify_option_desc FROM databases_
+      WHERE page_verify_option_desc <> 'CHECKSUM'
+      UNION SELECT server_id, captured_at, 'auto_shrink', database_id, 0, name, 'true' FROM databases_ WHERE is_auto_shrink_on
+      UNION SELECT server_id, captured_at, 'auto_close', database_id, 0, name, 'true' FROM databases_ WHERE is_auto_close_on
+      UNION SELECT server_id, captured_at, 'percent_growth', database_id, file_id, name, CAST(growth AS VARCHAR) FROM files
+      WHERE is_percent_growth AND (database_id = 2 OR (database_id > 4 AND database_id <> 32767)))"""
+
+COMPLIANCE_AUDIT_SQL = f"""
+WITH {_BREACHES_SQL},
+k AS (SELECT DISTINCT server_id, captured_at FROM captures),
+now AS (SELECT b.* FROM b JOIN (SELECT server_id, max(captured_at) AS captured_at FROM k GROUP BY ALL)
+        USING (server_id, captured_at)),
+clean AS (SELECT n.server_id, n.rule, n.database_id, n.file_id, max(k.captured_at) AS at FROM now n JOIN k USING (server_id)
+          WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.server_id = n.server_id AND b.captured_at = k.captured_at
+                              AND b.rule = n.rule AND b.database_id = n.database_id AND b.file_id = n.file_id)
+          GROUP BY ALL)
+SELECT n.server_id, n.rule, n.database_id, n.file_id, n.subject, n.found,
+       (SELECT min(k.captured_at) FROM k WHERE k.server_id = n.server_id AND (c.at IS NULL OR k.captured_at > c.at)) AS since
+FROM now n LEFT JOIN clean c USING (server_id, rule, database_id, file_id)
+"""

@@ -122,8 +122,8 @@ FROM g
 """
 
 LOCK_WAIT_GRAPH_SQL = """
-WITH RECURSIVE l AS (SELECT DISTINCT server_id, captured_at, unnest(locks) AS l FROM captures),
-w AS (SELECT DISTINCT server_id, captured_at, unnest(waiting_tasks) AS w FROM captures),
+WITH RECURSIVE l AS (SELECT server_id, captured_at, unnest(locks) AS l FROM captures),
+w AS (SELECT server_id, captured_at, unnest(waiting_tasks) AS w FROM captures),
 e AS (SELECT server_id, captured_at, l.request_session_id AS s, w.blocking_session_id AS b, max(w.wait_duration_ms) AS ms
       FROM l JOIN w USING (server_id, captured_at)
       WHERE l.lock_owner_address = w.resource_address AND l.request_session_id <> w.blocking_session_id GROUP BY ALL),

@@ -8,7 +8,7 @@ import pytest
 
 from oracle import assert_same
 
-MODULES = ["waits", "capacity", "activity", "history", "health", "data", "fleet"]
+MODULES = ["waits", "capacity", "activity", "history", "health", "data", "fleet", "catalog"]
 
 
 def _cases():
