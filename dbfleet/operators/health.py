@@ -177,19 +177,23 @@ def backups_before_capture(backups: DataFrame, captures: DataFrame) -> DataFrame
     """The last full, differential and log backup of each database that had
     finished by each capture.
 
-    Backups are folded to the last one per day first; each capture then takes the
-    latest of the days before its own and of the backups of its own day."""
+    An as-of join: the backups of a database and its server's captures are merged in
+    order of time, and each capture takes the latest backup of each kind before it.  The
+    work grows with the backups and the rows of the result."""
     kinds = {"D": "last_full", "I": "last_diff", "L": "last_log"}
-    b = backups.filter(F.col("type").isin(*kinds)).select(
-        "server_id", "database_name", "type", F.col("backup_finish_date").alias("at")).distinct()
-    server = captures.withColumn("day", F.to_date("captured_at"))
-    daily = b.groupBy("server_id", "database_name", "type", F.to_date("at").alias("_day")).agg(F.max("at").alias("at"))
-    earlier = server.join(daily, "server_id").filter(F.col("_day") < F.col("day"))
-    same_day = server.join(b.withColumn("day", F.to_date("at")), ["server_id", "day"]).filter(
-        F.col("at") <= F.col("captured_at"))
-    columns = [*K, "database_name", "type", "at"]
-    return earlier.select(*columns).union(same_day.select(*columns)).groupBy(*K, "database_name").agg(
-        *[F.max(F.when(F.col("type") == k, F.col("at"))).alias(name) for k, name in kinds.items()])
+    database, at = ["server_id", "database_name"], F.col("backup_finish_date")
+    moments = backups.filter(F.col("type").isin(*kinds) & at.isNotNull()).groupBy(*database, at.alias("at")).agg(
+        *[F.max(F.when(F.col("type") == k, at)).alias(name) for k, name in kinds.items()])
+    asked = captures.select(*K).join(moments.select(*database).distinct(), "server_id").select(
+        *database, F.col("captured_at").alias("at"), *[F.lit(None).cast("timestamp_ntz").alias(n) for n in kinds.values()],
+        "captured_at")
+    merged = moments.withColumn("captured_at", F.lit(None).cast("timestamp_ntz")).unionByName(asked)
+    # A backup that finished at the moment of a capture comes first.
+    so_far = Window.partitionBy(*database).orderBy("at", F.asc_nulls_first("captured_at")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    return (merged.withColumns({n: F.last(n, ignorenulls=True).over(so_far) for n in kinds.values()})
+            .where(F.col("captured_at").isNotNull() & F.coalesce(*kinds.values()).isNotNull())
+            .select(*K, "database_name", *kinds.values()))
 
 
 def health_report(sections: dict[str, DataFrame], captures: DataFrame) -> DataFrame:

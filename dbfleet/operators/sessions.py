@@ -52,32 +52,32 @@ def _walk_chains(session_ids, blocked, target_present):
     """Follow the blocking edges of one capture to their heads.
 
     The inputs hold the capture's blocked sessions: each session, the session
-    blocking it, and whether that session is present in the capture.  Every
-    blocked session walks its own chain, with a dict of the sessions seen on
-    the way to stop at the first repeated one, so a capture costs the sum of
-    its chain lengths.  Returns (session, head, depth, cycle, head_absent) rows.
+    blocking it, and whether that session is present in the capture.  A walk
+    stops at the first session whose end is known and hands that back along its
+    way, so every session is visited once.  Returns (session, head, depth, cycle,
+    head_absent) rows; depth counts the sessions on the way, a cycle's included.
     """
     nxt = dict(zip(session_ids, blocked))
     present = dict(zip(session_ids, target_present))
-    out = []
+    ends = {}
     for start in nxt:
-        seen = {start: 0}
-        path = [start]
-        cur = start
-        while True:
-            b = nxt[cur]
-            if b not in nxt:
-                # b is not blocked: either an unblocked session or absent from the capture
-                out.append((start, b, len(path), False, not present[cur]))
-                break
-            if b in seen:
-                loop = path[seen[b]:]
-                out.append((start, min(loop), len(path), True, False))
-                break
-            seen[b] = len(path)
-            path.append(b)
-            cur = b
-    return out
+        path, place, cur = [], {}, start
+        while cur in nxt and cur not in ends and cur not in place:
+            place[cur] = len(path)
+            path.append(cur)
+            cur = nxt[cur]
+        if cur in place:
+            loop = path[place[cur]:]
+            ends.update(dict.fromkeys(loop, (min(loop), len(loop), True, False)))
+            del path[place[cur]:]
+        elif cur not in nxt:
+            # cur is not blocked: either an unblocked session or absent from the capture
+            last = path.pop()
+            ends[last] = (cur, 1, False, not present[last])
+        for s in reversed(path):
+            head, depth, cycle, absent = ends[nxt[s]]
+            ends[s] = (head, depth + 1, cycle, absent)
+    return [(s, *ends[s]) for s in nxt]
 
 
 def _heads_of_batches(batches):
