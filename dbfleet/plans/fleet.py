@@ -12,12 +12,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.operators import capacity, locks, pressure, recovery, summaries
+from dbfleet.operators import anomalies, capacity, locks, patterns, pressure, recovery, summaries
 from dbfleet.session import new_work_dir
 from dbfleet.sources import history
 from dbfleet.sources.catalog import SCHEMAS, read_table, stream_table
 from dbfleet.streaming import alerts
 
+REPORT_TIME = dt.datetime(2026, 3, 16)
 RESTORE_TIME = dt.datetime(2026, 3, 12, 12, 0, 0)
 COLLECTED = ("wait_stats", "file_io", "perf_counters")
 
@@ -65,6 +66,22 @@ def kept_statistics(spark: SparkSession, root: str) -> DataFrame:
     return summaries.kept_statistics(spark, path)
 
 
+def workload_patterns(spark: SparkSession, root: str) -> DataFrame:
+    """The fleet's workload by statement pattern."""
+    return patterns.workload_patterns(read_table(spark, root, "query_stats"), read_table(spark, root, "sql_texts"))
+
+
+def log_patterns(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_TIME) -> DataFrame:
+    """The fleet's log lines by message pattern, with the last day against the usual one."""
+    return patterns.log_patterns(read_table(spark, root, "error_log"), as_of)
+
+
+def server_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Captures in which a server left its own and the fleet's range."""
+    return anomalies.server_anomalies(anomalies.server_metrics(*[read_table(spark, root, t) for t in (
+        "wait_stats", "file_io", "perf_counters")]))
+
+
 def _load_sql(table: str) -> str:
     measures = [f.name for f in SCHEMAS[table].fields if f.dataType.simpleString() == "bigint" and f.name != "server_id"]
     broken = " OR ".join(f"coalesce({m} < 0, false)" for m in measures)
