@@ -114,7 +114,8 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_
     beyond ASCII.  Returns one row per input row: ``doc_id``, ``n_words``,
     ``n_hit`` (words inside any occurrence of a window), ``n_items`` and
     ``items`` (ids of the items that have an occurring window, as ascending
-    strings) and ``contaminated`` (``n_hit > 0``).  A NULL or empty text has no
+    strings), ``contaminated`` (``n_hit > 0``) and ``longest``, the words of the
+    longest window that occurs.  A NULL or empty text has no
     words; items without words have no windows; repeated items count once, and an
     item without id marks words but is not listed.  Repeated documents are
     reported one by one.
@@ -145,9 +146,10 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_
                .groupBy("row").agg(F.sum(F.greatest(end - F.greatest("start", "_to"), F.lit(0))).alias("n_hit")))
     named = (found.select("row", "length", "window").distinct()
              .join(windows.select("length", "window", "item_id"), ["length", "window"])
-             .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items")))
+             .groupBy("row").agg(F.array_sort(F.collect_set("item_id")).alias("items"), F.max("length").alias("longest")))
     none = F.array().cast("array<string>")
     return (scanned.select("row", "doc_id", "n_words").join(covered, "row", "left").join(named, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("bigint")).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("bigint").alias("n_items"),
-                    F.coalesce("items", none).alias("items"), F.col("n_hit").isNotNull().alias("contaminated")))
+                    F.coalesce("items", none).alias("items"), F.col("n_hit").isNotNull().alias("contaminated"),
+                    F.coalesce("longest", F.lit(0)).alias("longest")))

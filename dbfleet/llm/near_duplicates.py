@@ -355,7 +355,10 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80,
     ``component_id``, the smallest id in the group.  A NULL or empty text has no
     shingles and is linked with nothing.  Repeated rows are documents of their
     own and share a group.  A NULL id is never a group's smallest unless all are.
+    ``percent`` must be above 50.
     """
+    if percent <= 50:
+        raise ValueError("similar sets share more than half of their shingles")
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     published = stored(_published(docs, n_words, percent), "published")
     labels = connected_components(similar_links(docs, published, n_words, percent))

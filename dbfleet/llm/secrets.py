@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.llm.matches import match_spans
-from dbfleet.llm.tables import stored
+from dbfleet.llm.tables import stored, unused
 
 
 class Rule(NamedTuple):
@@ -125,10 +125,10 @@ def candidates(docs: DataFrame, queries: dict[str, list[Clause]]) -> DataFrame:
 
 
 def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id",
-                 text_column: str = "text") -> DataFrame:
+                 text_column: str = "text", output: str = "secrets") -> DataFrame:
     """All matches of all rules in each document, and the document's columns.
 
-    Adds ``secrets``, an array of ``(start, rank, end, kind, found)`` in that
+    Adds ``output``, an array of ``(start, rank, end, kind, found)`` in that
     order, places in code points and ``rank`` counting the rules from 0; a column
     of that name is replaced.  A NULL or empty text has none.  Matches of
     different rules may overlap.  Documents that share an id share candidates, so
@@ -136,16 +136,17 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: st
     """
     queries = {r.kind: q for r in rules if (q := trigram_query(r.pattern))}
     ids = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
-    docs = docs.drop("secrets")
+    docs = docs.drop(output)
+    key, kinds = unused(docs, "_id"), unused(docs, "_kinds")
     if queries:
-        found = stored(candidates(ids, queries), "candidates").select(F.col("doc_id").alias("_id"),
-                                                                      F.col("kinds").alias("_kinds"))
-        joined = docs.join(found, docs[id_column].eqNullSafe(F.col("_id")), "left")
+        found = stored(candidates(ids, queries), "candidates").select(F.col("doc_id").alias(key),
+                                                                      F.col("kinds").alias(kinds))
+        joined = docs.join(found, docs[id_column].eqNullSafe(F.col(key)), "left")
     else:
-        joined = docs.withColumn("_id", F.lit(None)).withColumn("_kinds", F.lit(None).cast("array<string>"))
+        joined = docs.withColumn(key, F.lit(None)).withColumn(kinds, F.lit(None).cast("array<string>"))
 
     def spans(rank: int, rule: Rule) -> Column:
-        worth = F.coalesce(F.array_contains("_kinds", rule.kind), F.lit(False)) if rule.kind in queries else None
+        worth = F.coalesce(F.array_contains(kinds, rule.kind), F.lit(False)) if rule.kind in queries else None
         found = match_spans(F.col(text_column), rule.pattern, worth)
         if rule.at_least:
             found = F.filter(found, lambda s: F.length(
@@ -155,7 +156,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: st
             F.lit(rule.kind).alias("kind"), s["found"].alias("found")))
 
     secrets = F.array_sort(F.concat(*[spans(i, r) for i, r in enumerate(rules)]))
-    return joined.withColumn("secrets", secrets).drop("_id", "_kinds")
+    return joined.withColumn(output, secrets).drop(key, kinds)
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]",
@@ -163,7 +164,8 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
     """The documents with each secret replaced by ``mark``; overlapping ones by one.
 
     All rows and columns stay; texts without secrets are unchanged."""
-    found = find_secrets(docs, rules, id_column, text_column)
+    secrets = unused(docs, "secrets")
+    found = find_secrets(docs, rules, id_column, text_column, secrets)
     text = F.col(text_column)
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("bigint").alias("at"))
 
@@ -173,8 +175,8 @@ def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, mark: str =
         return F.struct(F.concat(done["text"], marked).alias("text"), F.greatest(done["at"], s["end"]).alias("at"))
 
     rest = lambda done: F.concat(done["text"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, replace, rest)).otherwise(text)
-    return found.withColumn(text_column, clean).drop("secrets")
+    clean = F.when(F.size(secrets) > 0, F.aggregate(secrets, start, replace, rest)).otherwise(text)
+    return found.withColumn(text_column, clean).drop(secrets)
 
 
 def span_list(spans: Column) -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dbfleet.llm.tables import stored
 
@@ -28,6 +29,12 @@ def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     return F.array_max(F.array(*[draw(i, x) for i, x in enumerate(weights) if x > 0]))["shard"]
 
 
+def record_key(docs: DataFrame, id_column: str) -> Column:
+    """The id as a key that does not depend on how wide a whole number is stored."""
+    whole = isinstance(docs.schema[id_column].dataType, T.IntegralType)
+    return F.col(id_column).cast("bigint") if whole else F.col(id_column)
+
+
 def assign_shards(docs: DataFrame, weights: Sequence[float], grown_by: float = 1.0,
                   id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Give each document its shard and its place in it.
@@ -38,7 +45,7 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], grown_by: float = 1
     count from 0 without gaps in each shard, in the order the rows were read.  A
     NULL text counts as empty; equal ids, NULL ids among them, share a shard.
     """
-    key, text = F.col(id_column), F.coalesce(F.col(text_column), F.lit(""))
+    key, text = record_key(docs, id_column), F.coalesce(F.col(text_column), F.lit(""))
     rows = stored(docs.select(
         key.alias("doc_id"), (F.octet_length(text) + 8).cast("bigint").alias("size"),
         F.crc32(text).alias("text_crc32"), rendezvous_shard(key, weights).alias("shard"),
@@ -56,5 +63,5 @@ def assign_shards(docs: DataFrame, weights: Sequence[float], grown_by: float = 1
 
 def write_shards(docs: DataFrame, path: str, weights: Sequence[float], id_column: str = "doc_id") -> None:
     """Write the documents with all their columns to one folder per shard."""
-    shard = rendezvous_shard(F.col(id_column), weights)
+    shard = rendezvous_shard(record_key(docs, id_column), weights)
     docs.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
