@@ -37,11 +37,11 @@ def _kept(df, docs):
     return sorted(str((r.doc_id, r.text)) for r in df.collect())
 
 
-def test_one_document_of_each_group_stays(spark, make):
+def test_one_id_of_each_group_stays(spark, make):
     one, two = _prose(1), _prose(2)
-    docs = make([one, one, one + " end", two, two, None, None, "", one], [7, 7, 3, None, None, 1, 1, 2, None])
+    docs = make([one, one, one + " end", two, two, None, None, "", two], [7, 7, 3, 9, 8, 1, 1, 2, None])
     out = corpus_pipeline.drop_near_duplicates(spark, docs, "")
-    assert _kept(out, docs) == _kept(make([one + " end", two, None, None, ""], [3, None, 1, 1, 2]), docs)
+    assert _kept(out, docs) == _kept(make([one + " end", two, two, None, None, ""], [3, 8, None, 1, 1, 2]), docs)
 
 
 def test_only_copied_passages_contaminate(spark, make, tmp_path):
@@ -50,7 +50,7 @@ def test_only_copied_passages_contaminate(spark, make, tmp_path):
         f"{tmp_path}/benchmark.parquet")
     some = " ".join(item.split()[4:14])
     texts = [f"{_prose(6)} {some} {_prose(7)}", f"the end of the {_prose(8)}", "Short answer here!", f"{_prose(9)} short answer here", None, ""]
-    docs = make(texts, [0, 0, 2, 3, None, 5])
+    docs = make(texts, [0, 1, 2, 3, None, 5])
     out = corpus_pipeline.drop_contaminated_documents(spark, docs, str(tmp_path))
     assert {r.text for r in out.collect()} == {texts[1], texts[3], None, ""} and out.columns == docs.columns
 
