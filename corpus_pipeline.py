@@ -13,17 +13,9 @@ from dbfleet.llm import decontaminate, jobs, near_duplicates, secrets, sentencep
 from dbfleet.llm.tables import stored, unused
 
 
-def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with a key of its own for each row, and the key's name, so that rows
-    which repeat an id or lack one are judged one by one."""
-    key = unused(docs, "row_key")
-    return stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed"), key
-
-
-def _without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
-    """The rows whose key is not in ``dropped``, a table of keys, without the key."""
-    other = unused(rows, "dropped_key")
-    return rows.join(stored(dropped.toDF(other), "dropped"), F.col(key) == F.col(other), "left_anti").drop(key)
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    key = unused(docs, "dropped_id")
+    return docs.join(stored(ids.select(F.col("doc_id").alias(key)), "dropped"), F.col("doc_id") == F.col(key), "left_anti")
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,28 +26,21 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80 % of its five-word shingles: the
-    one with the smallest id, and of rows that repeat it the first.  Documents without text
-    stay; one without id stays only if all of its group are."""
-    rows, key = _keyed(docs)
-    groups = near_duplicates.near_duplicate_groups(rows, n_words=5, percent=80, id_column=key)
-    named = stored(groups.where("n_shingles > 0").join(
-        rows.select(F.col(key).alias("doc_id"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id")),
-        "doc_id"), "grouped")
-    first = (named.groupBy("component_id").agg(F.min(F.struct("unnamed", "id", "doc_id")).alias("first"), F.count("*").alias("n"))
-             .where("n > 1").select("component_id", F.col("first.doc_id").alias("kept")))
-    return _without(rows, key, named.join(first, "component_id").where("doc_id != kept").select("doc_id"))
+    """Keep the document with the smallest id of each group that shares 80 % of its
+    five-word shingles.  Rows that repeat an id are kept or left out together;
+    documents without text or id stay."""
+    groups = near_duplicates.near_duplicate_groups(docs, n_words=5, percent=80)
+    return _without(docs, groups.where("doc_id != component_id"))
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that hold ten consecutive words of a benchmark item, and those
     that consist mostly of shorter items.  A common word that is an item by itself removes
-    nothing else.  Documents without text stay."""
+    nothing else.  Rows that repeat an id are kept or left out together; documents without
+    text or id stay."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    rows, key = _keyed(docs)
-    found = decontaminate.benchmark_passages(rows, items, id_column=key)
-    copied = (F.col("longest") >= decontaminate.WINDOW) | (2 * F.col("n_hit") > F.col("n_words"))
-    return _without(rows, key, found.where(copied).select("doc_id"))
+    found = decontaminate.benchmark_passages(docs, items)
+    return _without(docs, found.where((F.col("longest") >= decontaminate.WINDOW) | (2 * F.col("n_hit") > F.col("n_words"))))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
