@@ -267,22 +267,33 @@ def log_size_ratio(files: DataFrame) -> DataFrame:
         half_up(F.col("_log").cast("decimal(38,0)") * 100, "_data", 2, 12).alias("log_pct_of_data"))
 
 
+#: Times are counted from 2020 on, which keeps the sums of their squares small.
+_ORIGIN_MICROS = 1_577_836_800_000_000
+#: One 8 KB page per microsecond, in MB per day.
+_MB_PER_DAY = 675_000_000.0
+
+
 def storage_forecast(files: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Daily growth of every database and its expected size after ``horizon_days``.
 
     The size of a capture is that of all files, log files and offline ones included,
     in MB.  Growth is the slope of the least-squares line through all captures; it and
     the forecast are NULL with a single one.  A shrinking database is expected to reach 0
-    at the least.  The slope comes from sums that fold before the shuffle.
+    at the least.  The slope comes from whole-number sums that fold before the shuffle, so
+    it doesn't depend on the order of the rows.
     """
     database = ["server_id", "database_id"]
+    whole = lambda c: c.cast("decimal(38,0)")
     size = (files.groupBy(*FILE_KEY).agg(F.max("size").alias("size"))  # copies of a row count once
-            .groupBy(*database, "captured_at").agg((F.sum("size") / 128).alias("mb")))
-    days = micros_since_epoch("captured_at") / 86_400_000_000
+            .groupBy(*database, "captured_at").agg(F.sum("size").alias("pages")))
+    t, y = whole(micros_since_epoch("captured_at") - _ORIGIN_MICROS), whole(F.col("pages"))
+    n, total = whole(F.count(F.lit(1))), lambda c: whole(F.sum(c))
+    rise, run = n * total(t * y) - total(t) * total(y), n * total(t * t) - total(t) * total(t)
+    slope = F.when(run > 0, rise.cast("double") / run.cast("double") * _MB_PER_DAY)
     growth, last = F.col("_growth"), F.col("last_size_mb")
     return (size.groupBy(*database).agg(
         F.max("captured_at").alias("last_captured_at"), F.count(F.lit(1)).alias("captures"),
-        F.max_by("mb", "captured_at").alias("last_size_mb"), F.regr_slope("mb", days).alias("_growth"))
+        (F.max_by("pages", "captured_at") / 128).alias("last_size_mb"), slope.alias("_growth"))
         .select(*database, "last_captured_at", "captures", "last_size_mb",
                 F.round(growth, 3).cast("decimal(18,3)").alias("growth_mb_per_day"),
                 F.when(growth.isNotNull(), F.greatest(last + horizon_days * growth, F.lit(0.0))).alias("forecast_mb")))

@@ -126,11 +126,13 @@ WHERE NOT EXISTS (SELECT 1 FROM base WHERE base.server_id = db.server_id
 """
 
 STORAGE_FORECAST_SQL = """
-WITH s AS (SELECT server_id, database_id, captured_at, sum(size) / 128.0 AS mb
+WITH s AS (SELECT server_id, database_id, captured_at, CAST(sum(size) AS HUGEINT) AS y,
+                  CAST(epoch_us(captured_at) - 1577836800000000 AS HUGEINT) AS t
            FROM (SELECT DISTINCT server_id, database_id, file_id, captured_at, size FROM files) GROUP BY ALL),
 g AS (SELECT server_id, database_id, max(captured_at) AS last_captured_at, count(*) AS captures,
-             max_by(CAST(mb AS DOUBLE), captured_at) AS last_size_mb,
-             CASE WHEN count(*) > 1 THEN regr_slope(mb, epoch_us(captured_at) / 86400000000.0) END AS growth
+             CAST(max_by(y, captured_at) AS DOUBLE) / 128 AS last_size_mb,
+             CASE WHEN count(*) > 1 THEN CAST(count(*) * sum(t * y) - sum(t) * sum(y) AS DOUBLE)
+                                         / CAST(count(*) * sum(t * t) - sum(t) * sum(t) AS DOUBLE) * 675000000.0 END AS growth
       FROM s GROUP BY ALL)
 SELECT server_id, database_id, last_captured_at, captures, last_size_mb,
        CAST(round(growth, 3) AS DECIMAL(18,3)) AS growth_mb_per_day,
