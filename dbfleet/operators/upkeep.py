@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from dbfleet.operators.maintenance import fragmentation, rewrite_files
+from dbfleet.sources.folders import Folders
 
 REPORT_SCHEMA = ("table_name string, row_count bigint, files_before bigint, bytes_before bigint, "
                  "fragmentation_pct decimal(5,1), advice string, files_after bigint, status string, error string")
@@ -22,32 +23,12 @@ def selected(names: Collection[str], include: Collection[str] = (), exclude: Col
     return sorted(n for n in names if (not include or n in include) and n not in exclude)
 
 
-class _Folders:
-    """Renames and removes folders on whatever file system the cluster uses."""
-
-    def __init__(self, spark: SparkSession):
-        self._jvm, self._conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-
-    def _at(self, path: str):
-        p = self._jvm.org.apache.hadoop.fs.Path(path)
-        return p.getFileSystem(self._conf), p
-
-    def rename(self, old: str, new: str) -> None:
-        fs, p = self._at(old)
-        if not fs.rename(p, self._at(new)[1]):
-            raise OSError(f"could not rename {old} to {new}")
-
-    def remove(self, path: str) -> None:
-        fs, p = self._at(path)
-        fs.delete(p, True)
-
-
 def _compact_in_place(spark: SparkSession, path: str, found, rows: int) -> int:
     """Rewrite a table beside itself and put the new version in its place.
 
     Readers see the old version or the new one, never a half-written table.  The old
     version stays beside the table as ``<table>.replaced-<id>`` for its owner to remove."""
-    folders, run = _Folders(spark), uuid.uuid4().hex[:12]
+    folders, run = Folders(spark), uuid.uuid4().hex[:12]
     new, old = f"{path}.new-{run}", f"{path}.replaced-{run}"
     try:
         files = rewrite_files(spark, path, new, found)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from dbfleet.operators import changes as ch
 from dbfleet.operators import maintenance as mt
 from dbfleet.operators import protection as pr
+from dbfleet.operators import versions as vs
 from dbfleet.session import new_work_dir
 from dbfleet.sources import snapshots as snap
 from dbfleet.sources.catalog import SCHEMAS, read_table, stream_table
@@ -53,6 +54,19 @@ def apply_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(staff.schema).parquet(target)
 
 
+def staff_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every staff row.  The history is written with the changes up to
+    the feed's last day first; that day's are then added to the existing history."""
+    feed, work = _t(spark, root, "staff_changes"), new_work_dir(spark, "staff_history")
+    history = vs.start_history(_t(spark, root, "staff"), STAFF_KEY)
+    newest = feed.agg(F.max(F.to_date("changed_at"))).first()[0]
+    last_day = F.coalesce(F.to_date("changed_at") == F.lit(newest), F.lit(False))
+    for run, part in enumerate((feed.where(~last_day), feed.where(last_day))):
+        vs.add_changes(history, part, STAFF_KEY).write.parquet(f"{work}/{run}")
+        history = spark.read.schema(history.schema).parquet(f"{work}/{run}")
+    return vs.versions(history)
+
+
 def expire_changes(spark: SparkSession, root: str, as_of: dt.datetime = REPORT_TIME,
                    retention_minutes: int = 14400) -> DataFrame:
     """The change feed without changes older than the retention window,
@@ -199,6 +213,22 @@ FROM last l LEFT JOIN staff s ON s.staff_id = l.staff_id
 WHERE l.op <> 'delete'
 """
 
+STAFF_HISTORY_SQL = """
+WITH first AS (SELECT DISTINCT * FROM staff),
+e AS (SELECT staff_id, NULL AS seq, modified_at AS changed, 1 AS starts, first_name, last_name, email, phone,
+             birth_date, join_date, card_number, salary, department_id, leave_days FROM first
+      UNION ALL
+      SELECT DISTINCT staff_id, change_seq, changed_at, CASE WHEN op = 'delete' THEN 0 ELSE 1 END, first_name,
+             last_name, email, phone, birth_date, join_date, card_number, salary, department_id, leave_days
+      FROM staff_changes WHERE op <> 'update_before'),
+v AS (SELECT *, sum(starts) OVER w AS version, lead(seq) OVER w AS to_seq, lead(changed) OVER w AS valid_to
+      FROM e WINDOW w AS (PARTITION BY staff_id ORDER BY seq NULLS FIRST))
+SELECT v.staff_id, version, seq AS from_seq, to_seq, changed AS valid_from, valid_to, v.first_name, v.last_name,
+       v.email, v.phone, v.birth_date, v.join_date, v.card_number, v.salary, v.department_id, v.leave_days, first.manager_id
+FROM v LEFT JOIN first ON first.staff_id = v.staff_id
+WHERE starts = 1
+"""
+
 STREAM_CHANGES_SQL = APPLY_CHANGES_SQL
 
 EXPIRE_CHANGES_SQL = f"""

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.operators import anomalies, capacity, locks, patterns, pressure, recovery, summaries
+from dbfleet.operators import anomalies, capacity, locks, patterns, pressure, recovery, retention, summaries
+from dbfleet.plans.waits import WAIT_DELTAS_SQL
 from dbfleet.session import new_work_dir
 from dbfleet.sources import history
 from dbfleet.sources.catalog import SCHEMAS, read_table, stream_table
@@ -20,6 +21,7 @@ from dbfleet.streaming import alerts
 
 REPORT_TIME = dt.datetime(2026, 3, 16)
 RESTORE_TIME = dt.datetime(2026, 3, 12, 12, 0, 0)
+RETIRE_TIME = dt.datetime(2026, 3, 9)
 COLLECTED = ("wait_stats", "file_io", "perf_counters")
 
 
@@ -30,6 +32,13 @@ def load_telemetry(spark: SparkSession, root: str) -> DataFrame:
                                 f"{work}/quarantine")
 
 
+def retire_history(spark: SparkSession, root: str, cut_off: dt.datetime = RETIRE_TIME) -> DataFrame:
+    """Weekly totals of the wait statistics before ``cut_off``, whose detail leaves the history."""
+    work, waits = new_work_dir(spark, "retired"), read_table(spark, root, "wait_stats")
+    history.load_history(spark, {"wait_stats": waits}, f"{work}/store", f"{work}/quarantine")
+    return retention.retire_waits(spark, f"{work}/store/wait_stats", f"{work}/weekly", waits.schema, cut_off)
+
+
 def restore_plan(spark: SparkSession, root: str, as_of: dt.datetime = RESTORE_TIME) -> DataFrame:
     """The backups that bring every database back to ``as_of``, in order."""
     return recovery.restore_plan(read_table(spark, root, "backups"), as_of)
@@ -96,6 +105,15 @@ GROUP BY capture_day"""
 
 LOAD_TELEMETRY_SQL = "\nUNION ALL\n".join(_load_sql(t) for t in COLLECTED)
 
+RETIRE_HISTORY_SQL = f"""
+WITH d AS ({WAIT_DELTAS_SQL})
+SELECT server_id, wait_type, CAST(date_trunc('week', captured_at) AS DATE) AS week_start, count(*) AS captures,
+       CAST(sum(coalesce(tasks_delta, 0)) AS BIGINT) AS tasks, CAST(sum(coalesce(wait_ms_delta, 0)) AS BIGINT) AS wait_ms,
+       CAST(sum(coalesce(signal_ms_delta, 0)) AS BIGINT) AS signal_ms
+FROM d WHERE captured_at < TIMESTAMP '{RETIRE_TIME}'
+GROUP BY ALL
+"""
+
 RESTORE_PLAN_SQL = f"""
 WITH p AS (SELECT TIMESTAMP '{RESTORE_TIME:%Y-%m-%d %H:%M:%S}' AS as_of),
 db AS (SELECT DISTINCT server_id, database_name FROM backups),

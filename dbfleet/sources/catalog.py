@@ -110,7 +110,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_if_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame | None:
     """The table under ``path``, or None before its first write; any other error is raised."""
     try:
         return spark.read.schema(schema).parquet(path)
