@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.session import new_work_dir
+from dbfleet.sources.folders import Folders
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -13,10 +14,27 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
     Later steps then start from files that every executor can reach, and Spark
     knows the table's size when it picks a join strategy."""
-    spark = df.sparkSession
-    path = f"{new_work_dir(spark, label)}/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return Steps().stored(df, label)
+
+
+class Steps:
+    """Stored tables of one run, each deleted once no later step reads it."""
+
+    def __init__(self):
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def stored(self, df: DataFrame, label: str) -> DataFrame:
+        path = f"{new_work_dir(df.sparkSession, label)}/table"
+        df.write.parquet(path)
+        table = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._made.append((table, path))
+        return table
+
+    def delete(self, *tables: DataFrame) -> None:
+        for made, path in self._made:
+            if any(made is t for t in tables):
+                Folders(made.sparkSession).remove(path)
+        self._made = [(made, path) for made, path in self._made if all(made is not t for t in tables)]
 
 
 def unused(df: DataFrame, name: str) -> str:
