@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 
 from dbfleet.functions.exprs import col, idiv
 from dbfleet.functions.ordering import running_total
-from dbfleet.operators.protection import stable_hash
 
 STAT_SCHEMA = "column_name string, rows bigint, rows_sampled bigint, nulls bigint, distinct_values bigint, " \
               "min_value string, max_value string"
@@ -69,8 +68,7 @@ def column_statistics_sampled(df: DataFrame, percent: int = 10, columns: Sequenc
     over all rows (relative error ``rsd``); minimum and maximum are exact.
     """
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    h = stable_hash(F.to_json(F.struct(*[F.col(f.name) for f in df.schema.fields])))
-    in_sample = F.pmod(h, F.lit(100)) < percent
+    in_sample = F.pmod(F.xxhash64(*[F.col(f.name) for f in df.schema.fields]), F.lit(100)) < percent
     aggs = [F.count(F.lit(1)).alias("_rows"), F.count_if(in_sample).alias("_sampled")]
     for i, f in enumerate(fields):
         c = F.col(f.name)

@@ -15,6 +15,8 @@ import datetime as dt
 import json
 from collections.abc import Mapping
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,14 +79,20 @@ def read_manifest(spark: SparkSession, root: str, as_of: dt.datetime | None = No
     return every.join(F.broadcast(every.agg(F.max("as_of").alias("as_of"))), "as_of", "left_semi")
 
 
+#: What Spark reports when files are missing or damaged, rather than the cluster.
+_READ_ERRORS = ("PATH_NOT_FOUND", "FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER")
+
+
 def _check_copy(spark: SparkSession, entry) -> tuple[int | None, object | None]:
     """Row count and checksum of a copy as it reads now, or (None, None) when
-    the copy is missing or cannot be read."""
+    the copy is missing or damaged.  Other errors are raised."""
+    schema = T.StructType.fromJson(json.loads(entry["schema_json"]))
     try:
-        schema = T.StructType.fromJson(json.loads(entry["schema_json"]))
         fp = table_fingerprint(spark.read.schema(schema).parquet(entry["path"])).first()
         return int(fp["row_count"]), fp["checksum"]
-    except Exception:
+    except (PySparkException, Py4JJavaError) as e:
+        if not any(error in str(e) for error in _READ_ERRORS):
+            raise
         return None, None
 
 

@@ -1,12 +1,14 @@
-"""Row histories kept from change feeds, and retention of stored wait statistics."""
+"""Row histories kept from change feeds, retention of stored wait statistics, and damaged snapshots."""
 
 import datetime as dt
 import random
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from dbfleet.operators import retention, versions, waits
-from dbfleet.sources import history
+from dbfleet.sources import history, snapshots
 
 T0 = dt.datetime(2026, 3, 2, 8)
 STAFF = "staff_id bigint, name string, manager_id bigint, modified_at timestamp_ntz"
@@ -85,3 +87,21 @@ def test_retired_waits_leave_totals_and_the_same_later_deltas(spark, tmp_path):
     deltas = lambda df: sorted(map(tuple, waits.wait_deltas(df).where(later).collect()))
     assert deltas(history.read_days(spark, once[0], once[2])) == deltas(delivery)
     assert totals((f"{tmp_path}/none", f"{tmp_path}/none-weekly", delivery.schema), first) == []
+
+
+def test_only_missing_and_damaged_copies_count_as_unreadable(spark, tmp_path):
+    tables = {name: spark.range(9).coalesce(1) for name in ("whole", "damaged", "missing")}
+    snapshots.snapshot_tables(spark, tables, str(tmp_path), T0)
+    copy = lambda name: tmp_path / snapshots.copy_path(str(tmp_path), name, T0)
+    for file in copy("damaged").glob("*.parquet"):
+        (copy("damaged") / f".{file.name}.crc").unlink(missing_ok=True)
+        file.write_bytes(b"not a table")
+    copy("missing").rename(tmp_path / "elsewhere")
+    found = {r.table_name: r.status for r in snapshots.verify_snapshot(spark, str(tmp_path)).collect()}
+    assert found == {"whole": "ok", "damaged": "unreadable", "missing": "unreadable"}
+    with pytest.MonkeyPatch.context() as patch:
+        def lost(_):
+            raise PySparkException("executor lost")
+        patch.setattr(snapshots, "table_fingerprint", lost)
+        with pytest.raises(PySparkException):
+            snapshots.verify_snapshot(spark, str(tmp_path))
