@@ -40,14 +40,19 @@ def describe(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return out
 
 
+def known_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``_id`` and ``label`` of every document labelled 0 or 1.  Rows without id or
+    label are left out; of several labels of one id the largest counts."""
+    return (labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
+            .where("_id is not null and label in (0, 1)").groupBy("_id").agg(F.max("label").alias("label")))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
     """The texts and labels of at most ``most`` documents for each value 0 and 1.
 
     Those with the smallest hashes of their id are taken, so the sample does not
-    depend on the tables' layout.  Rows without id or label are left out; of
-    several labels of one id the largest counts."""
-    known = (labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias("label"))
-             .where("_id is not null and label in (0, 1)").groupBy("_id").agg(F.max("label").alias("label")))
+    depend on the tables' layout."""
+    known = known_labels(labels, label)
     chosen = [known.where(F.col("label") == x).orderBy(F.xxhash64("_id"), "_id").limit(most) for x in (0, 1)]
     # At most 2 * most ids.
     return (docs.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), F.col("doc_id") == F.col("_id"))

@@ -186,3 +186,10 @@ def test_quality_and_toxicity_on_held_out_documents(docs, spark):
     none = label.limit(0)
     assert toxicity.drop_toxic(table, toxicity.fit_severity(table, none)).count() == len(texts)
     assert quality.score_quality(table, quality.fit_ranking(table, none)).where(F.col("score").isNull()).count() == 0
+
+
+def test_quality_threshold_counts_all_labels(spark):
+    table = spark.range(20_000).selectExpr("id as doc_id", "regexp_replace(sha2(string(id), 256), '[0-3]', ' ') as text")
+    label = table.selectExpr("doc_id", "int(doc_id % 10 = 0) as quality")
+    good = quality.score_quality(table, quality.fit_ranking(table, label)).where(F.col("score") >= quality.CUT).count()
+    assert abs(good - 2_000) < 100
