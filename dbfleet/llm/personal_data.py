@@ -35,8 +35,8 @@ PROPOSED = {
     "national_id": r"(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 KINDS = (*CHECKED, *PROPOSED)
-#: Examples that the trees are fitted on at most, and the precision they must keep.
-EXAMPLES, PRECISION = 20_000, 0.95
+#: The precision that the trees must keep.
+PRECISION = 0.95
 
 
 def _digits(s: Column) -> Column:
@@ -88,15 +88,14 @@ def _features() -> dict[str, Column]:
 
 
 def fit_trees(examples: DataFrame, iterations: int = 10, depth: int = 3) -> tuple[GBTClassificationModel, float] | None:
-    """Trees and threshold from at most ``EXAMPLES`` spans with their ``passes``.
+    """Trees and threshold from all ``examples``, spans with their ``passes``.
 
-    The examples are those with the smallest hashes, half of them of either
-    outcome; a fifth is held back to set the threshold.  None if the examples
-    have one outcome only, or no threshold keeps the precision."""
+    A fifth, by the hash of the span and what is around it, is held back to set
+    the threshold.  None if the examples have one outcome only, or no threshold
+    keeps the precision."""
     key = F.xxhash64("found", "before", "after")
-    parts = [examples.where(F.col("passes") == ok).orderBy(key).limit(EXAMPLES // 2) for ok in (True, False)]
-    rows = stored(parts[0].union(parts[1]).select(F.col("passes").cast("double").alias("label"), "vector",
-                                                  (F.pmod(key, F.lit(5)) == 0).alias("held")), "examples")
+    rows = stored(examples.where("passes is not null").select(
+        F.col("passes").cast("double").alias("label"), "vector", (F.pmod(key, F.lit(5)) == 0).alias("held")), "examples")
     if rows.where("not held").select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(featuresCol="vector", maxIter=iterations, maxDepth=depth, seed=7).fit(rows.where("not held"))

@@ -10,6 +10,7 @@ import struct
 
 import pytest
 import sentencepiece
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from dbfleet.llm import (decontaminate, near_duplicates, passages, personal_data, quality, secrets, sentencepieces,
@@ -193,3 +194,10 @@ def test_quality_threshold_counts_all_labels(spark):
     label = table.selectExpr("doc_id", "int(doc_id % 10 = 0) as quality")
     good = quality.score_quality(table, quality.fit_ranking(table, label)).where(F.col("score") >= quality.CUT).count()
     assert abs(good - 2_000) < 100
+
+
+def test_personal_data_trees_count_all_examples(spark):
+    # Of the spans that look right 10,000 pass and 1,200 do not, too many for the precision.
+    examples = spark.range(50_000).selectExpr("string(id) as found", "'' as before", "'' as after", "id < 10000 as passes",
+                                              "double(id < 11200) as x")
+    assert personal_data.fit_trees(VectorAssembler(inputCols=["x"], outputCol="vector").transform(examples)) is None
