@@ -264,6 +264,10 @@ def waiting_task_detail_full(waiting_tasks: DataFrame, tasks: DataFrame, session
     ``=`` of the resource description.  Tasks, sessions and requests are inner
     joins; the grant, text and plan are left joins, so a task without them
     keeps its row.
+
+    All inputs grow with the captures, and texts and plans take far more memory
+    than their compressed files suggest, so every join is a merge join: none
+    passes through the driver as a broadcast table would.
     """
     wt = waiting_tasks.select(*K, "session_id", "exec_context_id", "waiting_task_address", "wait_type",
                               "wait_duration_ms", "blocking_session_id", "resource_description")
@@ -274,9 +278,10 @@ def waiting_task_detail_full(waiting_tasks: DataFrame, tasks: DataFrame, session
     g = memory_grants.select(*K, "session_id", "dop")
     txt = sql_texts.select(*K, F.col("handle").alias("sql_handle"), "text")
     qp = query_plans.select(*K, "plan_handle", "query_plan")
-    j = (wt.join(t, [*K, "waiting_task_address"], "inner").join(s, [*K, "session_id"], "inner")
-         .join(r, [*K, "session_id"], "inner").join(g, [*K, "session_id"], "left")
-         .join(txt, [*K, "sql_handle"], "left").join(qp, [*K, "plan_handle"], "left"))
+    j = (wt.join(t.hint("merge"), [*K, "waiting_task_address"], "inner")
+         .join(s.hint("merge"), [*K, "session_id"], "inner").join(r.hint("merge"), [*K, "session_id"], "inner")
+         .join(g.hint("merge"), [*K, "session_id"], "left").join(txt.hint("merge"), [*K, "sql_handle"], "left")
+         .join(qp.hint("merge"), [*K, "plan_handle"], "left"))
     node = F.when(F.col("wait_type") == "CXPACKET", F.substring_index("resource_description", "=", -1))
     return j.select(
         *K, "session_id", "exec_context_id", "scheduler_id", "task_state", "wait_type", "wait_duration_ms",

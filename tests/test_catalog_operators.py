@@ -263,9 +263,10 @@ def test_waiting_task_detail_node_id(spark):
     grants = spark.createDataFrame([(1, T0, 60, 4)], f"{K}, session_id bigint, dop bigint")
     texts = spark.createDataFrame([(1, T0, "0xS", "abcdef")], f"{K}, handle string, text string")
     plans = spark.createDataFrame([], f"{K}, plan_handle string, query_plan string")
-    got = _rows(ses.waiting_task_detail_full(wt, tasks, sess, req, grants, texts, plans),
-                "session_id", "node_id", "dop", "statement")
+    detail = ses.waiting_task_detail_full(wt, tasks, sess, req, grants, texts, plans)
+    got = _rows(detail, "session_id", "node_id", "dop", "statement")
     assert got == [(60, "7", 4, "abcdef"), (61, None, None, "bc")]
+    assert "Broadcast" not in detail._jdf.queryExecution().executedPlan().toString()
 
 
 def test_catalog_job_reads_exported_views(spark):
