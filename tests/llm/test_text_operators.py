@@ -110,13 +110,14 @@ def test_benchmark_passages_equal_a_plain_search(docs, spark):
             windows.setdefault(tuple(ws[k:k + n]), set()).add(str(i))
     want = []
     for i, text in enumerate(texts):
-        ws, hit, held = word.findall(low(text)), set(), set()
+        ws, hit, held, longest = word.findall(low(text)), set(), set(), 0
         for window, ids in windows.items():
             for k in range(len(ws) - len(window) + 1):
                 if tuple(ws[k:k + len(window)]) == window:
                     hit.update(range(k, k + len(window)))
                     held |= ids
-        want.append((i, len(ws), len(hit), len(held), sorted(held), bool(hit)))
+                    longest = max(longest, len(window))
+        want.append((i, len(ws), len(hit), len(held), sorted(held), bool(hit), longest))
     table = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
     assert sorted(map(tuple, decontaminate.benchmark_passages(docs(texts), table).collect())) == want
     assert decontaminate.benchmark_passages(docs(texts), table.limit(0)).where("n_hit > 0").count() == 0
