@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Parts that a task remembers at most, and the longest part worth remembering.
-REMEMBERED, LONGEST = 200_000, 40
+REMEMBERED, LONGEST = 300_000, 40
 #: Texts that are encoded before their parts are checked.
 CHECKED = 1_000
 
