@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.llm import words as w
-from dbfleet.llm.tables import connected_components, stored
+from dbfleet.llm.tables import connected_components, small_batches, stored
 
 #: Counters per row of the frequency table, which has two rows.
 CELLS = 1 << 17
@@ -360,8 +360,9 @@ def near_duplicate_groups(docs: DataFrame, n_words: int = 5, percent: int = 80,
     if percent <= 50:
         raise ValueError("similar sets share more than half of their shingles")
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    published = stored(_published(docs, n_words, percent), "published")
-    labels = connected_components(similar_links(docs, published, n_words, percent))
+    with small_batches(docs.sparkSession):
+        published = stored(_published(docs, n_words, percent), "published")
+        labels = connected_components(similar_links(docs, published, n_words, percent))
     ids = published.where("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
     grouped = (ids.join(labels.withColumnRenamed("node", "key"), "key", "left")
                .withColumn("component", F.coalesce("component", "key")))

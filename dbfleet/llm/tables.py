@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbfleet.session import new_work_dir
@@ -37,6 +40,21 @@ class Steps:
         self._made = [(made, path) for made, path in self._made if all(made is not t for t in tables)]
 
 
+@contextmanager
+def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
+    """Hand at most ``rows`` rows at a time to the Python workers of jobs that run meanwhile.
+
+    A batch is held outside the heap by the executor and by the worker, once for each
+    task, so whole texts in batches of the usual size can fill an executor's memory."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, min(int(usual), rows) if int(usual) > 0 else rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

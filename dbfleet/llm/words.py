@@ -16,7 +16,7 @@ import pyarrow as pa
 
 #: Texts are hashed in groups of about this many bytes, which bounds the memory
 #: of a task to some tens of times this (or of its longest single text).
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 
 _BASE = np.uint64(0x9E3779B97F4A7C13)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))

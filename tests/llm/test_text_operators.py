@@ -58,6 +58,14 @@ def test_near_duplicates_of_an_empty_table_and_repeated_ids(docs):
     assert sorted(map(tuple, got)) == [(3, 0, 3), (3, 1, 3), (3, 1, 3)]
 
 
+def test_near_duplicates_hand_texts_to_python_in_small_batches(docs, spark, monkeypatch):
+    name, seen, stored = "spark.sql.execution.arrow.maxRecordsPerBatch", [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda df, label: seen.append(int(spark.conf.get(name))) or stored(df, label))
+    usual = spark.conf.get(name)
+    near_duplicates.near_duplicate_groups(docs(["a b", "a b", None])).collect()
+    assert seen and 0 < max(seen) <= 1_000 and spark.conf.get(name) == usual
+
+
 def test_repeated_passages(docs):
     shared = _words(9, 60)
     texts = [" ".join(_words(20 + i, 80, 10**6) + shared[:50 + i] + _words(40 + i, 70, 10**6)) for i in range(5)]
