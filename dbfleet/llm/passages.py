@@ -1,40 +1,53 @@
 """Find passages that repeat, exactly or nearly, in different documents.
 
-A text is read as its sequence of five-word shingles, hashed by several
-functions.  For each function the Cartesian tree over the hashes groups all
-subsequences that are long enough by their minimum: one compact window ``[left,
-center, right]`` stands for every subsequence that begins in ``[left, center]``
-and ends in ``[center, right]``, and a text of n shingles has about ``2 n /
-length`` windows.  Passages that share most shingles share minima, so texts meet
-where windows have equal minima and another equal shingle on either side, each with
-one text that stands for all, the hub.  The two texts are then compared shingle by
-shingle.
-
-Windows may meet in a common phrase that is too short for a passage.  A longer
-passage around the minimum then goes on beyond the phrase on one side at least, so
-these windows meet again where they also share the shingle that follows the phrase
-or the one before it.  What they have in common grows each time, and unrelated
-texts part soon, without comparing all with all.
+A text is read as its sequence of hashed five-word shingles.  Two passages that are
+similar enough have a run of equal shingles in common, and ``common_run`` gives its
+least length.  The Cartesian tree over the hashes groups all subsequences of that
+length or more by their minimum: one compact window ``(left, center, right)`` stands
+for every subsequence that begins in ``[left, center]`` and ends in ``[center,
+right]``, and a text of n shingles has about ``2 n / length`` windows.  Equal runs
+have equal minima, and half of the run lies before or after the minimum, so texts
+meet in lists of windows with an equal phrase there.
+
+Each text of a list is compared, shingle by shingle, with one that stands for all,
+the hub.  Two others may have more in common with each other than with the hub.  Then
+they share a shingle near the window that the hub does not have there, and they meet
+again in the list of that shingle, unless it lies in a passage found already.  Lists
+grow shorter each time and end when no two texts share anything else that their hub
+lacks, without comparing all with all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbfleet.llm import words as w
 from dbfleet.llm.tables import Steps, stored
 
-_WINDOW = "struct<value: bigint, left: int, center: int, right: int, earlier: int, later: int>"
-#: Shingles between a window's center and those that confirm a common passage.
-_AWAY = 8
+_WINDOW = "struct<earlier: bigint, later: bigint, center: int>"
+#: All texts of a list with at most this many windows are compared with each other.
+_SHORT = 20
 _PASSAGE = ["hub", "key", "start", "end", "other_start", "other_end", "similarity", "n_windows"]
-_LIST = ["value", "left", "center", "right", "before", "after"]
-_VERIFIED = _PASSAGE + _LIST
+_VERIFIED = [*_PASSAGE, "value", "center"]
+
+
+def common_run(length: int, percent: int, n_words: int) -> int:
+    """The longest run of equal shingles that two similar passages of at least
+    ``length`` shingles have in common is at least this long.
+
+    With d places where they differ, the shared shingles form d + 1 runs.  Each place
+    costs both passages ``n_words - 1`` shingles or more, which ``percent`` limits."""
+    if percent >= 100:
+        return length
+    least = -(-2 * percent * length // (100 + percent))
+    runs = [-(-max(least, -(-2 * (n_words - 1) * d * percent // (100 - percent))) // (d + 1)) for d in range(1, length)]
+    return max(1, min([length, *runs]))
 
 
 def compact_windows(hashes: np.ndarray, length: int) -> Iterator[tuple[int, int, int]]:
@@ -62,29 +75,33 @@ def compact_windows(hashes: np.ndarray, length: int) -> Iterator[tuple[int, int,
         stack.append((value, left, center))
 
 
-def _read(docs: DataFrame, n_words: int, length: int, functions: int) -> DataFrame:
-    """Each document's key (one for equal word sequences), size and windows."""
+def _read(docs: DataFrame, n_words: int, run: int) -> DataFrame:
+    """Each document's key (one for equal word sequences), size and windows, with the
+    phrases that end and begin at their centers."""
+    half = (run + 1) // 2
+    phrase = half + n_words - 1
 
     def read(batches):
         for batch in batches:
             for at, data, offsets in w.text_groups(batch.column("text")):
                 words = w.hash_words(data, offsets, w.WHITE_SPACE)
                 runs, first, _ = w.sequences(words, n_words)
-                keys, found, ends = [], [], [0]
+                keys, centers, ends = [], [np.zeros(0, np.int64)], [0]
                 for i in range(len(offsets) - 1):
                     own = runs[first[i]:first[i + 1]]
                     keys.append(_key(own))
-                    for f in range(functions if len(own) >= length else 0):
-                        hashes = w.mix(own ^ w.mix(np.array([f + 1], np.uint64)))
-                        places = np.array(list(compact_windows(hashes, length)), np.int64)
-                        center = places[:, 1]
-                        around = [own[np.clip(center + k, 0, len(own) - 1)] & np.uint64(0x7FFFFFFF) for k in (-_AWAY, _AWAY)]
-                        found.append(np.column_stack([hashes[center], places.astype(np.uint64), *around]))
-                    ends.append(ends[-1] + sum(map(len, found[len(found) - functions:])) if len(own) >= length else ends[-1])
-                parts = np.concatenate([np.zeros((0, 6), np.uint64), *found])
-                windows = pa.StructArray.from_arrays(
-                    [pa.array(parts[:, 0].view(np.int64))] + [pa.array(parts[:, k].astype(np.int32)) for k in range(1, 6)],
-                    names=["value", "left", "center", "right", "earlier", "later"])
+                    centers.append(np.array([c for _, c, _ in compact_windows(own, run)], np.int64))
+                    ends.append(ends[-1] + len(centers[-1]))
+                center, text = np.concatenate(centers), np.repeat(np.arange(len(keys)), np.diff(ends))
+                phrases = []
+                for side, begin in enumerate((center - half + 1, center)):
+                    inside = (begin >= 0) & (begin + phrase <= np.diff(words.first)[text])
+                    found = w.runs_at(words, (words.first[text] + begin)[inside], phrase)
+                    values = np.zeros(len(center), np.uint64)
+                    values[inside] = w.mix(found + np.uint64(side))
+                    phrases.append(pa.array(values.view(np.int64), mask=~inside))
+                windows = pa.StructArray.from_arrays([*phrases, pa.array(center.astype(np.int32))],
+                                                     names=["earlier", "later", "center"])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(at, len(keys)), pa.array(keys, pa.int64()),
                      pa.array(np.diff(words.first), pa.int64()),
@@ -134,98 +151,124 @@ def shared_passages(a: np.ndarray, b: np.ndarray, length: int, percent: int) ->
     The best stretches of both are narrowed to each other's shingles until they stay.
     What is left beside them is searched in turn, and so are the parts of stretches
     that are not similar as a whole."""
+    ids = np.unique(np.concatenate([a, b]), return_inverse=True)[1]
+    a, b, n = ids[:len(a)], ids[len(a):], int(ids.max(initial=-1)) + 1
+
+    def held(runs: np.ndarray) -> np.ndarray:
+        out = np.zeros(n, bool)
+        out[runs] = True
+        return out
+
     todo = [(0, len(a), 0, len(b))]
     while todo:
         low, high, first, last = todo.pop()
         if min(high - low, last - first) < length:
             continue
-        known = np.isin(a[low:high], b[first:last])
+        known = held(b[first:last])[a[low:high]]
         if 100 * known.sum() < percent * length:
             continue
         a0, a1 = (low + x for x in _best_stretch(known, percent))
         b0, b1, before = first, last, None
         while before != (a0, a1, b0, b1):
             before = a0, a1, b0, b1
-            b0, b1 = (b0 + x for x in _best_stretch(np.isin(b[b0:b1], a[a0:a1]), percent))
-            a0, a1 = (a0 + x for x in _best_stretch(np.isin(a[a0:a1], b[b0:b1]), percent))
+            b0, b1 = (b0 + x for x in _best_stretch(held(a[a0:a1])[b[b0:b1]], percent))
+            a0, a1 = (a0 + x for x in _best_stretch(held(b[b0:b1])[a[a0:a1]], percent))
         todo += [(low, a0, first, last), (a1, high, first, last)]
-        own, other = np.unique(a[a0:a1]), np.unique(b[b0:b1])
-        both = len(np.intersect1d(own, other, assume_unique=True))
-        union = len(own) + len(other) - both
+        own, other = held(a[a0:a1]), held(b[b0:b1])
+        both, union = int((own & other).sum()), int((own | other).sum())
         if min(a1 - a0, b1 - b0) >= length and 100 * both >= percent * union:
             yield a0, a1, b0, b1, both / union
             continue
         todo += [(a0, a1, first, b0), (a0, a1, b1, last)]
-        if len(apart := np.flatnonzero(~np.isin(a[a0:a1], other))):
+        if len(apart := np.flatnonzero(~other[a[a0:a1]])):
             middle = a0 + int(apart[len(apart) // 2])
             todo += [(a0, middle, b0, b1), (middle + 1, a1, b0, b1)]
-        elif len(apart := np.flatnonzero(~np.isin(b[b0:b1], own))):
+        elif len(apart := np.flatnonzero(~own[b[b0:b1]])):
             middle = b0 + int(apart[len(apart) // 2])
             todo += [(a0, a1, b0, middle), (a0, a1, middle + 1, b1)]
 
 
-def _longer(a: np.ndarray, b: np.ndarray, x: dict, length: int) -> Iterator[tuple[int, int, int]]:
-    """The lists in which a window of ``a`` meets others that share more with it than
-    ``b`` does: their value, and how many shingles before and after the center they
-    have in common."""
-    center, other = x["center"], x["hub_center"]
+def _lacking(a: np.ndarray, b: np.ndarray, found: np.ndarray, values: np.ndarray, centers: np.ndarray,
+             others: np.ndarray, reach: int, every: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The lists in which windows of ``a`` meet next: one for each shingle near the
+    center that is not ``found`` in a passage yet and that ``b`` does not have near
+    its own, or for the nearest such on either side.  Returns their values and centers."""
+    around = np.arange(-reach, reach + 1)
 
-    def equal(room: int, other_room: int, step: int) -> int:
-        n = min(room, other_room, length)
-        differ = np.flatnonzero(a[center + step * np.arange(1, n + 1)] != b[other + step * np.arange(1, n + 1)])
-        return int(differ[0]) if len(differ) else n
+    def near(runs: np.ndarray, middle: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = middle[:, None] + around
+        window, place = np.nonzero((at >= 0) & (at < len(runs)) & wanted[np.clip(at, 0, len(runs) - 1)])
+        return window.astype(np.uint64) << np.uint64(32) | runs[at[window, place]].view(np.uint32), place
 
-    room = center - x["left"], x["right"] - center
-    before, after = equal(room[0], other, -1), equal(room[1], len(b) - 1 - other, 1)
-    if before + after + 1 >= length:
-        return
-    for i, j, more in ((before + 1, x["after"], before < room[0]), (x["before"], after + 1, after < room[1])):
-        if more:
-            yield _key(np.concatenate([[i], a[center - i:center + j + 1]]).astype(np.uint64)), i, j
+    own, place = near(a, centers, ~found)
+    new = ~np.isin(own, near(b, others, np.ones(len(b), bool))[0])
+    own, after = own[new], place[new] > reach
+    if every:
+        own = np.unique(own)
+    else:
+        sides = own[~after][::-1], own[after]
+        own = np.concatenate([side[np.unique(side >> np.uint64(32), return_index=True)[1]] for side in sides])
+    window = (own >> np.uint64(32)).astype(np.int64)
+    return w.mix(values[window].view(np.uint64) ^ w.mix(own & np.uint64(0xFFFFFFFF))).view(np.int64), centers[window]
 
 
-def _verify(n_words: int, length: int, percent: int):
+def _verify(n_words: int, length: int, percent: int, every: bool):
     """The passages that each pair shares and, without a hub, the lists in which
-    windows outside of them meet next."""
+    the windows of texts that are in a list with others meet next."""
 
     def verify(batches):
         for batch in batches:
-            out, lists = [], []
-            for hub, key, windows, runs, hub_runs in zip(*(batch.column(c) for c in (
-                    "hub", "key", "windows", "runs", "hub_runs")), strict=True):
-                a, b, windows, covered = runs.values.to_numpy(), hub_runs.values.to_numpy(), windows.as_py(), []
-                for p in shared_passages(a, b, length, percent) if hub != key else ():
-                    out.append((hub.as_py(), key.as_py(), p[0], p[1] + n_words - 1, p[2], p[3] + n_words - 1, p[4],
-                                sum(p[0] <= x["center"] < p[1] for x in windows), *[None] * 6))
-                    covered.append(p[:2])
-                for x in windows:
-                    if not any(s <= x["center"] < e for s, e in covered):
-                        lists += [(None, key.as_py(), *[None] * 6, value, x["left"], x["center"], x["right"], i, j)
-                                  for value, i, j in _longer(a, b, x, length)]
-            columns = list(zip(*out, *lists, strict=True)) or [()] * len(_VERIFIED)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.float64() if name == "similarity" else pa.int64())
-                 for name, c in zip(_VERIFIED, columns, strict=True)], names=_VERIFIED)
+            out, keys, values, centers = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            hubs, texts = batch.column("hub").to_pylist(), batch.column("key").to_pylist()
+            for i, (hub, key) in enumerate(zip(hubs, texts, strict=True)):
+                a, b = (batch.column(c)[i].values.to_numpy() for c in ("runs", "hub_runs"))
+                value, center, other, more = (x.to_numpy(zero_copy_only=False) for x in batch.column("windows")[i].values.flatten())
+                met, inside = np.unique(center), np.zeros(len(a), bool)
+                for p in shared_passages(a, b, length, percent):
+                    out.append((hub, key, p[0], p[1] + n_words - 1, p[2], p[3] + n_words - 1, p[4],
+                                int(np.searchsorted(met, p[1]) - np.searchsorted(met, p[0]))))
+                    inside[p[0]:p[1]] = True
+                if more.any():
+                    new = _lacking(a, b, inside, value[more], center[more], other[more], length, every)
+                    values.append(new[0])
+                    centers.append(new[1])
+                    keys.append(np.full(len(new[0]), key, np.int64))
+            columns = list(zip(*out, strict=True)) or [()] * len(_PASSAGE)
+            types = [pa.float64() if name == "similarity" else pa.int64() for name in _VERIFIED]
+            found = [pa.array(c, t) for c, t in zip(columns, types, strict=False)]
+            yield pa.RecordBatch.from_arrays([*found, *(pa.nulls(len(out), pa.int64()) for _ in range(2))], names=_VERIFIED)
+            if keys:
+                lists = {"key": np.concatenate(keys), "value": np.concatenate(values), "center": np.concatenate(centers)}
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(lists[name]) if name in lists else pa.nulls(len(lists["key"]), t)
+                     for name, t in zip(_VERIFIED, types, strict=True)], names=_VERIFIED)
 
     return verify
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
-    """The windows of each list with one that stands for all, by pair of texts.
-
-    A text that is in a list at several places is compared with itself too, so that
-    its other places meet the other texts next."""
-    hubs = (lists.groupBy("value").agg(F.min(F.struct(F.xxhash64("key"), "key", "center", "left", "right")).alias("hub"),
-                                       F.min("key").alias("first"), F.max("key").alias("last"))
-            .where("first < last").select("value", "hub"))
-    return (lists.join(hubs, "value").where("key != hub.key or center != hub.center")
-            .groupBy(F.col("hub.key").alias("hub"), "key")
-            .agg(F.collect_set(F.struct("left", "center", "right", "before", "after", F.col("hub.left").alias("hub_left"),
-                                        F.col("hub.center").alias("hub_center"), F.col("hub.right").alias("hub_right")))
-                 .alias("windows")))
-
-
-def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, n_words: int = 5, functions: int = 4,
+    """The pairs of texts to compare, with the windows in which they meet.
+
+    Lists of the same windows count as one.  In a short list all texts are paired with
+    each other, in a longer one (``more``) with the one that stands for all."""
+    one = Window.partitionBy("value")
+    shared = (lists.select("*", F.min("key").over(one).alias("first"), F.max("key").over(one).alias("last"))
+              .where("first < last").distinct()
+              .select(F.struct(F.xxhash64("key").alias("place"), "key", "center").alias("window"),
+                      F.bit_xor(F.xxhash64("key", "center")).over(one).alias("value"),
+                      F.min(F.struct(F.xxhash64("key").alias("place"), "key", "center")).over(one).alias("hub"),
+                      (F.count("*").over(one) > _SHORT).alias("more")))
+    short = (shared.where("not more").groupBy("value").agg(F.collect_set("window").alias("windows"))
+             .select("value", F.explode("windows").alias("hub"), "windows")
+             .select("value", "hub", F.explode("windows").alias("window"), F.lit(False).alias("more")))
+    return (short.union(shared.where("more").select("value", "hub", "window", "more"))
+            .where("(hub.place, hub.key) < (window.place, window.key)")
+            .groupBy("hub.key", "window.key")
+            .agg(F.collect_set(F.struct("value", "window.center", F.col("hub.center").alias("hub_center"), "more")).alias("windows"))
+            .toDF("hub", "key", "windows"))
+
+
+def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, n_words: int = 5,
                       id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that other documents hold as well.
 
@@ -238,49 +281,41 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, n
     other passages.  Texts that are NULL, empty or shorter have none, and passages
     repeated within one text only are not reported.
 
-    Texts that share an exact passage always meet, but windows centered in a passage
-    found already do not meet again, so a longer one shared with another text may be
-    reported in part.  One with a similarity of 0.8 has equal minima with a chance of
-    99.8 percent; it can also stay unpaired if all its minima lie in a phrase
-    that many texts hold and the two texts differ right where that phrase ends.
+    A passage begins and ends with shingles that both documents hold.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     length = min_words - n_words + 1
     steps = Steps()
-    texts = steps.stored(_read(docs, n_words, length, functions), "windows")
-    windows = texts.select("key", F.inline("windows"))
-    repeated = windows.groupBy("value").agg(F.count("*").alias("times")).where("times > 1").select("value")
-    left = steps.stored(windows.join(repeated, "value").distinct(), "shared")
+    texts = steps.stored(_read(docs, n_words, common_run(length, percent, n_words)), "windows")
     members = stored(texts.where(F.col("n_words") >= min_words).select("doc_id", "key", "n_words"), "members")
-    steps.delete(texts)
     first = members.groupBy("key").agg(
         F.min("doc_id").alias("first"), F.count("*").alias("copies"))
 
-    zero = F.lit(0).cast("bigint")
-    lists = left.select("key", "left", "center", "right", zero.alias("before"), zero.alias("after"), F.explode(F.array(
-        F.xxhash64("value", "earlier", F.lit(0)), F.xxhash64("value", "later", F.lit(1)))).alias("value"))
+    windows = texts.where(F.col("n_words") >= min_words).select("key", F.inline("windows"))
+    lists = windows.select("key", "center", F.explode(F.array("earlier", "later")).alias("value")).where("value is not null")
     pairs = steps.stored(_pairs(lists), "pairs")
-    steps.delete(left)
+    steps.delete(texts)
     used = pairs.select("key").union(pairs.select("hub")).distinct()
     wanted = stored(first.join(used, "key").select("key", F.col("first").alias("doc_id")), "wanted")
     runs = steps.stored(_sequences(docs, wanted, n_words), "runs")
     hub_runs = runs.select(F.col("key").alias("hub"), F.col("runs").alias("hub_runs"))
     schema = ", ".join(f"{name} {'double' if name == 'similarity' else 'bigint'}" for name in _VERIFIED)
-    found = None
+    found, compared = None, []
     while found is None or not pairs.isEmpty():
-        verified = stored(pairs.join(runs, "key").join(hub_runs, "hub")
-                          .mapInArrow(_verify(n_words, length, percent), schema), "passages")
-        new = verified.where("hub is not null").select(_PASSAGE)
+        verified = steps.stored(pairs.join(runs, "key").join(hub_runs, "hub")
+                                .mapInArrow(_verify(n_words, length, percent, found is None), schema), "verified")
+        new = stored(verified.where("hub is not null").select(_PASSAGE), "passages")
         found = found.union(new) if found else new
-        done = new.select("key", "start", "end").union(new.select("hub", "other_start", "other_end")).distinct()
-        lists = verified.where("hub is null").select("key", *_LIST).distinct()
-        lists = lists.join(done, (lists["key"] == done["key"]) & (lists["center"] >= done["start"])
-                           & (lists["center"] < done["end"]), "left_anti")
-        met, pairs = pairs, steps.stored(_pairs(lists), "pairs")
-        steps.delete(met)
-    steps.delete(pairs, runs)
-    found = found.distinct()
+        compared.append(pairs)
+        old = reduce(DataFrame.union, (p.select("hub", "key") for p in compared)).distinct().withColumn("old", F.lit(True))
+        pairs = steps.stored(_pairs(verified.where("hub is null").select("key", "center", "value"))
+                             .join(old, ["hub", "key"], "left").where("old is null or exists(windows, x -> x.more)")
+                             .drop("old"), "pairs")
+        steps.delete(verified)
+    steps.delete(pairs, runs, *compared)
+    found = found.groupBy(_PASSAGE[:-1]).agg(F.max("n_windows").alias("n_windows"))
 
+    zero = F.lit(0).cast("bigint")
     near = (found.join(first.select(F.col("key").alias("hub"), F.col("first").alias("other_id")), "hub")
             .join(members, "key").select("doc_id", "start", "end", "other_id", "other_start", "other_end",
                                          "similarity", "n_windows"))
