@@ -281,7 +281,11 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, n
     other passages.  Texts that are NULL, empty or shorter have none, and passages
     repeated within one text only are not reported.
 
-    A passage begins and ends with shingles that both documents hold.
+    A passage begins and ends with shingles that both documents hold.  Documents that
+    share a phrase with few others are compared with each of them.  Where many share
+    it, two can stay unpaired if one lies there in a passage that it shares with the
+    text that stands for all, or if all else that they share is common as well and
+    apart from the phrase.
     """
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
     length = min_words - n_words + 1

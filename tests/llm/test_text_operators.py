@@ -94,6 +94,21 @@ def test_passages_around_a_common_sentence_are_found(docs):
     assert {(r.start, r.end) for r in rows} == {(60, 114)}
 
 
+def test_longer_passages_are_found_around_one_that_many_texts_hold(docs):
+    common, more, new = _words(1, 60, 10**6), _words(2, 15, 10**6), lambda i: _words(100 + i, 70, 10**6)
+    texts = [" ".join(new(i) + common + more * (i in (7, 23)) + new(1000 + i)) for i in range(30)]
+    rows = passages.repeated_passages(docs(texts)).collect()
+    assert {i for r in rows for i in (r.doc_id, r.other_id)} == set(range(30))
+    assert {frozenset((r.doc_id, r.other_id)) for r in rows if r.end - r.start == 75} == {frozenset((7, 23))}
+
+
+def test_all_texts_that_share_a_passage_with_few_others_are_paired(docs):
+    common = _words(1, 70, 10**6)
+    texts = [" ".join(_words(100 + i, 80, 10**6) + common + _words(200 + i, 80, 10**6)) for i in range(5)]
+    rows = passages.repeated_passages(docs(texts)).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in rows} == {frozenset((i, j)) for i in range(5) for j in range(i)}
+
+
 def test_compact_windows_hold_every_subsequence_once():
     import numpy as np
     hashes = np.random.default_rng(3).integers(0, 1 << 60, 60, dtype=np.uint64)
