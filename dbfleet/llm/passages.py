@@ -116,29 +116,36 @@ def _key(runs: np.ndarray) -> int:
     return int(w.mix(w.mix(runs + w.mix(places)).sum(keepdims=True)).view(np.int64)[0])
 
 
+def _sides(pairs: DataFrame) -> DataFrame:
+    """The texts to compare, and whether each is a hub, compared with one, or both."""
+    texts = pairs.select("key", F.lit(False).alias("hub_side")).union(pairs.select("hub", F.lit(True)))
+    return texts.groupBy("key").agg(F.bool_or("hub_side").alias("is_hub"), (~F.bool_and("hub_side")).alias("has_hub"))
+
+
 def _sequences(docs: DataFrame, wanted: DataFrame, n_words: int) -> DataFrame:
     """The shingles, in order and as 32-bit values, of the ``wanted`` texts."""
+    names = ["key", "is_hub", "has_hub"]
 
     def read(batches):
         for batch in batches:
             for at, data, offsets in w.text_groups(batch.column("text")):
                 runs, first, _ = w.sequences(w.hash_words(data, offsets, w.WHITE_SPACE), n_words)
-                keys = batch.column("key").slice(at, len(offsets) - 1).to_pylist()
-                own = [(k, runs[a:b]) for k, a, b in zip(keys, first[:-1], first[1:], strict=True)]
-                own = [(k, r) for k, r in own if _key(r) == k]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in own], pa.int64()),
-                     pa.array([r.astype(np.uint32).view(np.int32) for _, r in own], pa.list_(pa.int32()))],
-                    names=["key", "runs"])
+                rows = batch.select(names).slice(at, len(offsets) - 1)
+                own = [runs[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+                same = [_key(r) == k for r, k in zip(own, rows.column("key").to_pylist(), strict=True)]
+                found = [r.astype(np.uint32).view(np.int32) for r, s in zip(own, same, strict=True) if s]
+                yield pa.RecordBatch.from_arrays([*rows.filter(pa.array(same, pa.bool_())).columns,
+                                                  pa.array(found, pa.list_(pa.int32()))], names=[*names, "runs"])
 
-    texts = docs.join(wanted.select(F.col("doc_id").alias("_id"), "key"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    return texts.select("text", "key").mapInArrow(read, "key bigint, runs array<int>")
+    texts = docs.join(wanted.select(F.col("doc_id").alias("_id"), *names), F.col("doc_id").eqNullSafe(F.col("_id")))
+    return texts.select("text", *names).mapInArrow(read, "key bigint, is_hub boolean, has_hub boolean, runs array<int>")
 
 
 def _best_stretch(shared: np.ndarray, percent: int) -> tuple[int, int]:
     """Where shared shingles outweigh others the most, each other one counting as
     many as a similarity of ``percent`` allows for it."""
-    sums = np.concatenate([[0], np.cumsum(np.where(shared, 100 - percent, -2 * percent))])
+    sums = np.zeros(len(shared) + 1, np.int64)
+    np.add.accumulate(shared * np.int64(100 + percent) - 2 * percent, out=sums[1:])
     gain = sums - np.minimum.accumulate(sums)
     end = int(gain.argmax())
     return int(sums[:end + 1].argmin()) if end else 0, end
@@ -168,11 +175,14 @@ def shared_passages(a: np.ndarray, b: np.ndarray, length: int, percent: int) ->
         if 100 * known.sum() < percent * length:
             continue
         a0, a1 = (low + x for x in _best_stretch(known, percent))
-        b0, b1, before = first, last, None
-        while before != (a0, a1, b0, b1):
-            before = a0, a1, b0, b1
-            b0, b1 = (b0 + x for x in _best_stretch(held(a[a0:a1])[b[b0:b1]], percent))
-            a0, a1 = (a0 + x for x in _best_stretch(held(b[b0:b1])[a[a0:a1]], percent))
+        b0, b1 = first, last
+        while True:  # a stretch only changes once the other one has
+            before, (b0, b1) = (b0, b1), (b0 + x for x in _best_stretch(held(a[a0:a1])[b[b0:b1]], percent))
+            if before == (b0, b1):
+                break
+            before, (a0, a1) = (a0, a1), (a0 + x for x in _best_stretch(held(b[b0:b1])[a[a0:a1]], percent))
+            if before == (a0, a1):
+                break
         todo += [(low, a0, first, last), (a1, high, first, last)]
         own, other = held(a[a0:a1]), held(b[b0:b1])
         both, union = int((own & other).sum()), int((own | other).sum())
@@ -250,7 +260,9 @@ def _pairs(lists: DataFrame) -> DataFrame:
     """The pairs of texts to compare, with the windows in which they meet.
 
     Lists of the same windows count as one.  In a short list all texts are paired with
-    each other, in a longer one (``more``) with the one that stands for all."""
+    each other, in a longer one (``more``) with the one that stands for all.  Only the
+    windows of the latter keep their list and the hub's center, to meet again."""
+    of_more = lambda column: F.when(F.col("more"), F.col(column)).otherwise(0)
     one = Window.partitionBy("value")
     shared = (lists.select("*", F.min("key").over(one).alias("first"), F.max("key").over(one).alias("last"))
               .where("first < last").distinct()
@@ -264,7 +276,8 @@ def _pairs(lists: DataFrame) -> DataFrame:
     return (short.union(shared.where("more").select("value", "hub", "window", "more"))
             .where("(hub.place, hub.key) < (window.place, window.key)")
             .groupBy("hub.key", "window.key")
-            .agg(F.collect_set(F.struct("value", "window.center", F.col("hub.center").alias("hub_center"), "more")).alias("windows"))
+            .agg(F.collect_set(F.struct(of_more("value").alias("value"), "window.center",
+                                           of_more("hub.center").alias("hub_center"), "more")).alias("windows"))
             .toDF("hub", "key", "windows"))
 
 
@@ -299,14 +312,16 @@ def repeated_passages(docs: DataFrame, min_words: int = 50, percent: int = 80, n
     lists = windows.select("key", "center", F.explode(F.array("earlier", "later")).alias("value")).where("value is not null")
     pairs = steps.stored(_pairs(lists), "pairs")
     steps.delete(texts)
-    used = pairs.select("key").union(pairs.select("hub")).distinct()
-    wanted = stored(first.join(used, "key").select("key", F.col("first").alias("doc_id")), "wanted")
+    wanted = stored(first.join(_sides(pairs), "key").select(F.col("first").alias("doc_id"), "key", "is_hub", "has_hub"), "wanted")
     runs = steps.stored(_sequences(docs, wanted, n_words), "runs")
-    hub_runs = runs.select(F.col("key").alias("hub"), F.col("runs").alias("hub_runs"))
     schema = ", ".join(f"{name} {'double' if name == 'similarity' else 'bigint'}" for name in _VERIFIED)
     found, compared = None, []
     while found is None or not pairs.isEmpty():
-        verified = steps.stored(pairs.join(runs, "key").join(hub_runs, "hub")
+        if found:  # each time fewer texts are compared, and only these are sent
+            runs, all_runs = steps.stored(runs.select("key", "runs").join(_sides(pairs), "key"), "runs"), runs
+            steps.delete(all_runs)
+        hub_runs = runs.where("is_hub").select(F.col("key").alias("hub"), F.col("runs").alias("hub_runs"))
+        verified = steps.stored(pairs.join(runs.where("has_hub").select("key", "runs"), "key").join(hub_runs, "hub")
                                 .mapInArrow(_verify(n_words, length, percent, found is None), schema), "verified")
         new = stored(verified.where("hub is not null").select(_PASSAGE), "passages")
         found = found.union(new) if found else new

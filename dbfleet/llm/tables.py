@@ -28,7 +28,8 @@ class Steps:
 
     def stored(self, df: DataFrame, label: str) -> DataFrame:
         path = f"{new_work_dir(df.sparkSession, label)}/table"
-        df.write.parquet(path)
+        with _short_lived_shuffles(df.sparkSession):
+            df.write.parquet(path)
         table = df.sparkSession.read.schema(df.schema).parquet(path)
         self._made.append((table, path))
         return table
@@ -40,6 +41,21 @@ class Steps:
         self._made = [(made, path) for made, path in self._made if all(made is not t for t in tables)]
 
 
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of queries that run meanwhile as soon as they end.
+
+    Otherwise they stay until the driver collects its garbage, which may be long after
+    the last step, so that the disks hold the shuffles of all steps at once."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)
+
+
 @contextmanager
 def small_batches(spark: SparkSession, rows: int = 1_000) -> Iterator[None]:
     """Hand at most ``rows`` rows at a time to the Python workers of jobs that run meanwhile.

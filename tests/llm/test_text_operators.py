@@ -109,6 +109,23 @@ def test_all_texts_that_share_a_passage_with_few_others_are_paired(docs):
     assert {frozenset((r.doc_id, r.other_id)) for r in rows} == {frozenset((i, j)) for i in range(5) for j in range(i)}
 
 
+def test_texts_are_sent_again_only_if_they_are_compared_again(docs, monkeypatch):
+    common, new = _words(1, 60, 10**6), lambda i, n: _words(100 + i, n, 10**6)
+    texts = [" ".join(new(i, 70) + common + new(4000 + i, 1) + new(1000 + i // 2 if i < 10 else 2000 + i, 7)
+                      + new(3000 + i, 70)) for i in range(60)]
+    sent, stored = [], passages.Steps.stored
+
+    def counted(self, df, label):
+        table = stored(self, df, label)
+        if label == "runs":
+            sent.append(table.count())
+        return table
+
+    monkeypatch.setattr(passages.Steps, "stored", counted)
+    passages.repeated_passages(docs(texts)).collect()
+    assert sent[0] == 60 and sent[1:] and max(sent[1:]) <= 10
+
+
 def test_compact_windows_hold_every_subsequence_once():
     import numpy as np
     hashes = np.random.default_rng(3).integers(0, 1 << 60, 60, dtype=np.uint64)
